@@ -22,6 +22,10 @@ VERTICES = "flatten(flatten(shape))"
 VERTEX_COUNT = f"array_size({VERTICES})"
 BOUNDS = {f"{end}_{axis}": f"array_{end}({VERTICES}.{axis})" for end in ("min", "max") for axis in "xy"}
 BOX_CENTRE = {axis: f"({BOUNDS['min_' + axis]} + {BOUNDS['max_' + axis]}) / 2" for axis in "xy"}
+BOUNDARY_LENGTH = """aggregate(
+    flatten(transform(flatten(shape), ring -> transform(
+        slice(ring, 2, size(ring)), (vertex, i) -> hypot(vertex.x - ring[i].x, vertex.y - ring[i].y)))),
+    0D, (total, edge) -> total + edge)"""
 
 # Spans whose widths differ by no more than this many metres are equally wide.
 WIDTH_TIE = 1e-10

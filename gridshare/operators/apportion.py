@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.operators.groups import named, partition_totals, summarize, sums
-from gridshare.operators.zones import join_hierarchy, zone_of
+from gridshare.operators.zones import join_hierarchy
 from gridshare.settings import (
     BLOCK_GROUP,
     FALLBACK_LABEL,
@@ -22,7 +22,6 @@ from gridshare.settings import (
     SPREAD_MEASURES,
     Rate,
 )
-from gridshare.sources.tables import union_all
 
 # The areas by which residents and jobs are spread, in order of preference.
 TIERS = {
@@ -98,11 +97,15 @@ def tiered_weights(
     return totals.selectExpr("*", *named(choices))
 
 
-def as_sites(enriched: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The footprints that lie in a block, and a stand-in for each ``geoid`` of ``blocks``."""
-    footprints = enriched.where("census_block_geoid IS NOT NULL").selectExpr("*", "1L AS footprint_count")
-    stand_ins = blocks.selectExpr("geoid AS census_block_geoid", "0D AS building_area_sqm", "0L AS footprint_count")
-    return union_all([footprints, stand_ins])
+def footprint_sites(tagged: DataFrame) -> DataFrame:
+    """The tagged footprints that lie in a block, as sites."""
+    return tagged.where("census_block_geoid IS NOT NULL").selectExpr("*", "1L AS footprint_count")
+
+
+def stand_in_sites(blocks: DataFrame) -> DataFrame:
+    """A stand-in for each ``geoid``, which keeps any other columns."""
+    stand_ins = blocks.withColumnRenamed("geoid", "census_block_geoid")
+    return stand_ins.selectExpr("*", "string(NULL) AS landuse", "0D AS building_area_sqm", "0L AS footprint_count")
 
 
 def pool_sites(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -111,8 +114,9 @@ def pool_sites(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Weights are proportional to area, so a pool gets exactly what its footprints would get together. A job that only
     needs sums thereby works on a few rows per block, not on one per building.
     """
-    keys = ["census_block_geoid", "landuse", "footprint_count = 0 AS _stand_in", *by]
-    return summarize(sites, keys, sums(["building_area_sqm", "footprint_count"])).drop("_stand_in")
+    kinds = {"_stand_in": "footprint_count = 0", "_negative": "building_area_sqm < 0"}
+    keys = ["census_block_geoid", "landuse", *named(kinds), *by]
+    return summarize(sites, keys, sums(["building_area_sqm", "footprint_count"])).drop(*kinds)
 
 
 def weigh_sites(

@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions.shapes import HAS_GROUND
-from gridshare.functions.trapezoids import covers, mean_positive_part, meets, side_at, squared_distance_to_segment
+from gridshare.functions.trapezoids import (
+    COLUMNS,
+    covers,
+    mean_positive_part,
+    meets,
+    side_at,
+    squared_distance_to_segment,
+)
 from gridshare.operators.groups import named, partition_totals, summarize, sums
 from gridshare.operators.tiling import attributes, tile, with_cell, with_cells_around
 from gridshare.settings import CELL_SIZE
-from gridshare.sources.tables import materialize, union_all
+from gridshare.sources.tables import materialize, read_or_build, union_all
 
 # Ways to reduce the tags of all polygons that cover a point. For GREATEST, a null tag outranks every other.
 GREATEST = "if(bool_or({matched} AND _tag IS NULL), NULL, max(if({matched}, _tag, NULL)))"
@@ -40,11 +47,11 @@ class TagIndex:
         for number, (name, (layer, column, reduction)) in enumerate(layers.items()):
             tagged.append(layer.selectExpr(f"{number} AS _layer", f"cast({column} AS string) AS _tag", "shape"))
             tags[name] = reduction.format(matched=f"_layer = {number}")
-        return cls(tile(union_all(tagged), cell_size), tags, cell_size)
+        return cls(tile(union_all(tagged), cell_size).select("_cell", "_layer", "_tag", *COLUMNS), tags, cell_size)
 
-    def stored(self) -> "TagIndex":
-        """The same index computed once, for looking up many batches of points."""
-        return replace(self, tiles=materialize(self.tiles))
+    def stored(self, path: str) -> "TagIndex":
+        """The same index kept as a table, for looking up many batches of points in layers that don't change."""
+        return replace(self, tiles=read_or_build(self.tiles.sparkSession, path, lambda: self.tiles))
 
     def tag(self, points: DataFrame) -> DataFrame:
         """Add one column per layer to every row of ``points``. No row may occur twice."""
@@ -62,6 +69,11 @@ def point_in_polygon_join(
     return matches.select(*points.columns, *attributes(polygons)).distinct()
 
 
+def points_outside(points: DataFrame, polygons: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+    """The points that no polygon covers."""
+    return _covering(points, tile(polygons.select("shape"), cell_size), "left_anti", cell_size).select(*points.columns)
+
+
 def _covering(points: DataFrame, tiles: DataFrame, how: str, cell_size: float) -> DataFrame:
     # Rows without a point match nothing anyway. Scattering them keeps them from piling up under one null key.
     home = F.coalesce("_cell", F.xxhash64(*points.columns)).alias("_home")
@@ -69,11 +81,15 @@ def _covering(points: DataFrame, tiles: DataFrame, how: str, cell_size: float) -
     return located.join(tiles, F.expr(f"_home = _cell AND {covers('x', 'y')}"), how)
 
 
+def per_cell(rows: DataFrame) -> DataFrame:
+    """Repeat each row, in full, for every ``grid_id`` among its ``grid_ids``."""
+    return rows.selectExpr("* EXCEPT (grid_ids)", "explode(grid_ids) AS grid_id")
+
+
 def zonal_sum(rows: DataFrame, cells: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Sum measures into ``cells``. A row counts in full in each of its ``grid_ids``, and empty cells get zeros."""
+    """Sum measures into the ``cells`` named by ``grid_id`` and ``by``. Empty cells get zeros."""
     keys = ["grid_id", *by]
-    totals = summarize(rows.selectExpr("explode(grid_ids) AS grid_id", *by, *measures), keys, sums(measures))
-    return cells.join(totals, keys, "left").fillna(0, list(measures))
+    return cells.join(summarize(rows, keys, sums(measures)), keys, "left").fillna(0, list(measures))
 
 
 def filter_intersecting(polygons: DataFrame, key: str, mask: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:

@@ -132,6 +132,16 @@ STUDY_COUNTIES = ("27003", "27019", "27037", "27053", "27123", "27139", "27163")
 # Percent of a mixed-use building's area that houses residents; the rest houses jobs.
 MIXED_USE_RES_PERCENT = 80
 
+# The router keeps only the trips that take at most this long.
+MATRIX_CUTOFF_MINUTES = 30
+
+# A hex with this many jobs is job-rich. Sums of shares may miss a whole number of jobs by the shortfall.
+JOB_RICH = 100.0
+SHORTFALL = 1e-6
+
+# Overlaps of up to this many square metres are drawing noise.
+SLIVER_SQM = 0.01
+
 # Side in metres of the square cells on which spatial joins meet. It affects speed, never results.
 CELL_SIZE = 256.0
 

@@ -1,6 +1,7 @@
 """Stored tables, session views and intermediate results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from gridshare.sources.files import exists, scratch_folder
 from gridshare.sources.schemas import ddl
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_SUCCESS"
 
 
@@ -29,6 +32,15 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{FINISHED_MARKER}")
 
 
+def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read a finished table, or else build and store it in place of whatever a stopped run left there."""
+    if is_finished(spark, path):
+        log.info("Keeping %s", path)
+        return spark.read.parquet(path)
+    log.info("Building %s", path)
+    return write_table(build(), path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an intermediate result once, into the shared folder.
 
