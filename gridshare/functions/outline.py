@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from gridshare.functions.arrays import Polygon, dense_rank, run_starts
-from gridshare.functions.sweep import SNAP, Trapezoids, x_at
+from gridshare.functions.sweep import SNAP, Trapezoids, rounding_error, x_at
 
 # A stretch of boundary with the ground on its left: first corner, last corner and the line it lies on.
 Segment = tuple[int, int, object]
@@ -35,11 +35,7 @@ def _corners(pieces: Trapezoids) -> tuple[np.ndarray, np.ndarray]:
     """Number the corners, anticlockwise from the lower left, so that those only rounding keeps apart are one."""
     line = np.concatenate([pieces.left, pieces.right, pieces.right, pieces.left])
     y = np.concatenate([pieces.bottom, pieces.bottom, pieces.top, pieces.top])
-    x = x_at(line, y)
-    x0, y0, x1, y1 = line.T
-    exact = (y == y0) | (y == y1) | (x0 == x1)
-    error = np.where(exact, 0.0, SNAP * (1 + np.abs((x1 - x0) / (y1 - y0))))
-
+    x, error = x_at(line, y), rounding_error(line, y)
     level, lowest = dense_rank(np.zeros(len(y)), y, SNAP)
     corner, _ = dense_rank(level, x, error)
     by_error = np.lexsort((x, error, corner))

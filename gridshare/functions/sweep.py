@@ -56,6 +56,12 @@ def x_at(line: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.where(y == y1, x1, x0 + (y - y0) * (x1 - x0) / (y1 - y0))
 
 
+def rounding_error(line: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How far ``x_at`` may be off when ``y`` was rounded or snapped. The flatter the line, the farther."""
+    x0, y0, x1, y1 = line.T
+    return np.where((y == y0) | (y == y1) | (x0 == x1), 0.0, SNAP * (1 + np.abs((x1 - x0) / (y1 - y0))))
+
+
 def decompose(shapes: pa.Array, strip_width: float | None = None) -> Trapezoids:
     """Trapezoids that cover exactly each shape's ground, inside meaning an odd number of crossings.
 
@@ -85,7 +91,8 @@ def union(pieces: Trapezoids) -> Trapezoids:
     order = np.lexsort((x - step * SNAP, slab))
     depth = np.cumsum(step[order])
     enters, leaves = order[depth == step[order]], order[depth == 0]
-    left, right, bottom, top = _stack(line_id[side[enters]], line_id[side[leaves]], slab[enters])
+    left, right, slab = line_id[side[enters]], line_id[side[leaves]], slab[enters]
+    left, right, bottom, top = _stack(left, right, slab, _starts_at_junction(lines[left], lines[right], slab, heights.y))
     return Trapezoids(heights.figure[bottom], heights.y[bottom], heights.y[top], lines[left], lines[right])
 
 
@@ -211,11 +218,22 @@ def _slabs(edges: Edges, slack: float) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return edge, slab, (x_at(line, heights.y[slab]) + x_at(line, heights.y[slab + 1])) / 2, heights
 
 
-def _stack(left: np.ndarray, right: np.ndarray, slab: np.ndarray) -> tuple[np.ndarray, ...]:
+def _starts_at_junction(left: np.ndarray, right: np.ndarray, slab: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether more than two sides meet at a lower corner of each span, so that an outline needs a vertex there."""
+    line, level = np.concatenate([left, right, left, right]), np.concatenate([slab, slab, slab + 1, slab + 1])
+    corner, _ = dense_rank(level, x_at(line, y[level]), rounding_error(line, y[level]))
+    return (np.bincount(corner)[corner] > 2).reshape(4, -1)[:2].any(axis=0)
+
+
+def _stack(
+    left: np.ndarray, right: np.ndarray, slab: np.ndarray, starts_anew: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """Join spans between the same two sides in consecutive slabs. Gives the sides and the bottom and top level."""
     order = np.lexsort((slab, left))
     left, right, slab = left[order], right[order], slab[order]
     breaks = np.ones(len(slab) + 1, bool)
     breaks[1:-1] = (np.diff(left) != 0) | (np.diff(right) != 0) | (np.diff(slab) != 1)
+    if starts_anew is not None:
+        breaks[:-1] |= starts_anew[order]
     starts, ends = breaks[:-1], breaks[1:]
     return left[starts], right[starts], slab[starts], slab[ends] + 1

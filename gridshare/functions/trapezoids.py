@@ -11,7 +11,7 @@ from gridshare.functions.sweep import Trapezoids
 
 _LINE = ("x0", "y0", "x1", "y1")
 COLUMNS = ("_bottom", "_top", *(f"_{side}_{part}" for side in ("left", "right") for part in _LINE))
-SCHEMA = ", ".join(f"{name} double" for name in COLUMNS)
+SCHEMA = ", ".join(f"{name} double NOT NULL" for name in COLUMNS)
 
 
 def to_columns(pieces: Trapezoids) -> dict[str, np.ndarray]:
@@ -26,6 +26,11 @@ def from_table(table: pa.Table) -> Trapezoids:
     return Trapezoids(np.zeros(len(values), np.int64), values[:, 0], values[:, 1], values[:, 2:6], values[:, 6:])
 
 
+def rectangle(min_x: str, min_y: str, max_x: str, max_y: str) -> dict[str, str]:
+    """SQL for the columns of a trapezoid with upright sides."""
+    return dict(zip(COLUMNS, (min_y, max_y, min_x, "0D", min_x, "1D", max_x, "0D", max_x, "1D")))
+
+
 def side_at(side: str, y: str, a: str = "") -> str:
     """The x at which the ``left`` or ``right`` side passes the height ``y``."""
     x0, y0, x1, y1 = (f"{a}_{side}_{part}" for part in _LINE)

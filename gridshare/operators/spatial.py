@@ -23,7 +23,7 @@ from gridshare.functions.trapezoids import (
     squared_distance_to_segment,
 )
 from gridshare.operators.groups import named, partition_totals, summarize, sums
-from gridshare.operators.tiling import attributes, tile, with_cell, with_cells_around
+from gridshare.operators.tiling import attributes, tile, tile_boxes, with_cell, with_cells_around
 from gridshare.settings import CELL_SIZE
 from gridshare.sources.tables import materialize, read_or_build, union_all
 
@@ -112,6 +112,20 @@ def touching_pairs(layer: DataFrame, key: str, same: Sequence[str] = (), cell_si
     return pairs.selectExpr(f"a.{key} AS {key}_a", f"b.{key} AS {key}_b").distinct()
 
 
+def with_box_on_another(layer: DataFrame, key: str, cell_size: float) -> DataFrame:
+    """The rows whose bounding box meets that of another row. Only these can touch one."""
+    boxes = tile_boxes(layer.select(key, "shape"), cell_size)
+    near = _meeting(boxes, boxes, [f"a.{key} != b.{key}"], "left_semi")
+    return layer.join(materialize(near.select(key)), key, "left_semi")
+
+
+def with_box_on_several(layer: DataFrame, key: str, zones: DataFrame, zone: str, cell_size: float = CELL_SIZE) -> DataFrame:
+    """The rows whose bounding box meets more than one of the zones. Only these can reach into several."""
+    pairs = _meeting(tile_boxes(layer.select(key, "shape"), cell_size), tile(zones.select(zone, "shape"), cell_size))
+    several = summarize(pairs, [key], {"several": f"min({zone}) < max({zone})"}).where("several")
+    return layer.join(materialize(several.select(key)), key, "left_semi")
+
+
 def _meeting(left: DataFrame, right: DataFrame, conditions: Sequence[str] = (), how: str = "inner") -> DataFrame:
     condition = " AND ".join(["a._cell = b._cell", *conditions, meets("a.", "b.")])
     return left.alias("a").join(right.alias("b"), F.expr(condition), how)

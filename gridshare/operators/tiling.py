@@ -2,6 +2,9 @@
 
 Every shape becomes trapezoids, and every trapezoid one row per cell that it touches. So a row is equally small for
 a shed and for a river of 20,000 vertices, and a long or hollow shape is filed only where it has ground.
+
+The planner sizes these rows by the file that they came from, although they take up a hundred times as much. They
+therefore carry a hint that keeps them from being broadcast on the strength of that estimate.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,7 @@ from gridshare.functions.arrays import slices
 from gridshare.functions.shapes import BOUNDS, HAS_GROUND
 from gridshare.functions.sweep import decompose
 from gridshare.functions.trapezoids import side_at
+from gridshare.operators.groups import named
 from gridshare.session import shuffle_partitions
 
 # A shape whose bounding box spans more cells than this is filed by several tasks.
@@ -40,10 +44,15 @@ def with_cell(points: DataFrame, cell_size: float) -> DataFrame:
 
 def with_cells_around(points: DataFrame, distance: float, cell_size: float) -> DataFrame:
     """Repeat each row for every ``_cell`` that comes within ``distance`` of its point in both x and y."""
-    for axis, index in (("x", "_column"), ("y", "_row")):
-        first, last = (cell_index(f"{axis} {sign} {distance + _MARGIN!r}D", cell_size) for sign in "-+")
-        points = points.selectExpr("*", f"explode(sequence({first}, {last})) AS {index}")
-    return points.selectExpr("* EXCEPT (_column, _row)", f"{cell_key('_column', '_row')} AS _cell")
+    reach = f"{distance + _MARGIN!r}D"
+    return _with_cells_of_box(points, (f"x - {reach}", f"x + {reach}"), (f"y - {reach}", f"y + {reach}"), cell_size)
+
+
+def _with_cells_of_box(df: DataFrame, xs: tuple[str, str], ys: tuple[str, str], cell_size: float) -> DataFrame:
+    for (low, high), index in ((xs, "_column"), (ys, "_row")):
+        cells = f"sequence({cell_index(low, cell_size)}, {cell_index(high, cell_size)})"
+        df = df.selectExpr("*", f"explode({cells}) AS {index}")
+    return df.selectExpr("* EXCEPT (_column, _row)", f"{cell_key('_column', '_row')} AS _cell").hint("merge")
 
 
 def attributes(layer: DataFrame) -> list[str]:
@@ -73,9 +82,16 @@ def tile(layer: DataFrame, cell_size: float) -> DataFrame:
             "_step = 0 AS _westmost",
             f"{cell_key('_column', '_row')} AS _cell",
         )
+        .hint("merge")
     )
 
 
+def tile_boxes(layer: DataFrame, cell_size: float) -> DataFrame:
+    """Like ``tile`` for each shape's bounding box: a cheap first filter for compact shapes that stays in the JVM."""
+    boxes = layer.where(HAS_GROUND).selectExpr(*attributes(layer), *named(trapezoids.rectangle(**BOUNDS)))
+    return _with_cells_of_box(boxes, ("_left_x0", "_right_x0"), ("_bottom", "_top"), cell_size)
+
+
 def _share_out(layer: DataFrame, cell_size: float) -> DataFrame:
     """Spread shapes evenly over tasks. A vast one goes to several, which each take every n-th row of its cells."""
     tasks = shuffle_partitions(layer.sparkSession)
@@ -84,7 +100,7 @@ def _share_out(layer: DataFrame, cell_size: float) -> DataFrame:
     return (
         layer.selectExpr("*", f"{shares} AS _shares")
         .selectExpr("*", "explode(sequence(0, _shares - 1)) AS _share")
-        .repartition(tasks, *layer.columns, "_share")
+        .repartition(tasks)
     )
 
 

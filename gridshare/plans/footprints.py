@@ -7,7 +7,14 @@ from gridshare.operators.clusters import point_clusters
 from gridshare.operators.geometry import make_valid, with_area, with_interior_point, with_self_crossing
 from gridshare.operators.groups import partition_totals, summarize
 from gridshare.operators.ordering import assign_row_ids
-from gridshare.operators.spatial import intersecting_pairs, nearest_polygon, points_outside, touching_pairs
+from gridshare.operators.spatial import (
+    intersecting_pairs,
+    nearest_polygon,
+    points_outside,
+    touching_pairs,
+    with_box_on_another,
+    with_box_on_several,
+)
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.tables import materialize, write_table
@@ -51,14 +58,16 @@ def duplicate_footprints(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def touching_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of footprints that touch or overlap, since a building drawn twice draws twice the residents."""
-    return touching_pairs(_outlines(spark, data_dir), "objectid", cell_size=FOOTPRINT_CELL_SIZE)
+    candidates = with_box_on_another(_outlines(spark, data_dir), "objectid", FOOTPRINT_CELL_SIZE)
+    return touching_pairs(candidates, "objectid", cell_size=FOOTPRINT_CELL_SIZE)
 
 
 def straddling_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find footprints that reach into several blocks, although each is counted in only one."""
-    pairs = intersecting_pairs(_outlines(spark, data_dir), Inputs(spark, data_dir).table("block_shapes"))
-    blocks = {"block_count": "int(count(*))", "geoids": "sort_array(collect_list(geoid))"}
-    return summarize(pairs, ["objectid"], blocks).where("block_count > 1")
+    blocks = Inputs(spark, data_dir).table("block_shapes")
+    candidates = with_box_on_several(_outlines(spark, data_dir), "objectid", blocks, "geoid")
+    reached = {"block_count": "int(count(*))", "geoids": "sort_array(collect_list(geoid))"}
+    return summarize(intersecting_pairs(candidates, blocks), ["objectid"], reached).where("block_count > 1")
 
 
 def nearest_block_for_strays(spark: SparkSession, data_dir: str, max_distance: float = 1000.0) -> DataFrame:
