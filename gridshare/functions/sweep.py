@@ -92,7 +92,8 @@ def union(pieces: Trapezoids) -> Trapezoids:
     depth = np.cumsum(step[order])
     enters, leaves = order[depth == step[order]], order[depth == 0]
     left, right, slab = line_id[side[enters]], line_id[side[leaves]], slab[enters]
-    left, right, bottom, top = _stack(left, right, slab, _starts_at_junction(lines[left], lines[right], slab, heights.y))
+    junction = _starts_at_junction(lines[left], lines[right], slab, heights.y)
+    left, right, bottom, top = _stack(left, right, slab, junction)
     return Trapezoids(heights.figure[bottom], heights.y[bottom], heights.y[top], lines[left], lines[right])
 
 

@@ -70,9 +70,10 @@ def split_area_by_use(df: DataFrame, area: str, res_percent: float | str = MIXED
 
     ``res_percent``, the residents' part of mixed use, is a number or a column name.
     """
+    housing, working = f"{res_percent} / 100D", f"(100 - {res_percent}) / 100D"
     shares = {
-        "res_area_sqm": f"CASE category WHEN 'Residential' THEN 1 WHEN 'Both' THEN {res_percent} / 100D ELSE 0 END",
-        "job_area_sqm": f"CASE category WHEN 'Job Site' THEN 1 WHEN 'Both' THEN (100 - {res_percent}) / 100D ELSE 0 END",
+        "res_area_sqm": f"CASE category WHEN 'Residential' THEN 1 WHEN 'Both' THEN {housing} ELSE 0 END",
+        "job_area_sqm": f"CASE category WHEN 'Job Site' THEN 1 WHEN 'Both' THEN {working} ELSE 0 END",
         "used_area_sqm": "if(category = 'None', 0, 1)",
     }
     return df.selectExpr("*", *named({name: f"{area} * {share}" for name, share in shares.items()}))
@@ -120,17 +121,17 @@ def pool_sites(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def weigh_sites(
-    sites: DataFrame, dictionary: DataFrame, res_percent: float | str = MIXED_USE_RES_PERCENT, by: Sequence[str] = ()
+    sites: DataFrame, res_percent: float | str = MIXED_USE_RES_PERCENT, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each site its tier and share for its block's residents and jobs, apart for each value of ``by``.
+    """Give each classified site its tier and share for its block's residents and jobs, apart for each value of ``by``.
 
     Stand-ins of blocks that have footprints are dropped. Weights are null in a block without any building area.
     ``sites`` is read twice.
     """
-    areas = split_area_by_use(classify(sites, dictionary), "building_area_sqm", res_percent)
+    areas = split_area_by_use(sites, "building_area_sqm", res_percent)
     weighted = tiered_weights(areas, ["census_block_geoid", *by], TIERS, also_total=["footprint_count"])
     return weighted.where("footprint_count > 0 OR total_footprint_count = 0").select(
-        *sites.columns, "category", "res_tier", "job_tier", "res_weight", "job_weight", "total_footprint_count"
+        *sites.columns, "res_tier", "job_tier", "res_weight", "job_weight", "total_footprint_count"
     )
 
 

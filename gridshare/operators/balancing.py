@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gridshare.operators.groups import summarize
+from gridshare.operators.groups import join_groups, summarize
 from gridshare.sources.tables import materialize
 
 PASSES_PER_CUT = 5
@@ -12,25 +12,32 @@ def balance_flows(pairs: DataFrame, passes: int) -> DataFrame:
     """Give each pair (``from_id``, ``to_id``) its ``flow``, starting from ``seed``.
 
     A pass scales the flows into each destination to its ``to_total``, then those out of each origin to its
-    ``from_total``; flows that add up to 0 stay 0. A flow is always its seed times one factor per end, so the passes
-    only update the factors, and the pairs are never rewritten.
+    ``from_total``; flows that add up to 0 stay 0. Only the first pass rewrites the pairs, which brings even tiny seeds
+    to a safe magnitude. The others update one factor per origin and one per destination.
     """
     if passes < 1:
         raise ValueError("Balancing takes at least one pass")
-    pairs = materialize(pairs)
-    to_factors = summarize(pairs, ["to_id"], {"to_factor": _factor("to", "seed")})
-    for done in range(1, passes):
-        to_factors = _rescale(pairs, _rescale(pairs, to_factors, "to", "from"), "from", "to")
-        if done % PASSES_PER_CUT == 0 or done == passes - 1:
+    flows = materialize(pairs.withColumnRenamed("seed", "flow"))
+    for end in ("to", "from"):
+        summed = join_groups(flows, summarize(flows, [f"{end}_id"], {"flow_sum": "sum(flow)"}), [f"{end}_id"])
+        scaled = f"coalesce(try_divide(flow, flow_sum), 0D) * {end}_total AS flow"
+        flows = materialize(summed.selectExpr("* EXCEPT (flow, flow_sum)", scaled))
+    if passes == 1:
+        return flows.select("from_id", "to_id", "flow")
+
+    to_factors = _factors(flows, "to", "flow")
+    for done in range(3, passes + 1):
+        to_factors = _rescale(flows, _rescale(flows, to_factors, "to", "from"), "from", "to")
+        if done % PASSES_PER_CUT == 0 or done == passes:
             to_factors = materialize(to_factors)
-    scaled = pairs.join(to_factors, "to_id").join(_rescale(pairs, to_factors, "to", "from"), "from_id")
-    return scaled.selectExpr("from_id", "to_id", "seed * to_factor * from_factor AS flow")
+    scaled = join_groups(flows.join(to_factors, "to_id"), _rescale(flows, to_factors, "to", "from"), ["from_id"])
+    return scaled.selectExpr("from_id", "to_id", "flow * to_factor * from_factor AS flow")
 
 
-def _rescale(pairs: DataFrame, factors: DataFrame, known: str, end: str) -> DataFrame:
-    scaled = pairs.join(factors, f"{known}_id")
-    return summarize(scaled, [f"{end}_id"], {f"{end}_factor": _factor(end, f"seed * {known}_factor")})
+def _rescale(flows: DataFrame, factors: DataFrame, known: str, end: str) -> DataFrame:
+    return _factors(join_groups(flows, factors, [f"{known}_id"]), end, f"flow * {known}_factor")
 
 
-def _factor(end: str, flow: str) -> str:
-    return f"coalesce(try_divide(max({end}_total), sum({flow})), 0D)"
+def _factors(flows: DataFrame, end: str, flow: str) -> DataFrame:
+    factor = f"coalesce(try_divide(max({end}_total), sum({flow})), 0D)"
+    return summarize(flows, [f"{end}_id"], {f"{end}_factor": factor})

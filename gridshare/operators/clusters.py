@@ -12,8 +12,8 @@ from gridshare.operators.tiling import with_cell
 from gridshare.settings import CELL_SIZE
 from gridshare.sources.tables import materialize
 
-# How far a point lies towards each compass direction.
-_COMPASS = {(dx, dy): f"{dx} * x + {dy} * y" for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy}
+# How far a point lies towards each of the eight compass directions. A square's outposts are its farthest points.
+_COMPASS = ("x", "x + y", "y", "y - x", "-x", "-x - y", "-y", "x - y")
 
 
 def touching_groups(
@@ -43,20 +43,23 @@ def point_clusters(points: DataFrame, distance: float) -> DataFrame:
 
 def _neighbouring_squares(binned: DataFrame, distance: float, side: float) -> DataFrame:
     """Pairs of squares whose points' bounding boxes are near enough, ``linked`` if their facing outposts are too."""
-    outposts = {direction: f"_outpost{number}" for number, direction in enumerate(_COMPASS)}
     box = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "xy"}
-    farthest = {
-        f"{outpost}_{axis}": f"max_by({axis}, {_COMPASS[direction]})"
-        for direction, outpost in outposts.items()
-        for axis in "xy"
-    }
-    squares = summarize(binned, ["_square"], box | farthest)
-    squares = squares.selectExpr("*", "(min_x + max_x) / 2 AS x", "(min_y + max_y) / 2 AS y")
+    farthest = (f"max_by({axis}, {towards})" for towards in _COMPASS for axis in "xy")
+    squares = summarize(binned, ["_square"], box | {"outposts": f"array({', '.join(farthest)})"}).selectExpr(
+        "_square",
+        *box,
+        "(min_x + max_x) / 2 AS x",
+        "(min_y + max_y) / 2 AS y",
+        "if(min_x < max_x OR min_y < max_y, outposts, NULL) AS outposts",
+    )
+
+    def outpost(end: str, direction: int, axis: str) -> str:
+        return f"coalesce({end}.outposts[{2 * (direction % len(_COMPASS)) + 'xy'.index(axis)}], {end}.{axis})"
 
     gaps = (f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0D)" for axis in "xy")
     facing = [
-        within(*(f"a.{outpost}_{axis} - b.{outposts[-dx, -dy]}_{axis}" for axis in "xy"), distance)
-        for (dx, dy), outpost in outposts.items()
+        within(*(f"{outpost('a', direction, axis)} - {outpost('b', direction + 4, axis)}" for axis in "xy"), distance)
+        for direction in range(len(_COMPASS))
     ]
     return (
         pairs_within(squares, 2 * distance, 8 * side)

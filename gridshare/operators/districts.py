@@ -14,28 +14,49 @@ DIRECTIONS = (7, 37, 67, 97, 127, 157)
 # Cuts are tried this many metres apart, so a region has as many candidates as it is wide, not as it has cells.
 CUT_SPACING = 25
 
+# A district that misses the target by more than this share trades border cells, up to so many rows of them.
+TOLERANCE = 0.2
+TRADES = 5
+
 _POSITION = f"floor((x * cos(radians(direction)) + y * sin(radians(direction))) / {CUT_SPACING})"
 _TRAITS = ("x", "y", "trait")
+_PEOPLE = "round(sum(population), 3)"
 
 
-def balanced_regions(cells: DataFrame, target: float) -> DataFrame:
-    """Add ``region`` to cells with ``x``, ``y``, ``trait`` and ``population``, aiming at ``target`` people each.
+def form_districts(cells: DataFrame, links: DataFrame, target: float) -> DataFrame:
+    """Add ``district_id``, the least ``grid_id`` of a connected district of about ``target`` people.
 
-    Every pass cuts all regions that are still too populous in two, along a straight line that leaves both sides a
-    whole number of targets. Of the lines in each direction it takes the one that best separates the cells by
-    position and by ``trait``, a value scaled to metres.
+    Cells have ``x``, ``y``, ``population`` and ``trait``, a value scaled to metres in which a district should be
+    alike. ``links`` (``a``, ``b``) say which cells touch, and are read several times.
     """
+    links = links.union(links.select("b", "a"))
+    districts = as_cut = _make_contiguous(_cut_to_size(cells, target), links)
+    for _ in range(TRADES):
+        traded = materialize(districts.join(_border_trades(districts, links, target), "grid_id", "left"))
+        if traded.where("taker IS NOT NULL").isEmpty():
+            break
+        districts = traded.selectExpr(*cells.columns, "coalesce(taker, district_id) AS district_id")
+    if districts is as_cut:
+        return districts
+    return _make_contiguous(districts.withColumnRenamed("district_id", "region"), links)
+
+
+def _cut_to_size(cells: DataFrame, target: float) -> DataFrame:
+    """Cut every ``region`` that is too populous in two, again and again. Each side adds a digit to its name."""
     columns = cells.columns
     cells = cells.selectExpr("*", "'' AS region", "true AS open")
     while not cells.where("open").isEmpty():
         halves = cells.join(_best_cuts(cells.where("open"), target), "region", "left").selectExpr(
-            *columns, f"concat_ws('', region, string(int({_POSITION} > cut))) AS region", "cut IS NOT NULL AS open"
+            *columns,
+            f"concat_ws('', region, string(int({_POSITION} > cut))) AS region",
+            f"if({_POSITION} > cut, far_population, near_population) >= 1.5D * {target} AS open",
         )
         cells = materialize(halves)
     return cells.drop("open")
 
 
 def _best_cuts(cells: DataFrame, target: float) -> DataFrame:
+    """Per region, a straight line that leaves a whole number of targets on each side and separates the cells best."""
     summed = ["cell_count", "population", *_TRAITS]
     slices = summarize(
         cells.selectExpr("*", "1 AS cell_count", f"explode(array{DIRECTIONS}) AS direction"),
@@ -48,35 +69,52 @@ def _best_cuts(cells: DataFrame, target: float) -> DataFrame:
         "cut",
         *(f"sum({name}) OVER (PARTITION BY region, direction ORDER BY cut) AS near_{name}" for name in summed),
         *(f"sum({name}) OVER (PARTITION BY region, direction) AS all_{name}" for name in summed),
-    ).where(f"all_population >= 1.5D * {target} AND least(near_population, all_population - near_population) >= {target} / 2")
-    parts = f"round(all_population / {target})"
+    )
+    parts = f"greatest(round(all_population / {target}), 2)"
     spread = " + ".join(f"pow(near_{name} / near_cell_count - all_{name} / all_cell_count, 2)" for name in _TRAITS)
     rated = cuts.selectExpr(
-        "region",
-        "direction",
-        "cut",
+        "*",
+        "all_population - near_population AS far_population",
         f"round(abs(near_population - all_population * floor({parts} / 2) / {parts}), 3) AS imbalance",
-        f"round(({spread}) * near_cell_count / (all_cell_count - near_cell_count)) AS separation",
-    )
+        f"round(try_divide(({spread}) * near_cell_count, all_cell_count - near_cell_count)) AS separation",
+    ).where(f"all_population >= 1.5D * {target} AND least(near_population, far_population) >= {target} / 2")
     fairest = pick_one(rated, ["region", "direction"], ["imbalance", "separation DESC", "cut"])
-    return pick_one(fairest, ["region"], ["separation DESC", "direction"]).select("region", "direction", "cut")
+    best = pick_one(fairest, ["region"], ["separation DESC", "direction"])
+    return best.select("region", "direction", "cut", "near_population", "far_population")
+
+
+def _make_contiguous(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Keep each region's most populous connected part. Any other joins the neighbour that it borders most."""
+    inner = _describe_ends(links.where("a < b"), cells, ["region"]).where("a_region = b_region")
+    cells = materialize(with_component(cells, "grid_id", inner, "district_id"))
+    parts = summarize(cells, ["region", "district_id"], {"people": _PEOPLE}).selectExpr(
+        "district_id",
+        "people",
+        "row_number() OVER (PARTITION BY region ORDER BY people DESC, district_id) > 1 AS stray",
+    )
+    if parts.where("stray").isEmpty():
+        return cells.drop("region")
+    borders = _describe_ends(links, cells.join(parts, "district_id"), parts.columns).where("a_stray")
+    lengths = summarize(borders, ["a_district_id AS a", "b_district_id AS b", "b_stray"], {"length": "count(*)"})
+    adoptions = pick_one(lengths.where("a != b"), ["a"], ["b_stray", "length DESC", "b"])
+    merged = with_component(cells.withColumnRenamed("district_id", "part"), "part", adoptions, "district_id")
+    return materialize(merged.drop("region", "part"))
 
 
-def contiguous_districts(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """Turn each ``region`` of cells into a district that hangs together through the ``links`` (``a``, ``b``).
+def _border_trades(districts: DataFrame, links: DataFrame, target: float) -> DataFrame:
+    """The cells that go to a smaller neighbour, their ``taker``, where either district is far off the target.
 
-    A region's most populous connected part keeps its place. Any other part joins the least populous neighbour, or
-    is a district itself if it is an island. ``district_id`` is the least ``grid_id`` in the district.
+    A district gives to one neighbour and takes from one at a time, and never more than evens the two out.
     """
-    inner = _describe_ends(links, cells, ["region"]).where("a_region = b_region")
-    cells = materialize(with_component(cells, "grid_id", inner, "part"))
-    parts = summarize(cells, ["region", "part"], {"people": "round(sum(population), 3)"}).selectExpr(
-        "part", "people", "row_number() OVER (PARTITION BY region ORDER BY people DESC, part) > 1 AS stray"
-    )
-    borders = _describe_ends(links.union(links.select("b", "a")), cells.join(parts, "part"), parts.columns)
-    adopted = pick_one(borders.where("a_stray AND a_part != b_part"), ["a_part"], ["b_stray", "b_people", "b_part"])
-    districts = with_component(cells, "part", adopted.selectExpr("a_part AS a", "b_part AS b"), "district_id")
-    return districts.drop("region", "part")
+    sized = districts.join(summarize(districts, ["district_id"], {"people": _PEOPLE}), "district_id")
+    uneven = f"a_people > b_people AND greatest(a_people - {target}, {target} - b_people) > {TOLERANCE * target}"
+    offers = _describe_ends(links, sized, ["district_id", "people", "population"]).where(uneven)
+    for chooser, preference in (("a", "b_people, b_district_id"), ("b", "a_people DESC, a_district_id")):
+        choice = f"rank() OVER (PARTITION BY {chooser}_district_id ORDER BY {preference}) AS choice"
+        offers = offers.selectExpr("*", choice).where("choice = 1").drop("choice")
+    given = "sum(a_population) OVER (PARTITION BY b_district_id ORDER BY a_population, a) AS given"
+    trades = offers.drop("b", "b_population").distinct().selectExpr("*", given)
+    return trades.where("2 * given <= a_people - b_people").selectExpr("a AS grid_id", "b_district_id AS taker")
 
 
 def _describe_ends(links: DataFrame, cells: DataFrame, columns: list[str]) -> DataFrame:

@@ -63,7 +63,8 @@ def subdivide(layer: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
     polygons = layer.selectExpr(*carried, "explode(shape) AS _polygon").selectExpr(*carried, "array(_polygon) AS shape")
 
     def cut_up(shapes: pa.Array) -> pa.Array:
-        return pack([list(_small_polygons(decompose(shapes.slice(row, 1)), max_vertices)) for row in range(len(shapes))])
+        decomposed = (decompose(shapes.slice(row, 1)) for row in range(len(shapes)))
+        return pack([list(_small_polygons(pieces, max_vertices)) for pieces in decomposed])
 
     pieces = (
         polygons.where(f"{VERTEX_COUNT} > {max_vertices}")

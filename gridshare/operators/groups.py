@@ -40,7 +40,11 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to facts about their group, where a null key names a group like any other."""
+    """Join rows to facts about their group, where a null key names a group like any other.
+
+    Unlike a plain join, this one shuffles the facts even if they were just aggregated by the same keys. Adaptive
+    execution needs that to split a hot key.
+    """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

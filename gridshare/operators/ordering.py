@@ -61,8 +61,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     one range to the next is at most two rows per range, and is broadcast.
     """
     group = ["_table", *keys]
-    ranges = df.repartitionByRange(*sort_keys([*keys, *order]))
-    ranges = materialize(ranges.selectExpr("*", f"{weight} AS _weight", "0 AS _table", "spark_partition_id() AS _range"))
+    dealt = df.selectExpr("*", f"{weight} AS _weight", "0 AS _table").repartitionByRange(*sort_keys([*keys, *order]))
+    ranges = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
     across = Window.partitionBy(*group)
     carried = (

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from gridshare.operators.apportion import derive_rates, footprint_sites, spread_to_sites, stand_in_sites, weigh_sites
+from gridshare.operators.apportion import (
+    classify,
+    derive_rates,
+    footprint_sites,
+    spread_to_sites,
+    stand_in_sites,
+    weigh_sites,
+)
 from gridshare.operators.geometry import with_interior_point
 from gridshare.operators.ordering import assign_row_ids
 from gridshare.operators.spatial import ALL, GREATEST, TagIndex, filter_intersecting, point_in_polygon_join, zonal_sum
@@ -82,7 +89,7 @@ def spread_to_buildings(
     """
     tags = tagged.select("objectid", "building_area_sqm", "landuse", "census_block_geoid")
     sites = union_all([footprint_sites(tags), stand_in_sites(blocks.select("geoid"))])
-    rows = spread_to_sites(blocks, weigh_sites(sites, dictionary, res_percent))
+    rows = spread_to_sites(blocks, weigh_sites(classify(sites, dictionary), res_percent))
     rows = rows.selectExpr(f"{ORIGINAL_ID} AS original_id", "footprint_count", *BUILDING_VALUES)
     outlines = union_all(
         [
@@ -108,7 +115,9 @@ def hex_table(totals: DataFrame) -> DataFrame:
     return numbered.select("objectid", "grid_id", "shape", *columns, "jobs_per_household")
 
 
-def apportion_to_grid(buildings: DataFrame, grid: DataFrame, mask: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+def apportion_to_grid(
+    buildings: DataFrame, grid: DataFrame, mask: DataFrame, cell_size: float = CELL_SIZE
+) -> DataFrame:
     """The hex table from a building table: each row counts in every cell of the mask that covers its point."""
     points = to_points(buildings.select("objectid", "shape", *MEASURES))
     rows = point_in_polygon_join(points, grid.select("grid_id", "shape"), cell_size=cell_size)

@@ -119,7 +119,9 @@ def with_box_on_another(layer: DataFrame, key: str, cell_size: float) -> DataFra
     return layer.join(materialize(near.select(key)), key, "left_semi")
 
 
-def with_box_on_several(layer: DataFrame, key: str, zones: DataFrame, zone: str, cell_size: float = CELL_SIZE) -> DataFrame:
+def with_box_on_several(
+    layer: DataFrame, key: str, zones: DataFrame, zone: str, cell_size: float = CELL_SIZE
+) -> DataFrame:
     """The rows whose bounding box meets more than one of the zones. Only these can reach into several."""
     pairs = _meeting(tile_boxes(layer.select(key, "shape"), cell_size), tile(zones.select(zone, "shape"), cell_size))
     several = summarize(pairs, [key], {"several": f"min({zone}) < max({zone})"}).where("several")
@@ -146,7 +148,7 @@ def overlap_areas(left: DataFrame, right: DataFrame, cell_size: float = CELL_SIZ
 
 
 def self_overlap_areas(layer: DataFrame, key: str, cell_size: float = CELL_SIZE) -> DataFrame:
-    """``overlap_sqm`` for the pairs of one layer that meet; attributes end in ``_a`` for the lesser key, else ``_b``."""
+    """``overlap_sqm`` for the pairs of one layer that meet. Attributes end in ``_a`` (the lesser key) and ``_b``."""
     tiles = tile(layer, cell_size)
     keys = {f"{name}_{side}": f"{side}.{name}" for name in attributes(layer) for side in "ab"}
     return _overlap(tiles, tiles, keys, [f"a.{key} < b.{key}"])
@@ -165,7 +167,7 @@ def _overlap(left: DataFrame, right: DataFrame, keys: Mapping[str, str], conditi
         for a, b in signs
         for end, y in (("low", low), ("high", high))
     }
-    width = " ".join(f"{sign} {mean_positive_part(f'_{a}_{b}_low', f'_{a}_{b}_high')}" for (a, b), sign in signs.items())
+    width = " ".join(sign + mean_positive_part(f"_{a}_{b}_low", f"_{a}_{b}_high") for (a, b), sign in signs.items())
     pairs = _meeting(left, right, [*conditions, "(a._westmost OR b._westmost)", f"{low} < {high}"])
     pairs = pairs.selectExpr(*named(keys), *named(leads), f"{high} - {low} AS _height")
     return summarize(pairs, keys, {"overlap_sqm": f"sum(_height * ({width}))"})
@@ -197,11 +199,11 @@ def nearest_polygon(
 
 
 def pairs_within(points: DataFrame, distance: float, cell_size: float) -> DataFrame:
-    """The ordered pairs of points at most ``distance`` apart, self-pairs included, under the aliases ``a`` and ``b``."""
+    """The ordered pairs of points at most ``distance`` apart, self-pairs included, aliased ``a`` and ``b``."""
     near = F.expr(f"a._cell = b._cell AND {within('a.x - b.x', 'a.y - b.y', distance)}")
     return with_cell(points, cell_size).alias("a").join(with_cells_around(points, distance, cell_size).alias("b"), near)
 
 
 def within(dx: str, dy: str, distance: float) -> str:
     """SQL for whether an offset is at most ``distance`` long."""
-    return f"({dx}) * ({dx}) + ({dy}) * ({dy}) <= {float(distance) ** 2!r}D"
+    return f"pow({dx}, 2) + pow({dy}, 2) <= {float(distance) ** 2!r}D"

@@ -69,7 +69,8 @@ def roll_up(df: DataFrame, key: str, levels: Mapping[str, int], measures: Sequen
 
     ``levels`` gives each level's key length. The coarser levels are summed from the finest, not from all rows again.
     """
-    finest = summarize(df, [f"{zone_of(key, max(levels.values()))} AS zone"], {"row_count": "count(*)"} | sums(measures))
+    finest_zone = f"{zone_of(key, max(levels.values()))} AS zone"
+    finest = summarize(df, [finest_zone], {"row_count": "count(*)"} | sums(measures))
     zones = ", ".join(f"'{level}', {zone_of('zone', length)}" for level, length in levels.items())
     repeated = finest.selectExpr("*", f"stack({len(levels)}, {zones}) AS (level, zone_id)")
     return summarize(repeated, ["level", "zone_id"], sums(["row_count", *measures]))

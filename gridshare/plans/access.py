@@ -101,7 +101,7 @@ def minutes_to_reach_jobs(
     reached = summarize(pairs, [*ORIGIN, "minutes"], sums(["jobs_total"])).selectExpr(
         "*", f"sum(jobs_total) OVER (PARTITION BY {', '.join(ORIGIN)} ORDER BY minutes) AS jobs_so_far"
     )
-    times = {f"minutes_to_{jobs}": f"min(minutes) FILTER (WHERE jobs_so_far >= {jobs - SHORTFALL}D)" for jobs in targets}
+    times = {f"minutes_to_{n}": f"min(minutes) FILTER (WHERE jobs_so_far >= {n - SHORTFALL}D)" for n in targets}
     return for_every_cell(cells, summarize(reached, ORIGIN, times))
 
 
@@ -110,10 +110,10 @@ def minutes_to_job_centre(
 ) -> DataFrame:
     """Find each hex's least travel time to a job-rich hex, chaining trips to see past the matrices' cutoff."""
     study = Study(spark, data_dir, study_dir)
-    cells = study.hexes(f"jobs_total >= {min_jobs - SHORTFALL}D AS job_rich")
-    legs = attach_destinations(attach_origins(study.inputs.matrices(), cells.where("NOT job_rich")), cells)
-    backwards = fastest_pairs(legs).selectExpr("scenario", "to_id AS node", "from_id AS next_node", "minutes AS step_cost")
-    centres = in_every_scenario(cells.where("job_rich").selectExpr("grid_id AS node", "0L AS cost"))
+    cells = study.hexes(f"jobs_total >= {min_jobs - SHORTFALL}D AS rich")
+    legs = attach_destinations(attach_origins(fastest_pairs(study.inputs.matrices()), cells.where("NOT rich")), cells)
+    backwards = legs.selectExpr("scenario", "to_id AS node", "from_id AS next_node", "minutes AS step_cost")
+    centres = in_every_scenario(cells.where("rich").selectExpr("grid_id AS node", "0L AS cost"))
     times = cheapest_walks(centres, materialize(backwards), network=["scenario"])
     return for_every_cell(cells, times.withColumnRenamed("cost", "minutes"), "node")
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.operators.apportion import fill_weights, footprint_sites, pool_sites, spread_to_sites, weigh_sites
+from gridshare.operators.apportion import (
+    classify,
+    fill_weights,
+    footprint_sites,
+    pool_sites,
+    spread_to_sites,
+    weigh_sites,
+)
 from gridshare.operators.geometry import with_area
 from gridshare.operators.groups import partition_totals, summarize, sums_or_zero
 from gridshare.operators.ordering import running_totals
@@ -108,9 +115,10 @@ def mixed_use_sensitivity(
     The spatial join runs once; only the weighting is repeated.
     """
     study = Study(spark, data_dir)
-    dictionary, percent = study.dictionary, F.explode(F.lit(list(res_percents)))
-    pools = materialize(pool_sites(study.sites(grid=True), ["grid_ids"])).withColumn("res_percent", percent)
-    shares = spread_to_sites(study.apportioned_blocks, weigh_sites(pools, dictionary, "res_percent", ["res_percent"]))
+    percent = F.explode(F.lit(list(res_percents)))
+    pools = materialize(classify(pool_sites(study.sites(grid=True), ["grid_ids"]), study.dictionary))
+    weighted = weigh_sites(pools.withColumn("res_percent", percent), "res_percent", by=["res_percent"])
+    shares = spread_to_sites(study.apportioned_blocks, weighted)
     cells = study.study_cells.select("grid_id").withColumn("res_percent", percent)
     return zonal_sum(per_cell(shares), cells, ["pop_total", "jobs_total"], ["res_percent"])
 
@@ -120,10 +128,11 @@ def whole_person_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     people = study.spread(study.sites().drop("x", "y")).where("pop_total IS NOT NULL")
     people = materialize(people.selectExpr("census_block_geoid", f"{ORIGINAL_ID} AS original_id", "pop_total"))
-    blocks = {"block_pop": "sum(pop_total)", "rounded_down": "sum(floor(pop_total))"}
+    block = ["census_block_geoid"]
+    totalled = partition_totals(people, block, {"block_pop": "sum(pop_total)", "rounded_down": "sum(floor(pop_total))"})
     # Remainders are compared at nine decimals, so that the order of floating-point sums can't change the choice.
     by_remainder = ["rint((pop_total - floor(pop_total)) * 1e9) DESC", "original_id"]
-    ranked = running_totals(partition_totals(people, ["census_block_geoid"], blocks), ["census_block_geoid"], by_remainder)
+    ranked = running_totals(totalled, block, by_remainder)
     return ranked.selectExpr(
         *people.columns,
         "bigint(rint(block_pop)) AS block_persons",

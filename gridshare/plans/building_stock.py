@@ -40,7 +40,8 @@ def block_group_building_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_area_sqm": "sum(area_sqm * copies)",
         "median_area_sqm": f"avg(area_sqm) FILTER (WHERE {in_the_middle})",
     }
-    households = inputs.table("survey_groups").selectExpr(f"{SURVEY_GEOID} AS blockgroupid", "b25044_001e AS households")
+    survey = inputs.table("survey_groups")
+    households = survey.selectExpr(f"{SURVEY_GEOID} AS blockgroupid", "b25044_001e AS households")
     groups = summarize(ranked, ["blockgroupid"], profile).join(households, "blockgroupid", "left")
     return groups.selectExpr("*", "if(households > 0, total_area_sqm / households, NULL) AS area_per_household")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.functions.shapes import BOX_CENTRE
 from gridshare.operators.clusters import touching_groups
-from gridshare.operators.districts import balanced_regions, contiguous_districts
+from gridshare.operators.districts import form_districts
 from gridshare.operators.groups import attach_totals, named, partition_totals, summarize, sums
 from gridshare.operators.spatial import pairs_within, touching_pairs, with_original
 from gridshare.plans.study import Study
@@ -31,7 +31,7 @@ def jobs_housing_balance(
 def access_hot_spots(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """Find where the gap between car and transit is unusually wide or narrow, by Getis-Ord Gi* over touching hexes."""
     hexes = Study(spark, data_dir, study_dir).job_access(["shape"]).where("modal_gap IS NOT NULL")
-    hexes = with_original(materialize(hexes.select("grid_id", "shape", "modal_gap")), "grid_id")
+    hexes = with_original(hexes.select("grid_id", "shape", "modal_gap"), "grid_id")
     outlines = summarize(hexes, ["original AS neighbour"], {"k": "count(*)", "gaps": "sum(modal_gap)"})
     pairs = touching_pairs(hexes.where("grid_id = original"), "grid_id")
     neighbours = pairs.selectExpr("stack(2, grid_id_a, grid_id_b, grid_id_b, grid_id_a) AS (original, neighbour)")
@@ -52,7 +52,8 @@ def job_centres(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, min_jobs: float = JOB_RICH
 ) -> DataFrame:
     """Join touching job-rich hexes into employment centres, each with its size and jobs."""
-    rich = Study(spark, data_dir, study_dir).hexes("jobs_total", "shape").where(f"jobs_total >= {min_jobs - SHORTFALL}D")
+    hexes = Study(spark, data_dir, study_dir).hexes("jobs_total", "shape")
+    rich = hexes.where(f"jobs_total >= {min_jobs - SHORTFALL}D")
     centres = materialize(touching_groups(rich, "grid_id", "centre_id"))
     return partition_totals(centres, ["centre_id"], {"centre_cells": "count(*)", "centre_jobs": "sum(jobs_total)"})
 
@@ -72,11 +73,11 @@ def build_service_districts(
     hexes = Study(spark, data_dir, study_dir).job_access(["shape", "pop_total", *named(BOX_CENTRE)])
     doublings = "(log2(1 + greatest(car_jobs, 0)) + log2(1 + greatest(transit_jobs, 0))) / 2"
     traits = ["pop_total AS population", "car_jobs", "transit_jobs", f"{metres_per_doubling}D * {doublings} AS trait"]
-    hexes = with_original(materialize(hexes.selectExpr("grid_id", "shape", "x", "y", *traits)), "grid_id")
+    hexes = with_original(hexes.selectExpr("grid_id", "shape", "x", "y", *traits), "grid_id")
     copies = hexes.where("grid_id != original").select("grid_id", "original")
     links = materialize(touching_pairs(hexes.where("grid_id = original"), "grid_id").union(copies).toDF("a", "b"))
 
-    districts = contiguous_districts(balanced_regions(hexes.drop("shape", "original"), target_population), links)
+    districts = form_districts(hexes.drop("shape", "original"), links, target_population)
     members = districts.selectExpr("grid_id", "district_id", "population AS pop_total", "car_jobs", "transit_jobs")
     profile = {"district_cells": "count(*)", "district_population": "sum(pop_total)"}
     person_jobs = {mode: f"sum(pop_total * {mode}_jobs)" for mode in ("car", "transit")}

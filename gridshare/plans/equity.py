@@ -8,7 +8,6 @@ from gridshare.operators.ordering import running_totals
 from gridshare.operators.zones import roll_up
 from gridshare.plans.study import Study
 from gridshare.settings import COUNTY, SCENARIOS, TRACT
-from gridshare.sources.tables import materialize
 
 # Each population group and its size in a hex.
 POPULATION_GROUPS = {
@@ -63,7 +62,8 @@ def access_inequality(spark: SparkSession, data_dir: str, study_dir: str | None
     hexes = Study(spark, data_dir, study_dir).job_access(["pop_total"]).where("pop_total > 0")
     by_scenario = ", ".join(f"'{scenario}', {scenario}_jobs" for scenario in SCENARIOS)
     long = hexes.selectExpr(f"stack({len(SCENARIOS)}, {by_scenario}) AS (scenario, access)", "pop_total AS people")
-    ranked = running_totals(summarize(long, ["scenario", "access"], sums(["people"])), ["scenario"], ["access"], "people")
+    levels = summarize(long, ["scenario", "access"], sums(["people"]))
+    ranked = running_totals(levels, ["scenario"], ["access"], "people")
     percentiles = {
         f"p{percent}": f"min(access) FILTER (WHERE (weight_before + people) / weight_total >= {percent / 100 - 1e-12}D)"
         for percent in (10, 50, 90)
@@ -88,9 +88,9 @@ def top_upgrade_gains(spark: SparkSession, data_dir: str, study_dir: str | None
 
 
 def transit_deserts(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
-    """List hexes with more car-free households than the region, and whether transit reaches under half the car's jobs."""
+    """List hexes with unusually many car-free households, and whether transit reaches under half the car's jobs."""
     columns = ["hh_no_car_total", "hh_no_car_pct"]
-    hexes = materialize(Study(spark, data_dir, study_dir).job_access([*columns, "households_total"]))
+    hexes = Study(spark, data_dir, study_dir).job_access([*columns, "households_total"])
     region = summarize(hexes, [], {"regional_pct": "try_divide(sum(hh_no_car_total), sum(households_total))"})
     return (
         attach_totals(hexes, region)
@@ -109,7 +109,7 @@ def zone_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the hexes' access over each tract's and county's residents, to report by the zones that people know."""
     study = Study(spark, data_dir)
     residents = study.hex_shares.where("pop_total > 0").withColumnRenamed("pop_total", "population")
-    person_jobs = residents.join(materialize(study.job_access()), "grid_id").selectExpr(
+    person_jobs = residents.join(study.job_access(), "grid_id").selectExpr(
         "census_block_geoid", "population", *(f"population * {scenario}_jobs AS {scenario}" for scenario in SCENARIOS)
     )
     zones = roll_up(person_jobs, "census_block_geoid", {"tract": TRACT, "county": COUNTY}, ["population", *SCENARIOS])

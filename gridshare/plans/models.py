@@ -44,7 +44,10 @@ def fit_population_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study(spark, data_dir)
     features = [f"area_{number}" for number in range(len(CATEGORIES))]
-    areas = {name: f"sum(if(category = '{category}', building_area_sqm, 0))" for name, category in zip(features, CATEGORIES)}
+    areas = {
+        feature: f"sum(if(category = '{category}', building_area_sqm, 0))"
+        for feature, category in zip(features, CATEGORIES)
+    }
     buildings = classify(footprint_sites(study.tagged_footprints()), study.dictionary)
     built = summarize(buildings, ["census_block_geoid AS geoid"], areas)
     blocks = materialize(study.blocks.where("pop_total IS NOT NULL").join(built, "geoid"))
@@ -62,9 +65,9 @@ def fit_population_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_transit_share(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
-    """Fit the transit share of commuters to car-free households and job access, and project the upgrade's new riders."""
+    """Fit the transit share of commuters to car ownership and job access, and project the upgrade's new riders."""
     columns = ["took_transit_pct", "hh_no_car_pct", "workers_16_plus_total AS workers"]
-    hexes = materialize(Study(spark, data_dir, study_dir).job_access(columns).where("workers > 0"))
+    hexes = Study(spark, data_dir, study_dir).job_access(columns).where("workers > 0")
     today, upgraded = (["1", "hh_no_car_pct", f"log1p(greatest({name}_jobs, 0))"] for name in ("transit", "upgrade"))
     model = least_squares(cross_products(hexes, [*today, "took_transit_pct"], "workers"), range(len(today)), len(today))
     return hexes.selectExpr(
@@ -121,10 +124,12 @@ def impute_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
         name: " + ".join(f"if({code} >= 0, {code}, NULL)" for code in codes) for name, codes in SURVEY_MEASURES.items()
     }
     split = "CASE WHEN reported_income IS NULL THEN 'missing' WHEN tract RLIKE '[05]$' THEN 'test' ELSE 'train' END"
-    survey = Inputs(spark, data_dir).table("survey_groups").selectExpr(f"{SURVEY_GEOID} AS geoid", "tract", *named(known))
+    survey = Inputs(spark, data_dir).table("survey_groups")
     levels = {f"level_{number}": level for number, level in enumerate(INCOME_LEVELS)}
     features = _lifestyle_rates() | levels
-    groups = survey.selectExpr("geoid", "nullif(median_income, 0) AS reported_income", f"{split} AS split", *named(features))
+    groups = survey.selectExpr(f"{SURVEY_GEOID} AS geoid", "tract", *named(known)).selectExpr(
+        "geoid", "nullif(median_income, 0) AS reported_income", f"{split} AS split", *named(features)
+    )
     train = groups.where("split = 'train'")
 
     lowest, highest, *means = train.selectExpr(
@@ -134,7 +139,8 @@ def impute_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
     if lowest is not None:
         terms = ["1", *(f"coalesce({name} - {mean!r}D, 0D)" for name, mean in zip(features, means))]
         has_income = " AND ".join(f"{name} IS NOT NULL" for name in levels)
-        full, reduced = _log_income_model(train.where(has_income), terms), _log_income_model(train, terms[: -len(levels)])
+        full = _log_income_model(train.where(has_income), terms)
+        reduced = _log_income_model(train, terms[: -len(levels)])
         estimate = f"exp(coalesce(if({has_income}, {full}, NULL), {reduced}))"
         prediction = f"least(greatest({estimate}, {lowest!r}D), {highest!r}D)"
     return groups.selectExpr(
@@ -154,8 +160,9 @@ def _log_income_model(train: DataFrame, terms: Sequence[str]) -> str:
 def neighbourhood_types(spark: SparkSession, data_dir: str, type_count: int = 5, seed: int = 2025) -> DataFrame:
     """Sort block groups into types by car ownership, education and commuting, with k-means."""
     rates = Study(spark, data_dir).groups.selectExpr("geoid", *named(_lifestyle_rates())).dropna()
-    count = rates.count()
-    if count == 0:
+    count, distinct = rates.selectExpr("count(*)", f"count(DISTINCT {', '.join(LIFESTYLE_RATES)})").first()
+    type_count = min(type_count, distinct)
+    if type_count < 2:
         return rates.selectExpr("*", "0 AS type_id")
     vectors = VectorAssembler(inputCols=list(LIFESTYLE_RATES), outputCol="features").transform(rates)
     # The starting centres are drawn by position, so rows are first laid out in a way that depends on them alone.

@@ -1,7 +1,7 @@
 WITH members AS (
     SELECT car_jobs, transit_jobs, upgrade_jobs,
-        unnest(['all', 'white_alone', 'non_white', 'no_car_households', 'workers', 'transit_commuters', 'bachelors_plus'])
-            AS population_group,
+        unnest(['all', 'white_alone', 'non_white', 'no_car_households',
+            'workers', 'transit_commuters', 'bachelors_plus']) AS population_group,
         unnest([pop_total, pop_white_alone_total, pop_total - pop_white_alone_total, hh_no_car_total,
             workers_16_plus_total, took_transit_total, bachelors_plus_total]) AS people
     FROM hex_access

@@ -1,5 +1,6 @@
 WITH shares AS (
-    SELECT if(objectid IS NULL, 'block_shapes', 'footprints') AS layer, coalesce(objectid::VARCHAR, geoid) AS original_id,
+    SELECT if(objectid IS NULL, 'block_shapes', 'footprints') AS layer,
+        coalesce(objectid::VARCHAR, geoid) AS original_id,
         1 / count(*) OVER (PARTITION BY geoid) AS even, res_weight, job_weight, pop_total, households_total, jobs_total
     FROM apportion_to_blocks
     LEFT JOIN building_weights ON census_block_geoid = geoid

@@ -1,7 +1,9 @@
 -- The shapes (b) that cover a point of shape a: it is on an edge, or a ray to the east crosses an odd number.
 WITH boxes AS (
     SELECT *, unnest(range(floor(min_y / 200)::BIGINT, floor(max_y / 200)::BIGINT + 1)) AS band
-    FROM (SELECT *, unnest(range(floor(min_x / 200)::BIGINT, floor(max_x / 200)::BIGINT + 1)) AS lane FROM measure_shapes)
+    FROM (
+        SELECT *, unnest(range(floor(min_x / 200)::BIGINT, floor(max_x / 200)::BIGINT + 1)) AS lane FROM measure_shapes
+    )
 ), edges AS (
     SELECT *, unnest(range(floor(least(y0, y1) / 200)::BIGINT, floor(greatest(y0, y1) / 200)::BIGINT + 1)) AS band
     FROM layer_edges

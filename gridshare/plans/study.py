@@ -6,11 +6,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.operators.access import attach_scenarios, cumulative_access, scenario_gaps
-from gridshare.operators.apportion import derive_rates, pool_sites, spread_to_blocks, spread_to_sites, weigh_sites
+from gridshare.operators.apportion import (
+    classify,
+    derive_rates,
+    pool_sites,
+    spread_to_blocks,
+    spread_to_sites,
+    weigh_sites,
+)
 from gridshare.operators.placement import enrich_buildings, locate_sites, place_index, study_cells, to_points
 from gridshare.operators.spatial import TagIndex, per_cell, zonal_sum
 from gridshare.operators.zones import attach_jobs, clean_block_groups, clean_census_blocks
-from gridshare.settings import DEFAULT_SETTINGS, MEASURES, SCENARIO_PREFIXES, StudySettings
+from gridshare.settings import DEFAULT_SETTINGS, MEASURES, SCENARIO_PREFIXES, SCENARIOS, StudySettings
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.tables import is_finished, materialize
 
@@ -84,9 +91,8 @@ class Study:
         return locate_sites(self.inputs.table("footprints"), block_outlines, self.index(grid))
 
     def weigh(self, sites: DataFrame) -> DataFrame:
-        """Store the sites and give them their tiers and weights."""
-        dictionary = self.dictionary
-        return weigh_sites(materialize(sites), dictionary, self.settings.mixed_use_res_percent)
+        """The sites with their categories, tiers and weights."""
+        return weigh_sites(materialize(classify(sites, self.dictionary)), self.settings.mixed_use_res_percent)
 
     def spread(self, sites: DataFrame, conserve: bool = False) -> DataFrame:
         """The sites with their share of every measure."""
@@ -118,5 +124,5 @@ class Study:
         cells = self.hexes("jobs_total", *columns)
         measures = {"jobs_access_total": "jobs_total"}
         wide = attach_scenarios(cells, cumulative_access(self.inputs.matrices(), cells, measures), measures)
-        filled = (f"coalesce({prefix}jobs_access_total, 0D) AS {name}_jobs" for name, prefix in SCENARIO_PREFIXES.items())
-        return scenario_gaps(wide).selectExpr("*", *filled)
+        filled = (f"coalesce({SCENARIO_PREFIXES[name]}jobs_access_total, 0D) AS {name}_jobs" for name in SCENARIOS)
+        return materialize(scenario_gaps(wide).selectExpr("*", *filled))

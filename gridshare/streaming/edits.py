@@ -21,20 +21,23 @@ def stream_tag_edits(
 ) -> DataFrame:
     """Add each new or redrawn footprint to ``tagged_edits`` with its area, land use and block as its edit arrives.
 
-    Edits without a readable outline go to ``untagged_edits``. Both tables are keyed by edit, so one that is delivered
-    again is stored once and the stream needs no state.
+    Edits without a readable outline go to ``untagged_edits``. An edit that is delivered again is recognised by the
+    stored table, so the stream needs no state.
     """
     study, output = Study(spark, data_dir), output_folder(spark, output_dir)
     index = study.index().stored(f"{output}/tagged_edits_index")
+    tagged = KeyedTable(spark, f"{output}/tagged_edits", ["edit_id"])
     quarantine = KeyedTable(spark, f"{output}/untagged_edits", ["edit_id"])
 
     def tag(batch: DataFrame, _: int) -> DataFrame:
-        decoded = decode_edits(batch.dropDuplicates(["edit_id"]))
+        edits = batch.dropDuplicates(["edit_id"])
+        decoded = decode_edits(edits.join(tagged.read(), "edit_id", "left_anti") if tagged.exists() else edits)
         quarantine.upsert(decoded.where("status != 'ok'").drop("srid", "shape"))
-        return index.tag(to_points(decoded.where("status = 'ok'").select("edit_id", "objectid", "shape"))).drop("x", "y")
+        points = to_points(decoded.where("status = 'ok'").select("edit_id", "objectid", "shape"))
+        return index.tag(points).drop("x", "y")
 
     drawn = study.inputs.stream("footprint_edits", files_per_batch).where("op != 'delete'")
-    return run_available(drawn, KeyedTable(spark, f"{output}/tagged_edits", ["edit_id"]), tag)
+    return run_available(drawn, tagged, tag)
 
 
 def stream_latest_edits(

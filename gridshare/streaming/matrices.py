@@ -36,8 +36,8 @@ def stream_job_access(
         if not table.exists():
             return added
         totals = sums(["row_count", *ACCESS_MEASURES]) | {"last_batch": "max(last_batch)"}
-        merged = summarize(added.unionByName(table.read()), ORIGIN, totals | {"adds": f"count_if(last_batch = {batch_id})"})
-        return merged.where("adds = 1").drop("adds")
+        is_new = {"is_new": f"count_if(last_batch = {batch_id}) = 1"}
+        return summarize(added.unionByName(table.read()), ORIGIN, totals | is_new).where("is_new").drop("is_new")
 
     return run_available(_matrix_stream(study.inputs, files_per_batch), table, add_to_totals).drop("last_batch")
 
@@ -52,7 +52,8 @@ def stream_matrix_reach(
     """
     rows = _matrix_stream(Inputs(spark, data_dir), files_per_batch)
     rows = collapse_copies(rows.selectExpr(*PAIR, "coalesce(travel_time BETWEEN 0 AND 15, false) AS near"))
-    firsts = rows.selectExpr(*PAIR, "explode(if(near, array('any', 'near'), array('any'))) AS first_of").dropDuplicates()
+    kinds = "explode(if(near, array('any', 'near'), array('any'))) AS first_of"
+    firsts = rows.selectExpr(*PAIR, kinds).dropDuplicates()
     counts = {
         "destination_count": "count_if(first_of = 'any')",
         "within_15_minutes": "count_if(first_of = 'near')",

@@ -11,13 +11,18 @@ from gridshare.statements import statement
 
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
-    """The result of the named statement over the tables in a folder, computed inside this process."""
+    """The result of the named statement over the tables in a folder."""
+    return run_query(statement(name), data_dir)
+
+
+def run_query(query: str, data_dir: str) -> pa.Table:
+    """The result of a query over the tables in a folder, computed inside this process."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def rows_of(table: pa.Table) -> list[tuple]:

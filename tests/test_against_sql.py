@@ -15,7 +15,11 @@ STATEMENTS = {name: name for name in JOBS if name in FILES} | {
     "stream_latest_edits": "latest_edits",
     "stream_daily_edit_counts": "daily_edit_counts",
 }
-NUMBERED = {"apportion_to_buildings": "building_rows", "apportion_to_hexes": "hex_rows", "compare_job_access": "access_rows"}
+NUMBERED = {
+    "apportion_to_buildings": "building_rows",
+    "apportion_to_hexes": "hex_rows",
+    "compare_job_access": "access_rows",
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -33,4 +37,5 @@ def test_numbered_table_equals_its_statement(spark, request, name, region):
     data_dir = request.getfixturevalue(region)
     actual, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(NUMBERED[name], data_dir)
     assert sorted(actual["objectid"].to_pylist()) == list(range(1, expected.num_rows + 1))
-    assert_same_table(actual.drop_columns("objectid"), expected.select([c for c in expected.column_names if c != "layer"]))
+    stated = [column for column in expected.column_names if column != "layer"]
+    assert_same_table(actual.drop_columns("objectid"), expected.select(stated))

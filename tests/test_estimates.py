@@ -51,10 +51,9 @@ def test_cardinalities_are_within_five_percent(spark, request, region):
 def test_the_sample_is_fair_and_independent_of_row_order(spark, tmp_path):
     rows = [(n, box(0, 0, 1, 1), str(n // 20)) for n in range(4000)]
     rows += [(5000, box(0, 0, 1, 1), None), (5001, None, None), (5002, [], "empty")]
-    one, other = (
-        building_stock.sample_footprints_for_review(spark, towns.write(tmp_path / name, {"footprints": order})).collect()
-        for name, order in (("sorted", rows), ("shuffled", random.Random(2).sample(rows, len(rows))))
-    )
+    in_order = towns.write(tmp_path / "in_order", {"footprints": rows})
+    shuffled = towns.write(tmp_path / "shuffled", {"footprints": random.Random(2).sample(rows, len(rows))})
+    one, other = (building_stock.sample_footprints_for_review(spark, town).collect() for town in (in_order, shuffled))
     assert_same_rows(one, other)
     assert (None, 1, 5000, 1, 1.0) in one and sum(row.weight for row in one) == 4001
     assert Counter(row.draw for row in one) == {1: 201, 2: 200, 3: 200, 4: 200, 5: 200}
@@ -80,7 +79,8 @@ def test_no_other_non_negative_densities_fit_better(spark, odd_town):
     areas = defaultdict(lambda: np.zeros(len(CATEGORIES)))
     for row in run_sql("building_weights", odd_town).to_pylist():
         areas[row["census_block_geoid"]][CATEGORIES.index(row["category"])] += row["building_area_sqm"]
-    blocks = [b for b in run_sql("clean_blocks", odd_town).to_pylist() if b["geoid"] in areas and b["pop_total"] is not None]
+    census = run_sql("clean_blocks", odd_town).to_pylist()
+    blocks = [block for block in census if block["geoid"] in areas and block["pop_total"] is not None]
     features = np.array([areas[block["geoid"]] for block in blocks])
 
     fits = {(row.target, row.category): row for row in models.fit_population_densities(spark, odd_town).collect()}
@@ -88,7 +88,8 @@ def test_no_other_non_negative_densities_fit_better(spark, odd_town):
         densities = np.array([fits[target, category].per_sqm for category in CATEGORIES])
         errors = features @ densities - [block[target] for block in blocks]
         gradient = features.T @ errors
-        assert (densities >= 0).all() and (gradient > -1e-5).all() and np.allclose(gradient[densities > 0], 0, atol=1e-5)
+        assert (densities >= 0).all() and (gradient > -1e-5).all()
+        assert np.allclose(gradient[densities > 0], 0, atol=1e-5)
         assert fits[target, "Both"][3:] == pytest.approx((math.sqrt(np.mean(errors**2)), len(blocks)))
 
 
@@ -127,9 +128,12 @@ def test_imputed_incomes_beat_the_median_on_held_out_tracts(spark, large_region)
     assert all(row.filled_income == row.reported_income for row in splits["train"] + splits["test"])
 
 
-def test_incomes_are_imputed_from_very_few_rows_but_not_from_none(spark, odd_town, tidy_town):
-    assert all(200 <= row.predicted_income <= 401 for row in models.impute_median_income(spark, odd_town).collect())
-    assert {row[1:] for row in models.impute_median_income(spark, tidy_town).collect()} == {("missing", None, None, None)}
+def test_incomes_are_imputed_from_very_few_rows_but_not_from_none(spark, odd_town, tmp_path):
+    in_training_tracts = [(*row[:2], row[2][:-1] + "1", *row[3:]) for row in towns.odd_town()["survey_groups"]]
+    few = models.impute_median_income(spark, towns.write(tmp_path, {"survey_groups": in_training_tracts})).collect()
+    assert all(200 <= row.predicted_income <= 401 for row in few)
+    untrained = models.impute_median_income(spark, odd_town).collect()
+    assert {(row.split, row.predicted_income) for row in untrained} == {("test", None), ("missing", None)}
 
 
 def test_neighbourhood_types_are_tight_and_independent_of_row_order(spark, large_region, tmp_path):

@@ -39,7 +39,8 @@ def test_repair_keeps_the_inside_and_leaves_sound_footprints_out(spark, tmp_path
     bow_tie = plain.polygon((0, 0), (4, 4), (4, 0), (0, 4))
     pentagram = plain.polygon((0, 10), (6, -8), (-10, 3), (10, 3), (-6, -8))
     overlapping_parts = plain.box(0, 0, 4, 4) + plain.box(2, 2, 6, 6)
-    shapes = [plain.moved(s, 400_000, 4_400_000) for s in (bow_tie, pentagram, overlapping_parts, plain.box(0, 0, 1, 1))]
+    shapes = [bow_tie, pentagram, overlapping_parts, plain.box(0, 0, 1, 1)]
+    shapes = [plain.moved(shape, 400_000, 4_400_000) for shape in shapes]
     town = towns.write(tmp_path, {"footprints": list(enumerate([*shapes, None, []]))})
 
     rows = sorted(repair_footprints(spark, town).collect())
@@ -81,7 +82,8 @@ def test_dissolved_tiles_hold_the_union(spark, tile_size):
     courtyard = [[plain.box_ring(-5, -5, 5, 5), plain.box_ring(-4, -4, 4, 4)]]
     shapes = [plain.box(0, 0, 2, 2), plain.box(1, 1, 3, 3), courtyard, plain.polygon((3, -7), (8, 0), (2, -1))]
     tiles = dissolve(layer(spark, [*shapes, *shapes, None, []]), tile_size).collect()
-    assert sum(plain.area(plain.as_lists(tile.shape)) for tile in tiles) == pytest.approx(plain.area_inside(shapes, any))
+    tiled_area = sum(plain.area(plain.as_lists(tile.shape)) for tile in tiles)
+    assert tiled_area == pytest.approx(plain.area_inside(shapes, any))
     for tile in tiles:
         for x, y in (start for start, _ in plain.edges(plain.as_lists(tile.shape))):
             assert tile.tile_x <= x / tile_size <= tile.tile_x + 1 and tile.tile_y <= y / tile_size <= tile.tile_y + 1

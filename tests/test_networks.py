@@ -9,7 +9,7 @@ import pytest
 
 from gridshare.operators.balancing import balance_flows
 from gridshare.operators.clusters import point_clusters
-from gridshare.operators.districts import balanced_regions, contiguous_districts
+from gridshare.operators.districts import form_districts
 from gridshare.operators.graph import connected_components
 from gridshare.plans import access, districts, footprints, land_use, matrices
 from gridshare.settings import SCENARIOS
@@ -65,7 +65,8 @@ def test_crowded_squares_are_linked_by_points_that_are_no_outposts(spark):
     centres = [(rng.uniform(200, 600), rng.uniform(-200, 200)) for _ in range(40)]
     crowds = [(x + rng.uniform(-12, 12), y + rng.uniform(-12, 12)) for x, y in centres for _ in range(20)]
     points = dict(enumerate(hidden_link + near_miss + crowds + crowds[:1] * 300))
-    expected = plain.components(points, [(a, b) for a, b in combinations(points, 2) if math.dist(points[a], points[b]) <= 30])
+    near = [(a, b) for a, b in combinations(points, 2) if math.dist(points[a], points[b]) <= 30]
+    expected = plain.components(points, near)
     assert expected[3] == 0 and expected[7] == 7
 
     table = spark.createDataFrame([(n, *point) for n, point in points.items()], "id long, x double, y double")
@@ -121,7 +122,7 @@ def test_job_centres(spark, odd_town, finished_study):
     rich = {cell: shape for cell, shape in hexes(study, "shape").items() if jobs[cell] >= 100}
     labels = plain.components(rich, touching(rich))
     members = {centre: [jobs[cell] for cell in rich if labels[cell] == centre] for centre in labels.values()}
-    expected = [(cell, jobs[cell], centre, len(members[centre]), sum(members[centre])) for cell, centre in labels.items()]
+    expected = [(cell, jobs[cell], name, len(members[name]), sum(members[name])) for cell, name in labels.items()]
     assert_same_rows(districts.job_centres(spark, odd_town, study).collect(), expected)
 
 
@@ -150,7 +151,8 @@ def test_commute_flows(spark, odd_town, finished_study):
 
 @pytest.mark.parametrize("passes", [1, 7])
 def test_flows_that_start_at_or_near_zero(spark, passes):
-    seeds = {("a", "x"): 1.0, ("a", "y"): 0.25, ("b", "y"): 0.5, ("c", "z"): 0.0, ("d", "x"): 1e-305, ("b", "w"): 1e-305}
+    seeds = {("a", "x"): 1.0, ("a", "y"): 0.25, ("b", "y"): 0.5}
+    seeds |= {("c", "z"): 0.0, ("d", "x"): 1e-305, ("b", "w"): 1e-305}
     workers, jobs = dict(zip("abcd", (10.0, 20.0, 5.0, 3.0))), dict(zip("xyzw", (4e4, 8e4, 2.0, 6e4)))
     rows = [(a, b, seed, workers[a], jobs[b]) for (a, b), seed in seeds.items()]
     pairs = spark.createDataFrame(rows, "from_id string, to_id string, seed double, from_total double, to_total double")
@@ -164,7 +166,7 @@ def test_districts_around_a_lake_are_contiguous_compact_and_balanced(spark):
     borders = [(a, b) for a, b in combinations(places, 2) if math.dist(places[a], places[b]) == 1]
     cells = spark.createDataFrame(rows, "grid_id string, x double, y double, trait double, population double")
     links = spark.createDataFrame(borders, "a string, b string")
-    assigned = contiguous_districts(balanced_regions(cells, 2000), links).collect()
+    assigned = form_districts(cells, links, 2000).collect()
 
     district = {row.grid_id: row.district_id for row in assigned}
     assert district == plain.components(places, [(a, b) for a, b in borders if district[a] == district[b]])
@@ -173,7 +175,8 @@ def test_districts_around_a_lake_are_contiguous_compact_and_balanced(spark):
         members[row.district_id].append(row)
     for own in members.values():
         assert sum(row.population for row in own) == pytest.approx(2000, rel=0.25)
-        assert max(math.dist(places[a.grid_id], places[b.grid_id]) for a in own for b in own) < 2.5 * math.sqrt(len(own))
+        diameter = max(math.dist(places[a.grid_id], places[b.grid_id]) for a in own for b in own)
+        assert diameter < 2.5 * math.sqrt(len(own))
 
 
 def test_service_districts_hold_every_hex_once(spark, odd_town, finished_study):

@@ -33,7 +33,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "job", [layers.match_points_to_polygons, layers.study_area_hexes, land_use.hex_land_use_mix, land_use.land_use_overlaps]
+    "job",
+    [layers.match_points_to_polygons, layers.study_area_hexes, land_use.hex_land_use_mix, land_use.land_use_overlaps],
 )
 def test_spatial_joins_are_shuffled_equi_joins_on_cells(spark, small_region, plan_of, job):
     plan = plan_of(job(spark, small_region))
@@ -64,7 +65,9 @@ def test_a_crowded_cell_is_split(spark, with_conf, plan_of):
 def test_a_hub_destination_is_split(spark, with_conf, plan_of):
     with_conf(AS_IF_LARGE)
     cells = materialize(spark.range(9000).selectExpr("string(id) AS grid_id", "1D AS jobs"))
-    pairs = spark.range(0, 9000, 1, 8).selectExpr("'car' AS scenario", "id AS from_id", "string(if(id % 10 = 0, id, 0)) AS to_id")
+    pairs = spark.range(0, 9000, 1, 8).selectExpr(
+        "'car' AS scenario", "id AS from_id", "string(if(id % 10 = 0, id, 0)) AS to_id"
+    )
     access = cumulative_access(pairs, cells, {"reached": "jobs"})
     assert sum(row.reached for row in access.collect()) == 9000
     assert "SortMergeJoin(skew=true)" in plan_of(access)

@@ -18,7 +18,8 @@ VALID_SHAPES = AWKWARD_SHAPES[:8]
 
 def scattered(seed, count, choices=AWKWARD_SHAPES):
     rng = random.Random(seed)
-    return {n: plain.moved(rng.choice(choices), 2 * rng.randint(-12, 12), 2 * rng.randint(-12, 12)) for n in range(count)}
+    offsets = range(-24, 25, 2)
+    return {n: plain.moved(rng.choice(choices), rng.choice(offsets), rng.choice(offsets)) for n in range(count)}
 
 
 def layer(spark, shapes, key):
@@ -41,7 +42,7 @@ def test_points_match_every_covering_polygon_once(spark, cell_size):
 
 
 def test_the_greatest_tag_wins_and_a_missing_one_beats_all(spark):
-    rows = [("Office", plain.box(0, 0, 10, 10)), ("Multifamily", plain.box(10, 0, 20, 10)), (None, plain.box(-9, 0, 0, 9))]
+    rows = [(label, plain.box(x, 0, x + 10, 10)) for x, label in ((-10, None), (0, "Office"), (10, "Multifamily"))]
     uses = spark.createDataFrame(rows, f"label string, shape {SHAPE}")
     index = spatial.TagIndex.of({"top": (uses, "label", spatial.GREATEST), "every": (uses, "label", spatial.ALL)})
     tagged = index.tag(point_table(spark, [(10.0, 5.0), (0.0, 5.0), (50.0, 5.0)])).select("point", "top", "every")

@@ -83,7 +83,8 @@ def test_the_building_audit_sees_dropped_blocks_lost_groups_and_doubled_blocks(s
 def test_the_block_audit_reports_the_worst_group_first_and_ignores_one_without_blocks(spark):
     columns = "geoid string, households_total double"
     groups = spark.createDataFrame([(f"27053000100{n}", 10.0) for n in range(1, 5)], columns)
-    blocks = spark.createDataFrame([(f"27053000100{n}000", homes) for n, homes in ((1, 9.0), (2, 13.0), (3, 9.995))], columns)
+    spread = [(f"27053000100{n}000", homes) for n, homes in ((1, 9.0), (2, 13.0), (3, 9.995))]
+    blocks = spark.createDataFrame(spread, columns)
     report = worst_first(audit_conservation(groups, blocks)).collect()
     assert report == [("270530001002", 10, 13, -3), ("270530001001", 10, 9, 1)]
 

@@ -117,7 +117,7 @@ def odd_town(seed: int = 7) -> dict[str, list[tuple]]:
         return moved(rng.choice(AWKWARD_SHAPES), 25 * rng.randint(-13, 9), 25 * rng.randint(-9, 8))
 
     groups = ["270530001001", "270530001002", "270530002001", "271230001001", "271710001001", "010010001001"]
-    blocks = {f"{group}{row:03d}": (100 * n - 300, 100 * row - 200) for n, group in enumerate(groups) for row in range(4)}
+    blocks = {f"{group}{y:03d}": (100 * x - 300, 100 * y - 200) for x, group in enumerate(groups) for y in range(4)}
     outlines = {geoid: box(x, y, x + 100, y + 100) for geoid, (x, y) in blocks.items()}
     outlines |= {
         "270530001001000": [[box_ring(-300, -200, -200, -100), box_ring(-275, -175, -225, -125)]],
@@ -145,7 +145,9 @@ def odd_town(seed: int = 7) -> dict[str, list[tuple]]:
 
     def matrix(rows):
         ends = [*cells, "c0/1", "Elsewhere"]
-        return [(rng.choice(ends), rng.choice(ends), sometimes(rng.randint(1, 30), None, -1, 0, 95)) for _ in range(rows)]
+        return [
+            (rng.choice(ends), rng.choice(ends), sometimes(rng.randint(1, 30), None, -1, 0, 95)) for _ in range(rows)
+        ]
 
     def random_edit(edit_id):
         op, outline = rng.choice(["insert", "update", "update", "delete", "Update"]), somewhere()
