@@ -42,33 +42,22 @@ def point_clusters(points: DataFrame, distance: float) -> DataFrame:
 
 
 def _neighbouring_squares(binned: DataFrame, distance: float, side: float) -> DataFrame:
-    """Pairs of squares whose points' bounding boxes are near enough, ``linked`` if their facing outposts are too."""
-    box = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "xy"}
-    farthest = (f"max_by({axis}, {towards})" for towards in _COMPASS for axis in "xy")
-    squares = summarize(binned, ["_square"], box | {"outposts": f"array({', '.join(farthest)})"}).selectExpr(
-        "_square",
-        *box,
-        "(min_x + max_x) / 2 AS x",
-        "(min_y + max_y) / 2 AS y",
-        "if(min_x < max_x OR min_y < max_y, outposts, NULL) AS outposts",
-    )
-
-    def outpost(end: str, direction: int, axis: str) -> str:
-        return f"coalesce({end}.outposts[{2 * (direction % len(_COMPASS)) + 'xy'.index(axis)}], {end}.{axis})"
-
-    gaps = (f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0D)" for axis in "xy")
-    facing = [
-        within(*(f"{outpost('a', direction, axis)} - {outpost('b', direction + 4, axis)}" for axis in "xy"), distance)
-        for direction in range(len(_COMPASS))
-    ]
+    """Pairs of squares whose points' bounding boxes are near enough, ``linked`` if two of their outposts are too."""
+    box = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
+    farthest = ", ".join(f"struct(max_by(x, {towards}) AS x, max_by(y, {towards}) AS y)" for towards in _COMPASS)
+    centre = {axis: f"(min({axis}) + max({axis})) / 2" for axis in "xy"}
+    outline = {"box": f"struct({box})", "outposts": f"array_distinct(array({farthest}))"}
+
+    gaps = (f"greatest(a.box.min_{axis} - b.box.max_{axis}, b.box.min_{axis} - a.box.max_{axis}, 0D)" for axis in "xy")
+    near = within("p.x - q.x", "p.y - q.y", distance)
     return (
-        pairs_within(squares, 2 * distance, 8 * side)
+        pairs_within(summarize(binned, ["_square"], centre | outline), 2 * distance, 8 * side)
         .where(f"a._square < b._square AND {within(*gaps, distance)}")
         .selectExpr(
             "a._square AS a",
             "b._square AS b",
-            f"{' OR '.join(facing)} AS linked",
-            *(f"if(linked, NULL, struct({', '.join(f'{end}.{name}' for name in box)})) AS box_{end}" for end in "ab"),
+            f"exists(a.outposts, p -> exists(b.outposts, q -> {near})) AS linked",
+            *(f"if(linked, NULL, {end}.box) AS box_{end}" for end in "ab"),
         )
     )
 

@@ -12,7 +12,7 @@ from gridshare.functions.arrays import Polygon, expand, pack, slices
 from gridshare.functions.outline import outline
 from gridshare.functions.shapes import HAS_GROUND, SHAPE, VERTEX_COUNT, area, area_and_point, once_per_row
 from gridshare.functions.sweep import Trapezoids, crosses_itself, decompose, merge_crowded, take, union, x_at
-from gridshare.operators.tiling import attributes
+from gridshare.operators.tiling import attributes, share_out
 
 MAX_VERTICES = 256
 
@@ -128,7 +128,7 @@ def _tile_pieces(layer: DataFrame, tile_size: float) -> DataFrame:
     def clip_to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             zones = batch["zone"].dictionary_encode(null_encoding="encode")
-            pieces, tile_x, tile_y = _clip_to_tiles(decompose(batch["shape"], tile_size), tile_size)
+            pieces, tile_x, tile_y = _clip_to_tiles(batch, tile_size)
             places = np.column_stack([zones.indices.to_numpy()[pieces.figure], tile_x, tile_y])
             places, place = np.unique(places, axis=0, return_inverse=True)
             pieces = merge_crowded(pieces._replace(figure=place))
@@ -137,14 +137,17 @@ def _tile_pieces(layer: DataFrame, tile_size: float) -> DataFrame:
             yield pa.record_batch(keys | trapezoids.to_columns(pieces))
 
     schema = f"zone string, tile_x long, tile_y long, {trapezoids.SCHEMA}"
-    return layer.where(HAS_GROUND).mapInArrow(clip_to_tiles, schema)
+    return share_out(layer.where(HAS_GROUND), tile_size).mapInArrow(clip_to_tiles, schema)
 
 
-def _clip_to_tiles(pieces: Trapezoids, tile_size: float) -> tuple[Trapezoids, np.ndarray, np.ndarray]:
-    """Cut trapezoids that each lie within one column of tiles into its rows."""
+def _clip_to_tiles(batch: pa.RecordBatch, tile_size: float) -> tuple[Trapezoids, np.ndarray, np.ndarray]:
+    """The shapes' trapezoids in this task's share of the rows of tiles, each within one tile, and their tiles."""
+    pieces = decompose(batch["shape"], tile_size)
+    share, shares = (batch[name].to_numpy()[pieces.figure] for name in ("_share", "_shares"))
     first = np.floor(pieces.bottom / tile_size).astype(np.int64)
-    piece, step = expand(np.ceil(pieces.top / tile_size).astype(np.int64) - first)
-    pieces, tile_y = take(pieces, piece), first[piece] + step
+    first += (share - first) % shares
+    piece, step = expand(np.ceil((pieces.top / tile_size - first) / shares).astype(np.int64))
+    pieces, tile_y = take(pieces, piece), first[piece] + step * shares[piece]
     bottom, top = np.maximum(pieces.bottom, tile_y * tile_size), np.minimum(pieces.top, (tile_y + 1) * tile_size)
     middle = sum(x_at(side, y) for side in (pieces.left, pieces.right) for y in (bottom, top)) / 4
     return pieces._replace(bottom=bottom, top=top), np.floor(middle / tile_size).astype(np.int64), tile_y

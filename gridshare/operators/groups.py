@@ -53,13 +53,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 def partition_totals(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Put each group's aggregates on all of its rows, like a window, without sending a large group to one task.
 
-    The largest groups, two per shuffle partition, are aggregated apart and broadcast, and their rows are salted.
-    Any other group holds less than half of an average partition, so a window takes care of it. ``df`` is read
-    twice.
+    The largest groups, at most two per shuffle partition, are aggregated apart and broadcast, and their rows are
+    salted. Any other group is tiny or holds less than half of an average partition, so a window takes care of it.
+    ``df`` is read twice.
     """
     tasks = shuffle_partitions(df.sparkSession)
     apart = {"_hot_rows": "count(*)"} | {f"_hot_{name}": aggregate for name, aggregate in aggregates.items()}
-    largest = summarize(df, keys, apart).orderBy(F.desc("_hot_rows"), *keys).limit(2 * tasks)
+    worth_spreading = summarize(df, keys, apart).where(f"_hot_rows > {10 * tasks}")
+    largest = worth_spreading.orderBy(F.desc("_hot_rows"), *keys).limit(2 * tasks)
     salt = F.when(F.isnotnull("_hot_rows"), _row_salt(df, 4 * tasks))
     salted = join_groups(df, F.broadcast(largest), keys, "left").withColumn("_salt", salt)
     window = f"OVER (PARTITION BY {', '.join(keys)}, _salt)"

@@ -22,8 +22,8 @@ from gridshare.functions.trapezoids import (
     side_at,
     squared_distance_to_segment,
 )
-from gridshare.operators.groups import named, partition_totals, summarize, sums
-from gridshare.operators.tiling import attributes, tile, tile_boxes, with_cell, with_cells_around
+from gridshare.operators.groups import join_groups, named, partition_totals, summarize, sums
+from gridshare.operators.tiling import attributes, split_crowded_cells, tile, tile_boxes, with_cell, with_cells_around
 from gridshare.settings import CELL_SIZE
 from gridshare.sources.tables import materialize, read_or_build, union_all
 
@@ -61,12 +61,17 @@ class TagIndex:
 def point_in_polygon_join(
     points: DataFrame, polygons: DataFrame, how: str = "inner", cell_size: float = CELL_SIZE
 ) -> DataFrame:
-    """Pair each point with the attributes of every polygon that covers it; ``left`` also keeps unmatched points.
+    """Pair each point with the attributes of every polygon that covers it.
 
-    Both sides need an id among their columns, since equal pairs are reported once.
+    ``left`` also keeps the unmatched points and ``right`` the unmatched polygons. Both sides need an id among their
+    columns, since equal pairs are reported once.
     """
-    matches = _covering(points, tile(polygons, cell_size), how, cell_size)
-    return matches.select(*points.columns, *attributes(polygons)).distinct()
+    columns = [*points.columns, *attributes(polygons)]
+    on_cells = {"inner": "inner", "left": "left", "right": "inner"}[how]
+    matches = _covering(points, tile(polygons, cell_size), on_cells, cell_size).select(*columns).distinct()
+    if how == "right":
+        return join_groups(polygons.drop("shape"), matches, attributes(polygons), "left").select(*columns)
+    return matches
 
 
 def points_outside(points: DataFrame, polygons: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
@@ -112,11 +117,20 @@ def touching_pairs(layer: DataFrame, key: str, same: Sequence[str] = (), cell_si
     return pairs.selectExpr(f"a.{key} AS {key}_a", f"b.{key} AS {key}_b").distinct()
 
 
-def with_box_on_another(layer: DataFrame, key: str, cell_size: float) -> DataFrame:
-    """The rows whose bounding box meets that of another row. Only these can touch one."""
-    boxes = tile_boxes(layer.select(key, "shape"), cell_size)
-    near = _meeting(boxes, boxes, [f"a.{key} != b.{key}"], "left_semi")
-    return layer.join(materialize(near.select(key)), key, "left_semi")
+def touching_pairs_by_box(layer: DataFrame, key: str, cell_size: float) -> DataFrame:
+    """The same pairs as ``touching_pairs``, for very many compact shapes, however tightly packed, of which few touch.
+
+    Bounding boxes are paired first, and only the shapes in those pairs are cut up and tested, pair by pair.
+    """
+    shapes = layer.select(key, "shape")
+    boxes = split_crowded_cells(materialize(tile_boxes(shapes, cell_size)), cell_size)
+    near = _meeting(boxes, boxes, ["a._subcell = b._subcell", f"a.{key} < b.{key}"])
+    near = materialize(near.selectExpr(f"a.{key}", f"b.{key} AS _other", "a._cell").distinct())
+
+    involved = near.selectExpr(f"explode(array({key}, _other)) AS {key}")
+    tiles = tile(shapes.join(involved, key, "left_semi"), cell_size)
+    pairs = _meeting(near.join(tiles, [key, "_cell"]), tiles, [f"a._other = b.{key}"], "left_semi")
+    return pairs.selectExpr(f"{key} AS {key}_a", f"_other AS {key}_b").distinct()
 
 
 def with_box_on_several(
@@ -129,7 +143,7 @@ def with_box_on_several(
 
 
 def _meeting(left: DataFrame, right: DataFrame, conditions: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    condition = " AND ".join(["a._cell = b._cell", *conditions, meets("a.", "b.")])
+    condition = " AND ".join([*conditions, "a._cell = b._cell", meets("a.", "b.")])
     return left.alias("a").join(right.alias("b"), F.expr(condition), how)
 
 
@@ -138,7 +152,8 @@ def with_original(layer: DataFrame, key: str, same: Sequence[str] = ()) -> DataF
 
     Joining the originals alone spares a pile of copies from being paired with itself.
     """
-    return materialize(partition_totals(layer.where(HAS_GROUND), [*same, "shape"], {"original": f"min({key})"}))
+    digested = layer.where(HAS_GROUND).selectExpr("*", "sha2(string(shape), 256) AS _digest")
+    return materialize(partition_totals(digested, [*same, "_digest"], {"original": f"min({key})"}).drop("_digest"))
 
 
 def overlap_areas(left: DataFrame, right: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:

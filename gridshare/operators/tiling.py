@@ -7,7 +7,7 @@ The planner sizes these rows by the file that they came from, although they take
 therefore carry a hint that keeps them from being broadcast on the strength of that estimate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,19 +17,23 @@ from gridshare.functions.arrays import slices
 from gridshare.functions.shapes import BOUNDS, HAS_GROUND
 from gridshare.functions.sweep import decompose
 from gridshare.functions.trapezoids import side_at
-from gridshare.operators.groups import named
+from gridshare.operators.groups import named, summarize
 from gridshare.session import shuffle_partitions
+from gridshare.sources.tables import materialize
 
 # A shape whose bounding box spans more cells than this is filed by several tasks.
 CELLS_PER_TASK = 250_000
 
+# A cell with more boxes than this is cut into smaller ones before its boxes are paired with each other.
+CROWDED_CELL = 100
+
 # Metres by which a trapezoid is widened when its cells are listed, so that rounding can't lose one.
 _MARGIN = 1e-6
 
 
-def cell_index(coordinate: str, cell_size: float) -> str:
-    """SQL for the column or row of cells that holds a coordinate."""
-    return f"floor(({coordinate}) / {float(cell_size)!r}D)"
+def cell_index(coordinate: str, cell_size: float | str) -> str:
+    """SQL for the column or row of cells that holds a coordinate. The size is a number or a column name."""
+    return f"floor(({coordinate}) / double({cell_size}))"
 
 
 def cell_key(column: str, row: str) -> str:
@@ -48,11 +52,11 @@ def with_cells_around(points: DataFrame, distance: float, cell_size: float) -> D
     return _with_cells_of_box(points, (f"x - {reach}", f"x + {reach}"), (f"y - {reach}", f"y + {reach}"), cell_size)
 
 
-def _with_cells_of_box(df: DataFrame, xs: tuple[str, str], ys: tuple[str, str], cell_size: float) -> DataFrame:
+def _with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell_size: float | str) -> DataFrame:
     for (low, high), index in ((xs, "_column"), (ys, "_row")):
         cells = f"sequence({cell_index(low, cell_size)}, {cell_index(high, cell_size)})"
         df = df.selectExpr("*", f"explode({cells}) AS {index}")
-    return df.selectExpr("* EXCEPT (_column, _row)", f"{cell_key('_column', '_row')} AS _cell").hint("merge")
+    return df.selectExpr("*", f"{cell_key('_column', '_row')} AS _cell").hint("merge")
 
 
 def attributes(layer: DataFrame) -> list[str]:
@@ -72,7 +76,7 @@ def tile(layer: DataFrame, cell_size: float) -> DataFrame:
     east = f"greatest({side_at('right', '_low')}, {side_at('right', '_high')}) + {_MARGIN}D"
     columns = f"sequence({cell_index(west, cell_size)}, {cell_index(east, cell_size)})"
     return (
-        _to_trapezoids(_share_out(layer.where(HAS_GROUND), cell_size))
+        _to_trapezoids(share_out(layer.where(HAS_GROUND), cell_size))
         .selectExpr("*", f"explode({rows}) AS _row")
         .where("pmod(_row, _shares) = _share")
         .selectExpr("*", f"greatest(_bottom, _row * {size}) AS _low", f"least(_top, (_row + 1) * {size}) AS _high")
@@ -92,8 +96,32 @@ def tile_boxes(layer: DataFrame, cell_size: float) -> DataFrame:
     return _with_cells_of_box(boxes, ("_left_x0", "_right_x0"), ("_bottom", "_top"), cell_size)
 
 
-def _share_out(layer: DataFrame, cell_size: float) -> DataFrame:
-    """Spread shapes evenly over tasks. A vast one goes to several, which each take every n-th row of its cells."""
+def split_crowded_cells(boxes: DataFrame, cell_size: float) -> DataFrame:
+    """Repeat the rows of ``tile_boxes`` for each ``_subcell``. Only a crowded cell has more than one.
+
+    Subcells are twice as wide as that cell's average box. So rows multiply by little more than two, while the pairs to
+    test grow only in step with the number of shapes that stand side by side. ``boxes`` is read twice.
+    """
+    size = f"double({cell_size})"
+    xs = f"greatest(_left_x0 - _column * {size}, 0D)", f"least(_right_x0 - _column * {size}, {size})"
+    ys = f"greatest(_bottom - _row * {size}, 0D)", f"least(_top - _row * {size}, {size})"
+    within_cell = dict(zip(("_west", "_east", "_south", "_north"), xs + ys))
+    clipped = boxes.selectExpr("* EXCEPT (_cell, _column, _row)", "_cell AS _parent", *named(within_cell))
+
+    width, height = "(_east - _west)", "(_north - _south)"
+    side = f"greatest(2 * sqrt(avg({width} * {height})), avg({width} + {height}), {_MARGIN}D)"
+    cells = summarize(clipped, ["_parent"], {"_boxes": "count(*)", "_side": side})
+    crowded = materialize(cells.where(f"_boxes > {CROWDED_CELL}").drop("_boxes"))
+    sized = clipped.join(crowded, "_parent", "left").fillna(2 * cell_size, ["_side"])
+    subcells = _with_cells_of_box(sized, ("_west", "_east"), ("_south", "_north"), "_side")
+    return subcells.withColumnRenamed("_cell", "_subcell").withColumnRenamed("_parent", "_cell")
+
+
+def share_out(layer: DataFrame, cell_size: float) -> DataFrame:
+    """Spread shapes evenly over tasks. A vast one goes to several, and each takes every n-th row of its cells.
+
+    ``_shares`` is that n, and ``_share`` the remainder that marks a task's rows.
+    """
     tasks = shuffle_partitions(layer.sparkSession)
     box = " * ".join(f"({BOUNDS['max_' + axis]} - {BOUNDS['min_' + axis]})" for axis in "xy")
     shares = f"int(least(floor({box} / {float(cell_size) ** 2 * CELLS_PER_TASK!r}D) + 1, {tasks}))"

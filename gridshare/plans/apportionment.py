@@ -67,6 +67,25 @@ def apportion_to_hexes(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(hexes, f"{output_folder(spark, output_dir)}/hex_apportioned")
 
 
+def hex_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each hex a typical income: its block groups' medians, weighted by the households that they place in it.
+
+    The hex table leaves the median out because it can't be summed. ``reported_share`` is the part of the hex's
+    households whose group reports one.
+    """
+    study = Study(spark, data_dir)
+    reported = "if(expected_median_income > 0, households_total, 0D)"
+    shares = study.hex_shares.selectExpr(
+        "grid_id", "households_total", f"{reported} AS reported", f"{reported} * expected_median_income AS income"
+    )
+    return zonal_sum(shares, study.study_cells, shares.columns[1:]).selectExpr(
+        "grid_id",
+        "households_total",
+        "try_divide(reported, households_total) AS reported_share",
+        "try_divide(income, reported) AS expected_median_income",
+    )
+
+
 def block_hex_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each block's resident and job share per hex, so that new block data reaches the grid by a plain join."""
     study = Study(spark, data_dir)

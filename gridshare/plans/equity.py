@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.operators.access import for_every_scenario
+from gridshare.operators.access import attach_origins, for_every_scenario
 from gridshare.operators.groups import attach_totals, summarize, sums
 from gridshare.operators.ordering import running_totals
+from gridshare.operators.spatial import zonal_sum
 from gridshare.operators.zones import roll_up
 from gridshare.plans.study import Study
 from gridshare.settings import COUNTY, SCENARIOS, TRACT
@@ -87,6 +88,24 @@ def top_upgrade_gains(spark: SparkSession, data_dir: str, study_dir: str | None
     return top.selectExpr("posexplode(top)").selectExpr("pos + 1 AS position", "col.*").drop("sort_key")
 
 
+def upgrade_gain_by_destination(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+    """Show which workplaces the upgrade opens up: for each hex with jobs, the residents who gain or lose a way there.
+
+    ``person_jobs`` is the hex's jobs times its net gain of residents. A repeated pair counts once.
+    """
+    study = Study(spark, data_dir, study_dir)
+    cells = study.hexes("pop_total", "jobs_total")
+    served = {scenario: f"bool_or(scenario = '{scenario}')" for scenario in ("transit", "upgrade")}
+    changed = summarize(study.inputs.matrices(served), ["from_id", "to_id"], served).where("transit != upgrade")
+    residents = attach_origins(changed, cells, ["pop_total"]).selectExpr(
+        "to_id AS grid_id",
+        "if(upgrade, pop_total, 0D) AS residents_gained",
+        "if(transit, pop_total, 0D) AS residents_lost",
+    )
+    workplaces = zonal_sum(residents, cells.where("jobs_total > 0").drop("pop_total"), residents.columns[1:])
+    return workplaces.selectExpr("*", "jobs_total * (residents_gained - residents_lost) AS person_jobs")
+
+
 def transit_deserts(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """List hexes with unusually many car-free households, and whether transit reaches under half the car's jobs."""
     columns = ["hh_no_car_total", "hh_no_car_pct"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.functions.shapes import HAS_GROUND, VERTICES
+from gridshare.functions.shapes import BOUNDS, HAS_GROUND, VERTICES
 from gridshare.operators.clusters import point_clusters
 from gridshare.operators.geometry import make_valid, with_area, with_interior_point, with_self_crossing
 from gridshare.operators.groups import partition_totals, summarize
@@ -11,8 +11,7 @@ from gridshare.operators.spatial import (
     intersecting_pairs,
     nearest_polygon,
     points_outside,
-    touching_pairs,
-    with_box_on_another,
+    touching_pairs_by_box,
     with_box_on_several,
 )
 from gridshare.sources.files import output_folder
@@ -20,7 +19,7 @@ from gridshare.sources.inputs import Inputs
 from gridshare.sources.tables import materialize, write_table
 
 # Join cells in metres for pairing footprints with each other: a few buildings wide.
-FOOTPRINT_CELL_SIZE = 48.0
+FOOTPRINT_CELL_SIZE = 128.0
 
 
 def number_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +37,16 @@ def repair_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List footprints with the same set of vertices as one with a lower id, and store the layer without them.
 
-    The cleaned layer is ``footprints_deduplicated``. A hash finds the suspects, so only their vertices are shuffled
-    to be compared exactly.
+    The cleaned layer is ``footprints_deduplicated``. Copies have equal bounding boxes, so only the footprints that
+    share theirs have their vertices shuffled and compared.
     """
     footprints = Inputs(spark, data_dir).table("footprints")
-    corners = footprints.where(HAS_GROUND).selectExpr("objectid", f"sort_array(array_distinct({VERTICES})) AS corners")
-    hashes = materialize(corners.selectExpr("objectid", "xxhash64(corners) AS hash"))
-    suspects = partition_totals(hashes, ["hash"], {"sharing": "count(*)"}).where("sharing > 1")
-    copies = partition_totals(
-        materialize(corners.join(suspects, "objectid", "left_semi")),
-        ["corners"],
-        {"kept_objectid": "min(objectid)", "copy_count": "count(*)"},
-    )
+    boxed = _outlines(spark, data_dir).selectExpr("*", f"xxhash64({', '.join(BOUNDS.values())}) AS box")
+    shared_boxes = materialize(boxed.groupBy("box").count().where("count > 1").select("box"))
+    # Adding zero turns -0.0 into 0.0, so that equal coordinates give equal text.
+    corners = f"string(sort_array(array_distinct(transform({VERTICES}, v -> array(v.x + 0D, v.y + 0D)))))"
+    suspects = materialize(boxed.join(shared_boxes, "box").selectExpr("objectid", f"{corners} AS corners"))
+    copies = partition_totals(suspects, ["corners"], {"kept_objectid": "min(objectid)", "copy_count": "count(*)"})
     output = output_folder(spark, output_dir)
     removed = write_table(copies.where("objectid != kept_objectid").drop("corners"), f"{output}/footprints_removed")
     write_table(footprints.join(removed, "objectid", "left_anti"), f"{output}/footprints_deduplicated")
@@ -58,8 +55,7 @@ def duplicate_footprints(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def touching_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of footprints that touch or overlap, since a building drawn twice draws twice the residents."""
-    candidates = with_box_on_another(_outlines(spark, data_dir), "objectid", FOOTPRINT_CELL_SIZE)
-    return touching_pairs(candidates, "objectid", cell_size=FOOTPRINT_CELL_SIZE)
+    return touching_pairs_by_box(_outlines(spark, data_dir), "objectid", FOOTPRINT_CELL_SIZE)
 
 
 def straddling_footprints(spark: SparkSession, data_dir: str) -> DataFrame:

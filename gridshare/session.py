@@ -11,8 +11,19 @@ RECOMMENDED_CONF = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Points and pairs are narrow rows, so a partition becomes a straggler at far fewer bytes than Spark assumes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Shapes are costly per byte, so even a few megabytes of them deserve several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # The streams remember every pair or edit that they have seen, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One study compiles more than the 100 classes that Spark keeps by default, and jobs share most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

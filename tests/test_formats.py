@@ -8,12 +8,13 @@ import pytest
 from gridshare.functions.shapes import SHAPE
 from gridshare.functions.wkb import to_wkb
 from gridshare.plans.census import load_attribute_files
-from gridshare.plans.layers import export_gis_layers
+from gridshare.plans.layers import export_access_layer, export_gis_layers, import_gis_layers
 from gridshare.plans.updates import decode_shapes
 from gridshare.sources.inputs import Inputs, load_layer
 from gridshare.sources.schemas import INPUTS, LAYER_IDS
 from gridshare.sources.tables import load_table
 from tests import towns
+from tests.compare import assert_same_rows
 from tests.plain_geometry import as_lists, box, ring, wkb
 
 SQUARE = box(0, 0, 1.1, 1.2)
@@ -68,6 +69,17 @@ def test_exported_layers_hold_standard_wkb_and_their_other_columns(spark, odd_to
         assert sorted(export_gis_layers(spark, odd_town, str(tmp_path)).collect()) == sorted(expected)
     assert spark.read.parquet(f"{tmp_path}/gis/land_use").columns == ["objectid", "desc2020", "wkb"]
 
+    import_gis_layers(spark, f"{tmp_path}/gis", f"{tmp_path}/back")
+    for layer in LAYER_IDS:
+        assert_same_rows(towns.read(f"{tmp_path}/back/{layer}.parquet"), towns.read(f"{odd_town}/{layer}.parquet"))
+
+
+def test_the_access_layer_is_the_access_table_with_wkb(spark, odd_town, finished_study):
+    study = finished_study(odd_town)
+    table = towns.read(f"{study}/transit_analysis")
+    exported = export_access_layer(spark, odd_town, study_dir=study).drop("objectid")
+    assert_same_rows(exported.collect(), [(cell, *values, wkb(shape)) for _, cell, shape, *values in table])
+
 
 def test_a_layer_survives_the_trip_through_wkb(spark):
     layer = spark.createDataFrame(list(enumerate(towns.AWKWARD_SHAPES)), f"id long, shape {SHAPE}")

@@ -6,13 +6,16 @@ import random
 import pytest
 
 from gridshare.functions.shapes import SHAPE
+from gridshare.operators import tiling
 from gridshare.operators.geometry import dissolve, subdivide, with_interior_point
+from gridshare.operators.placement import enrich_buildings, place_index
 from gridshare.plans.footprints import repair_footprints
 from gridshare.plans.land_use import dissolve_study_area, subdivide_land_use
 from gridshare.plans.layers import dissolve_tracts
+from gridshare.sources.inputs import Inputs
 from tests import plain_geometry as plain
 from tests import towns
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
 def layer(spark, shapes):
@@ -77,8 +80,16 @@ def test_subdivided_land_use_keeps_every_area_and_is_a_session_table(spark, smal
     assert spark.table("landuse_subdivided").count() == sum(len(row.pieces) for row in rows)
 
 
+def test_cutting_land_use_into_pieces_changes_no_label(spark, small_region):
+    table = Inputs(spark, small_region).table
+    index = place_index(subdivide(table("land_use"), 8), table("block_shapes"))
+    enriched = enrich_buildings(table("footprints").drop("blockgroupid"), index)
+    assert_same_table(enriched.toArrow(), run_sql("enrich_footprints", small_region))
+
+
 @pytest.mark.parametrize("tile_size", [3.0, 100.0])
-def test_dissolved_tiles_hold_the_union(spark, tile_size):
+def test_dissolved_tiles_hold_the_union(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(tiling, "CELLS_PER_TASK", 4)
     courtyard = [[plain.box_ring(-5, -5, 5, 5), plain.box_ring(-4, -4, 4, 4)]]
     shapes = [plain.box(0, 0, 2, 2), plain.box(1, 1, 3, 3), courtyard, plain.polygon((3, -7), (8, 0), (2, -1))]
     tiles = dissolve(layer(spark, [*shapes, *shapes, None, []]), tile_size).collect()

@@ -7,6 +7,7 @@ import pytest
 from gridshare.functions.shapes import SHAPE
 from gridshare.operators.access import cumulative_access
 from gridshare.operators.apportion import spread_to_sites
+from gridshare.operators.groups import join_groups
 from gridshare.operators.placement import grid_index
 from gridshare.plans import building_stock, land_use, layers, matrices
 from gridshare.plans.study import Study
@@ -17,6 +18,7 @@ from tests.plain_geometry import box
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -86,3 +88,11 @@ def test_a_block_with_most_buildings_is_split(spark, tidy_town, with_conf, plan_
     spread = spread_to_sites(study.apportioned_blocks, study.weigh(sites))
     assert sum(row.pop_total for row in spread.collect()) == pytest.approx(60)
     assert "SortMergeJoin(skew=true)" in plan_of(spread)
+
+
+def test_a_hot_group_is_split_when_it_is_joined_to_its_own_total(spark, with_conf, plan_of):
+    with_conf(AS_IF_LARGE)
+    rows = spark.range(0, 9000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    joined = join_groups(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 9000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)

@@ -41,6 +41,12 @@ def test_points_match_every_covering_polygon_once(spark, cell_size):
     assert_same_rows(matches.select("point", "id").collect(), expected)
 
 
+def test_a_right_join_keeps_polygons_without_points(spark):
+    shapes = {1: plain.box(0, 0, 900, 900), 2: plain.box(0, 0, 1, 1), 3: None}
+    matches = spatial.point_in_polygon_join(point_table(spark, [(5.0, 5.0)]), layer(spark, shapes, "id"), "right")
+    assert_same_rows(matches.select("point", "id").collect(), [(0, 1), (None, 2), (None, 3)])
+
+
 def test_the_greatest_tag_wins_and_a_missing_one_beats_all(spark):
     rows = [(label, plain.box(x, 0, x + 10, 10)) for x, label in ((-10, None), (0, "Office"), (10, "Multifamily"))]
     uses = spark.createDataFrame(rows, f"label string, shape {SHAPE}")
@@ -59,8 +65,18 @@ def test_shapes_meet_exactly_when_they_share_a_point(spark, cell_size):
     assert_same_rows(kept.collect(), {(a,) for a, _ in expected})
 
     touching = [(a, b) for a, b in combinations(left, 2) if plain.meets(left[a], left[b])]
-    candidates = spatial.with_box_on_another(one, "one", cell_size)
-    assert_same_rows(spatial.touching_pairs(candidates, "one", cell_size=cell_size).collect(), touching)
+    assert_same_rows(spatial.touching_pairs(one, "one", cell_size=cell_size).collect(), touching)
+    assert_same_rows(spatial.touching_pairs_by_box(one, "one", cell_size).collect(), touching)
+
+
+def test_a_crowded_cell_is_split_without_losing_a_pair(spark):
+    stalls = {40 * x + y: plain.box(x / 4, y / 8, x / 4 + 0.125, y / 8 + 0.125) for x in range(30) for y in range(40)}
+    roof = plain.polygon((-500, -500), (0, 0), (-500, 500))
+    market = layer(spark, stalls | {9999: roof}, "id")
+    subcells = tiling.split_crowded_cells(tiling.tile_boxes(market, 100.0), 100.0)
+    assert max(count for *_, count in subcells.groupBy("_cell", "_subcell").count().collect()) < 10
+    expected = [(n, n + 1) for n in stalls if n % 40 < 39] + [(0, 9999)]
+    assert_same_rows(spatial.touching_pairs_by_box(market, "id", 100.0).collect(), expected)
 
 
 def test_crossing_bars_and_corners_meet_but_a_shape_in_a_hole_does_not(spark):
