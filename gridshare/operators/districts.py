@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gridshare.operators.graph import with_component
-from gridshare.operators.groups import summarize, sums
+from gridshare.operators.groups import join_groups, summarize, sums
 from gridshare.operators.ordering import pick_one
 from gridshare.sources.tables import materialize
 
@@ -46,7 +46,7 @@ def _cut_to_size(cells: DataFrame, target: float) -> DataFrame:
     columns = cells.columns
     cells = cells.selectExpr("*", "'' AS region", "true AS open")
     while not cells.where("open").isEmpty():
-        halves = cells.join(_best_cuts(cells.where("open"), target), "region", "left").selectExpr(
+        halves = join_groups(cells, _best_cuts(cells.where("open"), target), ["region"], "left").selectExpr(
             *columns,
             f"concat_ws('', region, string(int({_POSITION} > cut))) AS region",
             f"if({_POSITION} > cut, far_population, near_population) >= 1.5D * {target} AS open",

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from gridshare.sources.tables import materialize, union_all
 # The most links that one task holds in memory at a time.
 LINKS_PER_TASK = 1_000_000
 
+# How many passes of a search pile up their improvements before these are merged into one table.
+PASSES_PER_MERGE = 6
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add the least node that chains of links (``a``, ``b``) join to each row's ``node``, a SQL expression."""
@@ -81,16 +85,23 @@ def cheapest_walks(
     """The least ``cost`` of reaching each ``node``, apart for every combination of the other columns of ``starts``.
 
     ``steps`` lead from ``node`` to ``next_node`` at a non-negative ``step_cost``, within the ``network`` columns that
-    both tables share. Each pass extends only the walks that the pass before improved, until none improves.
+    both tables share. Each pass extends the walks that the pass before improved, and stores only what it improves in
+    turn. Once that is little, Spark broadcasts it and the steps are no longer shuffled.
     """
     walk = [name for name in starts.columns if name not in ("node", "cost")]
     affordable = "true" if max_cost is None else f"cost <= {max_cost}"
-    best = starts.where(affordable).selectExpr("*", "true AS improved")
-    while True:
-        extended = best.where("improved").join(steps, [*network, "node"])
+
+    def cheapest(rows: DataFrame, **more: str) -> DataFrame:
+        return summarize(rows, [*walk, "node"], {"cost": "min(cost)"} | more)
+
+    known = frontier = starts.where(affordable)
+    for done in count(1):
+        extended = frontier.join(steps, [*network, "node"])
         offers = extended.selectExpr(*walk, "next_node AS node", "cost + step_cost AS cost").where(affordable)
-        known = best.selectExpr(*walk, "node", "cost", "cost AS known_cost")
-        outcome = {"cost": "min(cost)", "improved": "coalesce(min(cost) < min(known_cost), true)"}
-        best = materialize(summarize(union_all([known, offers]), [*walk, "node"], outcome))
-        if best.where("improved").isEmpty():
-            return best.drop("improved")
+        compared = cheapest(union_all([known.selectExpr("*", "cost AS before"), offers]), before="min(before)")
+        frontier = materialize(compared.where("before IS NULL OR cost < before").drop("before"))
+        if frontier.isEmpty():
+            return cheapest(known)
+        known = known.unionByName(frontier)
+        if done % PASSES_PER_MERGE == 0:
+            known = materialize(cheapest(known))

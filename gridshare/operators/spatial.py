@@ -3,8 +3,8 @@
 A layer is a table with a ``shape`` column; points are rows with ``x`` and ``y``. Boundaries count, the inside of a
 hole doesn't, and null or empty shapes match nothing. The columns of the two sides must have different names.
 
-Both sides reach each join straight from a shuffle, so adaptive execution broadcasts a side that turns out small and
-splits a cell that turns out crowded.
+Both sides reach each join straight from a shuffle, so adaptive execution can share a crowded cell out among tasks.
+Where a layer is joined with itself, crowded cells are also cut smaller first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +23,17 @@ from gridshare.functions.trapezoids import (
     squared_distance_to_segment,
 )
 from gridshare.operators.groups import join_groups, named, partition_totals, summarize, sums
-from gridshare.operators.tiling import attributes, split_crowded_cells, tile, tile_boxes, with_cell, with_cells_around
+from gridshare.operators.tiling import (
+    FIRST_COMMON_SUBCELL,
+    SAME_SUBCELL,
+    attributes,
+    first_common_cell,
+    split_crowded_cells,
+    tile,
+    tile_boxes,
+    with_cell,
+    with_cells_around,
+)
 from gridshare.settings import CELL_SIZE
 from gridshare.sources.tables import materialize, read_or_build, union_all
 
@@ -112,19 +122,19 @@ def intersecting_pairs(left: DataFrame, right: DataFrame, cell_size: float = CEL
 
 def touching_pairs(layer: DataFrame, key: str, same: Sequence[str] = (), cell_size: float = CELL_SIZE) -> DataFrame:
     """The pairs ``<key>_a`` < ``<key>_b`` of one layer that share a point and agree in the columns ``same``."""
-    tiles = tile(layer.select(key, *same, "shape"), cell_size)
-    pairs = _meeting(tiles, tiles, [f"a.{key} < b.{key}", *(f"a.{name} = b.{name}" for name in same)])
+    tiles = split_crowded_cells(tile(layer.select(key, *same, "shape"), cell_size), cell_size)
+    pairs = _meeting(tiles, tiles, [SAME_SUBCELL, f"a.{key} < b.{key}", *(f"a.{name} = b.{name}" for name in same)])
     return pairs.selectExpr(f"a.{key} AS {key}_a", f"b.{key} AS {key}_b").distinct()
 
 
 def touching_pairs_by_box(layer: DataFrame, key: str, cell_size: float) -> DataFrame:
-    """The same pairs as ``touching_pairs``, for very many compact shapes, however tightly packed, of which few touch.
+    """The same pairs as ``touching_pairs``, found faster for very many compact shapes of which few touch.
 
     Bounding boxes are paired first, and only the shapes in those pairs are cut up and tested, pair by pair.
     """
     shapes = layer.select(key, "shape")
-    boxes = split_crowded_cells(materialize(tile_boxes(shapes, cell_size)), cell_size)
-    near = _meeting(boxes, boxes, ["a._subcell = b._subcell", f"a.{key} < b.{key}"])
+    boxes = split_crowded_cells(tile_boxes(shapes, cell_size), cell_size)
+    near = _meeting(boxes, boxes, [SAME_SUBCELL, f"a.{key} < b.{key}"])
     near = materialize(near.selectExpr(f"a.{key}", f"b.{key} AS _other", "a._cell").distinct())
 
     involved = near.selectExpr(f"explode(array({key}, _other)) AS {key}")
@@ -143,8 +153,11 @@ def with_box_on_several(
 
 
 def _meeting(left: DataFrame, right: DataFrame, conditions: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    condition = " AND ".join([*conditions, "a._cell = b._cell", meets("a.", "b.")])
-    return left.alias("a").join(right.alias("b"), F.expr(condition), how)
+    return _in_same_cell(left, right, [*conditions, meets("a.", "b.")], how)
+
+
+def _in_same_cell(left: DataFrame, right: DataFrame, conditions: Sequence[str], how: str = "inner") -> DataFrame:
+    return left.alias("a").join(right.alias("b"), F.expr(" AND ".join([*conditions, "a._cell = b._cell"])), how)
 
 
 def with_original(layer: DataFrame, key: str, same: Sequence[str] = ()) -> DataFrame:
@@ -157,16 +170,17 @@ def with_original(layer: DataFrame, key: str, same: Sequence[str] = ()) -> DataF
 
 
 def overlap_areas(left: DataFrame, right: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
-    """``overlap_sqm``, the common ground, summed for each combination of left and right attributes that meets."""
+    """``overlap_sqm``, the common ground, summed by left and right attributes. Near misses may appear with 0."""
     keys = {name: name for name in (*attributes(left), *attributes(right))}
-    return _overlap(tile(left, cell_size), tile(right, cell_size), keys, [])
+    return _overlap(tile(left, cell_size), tile(right, cell_size), keys, [first_common_cell(cell_size)])
 
 
 def self_overlap_areas(layer: DataFrame, key: str, cell_size: float = CELL_SIZE) -> DataFrame:
-    """``overlap_sqm`` for the pairs of one layer that meet. Attributes end in ``_a`` (the lesser key) and ``_b``."""
-    tiles = tile(layer, cell_size)
+    """``overlap_sqm`` likewise for the pairs of one layer. Attributes end in ``_a`` (the lesser key) and ``_b``."""
+    tiles = split_crowded_cells(tile(layer, cell_size), cell_size)
     keys = {f"{name}_{side}": f"{side}.{name}" for name in attributes(layer) for side in "ab"}
-    return _overlap(tiles, tiles, keys, [f"a.{key} < b.{key}"])
+    once = [SAME_SUBCELL, f"a.{key} < b.{key}", FIRST_COMMON_SUBCELL, first_common_cell(cell_size)]
+    return _overlap(tiles, tiles, keys, once)
 
 
 def _overlap(left: DataFrame, right: DataFrame, keys: Mapping[str, str], conditions: Sequence[str]) -> DataFrame:
@@ -175,7 +189,7 @@ def _overlap(left: DataFrame, right: DataFrame, keys: Mapping[str, str], conditi
     At one height that width is how far a's right side is east of b's left, less the same for the two right and the
     two left sides, plus the same for a's left and b's right, each counting 0 if negative.
     """
-    low, high = "greatest(a._low, b._low)", "least(a._high, b._high)"
+    low, high = "greatest(a._south, b._south)", "least(a._north, b._north)"
     signs = {("right", "left"): "+", ("right", "right"): "-", ("left", "left"): "-", ("left", "right"): "+"}
     leads = {
         f"_{a}_{b}_{end}": f"{side_at(a, y, 'a.')} - {side_at(b, y, 'b.')}"
@@ -183,7 +197,8 @@ def _overlap(left: DataFrame, right: DataFrame, keys: Mapping[str, str], conditi
         for end, y in (("low", low), ("high", high))
     }
     width = " ".join(sign + mean_positive_part(f"_{a}_{b}_low", f"_{a}_{b}_high") for (a, b), sign in signs.items())
-    pairs = _meeting(left, right, [*conditions, "(a._westmost OR b._westmost)", f"{low} < {high}"])
+    boxes_overlap = ["a._south < b._north", "b._south < a._north", "a._west < b._east", "b._west < a._east"]
+    pairs = _in_same_cell(left, right, [*boxes_overlap, *conditions])
     pairs = pairs.selectExpr(*named(keys), *named(leads), f"{high} - {low} AS _height")
     return summarize(pairs, keys, {"overlap_sqm": f"sum(_height * ({width}))"})
 
@@ -210,13 +225,13 @@ def nearest_polygon(
     tied = by_polygon.selectExpr("*", "min(_distance) OVER (PARTITION BY x, y) AS distance_m").where(
         f"_distance <= distance_m + {tie!r}D AND distance_m <= {float(max_distance)!r}D"
     )
-    return points.join(summarize(tied, ["x", "y", "distance_m"], {key: f"max({key})"}), ["x", "y"], "left")
+    return join_groups(points, summarize(tied, ["x", "y", "distance_m"], {key: f"max({key})"}), ["x", "y"], "left")
 
 
 def pairs_within(points: DataFrame, distance: float, cell_size: float) -> DataFrame:
     """The ordered pairs of points at most ``distance`` apart, self-pairs included, aliased ``a`` and ``b``."""
-    near = F.expr(f"a._cell = b._cell AND {within('a.x - b.x', 'a.y - b.y', distance)}")
-    return with_cell(points, cell_size).alias("a").join(with_cells_around(points, distance, cell_size).alias("b"), near)
+    near = within("a.x - b.x", "a.y - b.y", distance)
+    return _in_same_cell(with_cell(points, cell_size), with_cells_around(points, distance, cell_size), [near])
 
 
 def within(dx: str, dy: str, distance: float) -> str:

@@ -24,9 +24,13 @@ from gridshare.sources.tables import materialize
 # A shape whose bounding box spans more cells than this is filed by several tasks.
 CELLS_PER_TASK = 250_000
 
-# A cell with more boxes than this is cut into smaller ones before its boxes are paired with each other.
+# A cell with more pieces than this is cut into smaller ones before its pieces are paired with each other.
 CROWDED_CELL = 100
 
+# SQL for pieces a and b being in the same subcell, and for that being the first of those that they share.
+SAME_SUBCELL = "a._subcell = b._subcell"
+FIRST_COMMON_SUBCELL = "least(a._x_step, b._x_step) = 0 AND least(a._y_step, b._y_step) = 0"
+
 # Metres by which a trapezoid is widened when its cells are listed, so that rounding can't lose one.
 _MARGIN = 1e-6
 
@@ -52,7 +56,7 @@ def with_cells_around(points: DataFrame, distance: float, cell_size: float) -> D
     return _with_cells_of_box(points, (f"x - {reach}", f"x + {reach}"), (f"y - {reach}", f"y + {reach}"), cell_size)
 
 
-def _with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell_size: float | str) -> DataFrame:
+def _with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell_size: float) -> DataFrame:
     for (low, high), index in ((xs, "_column"), (ys, "_row")):
         cells = f"sequence({cell_index(low, cell_size)}, {cell_index(high, cell_size)})"
         df = df.selectExpr("*", f"explode({cells}) AS {index}")
@@ -65,56 +69,63 @@ def attributes(layer: DataFrame) -> list[str]:
 
 
 def tile(layer: DataFrame, cell_size: float) -> DataFrame:
-    """One row per trapezoid and ``_cell``, with the layer's attributes.
+    """One row per trapezoid and ``_cell``, with the layer's attributes and the cell's ``_column`` and ``_row``.
 
-    ``_low`` and ``_high`` are the heights that the trapezoid spans in its ``_row`` of cells, and ``_westmost`` marks
-    the first of its cells in that row. With them, a pair that shares several cells can be counted in just one.
+    ``_west``, ``_east``, ``_south`` and ``_north`` bound the part of the trapezoid in that row of cells.
     """
-    size = f"{float(cell_size)!r}D"
     rows = f"sequence({cell_index('_bottom', cell_size)}, {cell_index('_top', cell_size)})"
-    west = f"least({side_at('left', '_low')}, {side_at('left', '_high')}) - {_MARGIN}D"
-    east = f"greatest({side_at('right', '_low')}, {side_at('right', '_high')}) + {_MARGIN}D"
-    columns = f"sequence({cell_index(west, cell_size)}, {cell_index(east, cell_size)})"
+    heights = {
+        "_south": f"greatest(_bottom, _row * double({cell_size}))",
+        "_north": f"least(_top, (_row + 1) * double({cell_size}))",
+    }
+    sides = {
+        "_west": f"least({side_at('left', '_south')}, {side_at('left', '_north')}) - {_MARGIN}D",
+        "_east": f"greatest({side_at('right', '_south')}, {side_at('right', '_north')}) + {_MARGIN}D",
+    }
+    columns = f"sequence({cell_index('_west', cell_size)}, {cell_index('_east', cell_size)})"
     return (
         _to_trapezoids(share_out(layer.where(HAS_GROUND), cell_size))
         .selectExpr("*", f"explode({rows}) AS _row")
         .where("pmod(_row, _shares) = _share")
-        .selectExpr("*", f"greatest(_bottom, _row * {size}) AS _low", f"least(_top, (_row + 1) * {size}) AS _high")
-        .selectExpr("*", f"posexplode({columns}) AS (_step, _column)")
-        .selectExpr(
-            "* EXCEPT (_shares, _share, _step, _column)",
-            "_step = 0 AS _westmost",
-            f"{cell_key('_column', '_row')} AS _cell",
-        )
+        .selectExpr("* EXCEPT (_shares, _share)", *named(heights | sides))
+        .selectExpr("*", f"explode({columns}) AS _column")
+        .selectExpr("*", f"{cell_key('_column', '_row')} AS _cell")
         .hint("merge")
     )
 
 
 def tile_boxes(layer: DataFrame, cell_size: float) -> DataFrame:
     """Like ``tile`` for each shape's bounding box: a cheap first filter for compact shapes that stays in the JVM."""
-    boxes = layer.where(HAS_GROUND).selectExpr(*attributes(layer), *named(trapezoids.rectangle(**BOUNDS)))
-    return _with_cells_of_box(boxes, ("_left_x0", "_right_x0"), ("_bottom", "_top"), cell_size)
+    bounds = dict(zip(("_west", "_south", "_east", "_north"), BOUNDS.values()))
+    boxes = layer.where(HAS_GROUND).selectExpr(*attributes(layer), *named(bounds | trapezoids.rectangle(*bounds)))
+    return _with_cells_of_box(boxes, ("_west", "_east"), ("_south", "_north"), cell_size)
 
 
-def split_crowded_cells(boxes: DataFrame, cell_size: float) -> DataFrame:
-    """Repeat the rows of ``tile_boxes`` for each ``_subcell``. Only a crowded cell has more than one.
+def split_crowded_cells(tiles: DataFrame, cell_size: float) -> DataFrame:
+    """Repeat the rows of ``tile`` or ``tile_boxes`` for each ``_subcell``. Only a crowded cell has more than one.
 
-    Subcells are twice as wide as that cell's average box. So rows multiply by little more than two, while the pairs to
-    test grow only in step with the number of shapes that stand side by side. ``boxes`` is read twice.
+    Subcells are twice as wide as that cell's average piece. So rows multiply by little more than two, while the pairs
+    to test grow only in step with the number of shapes that stand side by side.
     """
     size = f"double({cell_size})"
-    xs = f"greatest(_left_x0 - _column * {size}, 0D)", f"least(_right_x0 - _column * {size}, {size})"
-    ys = f"greatest(_bottom - _row * {size}, 0D)", f"least(_top - _row * {size}, {size})"
-    within_cell = dict(zip(("_west", "_east", "_south", "_north"), xs + ys))
-    clipped = boxes.selectExpr("* EXCEPT (_cell, _column, _row)", "_cell AS _parent", *named(within_cell))
-
-    width, height = "(_east - _west)", "(_north - _south)"
-    side = f"greatest(2 * sqrt(avg({width} * {height})), avg({width} + {height}), {_MARGIN}D)"
-    cells = summarize(clipped, ["_parent"], {"_boxes": "count(*)", "_side": side})
-    crowded = materialize(cells.where(f"_boxes > {CROWDED_CELL}").drop("_boxes"))
-    sized = clipped.join(crowded, "_parent", "left").fillna(2 * cell_size, ["_side"])
-    subcells = _with_cells_of_box(sized, ("_west", "_east"), ("_south", "_north"), "_side")
-    return subcells.withColumnRenamed("_cell", "_subcell").withColumnRenamed("_parent", "_cell")
+    west, east = f"greatest(_west - _column * {size}, 0D)", f"least(_east - _column * {size}, {size})"
+    south, north = f"greatest(_south - _row * {size}, 0D)", f"least(_north - _row * {size}, {size})"
+    width, height = f"({east} - {west})", f"({north} - {south})"
+    side = f"greatest(2 * sqrt(abs(avg({width} * {height}))), avg({width} + {height}), {_MARGIN}D)"
+
+    tiles = materialize(tiles)
+    cells = summarize(tiles, ["_cell"], {"_pieces": "count(*)", "_side": side})
+    crowded = materialize(cells.where(f"_pieces > {CROWDED_CELL}").drop("_pieces"))
+    sized = tiles.join(crowded, "_cell", "left").fillna(2 * cell_size, ["_side"])
+    for low, high, axis in ((west, east, "x"), (south, north, "y")):
+        subcells = f"sequence({cell_index(low, '_side')}, {cell_index(high, '_side')})"
+        sized = sized.selectExpr("*", f"posexplode({subcells}) AS (_{axis}_step, _{axis}_index)")
+    return sized.selectExpr("*", f"{cell_key('_x_index', '_y_index')} AS _subcell").hint("merge")
+
+
+def first_common_cell(cell_size: float) -> str:
+    """SQL that holds in just one of the cells that pieces ``a`` and ``b`` share in a row of cells."""
+    return f"a._column = {cell_index('greatest(a._west, b._west)', cell_size)}"
 
 
 def share_out(layer: DataFrame, cell_size: float) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that show where the study loses, doubles or misplaces counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.functions.shapes import HAS_GROUND
@@ -10,10 +12,10 @@ from gridshare.operators.placement import to_points
 from gridshare.operators.spatial import GREATEST, TagIndex
 from gridshare.operators.zones import CENSUS_GEOID, JOBS_GEOID, SURVEY_GEOID, zone_of
 from gridshare.plans.study import Study
-from gridshare.settings import BLOCK_GROUP, COUNTY
+from gridshare.settings import BLOCK_GROUP, COUNTY, STUDY_COUNTIES
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs
-from gridshare.sources.tables import stack, write_table
+from gridshare.sources.tables import materialize, stack, write_table
 
 
 def audit_block_households(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,7 +25,7 @@ def audit_block_households(spark: SparkSession, data_dir: str, output_dir: str |
     is not flagged.
     """
     study = Study(spark, data_dir)
-    audit = audit_conservation(study.groups, study.apportioned_blocks)
+    audit = materialize(audit_conservation(study.groups, study.apportioned_blocks))
     write_table(worst_first(audit), f"{output_folder(spark, output_dir)}/household_audit")
     return audit
 
@@ -35,10 +37,12 @@ def audit_building_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst_first(audit_conservation(study.groups, shares, childless=0.0))
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+def reconcile_totals(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, counties: Sequence[str] = STUDY_COUNTIES
+) -> DataFrame:
     """Measure how far the grid's people and jobs are from the census totals of the study counties."""
     study = Study(spark, data_dir, study_dir)
-    return reconcile(study.hex_totals(), study.blocks, study.settings.counties)
+    return reconcile(study.hex_totals(), study.blocks, counties)
 
 
 def trace_lost_counts(spark: SparkSession, data_dir: str) -> DataFrame:

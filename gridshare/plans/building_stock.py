@@ -1,4 +1,4 @@
-"""Jobs that profile the footprint layer, to judge a delivery before trusting its areas."""
+"""Jobs that profile the footprint layer, to size up a delivery before trusting its areas."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridshare.functions.shapes import BOX_CENTRE
 from gridshare.operators.clusters import touching_groups
 from gridshare.operators.districts import form_districts
-from gridshare.operators.groups import attach_totals, named, partition_totals, summarize, sums
+from gridshare.operators.groups import attach_totals, join_groups, named, partition_totals, summarize, sums
 from gridshare.operators.spatial import pairs_within, touching_pairs, with_original
 from gridshare.plans.study import Study
 from gridshare.settings import JOB_RICH, SHORTFALL
@@ -23,7 +23,7 @@ def jobs_housing_balance(
     totals = {"cell_count": "count(*)", "nearby_jobs": "sum(jobs_total)", "nearby_households": "sum(households_total)"}
     pairs = pairs_within(summarize(hexes, ["x", "y"], totals), radius, 2 * radius)
     nearby = summarize(pairs, ["a.x AS x", "a.y AS y"], {name: f"sum(b.{name})" for name in totals})
-    return hexes.join(nearby, ["x", "y"]).selectExpr(
+    return join_groups(hexes, nearby, ["x", "y"]).selectExpr(
         "grid_id", *totals, "coalesce(try_divide(nearby_jobs, nearby_households), 0D) AS jobs_per_household"
     )
 

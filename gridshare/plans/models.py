@@ -167,8 +167,8 @@ def neighbourhood_types(spark: SparkSession, data_dir: str, type_count: int = 5,
     vectors = VectorAssembler(inputCols=list(LIFESTYLE_RATES), outputCol="features").transform(rates)
     # The starting centres are drawn by position, so rows are first laid out in a way that depends on them alone.
     laid_out = vectors.repartition(math.ceil(count / CLUSTER_ROWS_PER_TASK), "geoid").sortWithinPartitions("geoid")
-    model = KMeans(k=type_count, seed=seed, maxIter=50, tol=1e-3, predictionCol="type_id").fit(laid_out)
-    return model.transform(vectors).drop("features")
+    k_means = KMeans(k=type_count, initSteps=type_count, seed=seed, maxIter=50, tol=1e-3, predictionCol="type_id")
+    return k_means.fit(laid_out).transform(vectors).drop("features")
 
 
 def _lifestyle_rates() -> dict[str, str]:

@@ -11,6 +11,7 @@ from gridshare.settings import COUNTY
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.keyed_table import KeyedTable
+from gridshare.sources.tables import materialize
 from gridshare.streaming.runner import FILES_PER_BATCH, collapse_copies, run_available
 
 SECONDS_PER_DAY = 86_400
@@ -31,7 +32,8 @@ def stream_tag_edits(
 
     def tag(batch: DataFrame, _: int) -> DataFrame:
         edits = batch.dropDuplicates(["edit_id"])
-        decoded = decode_edits(edits.join(tagged.read(), "edit_id", "left_anti") if tagged.exists() else edits)
+        unseen = edits.join(tagged.read(), "edit_id", "left_anti") if tagged.exists() else edits
+        decoded = materialize(decode_edits(unseen))
         quarantine.upsert(decoded.where("status != 'ok'").drop("srid", "shape"))
         points = to_points(decoded.where("status = 'ok'").select("edit_id", "objectid", "shape"))
         return index.tag(points).drop("x", "y")

@@ -41,7 +41,8 @@ def plan_of(capsys):
 def test_spatial_joins_are_shuffled_equi_joins_on_cells(spark, small_region, plan_of, job):
     plan = plan_of(job(spark, small_region))
     assert not re.search("NestedLoop|Cartesian|SinglePartition|BatchEvalPython", plan)
-    assert re.findall(r"(\w+Join)\nLeft keys.*\nRight keys.*_cell", plan) == ["SortMergeJoin"]
+    geometric_joins = re.findall(r"(\w+Join)\nLeft keys.*\nRight keys.*_cell.*\n.*\nJoin condition: (?!None)", plan)
+    assert geometric_joins == ["SortMergeJoin"]
 
 
 def test_footprints_are_read_and_measured_once_for_all_layers(spark, small_region, plan_of):

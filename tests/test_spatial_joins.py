@@ -98,6 +98,17 @@ def test_overlap_areas_are_exact(spark, cell_size):
     assert_same_rows(overlaps.where("overlap_sqm > 1e-9").collect(), [row for row in areas if row[2] > 0])
 
 
+def test_self_joins_count_each_pair_once_across_subcells(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "CROWDED_CELL", 3)
+    shapes = scattered(6, 24, VALID_SHAPES)
+    plots = layer(spark, shapes, "id")
+    areas = [(a, b, plain.area_inside([shapes[a], shapes[b]], all)) for a, b in combinations(shapes, 2)]
+    overlaps = spatial.self_overlap_areas(plots, "id", 30.0).where("overlap_sqm > 1e-9")
+    assert_same_rows(overlaps.collect(), [row for row in areas if row[2] > 0])
+    touching = [(a, b) for a, b in combinations(shapes, 2) if plain.meets(shapes[a], shapes[b])]
+    assert_same_rows(spatial.touching_pairs(plots, "id", cell_size=30.0).collect(), touching)
+
+
 def test_a_vast_shape_is_filed_by_several_tasks_with_the_same_result(spark, monkeypatch):
     district = layer(spark, {0: plain.star(0, 0, 60, 100, 12)}, "id")
     alone = tiling.tile(district, 10.0).collect()
