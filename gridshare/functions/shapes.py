@@ -7,12 +7,15 @@ Area and interior point run on Arrow batches because Spark interprets lambda exp
 a time, which is about four times slower.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridshare.functions.arrays import Vertices, group_max, group_min, run_starts, unpack
+from gridshare.functions.arrays import Vertices, group_max, group_min, run_starts, slices, unpack
+from gridshare.functions.sweep import crosses_itself
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -52,7 +55,17 @@ def area_and_point(shape: Column | str) -> Column:
     return once_per_row(measure_area_and_point, "area double, x double, y double", shape)
 
 
-def once_per_row(function, return_type: str, argument: Column | str) -> Column:
+def is_self_crossing(shape: Column | str) -> Column:
+    """Whether two of the shape's edges cross at a point that is an end of neither."""
+
+    def find_crossings(shapes: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"shape": shapes})])
+        return pa.array(np.concatenate([crosses_itself(part["shape"]) for part in parts]))
+
+    return once_per_row(find_crossings, "boolean", shape)
+
+
+def once_per_row(function: Callable[[pa.Array], pa.Array], return_type: str, argument: Column | str) -> Column:
     """Apply an Arrow function. Marking it nondeterministic keeps Catalyst from repeating it in pushed-down filters."""
     return F.arrow_udf(function, return_type).asNondeterministic()(argument)
 

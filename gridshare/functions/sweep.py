@@ -4,7 +4,7 @@ A trapezoid is the ground between two heights and two lines. Its lines keep the
 from rather than rounded corners, so a point exactly on an edge of a shape is exactly on a side of a trapezoid.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +40,15 @@ class Trapezoids(NamedTuple):
     right: np.ndarray
 
 
-def take(rows, index):
+Rows = TypeVar("Rows", bound=tuple)
+
+
+def take(rows: Rows, index: np.ndarray) -> Rows:
     """Select rows of ``Edges`` or ``Trapezoids``."""
     return type(rows)(*(column[index] for column in rows))
 
 
-def concatenate(*parts):
+def concatenate(*parts: Rows) -> Rows:
     """Stack ``Edges`` or ``Trapezoids``."""
     return type(parts[0])(*map(np.concatenate, zip(*parts)))
 

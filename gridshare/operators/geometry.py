@@ -1,4 +1,4 @@
-"""Jobs on the shapes of one polygon layer: measuring, checking, repairing, cutting up and merging."""
+"""Jobs on the shapes of one polygon layer: measuring, repairing, cutting up and merging."""
 
 from collections.abc import Iterator
 
@@ -11,8 +11,8 @@ from gridshare.functions import trapezoids
 from gridshare.functions.arrays import Polygon, expand, pack, slices
 from gridshare.functions.outline import outline
 from gridshare.functions.shapes import HAS_GROUND, SHAPE, VERTEX_COUNT, area, area_and_point, once_per_row
-from gridshare.functions.sweep import Trapezoids, crosses_itself, decompose, merge_crowded, take, union, x_at
-from gridshare.operators.tiling import attributes, share_out
+from gridshare.functions.sweep import Trapezoids, decompose, merge_crowded, take, union, x_at
+from gridshare.operators.tiling import share_out
 
 MAX_VERTICES = 256
 
@@ -32,22 +32,12 @@ def with_interior_point(layer: DataFrame, area_name: str = "area_sqm") -> DataFr
     return measured.selectExpr(*layer.columns, f"_measures.area AS {area_name}", "_measures.x", "_measures.y")
 
 
-def with_self_crossing(layer: DataFrame) -> DataFrame:
-    """Add ``self_crossing``: whether two of the shape's edges cross at a point that is an end of neither."""
-
-    def find_crossings(shapes: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"shape": shapes})])
-        return pa.array(np.concatenate([crosses_itself(part["shape"]) for part in parts]))
-
-    return layer.withColumn("self_crossing", once_per_row(find_crossings, "boolean", "shape"))
-
-
 def make_valid(layer: DataFrame) -> DataFrame:
     """Redraw each shape without crossing edges around the same inside; a bow tie becomes two touching polygons."""
 
     def redraw(shapes: pa.Array) -> pa.Array:
-        pieces = (decompose(shapes.slice(row, 1)) if shapes[row].is_valid else None for row in range(len(shapes)))
-        return pack([part and outline(union(part)) for part in pieces])
+        redrawn = (outline(union(pieces)) for pieces in _decompose_each(shapes))
+        return pack([polygons if shape.is_valid else None for shape, polygons in zip(shapes, redrawn)])
 
     return layer.withColumn("shape", once_per_row(redraw, SHAPE, "shape"))
 
@@ -59,20 +49,21 @@ def subdivide(layer: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
     """
     if max_vertices < 5:
         raise ValueError("A piece needs room for at least 5 vertices")
-    carried = attributes(layer)
-    polygons = layer.selectExpr(*carried, "explode(shape) AS _polygon").selectExpr(*carried, "array(_polygon) AS shape")
 
     def cut_up(shapes: pa.Array) -> pa.Array:
-        decomposed = (decompose(shapes.slice(row, 1)) for row in range(len(shapes)))
-        return pack([list(_small_polygons(pieces, max_vertices)) for pieces in decomposed])
-
-    pieces = (
-        polygons.where(f"{VERTEX_COUNT} > {max_vertices}")
-        .withColumn("shape", once_per_row(cut_up, SHAPE, "shape"))
-        .selectExpr(*carried, "explode(shape) AS _polygon")
-        .selectExpr(*carried, "array(_polygon) AS shape")
-    )
-    return polygons.where(f"{VERTEX_COUNT} <= {max_vertices}").unionByName(pieces)
+        return pack([list(_small_polygons(pieces, max_vertices)) for pieces in _decompose_each(shapes)])
+
+    polygons, too_large = _one_polygon_per_row(layer), F.expr(f"{VERTEX_COUNT} > {max_vertices}")
+    pieces = polygons.where(too_large).withColumn("shape", once_per_row(cut_up, SHAPE, "shape"))
+    return polygons.where(~too_large).unionByName(_one_polygon_per_row(pieces))
+
+
+def _one_polygon_per_row(layer: DataFrame) -> DataFrame:
+    return layer.withColumn("shape", F.explode("shape")).withColumn("shape", F.array("shape"))
+
+
+def _decompose_each(shapes: pa.Array) -> Iterator[Trapezoids]:
+    return (decompose(shapes.slice(row, 1)) for row in range(len(shapes)))
 
 
 def _small_polygons(pieces: Trapezoids, max_vertices: int) -> Iterator[Polygon]:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridshare.operators.groups import join_groups, summarize
@@ -60,6 +60,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     and summed within each. Only a group's first or last range can be shared with others, so what groups carry from
     one range to the next is at most two rows per range, and is broadcast.
     """
+    # The stored constant gives the windows a partition column even when the group is the whole table.
     group = ["_table", *keys]
     dealt = df.selectExpr("*", f"{weight} AS _weight", "0 AS _table").repartitionByRange(*sort_keys([*keys, *order]))
     ranges = materialize(dealt.withColumn("_range", F.spark_partition_id()))
@@ -84,5 +85,5 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     return rows.select(*df.columns, before.alias("weight_before"), total.alias("weight_total"))
 
 
-def _weight_before(ordered) -> Column:
+def _weight_before(ordered: WindowSpec) -> Column:
     return F.coalesce(F.sum("_weight").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

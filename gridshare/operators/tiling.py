@@ -18,7 +18,7 @@ from gridshare.functions.shapes import BOUNDS, HAS_GROUND
 from gridshare.functions.sweep import decompose
 from gridshare.functions.trapezoids import side_at
 from gridshare.operators.groups import named, summarize
-from gridshare.session import shuffle_partitions
+from gridshare.session import parallel_tasks
 from gridshare.sources.tables import materialize
 
 # A shape whose bounding box spans more cells than this is filed by several tasks.
@@ -133,7 +133,7 @@ def share_out(layer: DataFrame, cell_size: float) -> DataFrame:
 
     ``_shares`` is that n, and ``_share`` the remainder that marks a task's rows.
     """
-    tasks = shuffle_partitions(layer.sparkSession)
+    tasks = parallel_tasks(layer.sparkSession)
     box = " * ".join(f"({BOUNDS['max_' + axis]} - {BOUNDS['min_' + axis]})" for axis in "xy")
     shares = f"int(least(floor({box} / {float(cell_size) ** 2 * CELLS_PER_TASK!r}D) + 1, {tasks}))"
     return (

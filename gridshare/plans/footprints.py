@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.functions.shapes import BOUNDS, HAS_GROUND, VERTICES
+from gridshare.functions.shapes import BOUNDS, HAS_GROUND, VERTICES, is_self_crossing
 from gridshare.operators.clusters import point_clusters
-from gridshare.operators.geometry import make_valid, with_area, with_interior_point, with_self_crossing
+from gridshare.operators.geometry import make_valid, with_area, with_interior_point
 from gridshare.operators.groups import partition_totals, summarize
 from gridshare.operators.ordering import assign_row_ids
 from gridshare.operators.spatial import (
@@ -30,7 +30,7 @@ def number_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redraw self-crossing footprints, whose lobes cancel in their area, and give the area before and after."""
-    crossing = with_self_crossing(_outlines(spark, data_dir)).where("self_crossing").drop("self_crossing")
+    crossing = _outlines(spark, data_dir).where(is_self_crossing("shape"))
     return with_area(make_valid(with_area(crossing, "original_area_sqm")), "repaired_area_sqm")
 
 

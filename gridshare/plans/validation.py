@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.functions.shapes import HAS_GROUND
+from gridshare.functions.shapes import HAS_GROUND, area, is_self_crossing
 from gridshare.operators.access import attach_destinations, attach_origins, for_every_scenario, in_every_scenario
-from gridshare.operators.geometry import with_area, with_self_crossing
 from gridshare.operators.groups import summarize, sums
 from gridshare.operators.zones import SURVEY_GEOID
 from gridshare.settings import INCOME_MEASURES, MATRIX_CUTOFF_MINUTES, SURVEY_MEASURES
@@ -56,7 +55,8 @@ def validate_shapes(spark: SparkSession, data_dir: str, output_dir: str | None =
                      WHEN NOT {HAS_GROUND} THEN 'empty'
                      WHEN self_crossing THEN 'self_crossing'
                      WHEN area_sqm < {ZERO_AREA_SQM}D THEN 'zero_area' END"""
-    checked = with_self_crossing(with_area(Inputs(spark, data_dir).layers()))
+    layers = Inputs(spark, data_dir).layers()
+    checked = layers.withColumns({"area_sqm": area("shape"), "self_crossing": is_self_crossing("shape")})
     faulty = checked.selectExpr("layer", "feature_id", f"{fault} AS fault", "shape").where("fault IS NOT NULL")
     return write_table(faulty, f"{output_folder(spark, output_dir)}/shape_quarantine").drop("shape")
 

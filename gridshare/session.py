@@ -38,3 +38,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, which is how widely hot groups are spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks to deal evenly sized work out to: one per shuffle partition, or per core on a single machine."""
+    return spark.sparkContext.defaultParallelism if on_one_machine(spark) else shuffle_partitions(spark)

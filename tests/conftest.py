@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[4]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
