@@ -50,10 +50,11 @@ def _boundary(pieces: Trapezoids, corners: np.ndarray, points: np.ndarray) -> li
     side_start, side_end = start[1::2].ravel(), end[1::2].ravel()
     lines = np.concatenate([pieces.right[solid], pieces.left[solid]])
     sloped = lines[:, 0] != lines[:, 2]
+    slopes = dict(zip(zip(side_start[sloped].tolist(), side_end[sloped].tolist()), lines[sloped].tolist()))
     return [
         *_uncancelled(start[::2].ravel(), end[::2].ravel(), np.arange(len(points)), "level"),
         *_uncancelled(side_start[~sloped], side_end[~sloped], np.argsort(points[:, 0], kind="stable"), "upright"),
-        *zip(side_start[sloped].tolist(), side_end[sloped].tolist(), lines[sloped].tolist()),
+        *((first, last, line) for (first, last), line in slopes.items() if (last, first) not in slopes),
     ]
 
 

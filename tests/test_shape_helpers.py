@@ -76,6 +76,17 @@ def test_holes_go_to_the_shell_around_them():
     assert [[signed_area(ring) for ring in polygon] for polygon in polygons] == [[100, -64], [16, -1]]
 
 
+def test_a_hairline_gap_stays_a_hole_where_its_sides_all_but_coincide():
+    east_end, bend, west_end = (388.828125, 334.4375), (248.5, 356.21875), (115.71875, 376.828125)
+    plots = [
+        plain.polygon((0, 0), (500, 0), east_end, west_end),
+        plain.polygon((0, 0), west_end, bend, east_end, (500, 0), (500, 376.82672), (500, 500), (0, 500)),
+    ]
+    plots = [plain.moved(plot, EAST, NORTH) for plot in plots]
+    merged = traced(union(as_one_figure(decompose(arrays.pack(plots)))))
+    assert plain.area(merged) == pytest.approx(plain.area_inside(plots, any), abs=1e-4)
+
+
 def test_a_long_level_road_gives_about_one_trapezoid_per_vertex():
     south = [(EAST + 2.0 * n, NORTH + math.sin(n * n)) for n in range(10_000)]
     road = plain.polygon(*south, *((x, y + 8) for x, y in reversed(south)))
