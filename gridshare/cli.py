@@ -6,7 +6,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,20 +20,27 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` whose first parameter is the session, by name."""
+    """The jobs of ``plans`` and ``streaming``, by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                first = next(iter(inspect.signature(function).parameters), None)
-                if function.__module__ == module.name and first == "spark" and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and store its result or show its first rows."""
-    arguments = vars(_parser().parse_args(argv))
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions whose first parameter is the session, by name."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        first = next(iter(inspect.signature(function).parameters), None)
+        if function.__module__ == module.__name__ and first == "spark" and not name.startswith("_"):
+            found[name] = function
+    return found
+
+
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those of the study, and store its result or show its first rows."""
+    arguments = vars(_parser(offered or jobs()).parse_args(argv))
     job, master, save = (arguments.pop(name) for name in ("job", "master", "save"))
     if "settings" in inspect.signature(job).parameters:
         fields = dataclasses.fields(StudySettings)
@@ -46,10 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=30)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridshare", description="Small-area demographics and job accessibility.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridshare.operators.groups import summarize
-from gridshare.sources.tables import materialize, union_all
+from gridshare.sources.tables import Scratch, materialize, union_all
 
 # The most links that one task holds in memory at a time.
 LINKS_PER_TASK = 1_000_000
@@ -33,18 +33,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     smaller graph, whose links are dealt out in even ranges, so a hub is split like any other run of links.
     """
     levels = []
-    while True:
-        local = materialize(_contract(links, links_per_task))
-        local = local.selectExpr("*", "min(component) OVER (PARTITION BY node) AS least")
-        levels.append(local.selectExpr("node", "least AS component").distinct())
-        links = materialize(local.where("component != least").selectExpr("component AS a", "least AS b").distinct())
-        remaining = links.count()
-        if remaining <= links_per_task:
-            break
-        both_ways = links.union(links.select("b", "a"))
-        links = both_ways.repartitionByRange(math.ceil(2 * remaining / links_per_task), "a", "b")
-
-    labels = _contract(links.coalesce(1), links_per_task) if remaining else levels.pop()
+    with Scratch() as scratch:
+        while True:
+            local = materialize(_contract(links, links_per_task))
+            local = local.selectExpr("*", "min(component) OVER (PARTITION BY node) AS least")
+            levels.append(local.selectExpr("node", "least AS component").distinct())
+            shared = local.where("component != least").selectExpr("component AS a", "least AS b")
+            links = scratch.replace(shared.distinct())
+            remaining = links.count()
+            if not remaining:
+                break
+            both_ways = links.union(links.select("b", "a"))
+            links = both_ways.repartitionByRange(math.ceil(2 * remaining / links_per_task), "a", "b")
+
+    labels = levels.pop()
     for level in reversed(levels):
         merged = level.join(labels.selectExpr("node AS component", "component AS merged"), "component", "left")
         labels = merged.selectExpr("node", "coalesce(merged, component) AS component")

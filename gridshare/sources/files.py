@@ -1,7 +1,8 @@
 """Folders on whatever file system the cluster uses."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +12,12 @@ from gridshare.session import on_one_machine
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without the setting; it then gets a temporary folder.
+    Only a session on a single machine may go without the setting; it then uses its warehouse folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not on_one_machine(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridshare-"))
-    return context.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -37,6 +34,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one that lasts until the ``with`` block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)

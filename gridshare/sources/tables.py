@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.sources.files import exists, scratch_folder
+from gridshare.sources.files import exists, passing_folder, scratch_folder
 from gridshare.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession), "append")
 
 
+class Scratch(ExitStack):
+    """Materializes results that are needed only within a ``with`` block, and frees their space when it ends."""
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute a result once, into the shared folder."""
+        return write_table(df, self.enter_context(passing_folder(df.sparkSession)), "append")
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store the next pass of a loop, and then free everything that was stored before it."""
+        with self.pop_all():
+            return self.store(df)
+
+
 def define_view(df: DataFrame, name: str) -> DataFrame:
     """Give a lazy query a name for the session, replacing an earlier one."""
     df.createOrReplaceTempView(name)
