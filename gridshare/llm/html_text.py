@@ -82,6 +82,19 @@ class _Element:
         return self.is_furniture and not (self.has_main or may_wrap and self.has_heading and self.paragraphs > 1)
 
 
+class _Stretch(NamedTuple):
+    """The lines from a surge to the next dive."""
+
+    rank: tuple[bool, bool, bool]
+    weight: int
+    article: _Element | None
+    lines: list[Line]
+
+    def belongs_with(self, best: "_Stretch") -> bool:
+        is_peer = self.rank[0] and self.rank == best.rank and 2 * self.weight >= best.weight
+        return self is best or is_peer or self.article is not None and self.article is best.article
+
+
 def main_text(page: Column | str, window_lines: int = 3, surge_chars: int = 80) -> Column:
     """The article of each page: its blocks in page order, one to a line, with references decoded.
 
@@ -101,42 +114,33 @@ def main_text(page: Column | str, window_lines: int = 3, surge_chars: int = 80)
 def main_lines(lines: list[Line], window_lines: int, surge_chars: int) -> list[str]:
     """The texts between the surges and dives that make up the article.
 
-    The heaviest stretch wins, where articles outrank the rest of ``main`` and that outranks the rest of the page.
-    Stretches of the same article join it, and so do its peers that surge and weigh at least half as much.
+    A stretch is in the running if its window sum reaches ``surge_chars``, or, for very short articles, if it has the
+    heading or lies in the page's only landmark. Articles outrank the rest of ``main``, and that outranks the rest of
+    the page; then the heaviest wins. Stretches of the same article join it, and so do peers of half its weight.
     """
     running = list(accumulate((line.weight for line in lines), initial=0))
     sums = [running[min(start + window_lines, len(lines))] - running[start] for start in range(len(lines))]
+    has_one_landmark = len({line.landmark for line in lines if line.weight and line.landmark}) == 1
     stretches = []
     for is_up, run in groupby(range(len(lines)), lambda start: sums[start] > 0):
         if is_up:
             weighty = [index for index in run if lines[index].weight]
             surge, dive = weighty[0], weighty[-1] + 1
-            stretches.append(_Stretch(lines, surge, dive, max(sums[surge:dive]) >= surge_chars, window_lines))
-    if not stretches:
-        return []
-    best = max(stretches, key=lambda stretch: (stretch.rank, stretch.weight))
-    return [text for stretch in stretches if stretch.belongs_with(best) for text in stretch.texts]
-
-
-class _Stretch:
-    """The lines from a surge to the next dive, and adjoining lines of links that are too few to be a menu."""
-
-    def __init__(self, lines: list[Line], surge: int, dive: int, surges: bool, window_lines: int) -> None:
-        has_heading = any(line.is_heading for line in lines[surge:dive])
-        self.landmark = lines[dive - 1].landmark
-        self.weight = sum(line.weight for line in lines[surge:dive]) * (HEADING_BONUS if has_heading else 1)
-        self.surges = surges
-        self.rank = (surges or has_heading, bool(self.landmark), bool(self.landmark) and self.landmark.tag == "article")
-        before, after = lines[max(surge - window_lines, 0) : surge][::-1], lines[dive : dive + window_lines]
-        kept = lines[surge - self._few_links(before) : dive + self._few_links(after)]
-        self.texts = [line.text for line in kept if line.text]
-
-    def _few_links(self, adjoining: list[Line]) -> int:
-        return next((count for count, line in enumerate(adjoining) if not line.text), 0) if self.landmark else 0
-
-    def belongs_with(self, best: "_Stretch") -> bool:
-        same_article = self.landmark and self.landmark is best.landmark and self.landmark.tag == "article"
-        return self is best or same_article or self.surges and self.rank == best.rank and 2 * self.weight >= best.weight
+            landmark, has_heading = lines[surge].landmark, any(lines[index].is_heading for index in weighty)
+            in_the_running = max(sums[surge:dive]) >= surge_chars or has_heading or bool(landmark) and has_one_landmark
+            rank = (in_the_running, bool(landmark), bool(landmark) and landmark.tag == "article")
+            weight = (running[dive] - running[surge]) * (HEADING_BONUS if has_heading else 1)
+            if landmark:
+                surge -= _few_links(lines[max(surge - window_lines, 0) : surge][::-1])
+                dive += _few_links(lines[dive : dive + window_lines])
+            stretches.append(_Stretch(rank, weight, landmark if rank[-1] else None, lines[surge:dive]))
+    best = max(stretches, key=lambda stretch: (stretch.rank, stretch.weight), default=None)
+    return [line.text for stretch in stretches if stretch.belongs_with(best) for line in stretch.lines if line.text]
+
+
+def _few_links(adjoining: list[Line]) -> int:
+    """How many lines of links adjoin a stretch, unless they fill the window and so are a menu."""
+    return next((count for count, line in enumerate(adjoining) if not line.text), 0)
 
 
 def strip_markup(source: str, window_lines: int) -> list[Line]:
