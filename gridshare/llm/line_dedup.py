@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gridshare.functions.arrays import expand
 from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, mix, ranges, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, keyed_texts, wrapped_once
+from gridshare.llm.edit_distance import within_edits
 from gridshare.llm.hash_filter import HashFilter, hash_filter
 from gridshare.llm.linking import SpanningForest, with_tiles
 from gridshare.operators.graph import with_component
@@ -36,9 +37,6 @@ _ALL_BITS = (1 << 64) - 1
 _MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _LINE = ["digest", "fingerprint"]
 
-# Edit distance costs the length times the band searched, so narrow bands are tried before the full one.
-_BANDS = (8, 64, 1024)
-
 
 def drop_repeated_lines(
     docs: DataFrame, max_distance: int = 5, min_similarity: float = 0.8, tile_rows: int = TILE_ROWS
@@ -225,8 +223,16 @@ def _across_parts(tile: pa.Table, close_pairs: Iterator[np.ndarray]) -> np.ndarr
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that are similar enough. Spark's own ``levenshtein`` is quadratic even for a single edit."""
+
+    def is_similar(a: str, b: str) -> bool:
+        return within_edits(a, b, math.floor((1 - min_similarity) * max(len(a), len(b)) + 1e-9))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = ((line.decode(errors="replace") for line in as_bytes(batch[f"line_{end}"])) for end in "ab")
+            yield batch.select(["a", "b"]).filter(list(map(is_similar, *lines)))
+
     for end in "ab":
         pairs = pairs.join(texts.selectExpr(f"line_id AS {end}", f"line AS line_{end}"), end)
-    allowed = f"int(floor((1 - {min_similarity}) * greatest(length(line_a), length(line_b))))"
-    bands = [*(f"least({band}, {allowed})" for band in _BANDS), allowed]
-    return pairs.where(" OR ".join(f"levenshtein(line_a, line_b, {band}) >= 0" for band in bands)).select("a", "b")
+    return pairs.mapInArrow(verify, "a bigint, b bigint")
