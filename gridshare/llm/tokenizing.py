@@ -35,6 +35,7 @@ _WORD_LEVEL_STEPS = {
         ],
     },
 }
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _CLOSING_MARKS = ".,;:!?"
 _NO_LISTS = pa.array([], pa.list_(pa.uint32()))
 
@@ -73,10 +74,12 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(by_half.offsets.to_numpy()[::2].copy(), by_half.values)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
-        """Preparation would leave a run of a to z as it is, so such pieces go straight to the model."""
-        is_plain = pc.match_substring_regex(pieces, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        tokenize = self._tokenizer.model.tokenize
-        plain = _id_lists([token.id for token in tokenize(piece)] for piece in pieces.filter(is_plain).to_pylist())
+        """Preparation only respells a run of small letters, letter by letter, so it can go straight to the model."""
+        is_plain = pc.match_substring_regex(pieces, f"^[{_SMALL_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        prepare, tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        spelling = {ord(letter): prepare(letter)[0][0] for letter in _SMALL_LETTERS}
+        respelt = " ".join(pieces.filter(is_plain).to_numpy(zero_copy_only=False)).translate(spelling)
+        plain = _id_lists([token.id for token in tokenize(piece)] for piece in respelt.split())
         encoded = pa.concat_arrays([self._encode_each(pieces.filter(~is_plain)), plain])
         return encoded.take(np.argsort(np.argsort(is_plain, stable=True)))
 
