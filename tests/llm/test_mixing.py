@@ -31,7 +31,7 @@ def tokens_by_domain(rows, rate):
     return sum(row.n_rows * row.n_tokens * rate(row) * np.array(row.posteriors) for row in rows)
 
 
-@pytest.mark.parametrize(("budget", "max_rate"), [(1.0, 4.0), (0.35, 1.0)])
+@pytest.mark.parametrize(("budget", "max_rate"), [(1.0, 4.0), (0.3, 1.0)])
 def test_expected_tokens_meet_the_targets(docs, model, budget, max_rate):
     rates = mixing_rates(docs, model, TARGETS, budget, max_rate)
     rows = rates.collect()
