@@ -1,6 +1,7 @@
 """Moves a batch of shapes between Arrow's nested lists and flat NumPy arrays."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +65,17 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def shape_slices(shapes: pa.Array) -> Iterator[pa.Array]:
+    """Like ``slices``, for a column of shapes alone."""
+    return (part["shape"] for part in slices([pa.record_batch({"shape": shapes})]))
+
+
+def ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut a list of sizes into ranges that each sum to less than ``limit`` plus their last size."""
+    before = np.cumsum(sizes, dtype=np.int64) - sizes
+    return pairwise([*run_starts(before // limit).tolist(), len(sizes)])
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Repeat each index by its count and number the repeats: [2, 0, 1] gives [0, 0, 2] and [0, 1, 0]."""
     index = np.repeat(np.arange(len(counts)), counts)

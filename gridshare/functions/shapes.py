@@ -1,7 +1,7 @@
 """The shape type and the measures of a single shape.
 
 A shape is a list of polygons, a polygon a list of closed rings (shell first, then holes, wound either way) and a
-ring a list of vertices in planar metres. Its *ground* is what lies inside, plus its edges.
+ring a list of vertices in planar metres. Its *ground* is what lies inside any of its polygons, plus its edges.
 
 Area and interior point run on Arrow batches because Spark interprets lambda expressions over arrays one element at
 a time, which is about four times slower.
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridshare.functions.arrays import Vertices, group_max, group_min, run_starts, slices, unpack
+from gridshare.functions.arrays import Vertices, group_max, group_min, run_starts, shape_slices, unpack
 from gridshare.functions.sweep import crosses_itself
 
 SHAPE = "array<array<array<struct<x:double,y:double>>>>"
@@ -59,8 +59,7 @@ def is_self_crossing(shape: Column | str) -> Column:
     """Whether two of the shape's edges cross at a point that is an end of neither."""
 
     def find_crossings(shapes: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"shape": shapes})])
-        return pa.array(np.concatenate([crosses_itself(part["shape"]) for part in parts]))
+        return pa.array(np.concatenate([crosses_itself(part) for part in shape_slices(shapes)]))
 
     return once_per_row(find_crossings, "boolean", shape)
 

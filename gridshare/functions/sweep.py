@@ -4,12 +4,13 @@ A trapezoid is the ground between two heights and two lines. Its lines keep the
 from rather than rounded corners, so a point exactly on an edge of a shape is exactly on a side of a trapezoid.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 
-from gridshare.functions.arrays import dense_rank, expand, group_min, unpack
+from gridshare.functions.arrays import dense_rank, expand, group_min, ranges, unpack
 
 # Metres within which merged outlines treat two positions as one.
 SNAP = 1e-8
@@ -20,6 +21,10 @@ EDGES_PER_STRIP = 32
 # A figure with more trapezoids than this is merged in instalments.
 CROWDED = 1024
 
+# How many pairs of edges, or passages of an edge through a slab, are held at a time. That bounds the memory for
+# shapes such as stars, in which most edges share their heights with most others.
+STEP = 1 << 17
+
 
 class Edges(NamedTuple):
     """Stretches from ``bottom`` to ``top`` of lines (x0, y0, x1, y1), lower end first, grouped by ``figure``."""
@@ -77,9 +82,12 @@ def decompose(shapes: pa.Array, strip_width: float | None = None) -> Trapezoids:
     sides = take(sides, sides.bottom < sides.top)
     sides.line[sides.line[:, 0] == sides.line[:, 2], 1::2] = 0, 1
 
-    side, slab, x, heights = _slabs(sides, 0.0)
-    order = np.lexsort((x, slab))
-    left, right, bottom, top = _stack(side[order[::2]], side[order[1::2]], slab[order[::2]])
+    heights, bands = _slabs(sides, 0.0)
+    spans = [np.empty(0, np.int64)] * 4
+    for side, slab, x in bands:
+        west, east = np.lexsort((x, slab)).reshape(-1, 2).T
+        spans = _stack(*map(np.concatenate, zip(spans, (side[west], side[east], slab[west], slab[west] + 1))))
+    left, right, bottom, top = spans
     shape = strip_shape[sides.figure[left]]
     inside = Trapezoids(shape, heights.y[bottom], heights.y[top], sides.line[left], sides.line[right])
     return concatenate(inside, _bare_level_edges(edges))
@@ -89,14 +97,17 @@ def union(pieces: Trapezoids) -> Trapezoids:
     """Merge each figure's trapezoids into ones that cover the same ground without overlapping."""
     lines, line_id = np.unique(np.concatenate([pieces.left, pieces.right]), axis=0, return_inverse=True)
     sides = Edges(*(np.tile(column, 2) for column in pieces[:3]), lines[line_id])
-    side, slab, x, heights = _slabs(sides, SNAP)
-    step = np.where(side < len(pieces.figure), 1, -1)
-    order = np.lexsort((x - step * SNAP, slab))
-    depth = np.cumsum(step[order])
-    enters, leaves = order[depth == step[order]], order[depth == 0]
-    left, right, slab = line_id[side[enters]], line_id[side[leaves]], slab[enters]
-    junction = _starts_at_junction(lines[left], lines[right], slab, heights.y)
-    left, right, bottom, top = _stack(left, right, slab, junction)
+    heights, bands = _slabs(sides, SNAP)
+    spans = [[np.empty(0, np.int64)] * 4]
+    for side, slab, x in bands:
+        step = np.where(side < len(pieces.figure), 1, -1)
+        order = np.lexsort((x - step * SNAP, slab))
+        depth = np.cumsum(step[order])
+        enters, leaves = order[depth == step[order]], order[depth == 0]
+        left, right, slab = line_id[side[enters]], line_id[side[leaves]], slab[enters]
+        junction = _starts_at_junction(lines[left], lines[right], slab, heights.y)
+        spans.append(_stack(left, right, slab, slab + 1, junction))
+    left, right, bottom, top = map(np.concatenate, zip(*spans))
     return Trapezoids(heights.figure[bottom], heights.y[bottom], heights.y[top], lines[left], lines[right])
 
 
@@ -120,10 +131,18 @@ def merge_crowded(pieces: Trapezoids) -> Trapezoids:
 def crosses_itself(shapes: pa.Array) -> np.ndarray:
     """Whether two edges of each shape cross at a single point that is an end of neither."""
     parts, _, strip_shape = _cut_into_strips(_edges(shapes), None)
-    one, other = _pairs_at_same_height(*_levels(parts, 0.0)[:2], touching=True)
-    a, b = parts.line[one].T, parts.line[other].T
-    crossing = _separates(a, b) & _separates(b, a)
-    return np.bincount(strip_shape[parts.figure[one[crossing]]], minlength=len(shapes)) > 0
+    found = np.zeros(len(shapes), bool)
+    for one, other in _nearby_pairs(parts, *_levels(parts, 0.0)[:2], touching=True):
+        a, b = parts.line[one].T, parts.line[other].T
+        found[strip_shape[parts.figure[one[_separates(a, b) & _separates(b, a)]]]] = True
+    return found
+
+
+def by_figure(pieces: Trapezoids, figures: int) -> Iterator[Trapezoids]:
+    """The trapezoids of each figure in turn."""
+    order = np.argsort(pieces.figure, kind="stable")
+    for own in np.split(order, np.searchsorted(pieces.figure[order], np.arange(1, figures))):
+        yield take(pieces, own)
 
 
 class _Heights(NamedTuple):
@@ -196,30 +215,47 @@ def _levels(edges: Edges, slack: float, *extra: _Heights) -> tuple[np.ndarray, n
     return level[:count], level[count : 2 * count], take(heights, first)
 
 
-def _pairs_at_same_height(low: np.ndarray, high: np.ndarray, touching: bool) -> tuple[np.ndarray, np.ndarray]:
+def _nearby_pairs(
+    edges: Edges, low: np.ndarray, high: np.ndarray, touching: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of edges that share some height and some x, a step at a time."""
     order = np.argsort(low, kind="stable")
     end = np.searchsorted(low[order], high[order], "right" if touching else "left")
-    position, step = expand(np.maximum(end - np.arange(len(order)) - 1, 0))
-    return order[position], order[position + step + 1]
+    partners = np.maximum(end - np.arange(len(order)) - 1, 0)
+    west, east = np.sort(edges.line[order, ::2]).T
+    for first, last in ranges(partners, STEP):
+        position, step = expand(partners[first:last])
+        one, other = first + position, first + position + step + 1
+        near = np.flatnonzero((west[one] <= east[other]) & (west[other] <= east[one]))
+        yield order[one[near]], order[other[near]]
+
 
+def _crossing_heights(edges: Edges, low: np.ndarray, high: np.ndarray) -> Iterator[_Heights]:
+    for pair in _nearby_pairs(edges, low, high, touching=False):
+        a, b = (take(edges, index) for index in pair)
+        bottom, top = np.maximum(a.bottom, b.bottom), np.minimum(a.top, b.top)
+        below, above = (x_at(a.line, y) - x_at(b.line, y) for y in (bottom, top))
+        if (swap := below * above < 0).any():
+            yield _Heights(a.figure[swap], bottom[swap] + (top - bottom)[swap] * below[swap] / (below - above)[swap])
 
-def _crossing_heights(edges: Edges, low: np.ndarray, high: np.ndarray) -> _Heights:
-    a, b = (take(edges, index) for index in _pairs_at_same_height(low, high, touching=False))
-    bottom, top = np.maximum(a.bottom, b.bottom), np.minimum(a.top, b.top)
-    below, above = (x_at(a.line, y) - x_at(b.line, y) for y in (bottom, top))
-    swap = below * above < 0
-    return _Heights(a.figure[swap], bottom[swap] + (top - bottom)[swap] * below[swap] / (below - above)[swap])
 
+def _slabs(edges: Edges, slack: float) -> tuple[_Heights, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Slice figures wherever an edge ends or two cross.
 
-def _slabs(edges: Edges, slack: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Heights]:
-    """Slice figures wherever an edge ends or two cross. Gives edge, slab and mean x per passage, and the heights."""
+    Gives the heights and, for one band of slabs after the other, the edge, slab and mean x of every passage.
+    """
     low, high, heights = _levels(edges, slack)
-    crossings = _crossing_heights(edges, low, high)
-    if len(crossings.y):
-        low, high, heights = _levels(edges, slack, crossings)
-    edge, step = expand(high - low)
-    slab, line = low[edge] + step, edges.line[edge]
-    return edge, slab, (x_at(line, heights.y[slab]) + x_at(line, heights.y[slab + 1])) / 2, heights
+    if crossings := list(_crossing_heights(edges, low, high)):
+        low, high, heights = _levels(edges, slack, *crossings)
+
+    def band(first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        start = np.maximum(low, first)
+        edge, step = expand(np.maximum(np.minimum(high, last) - start, 0))
+        slab, line = start[edge] + step, edges.line.take(edge, axis=0)
+        return edge, slab, (x_at(line, heights.y[slab]) + x_at(line, heights.y[slab + 1])) / 2
+
+    passages = np.cumsum(np.bincount(low, minlength=len(heights.y)) - np.bincount(high, minlength=len(heights.y)))
+    return heights, (band(*levels) for levels in ranges(passages, STEP))
 
 
 def _starts_at_junction(left: np.ndarray, right: np.ndarray, slab: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -230,14 +266,14 @@ def _starts_at_junction(left: np.ndarray, right: np.ndarray, slab: np.ndarray, y
 
 
 def _stack(
-    left: np.ndarray, right: np.ndarray, slab: np.ndarray, starts_anew: np.ndarray | None = None
+    left: np.ndarray, right: np.ndarray, bottom: np.ndarray, top: np.ndarray, starts_anew: np.ndarray | None = None
 ) -> tuple[np.ndarray, ...]:
-    """Join spans between the same two sides in consecutive slabs. Gives the sides and the bottom and top level."""
-    order = np.lexsort((slab, left))
-    left, right, slab = left[order], right[order], slab[order]
-    breaks = np.ones(len(slab) + 1, bool)
-    breaks[1:-1] = (np.diff(left) != 0) | (np.diff(right) != 0) | (np.diff(slab) != 1)
+    """Join spans that lie on top of each other between the same two sides. Gives sides, bottom and top level."""
+    order = np.lexsort((bottom, left))
+    left, right, bottom, top = left[order], right[order], bottom[order], top[order]
+    breaks = np.ones(len(order) + 1, bool)
+    breaks[1:-1] = (np.diff(left) != 0) | (np.diff(right) != 0) | (bottom[1:] != top[:-1])
     if starts_anew is not None:
         breaks[:-1] |= starts_anew[order]
     starts, ends = breaks[:-1], breaks[1:]
-    return left[starts], right[starts], slab[starts], slab[ends] + 1
+    return left[starts], right[starts], bottom[starts], top[ends]
