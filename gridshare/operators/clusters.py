@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.operators.graph import with_component
-from gridshare.operators.groups import summarize
+from gridshare.operators.groups import named, summarize
 from gridshare.operators.spatial import pairs_within, touching_pairs, with_original, within
-from gridshare.operators.tiling import with_cell
+from gridshare.operators.tiling import cell_index, with_cell
 from gridshare.settings import CELL_SIZE
-from gridshare.sources.tables import materialize
+from gridshare.sources.tables import Scratch, materialize, union_all
 
 # How far a point lies towards each of the eight compass directions. A square's outposts are its farthest points.
 _COMPASS = ("x", "x + y", "y", "y - x", "-x", "-x - y", "-y", "x - y")
+_BOX_CENTRE = {axis: f"(box.min_{axis} + box.max_{axis}) / 2" for axis in "xy"}
+
+# A patch is cut into this many strips each way.
+_CUTS = 8
 
 
 def touching_groups(
@@ -32,44 +36,57 @@ def point_clusters(points: DataFrame, distance: float) -> DataFrame:
     """Add ``cluster``, equal for points that chains of steps of at most ``distance`` join.
 
     Points are binned into squares so small that each is one cluster already. Squares are linked instead of points,
-    so a crowd in one place is never paired with itself.
+    so a crowd in one place is never paired with itself. Where neither their boxes nor their outposts tell whether two
+    squares link, both are cut into ever smaller patches, which are compared in the same way.
     """
     side = 0.7 * distance
     binned = materialize(with_cell(points, side).withColumnRenamed("_cell", "_square"))
-    neighbours = materialize(_neighbouring_squares(binned, distance, side))
-    links = neighbours.where("linked").select("a", "b").union(_checked_links(neighbours, binned, distance))
-    return with_component(binned, "_square", links, "cluster").drop("_square")
-
-
-def _neighbouring_squares(binned: DataFrame, distance: float, side: float) -> DataFrame:
-    """Pairs of squares whose points' bounding boxes are near enough, ``linked`` if two of their outposts are too."""
+    squares = _patches(binned, ["_square"]).selectExpr("*", *named(_BOX_CENTRE), "string(_square) AS patch")
+    candidates = pairs_within(squares, 2 * distance, 8 * side).where("a._square < b._square")
+    links = [materialize(_judged(candidates, distance, "a._square AS a", "b._square AS b"))]
+    patched = binned.selectExpr("string(_square) AS patch", "x", "y")
+    with Scratch() as scratch:
+        while not (open_pairs := _still_open(links[-1])).isEmpty():
+            side /= _CUTS
+            involved = open_pairs.selectExpr("explode(array(patch_a, patch_b)) AS patch")
+            patched = scratch.replace(_cut_up(patched.join(involved, "patch", "left_semi"), side))
+            parts = _patches(patched, ["parent", "patch"])
+            candidates = open_pairs.selectExpr("a AS square_a", "b AS square_b", "patch_a", "patch_b")
+            for end in "ab":
+                candidates = candidates.join(parts.alias(end), F.expr(f"patch_{end} = {end}.parent"))
+            links.append(materialize(_judged(candidates, distance, "square_a AS a", "square_b AS b")))
+    linked = union_all(links).where("linked").select("a", "b")
+    return with_component(binned, "_square", linked, "cluster").drop("_square")
+
+
+def _patches(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's bounding ``box``, its ``outposts``, and whether these are all of its points."""
     box = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
     farthest = ", ".join(f"struct(max_by(x, {towards}) AS x, max_by(y, {towards}) AS y)" for towards in _COMPASS)
-    centre = {axis: f"(min({axis}) + max({axis})) / 2" for axis in "xy"}
-    outline = {"box": f"struct({box})", "outposts": f"array_distinct(array({farthest}))"}
+    outline = {"box": f"struct({box})", "outposts": f"array_distinct(array({farthest}))", "points": "count(*)"}
+    return summarize(points, keys, outline).selectExpr(*keys, "box", "outposts", "size(outposts) = points AS complete")
+
 
+def _judged(pairs: DataFrame, distance: float, *squares: str) -> DataFrame:
+    """Of pairs of patches ``a`` and ``b``, those that outposts show to be ``linked``, and those that may yet be."""
     gaps = (f"greatest(a.box.min_{axis} - b.box.max_{axis}, b.box.min_{axis} - a.box.max_{axis}, 0D)" for axis in "xy")
     near = within("p.x - q.x", "p.y - q.y", distance)
-    return (
-        pairs_within(summarize(binned, ["_square"], centre | outline), 2 * distance, 8 * side)
-        .where(f"a._square < b._square AND {within(*gaps, distance)}")
-        .selectExpr(
-            "a._square AS a",
-            "b._square AS b",
-            f"exists(a.outposts, p -> exists(b.outposts, q -> {near})) AS linked",
-            *(f"if(linked, NULL, {end}.box) AS box_{end}" for end in "ab"),
-        )
+    judged = pairs.where(within(*gaps, distance)).selectExpr(
+        "a.patch AS patch_a",
+        "b.patch AS patch_b",
+        f"exists(a.outposts, p -> exists(b.outposts, q -> {near})) AS linked",
+        "a.complete AND b.complete AS complete",
+        *squares,
     )
+    return judged.where("linked OR NOT complete").drop("complete")
 
 
-def _checked_links(neighbours: DataFrame, binned: DataFrame, distance: float) -> DataFrame:
-    """Settle the pairs that their outposts left open, using only points within reach of the other square's box."""
+def _still_open(judged: DataFrame) -> DataFrame:
+    return judged.where("NOT linked").join(judged.where("linked"), ["a", "b"], "left_anti")
 
-    def in_reach(end: str, other: str) -> DataFrame:
-        gaps = (f"greatest(box_{other}.min_{axis} - {axis}, {axis} - box_{other}.max_{axis}, 0D)" for axis in "xy")
-        points = neighbours.where("NOT linked").join(binned.selectExpr(f"_square AS {end}", "x", "y"), end)
-        return points.where(within(*gaps, distance)).select("a", "b", "x", "y").distinct().alias(f"in_{end}")
 
-    near = within("in_a.x - in_b.x", "in_a.y - in_b.y", distance)
-    same_pair = F.expr(f"in_a.a = in_b.a AND in_a.b = in_b.b AND {near}")
-    return in_reach("a", "b").join(in_reach("b", "a"), same_pair, "left_semi").select("a", "b")
+def _cut_up(points: DataFrame, side: float) -> DataFrame:
+    """The distinct points, each with the ``patch`` of the given side that it lies in within its former one."""
+    digits = (f"pmod({cell_index(axis, side)}, {_CUTS})" for axis in "xy")
+    distinct = points.selectExpr("patch AS parent", "x", "y").distinct()
+    return distinct.selectExpr("*", f"concat(parent, '/', {', '.join(digits)}) AS patch")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gridshare.operators.graph import with_component
 from gridshare.operators.groups import join_groups, summarize, sums
 from gridshare.operators.ordering import pick_one
-from gridshare.sources.tables import materialize
+from gridshare.sources.tables import Scratch, materialize
 
 # Directions in degrees in which a region may be cut. They avoid the rows of square and hexagonal grids, along which
 # many cells would have to change sides at once.
@@ -14,9 +14,8 @@ DIRECTIONS = (7, 37, 67, 97, 127, 157)
 # Cuts are tried this many metres apart, so a region has as many candidates as it is wide, not as it has cells.
 CUT_SPACING = 25
 
-# A district that misses the target by more than this share trades border cells, up to so many rows of them.
+# A district that misses the target by more than this share trades border cells with its neighbours.
 TOLERANCE = 0.2
-TRADES = 5
 
 _POSITION = f"floor((x * cos(radians(direction)) + y * sin(radians(direction))) / {CUT_SPACING})"
 _TRAITS = ("x", "y", "trait")
@@ -28,20 +27,30 @@ def form_districts(cells: DataFrame, links: DataFrame, target: float) -> DataFra
 
     Cells have ``x``, ``y``, ``population`` and ``trait``, a value scaled to metres in which a district should be
     alike. ``links`` (``a``, ``b``) say which cells touch, and are read several times.
+
+    Districts trade border cells until no trade evens them out any further. Each trade lowers the sum of their squared
+    populations, so that comes to an end, but cells that are too populous or too remote can leave some off the target.
     """
     links = links.union(links.select("b", "a"))
-    districts = as_cut = _make_contiguous(_cut_to_size(cells, target), links)
-    for _ in range(TRADES):
-        traded = materialize(districts.join(_border_trades(districts, links, target), "grid_id", "left"))
+    with Scratch() as passes:
+        as_cut = _make_contiguous(_cut_to_size(cells, target, passes), links)
+        districts = even_out(as_cut, links, target, passes)
+        if districts is as_cut:
+            return districts
+        return _make_contiguous(districts.withColumnRenamed("district_id", "region"), links)
+
+
+def even_out(districts: DataFrame, links: DataFrame, target: float, passes: Scratch) -> DataFrame:
+    """Move cells to other districts along ``links``, which run both ways, until no trade is left."""
+    current = districts
+    while True:
+        traded = passes.replace(current.join(_border_trades(current, links, target), "grid_id", "left"))
         if traded.where("taker IS NOT NULL").isEmpty():
-            break
-        districts = traded.selectExpr(*cells.columns, "coalesce(taker, district_id) AS district_id")
-    if districts is as_cut:
-        return districts
-    return _make_contiguous(districts.withColumnRenamed("district_id", "region"), links)
+            return districts if current is districts else traded.drop("taker")
+        current = traded.selectExpr("* EXCEPT (district_id, taker)", "coalesce(taker, district_id) AS district_id")
 
 
-def _cut_to_size(cells: DataFrame, target: float) -> DataFrame:
+def _cut_to_size(cells: DataFrame, target: float, passes: Scratch) -> DataFrame:
     """Cut every ``region`` that is too populous in two, again and again. Each side adds a digit to its name."""
     columns = cells.columns
     cells = cells.selectExpr("*", "'' AS region", "true AS open")
@@ -51,7 +60,7 @@ def _cut_to_size(cells: DataFrame, target: float) -> DataFrame:
             f"concat_ws('', region, string(int({_POSITION} > cut))) AS region",
             f"if({_POSITION} > cut, far_population, near_population) >= 1.5D * {target} AS open",
         )
-        cells = materialize(halves)
+        cells = passes.replace(halves)
     return cells.drop("open")
 
 
@@ -104,11 +113,13 @@ def _make_contiguous(cells: DataFrame, links: DataFrame) -> DataFrame:
 def _border_trades(districts: DataFrame, links: DataFrame, target: float) -> DataFrame:
     """The cells that go to a smaller neighbour, their ``taker``, where either district is far off the target.
 
-    A district gives to one neighbour and takes from one at a time, and never more than evens the two out.
+    A district gives to one neighbour and takes from one at a time, and never more than evens the two out. Empty
+    cells stay, since moving them gains nothing.
     """
     sized = districts.join(summarize(districts, ["district_id"], {"people": _PEOPLE}), "district_id")
     uneven = f"a_people > b_people AND greatest(a_people - {target}, {target} - b_people) > {TOLERANCE * target}"
     offers = _describe_ends(links, sized, ["district_id", "people", "population"]).where(uneven)
+    offers = offers.where("round(a_population, 3) > 0")
     for chooser, preference in (("a", "b_people, b_district_id"), ("b", "a_people DESC, a_district_id")):
         choice = f"rank() OVER (PARTITION BY {chooser}_district_id ORDER BY {preference}) AS choice"
         offers = offers.selectExpr("*", choice).where("choice = 1").drop("choice")

@@ -35,22 +35,22 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     levels = []
     with Scratch() as scratch:
         while True:
-            local = materialize(_contract(links, links_per_task))
+            local = scratch.store(_contract(links, links_per_task))
             local = local.selectExpr("*", "min(component) OVER (PARTITION BY node) AS least")
             levels.append(local.selectExpr("node", "least AS component").distinct())
             shared = local.where("component != least").selectExpr("component AS a", "least AS b")
-            links = scratch.replace(shared.distinct())
+            links = scratch.store(shared.distinct())
             remaining = links.count()
             if not remaining:
                 break
             both_ways = links.union(links.select("b", "a"))
             links = both_ways.repartitionByRange(math.ceil(2 * remaining / links_per_task), "a", "b")
 
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = level.join(labels.selectExpr("node AS component", "component AS merged"), "component", "left")
-        labels = merged.selectExpr("node", "coalesce(merged, component) AS component")
-    return labels
+        labels = levels.pop()
+        for level in reversed(levels):
+            merged = level.join(labels.selectExpr("node AS component", "component AS merged"), "component", "left")
+            labels = merged.selectExpr("node", "coalesce(merged, component) AS component")
+        return materialize(labels)
 
 
 def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
@@ -88,7 +88,7 @@ def cheapest_walks(
 
     ``steps`` lead from ``node`` to ``next_node`` at a non-negative ``step_cost``, within the ``network`` columns that
     both tables share. Each pass extends the walks that the pass before improved, and stores only what it improves in
-    turn. Once that is little, Spark broadcasts it and the steps are no longer shuffled.
+    turn. Once that is little, Spark broadcasts it, and neither the steps nor the known walks are shuffled any more.
     """
     walk = [name for name in starts.columns if name not in ("node", "cost")]
     affordable = "true" if max_cost is None else f"cost <= {max_cost}"
@@ -97,13 +97,20 @@ def cheapest_walks(
         return summarize(rows, [*walk, "node"], {"cost": "min(cost)"} | more)
 
     known = frontier = starts.where(affordable)
-    for done in count(1):
-        extended = frontier.join(steps, [*network, "node"])
-        offers = extended.selectExpr(*walk, "next_node AS node", "cost + step_cost AS cost").where(affordable)
-        compared = cheapest(union_all([known.selectExpr("*", "cost AS before"), offers]), before="min(before)")
-        frontier = materialize(compared.where("before IS NULL OR cost < before").drop("before"))
-        if frontier.isEmpty():
-            return cheapest(known)
-        known = known.unionByName(frontier)
-        if done % PASSES_PER_MERGE == 0:
-            known = materialize(cheapest(known))
+    with Scratch() as passes:
+        for done in count(1):
+            extended = frontier.join(steps, [*network, "node"])
+            offers = extended.selectExpr(*walk, "next_node AS node", "cost + step_cost AS cost").where(affordable)
+            offers = passes.store(cheapest(offers))
+            rivals = known.join(offers, [*walk, "node"], "left_semi").selectExpr("*", "cost AS before")
+            compared = cheapest(union_all([rivals, offers]), before="min(before)")
+            improved = compared.where("before IS NULL OR cost < before").drop("before")
+            if done % PASSES_PER_MERGE:
+                frontier = passes.store(improved)
+                known = known.unionByName(frontier)
+            else:
+                marked = union_all([known, improved.selectExpr("*", "1 AS new")])
+                merged = passes.replace(cheapest(marked, new="max(new)"))
+                known, frontier = merged.drop("new"), merged.where("new = 1").drop("new")
+            if frontier.isEmpty():
+                return materialize(cheapest(known))

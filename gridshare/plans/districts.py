@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.functions.shapes import BOX_CENTRE
 from gridshare.operators.clusters import touching_groups
-from gridshare.operators.districts import form_districts
+from gridshare.operators.districts import TOLERANCE, form_districts
 from gridshare.operators.groups import attach_totals, join_groups, named, partition_totals, summarize, sums
 from gridshare.operators.spatial import pairs_within, touching_pairs, with_original
 from gridshare.plans.study import Study
@@ -69,6 +69,7 @@ def build_service_districts(
 
     When cuts are chosen, a doubling of job access separates two hexes as much as ``metres_per_doubling`` of distance.
     Each row also gives its district's size and the mean access of its residents by car and by transit.
+    ``balanced`` is false where the district misses the target by more than a fifth in spite of all trading.
     """
     hexes = Study(spark, data_dir, study_dir).job_access(["shape", "pop_total", *named(BOX_CENTRE)])
     doublings = "(log2(1 + greatest(car_jobs, 0)) + log2(1 + greatest(transit_jobs, 0))) / 2"
@@ -85,4 +86,5 @@ def build_service_districts(
         *members.columns,
         *profile,
         *(f"try_divide({mode}, district_population) AS district_{mode}_mean" for mode in person_jobs),
+        f"abs(district_population - {target_population}) <= {TOLERANCE * target_population} AS balanced",
     )

@@ -9,10 +9,11 @@ import pytest
 
 from gridshare.operators.balancing import balance_flows
 from gridshare.operators.clusters import point_clusters
-from gridshare.operators.districts import form_districts
+from gridshare.operators.districts import even_out, form_districts
 from gridshare.operators.graph import connected_components
 from gridshare.plans import access, districts, footprints, land_use, matrices
 from gridshare.settings import SCENARIOS
+from gridshare.sources.tables import Scratch
 from tests import plain_geometry as plain
 from tests import towns
 from tests.compare import assert_same_rows
@@ -74,6 +75,14 @@ def test_crowded_squares_are_linked_by_points_that_are_no_outposts(spark):
     assert_same_rows(found.collect(), expected.items())
 
 
+@pytest.mark.parametrize(("bulge", "clusters"), [(0.0, 2), (0.02, 1)])
+def test_two_dense_rows_just_out_of_reach_are_not_compared_point_by_point(spark, bulge, clusters):
+    along = "(id div 2) / 1e4"
+    across = f"(id % 2) * (30.01 - if(id = 77777, {bulge}, 0)) / sqrt(2)"
+    points = spark.range(200_000).selectExpr(f"{along} + {across} AS x", f"{along} - {across} + 1 AS y")
+    assert point_clusters(points, 30.0).select("cluster").distinct().count() == clusters
+
+
 def test_settlements(spark, odd_town):
     shapes = towns.read(f"{odd_town}/footprints.parquet", "objectid", "shape")
     points = {n: plain.interior_point(shape) for n, shape in shapes if shape}
@@ -179,6 +188,22 @@ def test_districts_around_a_lake_are_contiguous_compact_and_balanced(spark):
         assert diameter < 2.5 * math.sqrt(len(own))
 
 
+def test_districts_trade_for_as_many_rounds_as_it_takes(spark):
+    street = spark.range(20).selectExpr("id AS grid_id", "10D AS population", "if(id < 18, 0L, 18L) AS district_id")
+    links = spark.range(19).selectExpr("stack(2, id, id + 1, id + 1, id) AS (a, b)")
+    with Scratch() as passes:
+        assert dict(even_out(street, links, 100, passes).groupBy("district_id").count().collect()) == {0: 12, 18: 8}
+
+
+def test_districts_are_cut_where_job_access_differs(spark):
+    places = {f"{x}{y}": (x, y) for x in range(6) for y in range(2)}
+    rows = [(name, 100.0 * x, 200.0 * y, 5000.0 * y, 10.0) for name, (x, y) in places.items()]
+    borders = [(a, b) for a, b in combinations(places, 2) if math.dist(places[a], places[b]) == 1]
+    cells = spark.createDataFrame(rows, "grid_id string, x double, y double, trait double, population double")
+    assigned = form_districts(cells, spark.createDataFrame(borders, "a string, b string"), 60)
+    assert {(row.district_id, row.trait) for row in assigned.collect()} == {("00", 0), ("01", 5000)}
+
+
 def test_service_districts_hold_every_hex_once(spark, odd_town, finished_study):
     study = finished_study(odd_town)
     shapes = hexes(study, "shape")
@@ -189,3 +214,4 @@ def test_service_districts_hold_every_hex_once(spark, odd_town, finished_study):
     for row in rows:
         people = [other.pop_total for other in rows if other.district_id == row.district_id]
         assert (row.district_cells, row.district_population) == (len(people), pytest.approx(sum(people)))
+        assert row.balanced == (160 <= row.district_population <= 240)
