@@ -165,8 +165,12 @@ def spread_to_sites(blocks: DataFrame, sites: DataFrame, conserve: bool = False)
     there. With ``conserve`` nothing is dropped or counted twice.
     """
     joined = join_with_fallback(blocks, sites, conserve)
-    kept = joined if conserve else drop_empty_fallbacks(joined)
-    spread = apply_weights(kept, {"res_weight": RESIDENT_MEASURES, "job_weight": JOB_MEASURES})
+    return share_measures(joined if conserve else drop_empty_fallbacks(joined))
+
+
+def share_measures(sites: DataFrame) -> DataFrame:
+    """Turn the block's measures on weighted sites into each site's share. The median income is only renamed."""
+    spread = apply_weights(sites, {"res_weight": RESIDENT_MEASURES, "job_weight": JOB_MEASURES})
     return spread.withColumnRenamed("median_income", "expected_median_income")
 
 

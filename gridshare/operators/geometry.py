@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions import trapezoids
-from gridshare.functions.arrays import Polygon, expand, pack, slices
+from gridshare.functions.arrays import Polygon, expand, pack, shape_slices, slices
 from gridshare.functions.outline import outline
 from gridshare.functions.shapes import HAS_GROUND, SHAPE, VERTEX_COUNT, area, area_and_point, once_per_row
-from gridshare.functions.sweep import Trapezoids, decompose, merge_crowded, take, union, x_at
-from gridshare.operators.tiling import share_out
+from gridshare.functions.sweep import Trapezoids, by_figure, decompose, merge_crowded, take, union, x_at
+from gridshare.operators.tiling import one_polygon_per_row, share_out
+from gridshare.session import parallel_tasks
 
 MAX_VERTICES = 256
 
@@ -36,8 +37,8 @@ def make_valid(layer: DataFrame) -> DataFrame:
     """Redraw each shape without crossing edges around the same inside; a bow tie becomes two touching polygons."""
 
     def redraw(shapes: pa.Array) -> pa.Array:
-        redrawn = (outline(union(pieces)) for pieces in _decompose_each(shapes))
-        return pack([polygons if shape.is_valid else None for shape, polygons in zip(shapes, redrawn)])
+        merged = (own for part in shape_slices(shapes) for own in by_figure(union(decompose(part)), len(part)))
+        return pack([outline(pieces) if shape.is_valid else None for shape, pieces in zip(shapes, merged)])
 
     return layer.withColumn("shape", once_per_row(redraw, SHAPE, "shape"))
 
@@ -51,19 +52,13 @@ def subdivide(layer: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
         raise ValueError("A piece needs room for at least 5 vertices")
 
     def cut_up(shapes: pa.Array) -> pa.Array:
-        return pack([list(_small_polygons(pieces, max_vertices)) for pieces in _decompose_each(shapes)])
+        cut = (own for part in shape_slices(shapes) for own in by_figure(decompose(part), len(part)))
+        return pack([list(_small_polygons(pieces, max_vertices)) for pieces in cut])
 
-    polygons, too_large = _one_polygon_per_row(layer), F.expr(f"{VERTEX_COUNT} > {max_vertices}")
-    pieces = polygons.where(too_large).withColumn("shape", once_per_row(cut_up, SHAPE, "shape"))
-    return polygons.where(~too_large).unionByName(_one_polygon_per_row(pieces))
-
-
-def _one_polygon_per_row(layer: DataFrame) -> DataFrame:
-    return layer.withColumn("shape", F.explode("shape")).withColumn("shape", F.array("shape"))
-
-
-def _decompose_each(shapes: pa.Array) -> Iterator[Trapezoids]:
-    return (decompose(shapes.slice(row, 1)) for row in range(len(shapes)))
+    polygons, too_large = one_polygon_per_row(layer), F.expr(f"{VERTEX_COUNT} > {max_vertices}")
+    large = polygons.where(too_large).repartition(parallel_tasks(layer.sparkSession))
+    pieces = large.withColumn("shape", once_per_row(cut_up, SHAPE, "shape"))
+    return polygons.where(~too_large).unionByName(one_polygon_per_row(pieces))
 
 
 def _small_polygons(pieces: Trapezoids, max_vertices: int) -> Iterator[Polygon]:

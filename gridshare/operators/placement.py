@@ -6,13 +6,15 @@ from gridshare.operators.apportion import (
     classify,
     derive_rates,
     footprint_sites,
+    share_measures,
     spread_to_sites,
     stand_in_sites,
     weigh_sites,
 )
 from gridshare.operators.geometry import with_interior_point
 from gridshare.operators.ordering import assign_row_ids
-from gridshare.operators.spatial import ALL, GREATEST, TagIndex, filter_intersecting, point_in_polygon_join, zonal_sum
+from gridshare.operators.spatial import ALL, GREATEST, TagIndex, intersecting_keys, point_in_polygon_join, zonal_sum
+from gridshare.operators.tiling import ground
 from gridshare.settings import CELL_SIZE, MEASURES, MIXED_USE_RES_PERCENT, RATES
 from gridshare.sources.tables import union_all
 
@@ -36,10 +38,14 @@ def place_index(
     Where several polygons cover the point, the greatest label and the greatest geoid win, and a polygon without a
     label beats any with one.
     """
-    layers = {"landuse": (land_use, "desc2020", GREATEST), "census_block_geoid": (block_shapes, "geoid", GREATEST)}
-    if grid is not None:
-        layers["grid_ids"] = (grid, "grid_id", ALL)
-    return TagIndex.of(layers, cell_size)
+    sources = (land_use, "desc2020"), (block_shapes, "geoid"), (grid, "grid_id")
+    tags = place_tags(grid is not None)
+    return TagIndex.of({name: (*source, tags[name]) for name, source in zip(tags, sources)}, cell_size)
+
+
+def place_tags(grid: bool) -> dict[str, str]:
+    """The columns that ``place_index`` adds, with their reductions."""
+    return {"landuse": GREATEST, "census_block_geoid": GREATEST} | ({"grid_ids": ALL} if grid else {})
 
 
 def grid_index(grid: DataFrame, cell_size: float = CELL_SIZE) -> TagIndex:
@@ -84,27 +90,26 @@ def spread_to_buildings(
 ) -> DataFrame:
     """The building table: one numbered row per footprint in a known block, or per block without footprints.
 
-    ``tagged`` holds each footprint's area, land use and block, and is read twice. Outlines come from ``footprints``
-    and ``block_shapes``, and join last so that they are shuffled only once.
+    ``tagged`` holds each footprint's area, land use and block, and is read twice. Only narrow rows are stored for
+    numbering. Then come the measures, and last the outlines from ``footprints`` and ``block_shapes``, which are thus
+    shuffled only once.
     """
     tags = tagged.select("objectid", "building_area_sqm", "landuse", "census_block_geoid")
     sites = union_all([footprint_sites(tags), stand_in_sites(blocks.select("geoid"))])
-    rows = spread_to_sites(blocks, weigh_sites(classify(sites, dictionary), res_percent))
-    rows = rows.selectExpr(f"{ORIGINAL_ID} AS original_id", "footprint_count", *BUILDING_VALUES)
-    outlines = union_all(
-        [
-            footprints.selectExpr("cast(objectid AS string) AS original_id", "1L AS footprint_count", "shape"),
-            block_shapes.selectExpr("geoid AS original_id", "0L AS footprint_count", "shape"),
-        ]
-    )
-    outlined = assign_row_ids(rows, "objectid").join(outlines, ["original_id", "footprint_count"], "left")
-    return outlined.select("objectid", "original_id", "shape", *BUILDING_VALUES)
+    kept = spread_to_sites(blocks, weigh_sites(classify(sites, dictionary), res_percent))
+    numbered = assign_row_ids(kept.select(*tags.columns, "res_weight", "job_weight"), "_number")
+    rows = share_measures(numbered.join(blocks.withColumnRenamed("geoid", "census_block_geoid"), "census_block_geoid"))
+    real = rows.where("objectid IS NOT NULL").join(footprints.select("objectid", "shape"), "objectid", "left")
+    outlines = block_shapes.selectExpr("geoid AS census_block_geoid", "shape")
+    outlined = real.unionByName(rows.where("objectid IS NULL").join(outlines, "census_block_geoid", "left"))
+    return outlined.selectExpr("_number AS objectid", f"{ORIGINAL_ID} AS original_id", "shape", *BUILDING_VALUES)
 
 
-def study_cells(grid: DataFrame, land_use: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+def study_cells(grid: DataFrame, grid_ground: DataFrame, land_use: DataFrame, cell_size: float) -> DataFrame:
     """The grid cells that touch the study area, which is wherever there is land use."""
     # The first touch settles a cell, so coarser join cells save rows here without adding tests.
-    return filter_intersecting(grid.select("grid_id", "shape"), "grid_id", land_use, 2 * cell_size)
+    touching = intersecting_keys(grid_ground, "grid_id", land_use, 2 * cell_size)
+    return grid.select("grid_id", "shape").join(touching, "grid_id", "left_semi")
 
 
 def hex_table(totals: DataFrame) -> DataFrame:
@@ -120,5 +125,6 @@ def apportion_to_grid(
 ) -> DataFrame:
     """The hex table from a building table: each row counts in every cell of the mask that covers its point."""
     points = to_points(buildings.select("objectid", "shape", *MEASURES))
-    rows = point_in_polygon_join(points, grid.select("grid_id", "shape"), cell_size=cell_size)
-    return hex_table(zonal_sum(rows, study_cells(grid, mask, cell_size), MEASURES))
+    cut = ground(grid.select("grid_id", "shape"), cell_size)
+    rows = point_in_polygon_join(points, cut, cell_size=cell_size)
+    return hex_table(zonal_sum(rows, study_cells(grid, cut, mask, cell_size), MEASURES))

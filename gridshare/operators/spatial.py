@@ -3,8 +3,8 @@
 A layer is a table with a ``shape`` column; points are rows with ``x`` and ``y``. Boundaries count, the inside of a
 hole doesn't, and null or empty shapes match nothing. The columns of the two sides must have different names.
 
-Both sides reach each join straight from a shuffle, so adaptive execution can share a crowded cell out among tasks.
-Where a layer is joined with itself, crowded cells are also cut smaller first.
+Cells with many pieces of polygons are first cut smaller, so the tests grow only in step with the rows. Both sides
+reach each join straight from a shuffle, so adaptive execution can share a cell with many rows out among tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,28 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions.shapes import HAS_GROUND
-from gridshare.functions.trapezoids import (
-    COLUMNS,
-    covers,
-    mean_positive_part,
-    meets,
-    side_at,
-    squared_distance_to_segment,
-)
+from gridshare.functions.trapezoids import covers, mean_positive_part, meets, side_at, squared_distance_to_segment
 from gridshare.operators.groups import join_groups, named, partition_totals, summarize, sums
 from gridshare.operators.tiling import (
     FIRST_COMMON_SUBCELL,
     SAME_SUBCELL,
     attributes,
     first_common_cell,
+    ground,
     split_crowded_cells,
+    split_for_layers,
+    split_for_points,
     tile,
     tile_boxes,
+    with_attributes,
     with_cell,
     with_cells_around,
 )
+from gridshare.session import always_splits_hot_keys
 from gridshare.settings import CELL_SIZE
-from gridshare.sources.tables import materialize, read_or_build, union_all
+from gridshare.sources.tables import materialize, union_all
 
 # Ways to reduce the tags of all polygons that cover a point. For GREATEST, a null tag outranks every other.
 GREATEST = "if(bool_or({matched} AND _tag IS NULL), NULL, max(if({matched}, _tag, NULL)))"
@@ -44,28 +42,36 @@ ALL = "sort_array(collect_set(if({matched}, _tag, NULL)))"
 
 @dataclass(frozen=True)
 class TagIndex:
-    """Several polygon layers filed together, so that one join looks points up in all of them."""
+    """Several polygon layers filed together, so that one join looks points up in all of them.
+
+    ``reductions`` maps the column for each layer, in the order of the layers, to ``GREATEST`` or ``ALL``.
+    """
 
     tiles: DataFrame
-    tags: Mapping[str, str]
+    reductions: Mapping[str, str]
     cell_size: float
 
     @classmethod
     def of(cls, layers: Mapping[str, tuple[DataFrame, str, str]], cell_size: float = CELL_SIZE) -> "TagIndex":
-        """``layers`` maps each new column to a layer, its tag column and either ``GREATEST`` or ``ALL``."""
-        tagged, tags = [], {}
-        for number, (name, (layer, column, reduction)) in enumerate(layers.items()):
-            tagged.append(layer.selectExpr(f"{number} AS _layer", f"cast({column} AS string) AS _tag", "shape"))
-            tags[name] = reduction.format(matched=f"_layer = {number}")
-        return cls(tile(union_all(tagged), cell_size).select("_cell", "_layer", "_tag", *COLUMNS), tags, cell_size)
-
-    def stored(self, path: str) -> "TagIndex":
-        """The same index kept as a table, for looking up many batches of points in layers that don't change."""
-        return replace(self, tiles=read_or_build(self.tiles.sparkSession, path, lambda: self.tiles))
+        """``layers`` maps each new column to a layer, its tag column and its reduction."""
+        tagged = union_all(
+            with_attributes(layer, f"{number} AS _layer", f"cast({column} AS string) AS _tag")
+            for number, (layer, column, _) in enumerate(layers.values())
+        )
+        reductions = {name: reduction for name, (_, _, reduction) in layers.items()}
+        return cls(_stored_tiles(tagged, cell_size), reductions, cell_size)
+
+    def near(self, points: DataFrame) -> "TagIndex":
+        """Just the cells of some stored points. If these are few, the rest of the index is never shuffled."""
+        cells = with_cell(points, self.cell_size).select("_cell")
+        return replace(self, tiles=self.tiles.join(cells, "_cell", "left_semi"))
 
     def tag(self, points: DataFrame) -> DataFrame:
         """Add one column per layer to every row of ``points``. No row may occur twice."""
-        return summarize(_covering(points, self.tiles, "left", self.cell_size), points.columns, self.tags)
+        tags = {name: own.format(matched=f"_layer = {n}") for n, (name, own) in enumerate(self.reductions.items())}
+        # Grouping by the join key too saves a shuffle, but would keep a default session from splitting a hot cell.
+        keys = ["_home", *points.columns] if always_splits_hot_keys(points.sparkSession) else points.columns
+        return summarize(_covering(points, self.tiles, "left", self.cell_size), keys, tags).drop("_home")
 
 
 def point_in_polygon_join(
@@ -78,7 +84,7 @@ def point_in_polygon_join(
     """
     columns = [*points.columns, *attributes(polygons)]
     on_cells = {"inner": "inner", "left": "left", "right": "inner"}[how]
-    matches = _covering(points, tile(polygons, cell_size), on_cells, cell_size).select(*columns).distinct()
+    matches = _covering(points, _stored_tiles(polygons, cell_size), on_cells, cell_size).select(*columns).distinct()
     if how == "right":
         return join_groups(polygons.drop("shape"), matches, attributes(polygons), "left").select(*columns)
     return matches
@@ -86,13 +92,22 @@ def point_in_polygon_join(
 
 def points_outside(points: DataFrame, polygons: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """The points that no polygon covers."""
-    return _covering(points, tile(polygons.select("shape"), cell_size), "left_anti", cell_size).select(*points.columns)
+    tiles = _stored_tiles(with_attributes(polygons), cell_size)
+    return _covering(points, tiles, "left_anti", cell_size).select(*points.columns)
+
+
+def _stored_tiles(layer: DataFrame, cell_size: float) -> DataFrame:
+    return tile(ground(layer, cell_size), cell_size)
+
+
+def _paired_tiles(left: DataFrame, right: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
+    return split_for_layers(_stored_tiles(left, cell_size), _stored_tiles(right, cell_size), cell_size)
 
 
 def _covering(points: DataFrame, tiles: DataFrame, how: str, cell_size: float) -> DataFrame:
+    located, tiles = split_for_points(points, tiles, cell_size)
     # Rows without a point match nothing anyway. Scattering them keeps them from piling up under one null key.
-    home = F.coalesce("_cell", F.xxhash64(*points.columns)).alias("_home")
-    located = with_cell(points, cell_size).select(*points.columns, home)
+    located = located.select(*points.columns, F.coalesce("_cell", F.xxhash64(*points.columns)).alias("_home"))
     return located.join(tiles, F.expr(f"_home = _cell AND {covers('x', 'y')}"), how)
 
 
@@ -109,14 +124,18 @@ def zonal_sum(rows: DataFrame, cells: DataFrame, measures: Sequence[str], by: Se
 
 def filter_intersecting(polygons: DataFrame, key: str, mask: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """Keep, unclipped, the polygons that share a point with any shape of ``mask``, and thus with their union."""
-    pieces = tile(polygons.select(key, "shape"), cell_size)
-    touched = _meeting(pieces, tile(mask.select("shape"), cell_size), how="left_semi")
-    return polygons.join(touched.select(key).distinct(), key, "left_semi")
+    return polygons.join(intersecting_keys(polygons, key, mask, cell_size), key, "left_semi")
+
+
+def intersecting_keys(polygons: DataFrame, key: str, mask: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+    """Just the keys of ``filter_intersecting``, once each."""
+    tiles = _paired_tiles(with_attributes(polygons, key), with_attributes(mask), cell_size)
+    return _meeting(*tiles, [SAME_SUBCELL], "left_semi").select(key).distinct()
 
 
 def intersecting_pairs(left: DataFrame, right: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """The attributes of every pair of a left and a right shape that share a point, once each."""
-    pairs = _meeting(tile(left, cell_size), tile(right, cell_size))
+    pairs = _meeting(*_paired_tiles(left, right, cell_size), [SAME_SUBCELL])
     return pairs.select(*attributes(left), *attributes(right)).distinct()
 
 
@@ -147,12 +166,14 @@ def with_box_on_several(
     layer: DataFrame, key: str, zones: DataFrame, zone: str, cell_size: float = CELL_SIZE
 ) -> DataFrame:
     """The rows whose bounding box meets more than one of the zones. Only these can reach into several."""
-    pairs = _meeting(tile_boxes(layer.select(key, "shape"), cell_size), tile(zones.select(zone, "shape"), cell_size))
+    boxes = tile_boxes(layer.select(key, "shape"), cell_size)
+    tiles = _stored_tiles(with_attributes(zones, zone), cell_size)
+    pairs = _meeting(*split_for_layers(boxes, tiles, cell_size), [SAME_SUBCELL])
     several = summarize(pairs, [key], {"several": f"min({zone}) < max({zone})"}).where("several")
     return layer.join(materialize(several.select(key)), key, "left_semi")
 
 
-def _meeting(left: DataFrame, right: DataFrame, conditions: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def _meeting(left: DataFrame, right: DataFrame, conditions: Sequence[str], how: str = "inner") -> DataFrame:
     return _in_same_cell(left, right, [*conditions, meets("a.", "b.")], how)
 
 
@@ -172,7 +193,8 @@ def with_original(layer: DataFrame, key: str, same: Sequence[str] = ()) -> DataF
 def overlap_areas(left: DataFrame, right: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """``overlap_sqm``, the common ground, summed by left and right attributes. Near misses may appear with 0."""
     keys = {name: name for name in (*attributes(left), *attributes(right))}
-    return _overlap(tile(left, cell_size), tile(right, cell_size), keys, [first_common_cell(cell_size)])
+    once = [SAME_SUBCELL, FIRST_COMMON_SUBCELL, first_common_cell(cell_size)]
+    return _overlap(*_paired_tiles(left, right, cell_size), keys, once)
 
 
 def self_overlap_areas(layer: DataFrame, key: str, cell_size: float = CELL_SIZE) -> DataFrame:
@@ -218,7 +240,7 @@ def nearest_polygon(
     sides = ", ".join(squared_distance_to_segment(*ring[index - 1], *ring[index]) for index in range(4))
     distances = (
         with_cells_around(points.select("x", "y").distinct(), max_distance + tie, cell_size)
-        .join(tile(polygons.select(key, "shape"), cell_size), "_cell")
+        .join(tile(with_attributes(polygons, key), cell_size), "_cell")
         .selectExpr("x", "y", key, *named(corners), "_bottom - y AS _south", "_top - y AS _north")
     )
     by_polygon = summarize(distances, ["x", "y", key], {"_distance": f"sqrt(min(least({sides})))"})

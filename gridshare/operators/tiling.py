@@ -11,15 +11,16 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridshare.functions import trapezoids
 from gridshare.functions.arrays import slices
-from gridshare.functions.shapes import BOUNDS, HAS_GROUND
+from gridshare.functions.shapes import BOUNDS
 from gridshare.functions.sweep import decompose
 from gridshare.functions.trapezoids import side_at
 from gridshare.operators.groups import named, summarize
 from gridshare.session import parallel_tasks
-from gridshare.sources.tables import materialize
+from gridshare.sources.tables import materialize, stack
 
 # A shape whose bounding box spans more cells than this is filed by several tasks.
 CELLS_PER_TASK = 250_000
@@ -27,6 +28,12 @@ CELLS_PER_TASK = 250_000
 # A cell with more pieces than this is cut into smaller ones before its pieces are paired with each other.
 CROWDED_CELL = 100
 
+# A join of two layers cuts at most this many cells, the most crowded, which bounds the list that is broadcast.
+CUT_CELLS = 50_000
+
+# A polygon whose bounding box is more cells long than this is filed by its ground even where boxes would do.
+COMPACT_CELLS = 8
+
 # SQL for pieces a and b being in the same subcell, and for that being the first of those that they share.
 SAME_SUBCELL = "a._subcell = b._subcell"
 FIRST_COMMON_SUBCELL = "least(a._x_step, b._x_step) = 0 AND least(a._y_step, b._y_step) = 0"
@@ -34,6 +41,9 @@ FIRST_COMMON_SUBCELL = "least(a._x_step, b._x_step) = 0 AND least(a._y_step, b._
 # Metres by which a trapezoid is widened when its cells are listed, so that rounding can't lose one.
 _MARGIN = 1e-6
 
+_SHARE = ("_shares", "_share")
+_PLACE = ("_cell", "_column", "_row", "_west", "_east", "_south", "_north")
+
 
 def cell_index(coordinate: str, cell_size: float | str) -> str:
     """SQL for the column or row of cells that holds a coordinate. The size is a number or a column name."""
@@ -64,8 +74,23 @@ def _with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell
 
 
 def attributes(layer: DataFrame) -> list[str]:
-    """A layer's columns other than its shape."""
-    return [name for name in layer.columns if name != "shape"]
+    """A layer's columns other than its geometry."""
+    return [name for name in layer.columns if name not in ("shape", *_SHARE, *trapezoids.COLUMNS)]
+
+
+def with_attributes(layer: DataFrame, *expressions: str) -> DataFrame:
+    """The layer's geometry with the given SQL expressions as its only attributes."""
+    return layer.selectExpr(*expressions, *(name for name in layer.columns if name not in attributes(layer)))
+
+
+def one_polygon_per_row(layer: DataFrame) -> DataFrame:
+    """Repeat each row for every polygon of its shape."""
+    return layer.withColumn("shape", F.explode("shape")).withColumn("shape", F.array("shape"))
+
+
+def ground(layer: DataFrame, cell_size: float) -> DataFrame:
+    """The layer as stored trapezoids. Every spatial join takes these in place of the layer, and skips the cutting."""
+    return materialize(_to_trapezoids(layer, cell_size)) if "shape" in layer.columns else layer
 
 
 def tile(layer: DataFrame, cell_size: float) -> DataFrame:
@@ -84,7 +109,7 @@ def tile(layer: DataFrame, cell_size: float) -> DataFrame:
     }
     columns = f"sequence({cell_index('_west', cell_size)}, {cell_index('_east', cell_size)})"
     return (
-        _to_trapezoids(share_out(layer.where(HAS_GROUND), cell_size))
+        (_to_trapezoids(layer, cell_size) if "shape" in layer.columns else layer)
         .selectExpr("*", f"explode({rows}) AS _row")
         .where("pmod(_row, _shares) = _share")
         .selectExpr("* EXCEPT (_shares, _share)", *named(heights | sides))
@@ -95,10 +120,14 @@ def tile(layer: DataFrame, cell_size: float) -> DataFrame:
 
 
 def tile_boxes(layer: DataFrame, cell_size: float) -> DataFrame:
-    """Like ``tile`` for each shape's bounding box: a cheap first filter for compact shapes that stays in the JVM."""
+    """Like ``tile``, but compact polygons are filed by their box: a cheap first filter that stays in the JVM."""
     bounds = dict(zip(("_west", "_south", "_east", "_north"), BOUNDS.values()))
-    boxes = layer.where(HAS_GROUND).selectExpr(*attributes(layer), *named(bounds | trapezoids.rectangle(*bounds)))
-    return _with_cells_of_box(boxes, ("_west", "_east"), ("_south", "_north"), cell_size)
+    polygons = one_polygon_per_row(layer).selectExpr("*", *named(bounds))
+    compact = F.expr(f"greatest(_east - _west, _north - _south) <= double({COMPACT_CELLS * cell_size})")
+    boxes = polygons.where(compact).selectExpr(*attributes(layer), *bounds, *named(trapezoids.rectangle(*bounds)))
+    sprawling = tile(ground(polygons.where(~compact).select(*layer.columns), cell_size), cell_size)
+    boxed = _with_cells_of_box(boxes, ("_west", "_east"), ("_south", "_north"), cell_size)
+    return boxed.unionByName(sprawling).hint("merge")
 
 
 def split_crowded_cells(tiles: DataFrame, cell_size: float) -> DataFrame:
@@ -107,15 +136,56 @@ def split_crowded_cells(tiles: DataFrame, cell_size: float) -> DataFrame:
     Subcells are twice as wide as that cell's average piece. So rows multiply by little more than two, while the pairs
     to test grow only in step with the number of shapes that stand side by side.
     """
-    size = f"double({cell_size})"
-    west, east = f"greatest(_west - _column * {size}, 0D)", f"least(_east - _column * {size}, {size})"
-    south, north = f"greatest(_south - _row * {size}, 0D)", f"least(_north - _row * {size}, {size})"
+    tiles = materialize(tiles)
+    return _in_subcells(tiles, materialize(_crowded_cells(tiles, "count(*)", cell_size)), cell_size)
+
+
+def split_for_layers(left: DataFrame, right: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_crowded_cells`` for the tiles of two layers, where both are crowded. Each is read twice."""
+    both = stack({"left": left.select(*_PLACE), "right": right.select(*_PLACE)}, "layer")
+    fewer = "least(count_if(layer = 'left'), count_if(layer = 'right'))"
+    crowded = _most_crowded(_crowded_cells(both, fewer, cell_size))
+    return _in_subcells(left, crowded, cell_size), _in_subcells(right, crowded, cell_size)
+
+
+def split_for_points(points: DataFrame, tiles: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
+    """Give points and tiles a ``_cell`` that names a subcell where the tiles are crowded. ``tiles`` is read twice."""
+    crowded = _most_crowded(_crowded_cells(tiles, "count(*)", cell_size))
+    place = [_within_cell(axis, cell_index(axis, cell_size), cell_size) for axis in "xy"]
+    subcell = cell_key(*(cell_index(offset, "_side") for offset in place))
+    located = with_cell(points, cell_size).join(crowded, "_cell", "left").selectExpr("*", f"{subcell} AS _subcell")
+    finest = F.expr("if(_pieces IS NULL, _cell, xxhash64(_cell, _subcell))")
+    return (
+        located.select(*points.columns, finest.alias("_cell")),
+        _in_subcells(tiles, crowded, cell_size).withColumn("_cell", finest).select(*tiles.columns),
+    )
+
+
+def _within_cell(coordinate: str, index: str, cell_size: float) -> str:
+    return f"least(greatest({coordinate} - {index} * double({cell_size}), 0D), double({cell_size}))"
+
+
+def _box_within_cell(cell_size: float) -> list[str]:
+    sides = {"_west": "_column", "_east": "_column", "_south": "_row", "_north": "_row"}
+    return [_within_cell(side, index, cell_size) for side, index in sides.items()]
+
+
+def _crowded_cells(tiles: DataFrame, pieces: str, cell_size: float) -> DataFrame:
+    """The cells in which the aggregate ``pieces`` is too high, with the ``_side`` of their subcells."""
+    west, east, south, north = _box_within_cell(cell_size)
     width, height = f"({east} - {west})", f"({north} - {south})"
     side = f"greatest(2 * sqrt(abs(avg({width} * {height}))), avg({width} + {height}), {_MARGIN}D)"
+    return summarize(tiles, ["_cell"], {"_pieces": pieces, "_side": side}).where(f"_pieces > {CROWDED_CELL}")
 
-    tiles = materialize(tiles)
-    cells = summarize(tiles, ["_cell"], {"_pieces": "count(*)", "_side": side})
-    crowded = materialize(cells.where(f"_pieces > {CROWDED_CELL}").drop("_pieces"))
+
+def _most_crowded(cells: DataFrame) -> DataFrame:
+    # Both sides of a join must see the same sides, so the last bits, which depend on the order of summing, go.
+    rounded = cells.withColumn("_side", F.expr("pow(2, round(log2(_side)))"))
+    return F.broadcast(rounded.orderBy(F.desc("_pieces"), "_cell").limit(CUT_CELLS))
+
+
+def _in_subcells(tiles: DataFrame, crowded: DataFrame, cell_size: float) -> DataFrame:
+    west, east, south, north = _box_within_cell(cell_size)
     sized = tiles.join(crowded, "_cell", "left").fillna(2 * cell_size, ["_side"])
     for low, high, axis in ((west, east, "x"), (south, north, "y")):
         subcells = f"sequence({cell_index(low, '_side')}, {cell_index(high, '_side')})"
@@ -143,8 +213,10 @@ def share_out(layer: DataFrame, cell_size: float) -> DataFrame:
     )
 
 
-def _to_trapezoids(layer: DataFrame) -> DataFrame:
-    carried = attributes(layer)
+def _to_trapezoids(layer: DataFrame, cell_size: float) -> DataFrame:
+    """Cut polygon by polygon, so that where two polygons of one shape overlap there is ground and no hole."""
+    layer = share_out(one_polygon_per_row(layer), cell_size)
+    carried = [*attributes(layer), *_SHARE]
 
     def cut_into_trapezoids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

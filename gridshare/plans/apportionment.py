@@ -16,12 +16,12 @@ from gridshare.operators.apportion import (
 from gridshare.operators.geometry import with_area
 from gridshare.operators.groups import partition_totals, summarize, sums_or_zero
 from gridshare.operators.ordering import running_totals
-from gridshare.operators.placement import ORIGINAL_ID, hex_table, spread_to_buildings
+from gridshare.operators.placement import ORIGINAL_ID, hex_table
 from gridshare.operators.spatial import overlap_areas, per_cell, zonal_sum
 from gridshare.operators.tiling import cell_index
 from gridshare.operators.zones import zone_of
 from gridshare.plans.study import Study
-from gridshare.settings import COUNTY, HEADLINE_MEASURES, SLIVER_SQM
+from gridshare.settings import COUNTY, DEFAULT_SETTINGS, HEADLINE_MEASURES, SLIVER_SQM, StudySettings
 from gridshare.sources.files import output_folder
 from gridshare.sources.tables import materialize, write_table
 
@@ -32,13 +32,15 @@ def enrich_footprints(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(enriched, f"{output_folder(spark, output_dir)}/buildings_enriched")
 
 
-def building_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_weights(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Work out each building's share of its block's residents and jobs.
 
     Tier 1 shares by the area of matching land use, tier 2 by the area of any used land, tier 3 by all building area.
     A block takes the first tier in which it has area; with none it is in tier 4 and has no weights.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     return study.weigh(footprint_sites(study.tagged_footprints().drop("x", "y"))).select(
         "objectid",
         "census_block_geoid",
@@ -52,43 +54,54 @@ def building_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apportion_to_buildings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apportion_to_buildings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Put each block's measures on its buildings, or on its outline if it has none, as ``buildings_apportioned``."""
-    study = Study(spark, data_dir)
-    table, dictionary = study.inputs.table, study.dictionary
-    tagged = materialize(study.tagged_footprints().drop("x", "y"))
-    rows = spread_to_buildings(study.apportioned_blocks, tagged, table("footprints"), table("block_shapes"), dictionary)
+    rows = Study(spark, data_dir, settings=settings).buildings()
     return write_table(rows, f"{output_folder(spark, output_dir)}/buildings_apportioned")
 
 
-def apportion_to_hexes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apportion_to_hexes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Sum the buildings' measures in each hex of the study area and derive the rates, as ``hex_apportioned``."""
-    hexes = hex_table(Study(spark, data_dir).hex_totals())
+    hexes = hex_table(Study(spark, data_dir, settings=settings).hex_totals())
     return write_table(hexes, f"{output_folder(spark, output_dir)}/hex_apportioned")
 
 
-def hex_median_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each hex a typical income: its block groups' medians, weighted by the households that they place in it.
+def hex_median_income(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Give each hex a typical income: the median of its block groups' medians, weighted by their households in it.
 
-    The hex table leaves the median out because it can't be summed. ``reported_share`` is the part of the hex's
-    households whose group reports one.
+    That is the least of those medians which at least half of the households do not exceed. The hex table leaves
+    it out because it can't be summed. ``reported_share`` is the part of the hex's households whose group reports one.
     """
-    study = Study(spark, data_dir)
-    reported = "if(expected_median_income > 0, households_total, 0D)"
-    shares = study.hex_shares.selectExpr(
-        "grid_id", "households_total", f"{reported} AS reported", f"{reported} * expected_median_income AS income"
-    )
-    return zonal_sum(shares, study.study_cells, shares.columns[1:]).selectExpr(
-        "grid_id",
-        "households_total",
-        "try_divide(reported, households_total) AS reported_share",
-        "try_divide(income, reported) AS expected_median_income",
-    )
-
-
-def block_hex_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    study = Study(spark, data_dir, study_dir, settings)
+    reported = "sum(if(expected_median_income > 0 AND households_total > 0, households_total, 0D))"
+    households = {"households_total": "sum(households_total)", "reported": reported}
+    levels = materialize(summarize(study.hex_shares, ["grid_id", "expected_median_income"], households))
+    ranked = running_totals(levels, ["grid_id"], ["expected_median_income"], "reported")
+    past_half = "reported > 0 AND weight_before + reported >= (0.5 - 1e-9) * weight_total"
+    profile = {
+        "households_total": "sum(households_total)",
+        "reported_share": "try_divide(sum(reported), sum(households_total))",
+        "expected_median_income": f"min(expected_median_income) FILTER (WHERE {past_half})",
+    }
+    hexes = study.study_cells.select("grid_id").join(summarize(ranked, ["grid_id"], profile), "grid_id", "left")
+    return hexes.fillna(0, ["households_total"])
+
+
+def block_hex_crosswalk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_dir: str | None = None,
+    settings: StudySettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Store each block's resident and job share per hex, so that new block data reaches the grid by a plain join."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     sites = study.sites(grid=True, block_outlines=study.inputs.table("block_shapes"))
     weighted = fill_weights(study.weigh(pool_sites(sites, ["grid_ids"])))
     shares = summarize(
@@ -100,22 +113,28 @@ def block_hex_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(crosswalk, f"{output_folder(spark, output_dir)}/block_hex_crosswalk")
 
 
-def conserving_hex_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def conserving_hex_totals(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Apportion to hexes so that the totals are kept exactly.
 
     No block is dropped, buildings without area split their block, a point on a shared edge goes to the hex with the
     least id, and whatever reaches no hex is reported under a null ``grid_id``.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     shares = study.spread(pool_sites(study.sites(grid=True), ["get(grid_ids, 0) AS grid_id"]), conserve=True)
     return summarize(shares, ["grid_id"], sums_or_zero(HEADLINE_MEASURES))
 
 
 def apportion_to_square_grids(
-    spark: SparkSession, data_dir: str, cell_sizes: Sequence[int] = (250, 1000, 4000)
+    spark: SparkSession,
+    data_dir: str,
+    cell_sizes: Sequence[int] = (250, 1000, 4000),
+    study_dir: str | None = None,
+    settings: StudySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Sum the buildings' people, households and jobs on square grids, for maps at other resolutions."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     cells = [f"{cell_index(axis, size)} AS {axis}_{size}" for size in cell_sizes for axis in "xy"]
     grids = ", ".join(f"{size}, x_{size}, y_{size}" for size in cell_sizes)
     shares = study.spread(pool_sites(study.sites(), cells)).where(f"x_{cell_sizes[0]} IS NOT NULL")
@@ -127,13 +146,17 @@ def apportion_to_square_grids(
 
 
 def mixed_use_sensitivity(
-    spark: SparkSession, data_dir: str, res_percents: Sequence[int] = (50, 65, 80, 95)
+    spark: SparkSession,
+    data_dir: str,
+    res_percents: Sequence[int] = (50, 65, 80, 95),
+    study_dir: str | None = None,
+    settings: StudySettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Repeat the hex totals for several assumptions about how much of a mixed-use building is housing.
 
     The spatial join runs once; only the weighting is repeated.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     percent = F.explode(F.lit(list(res_percents)))
     pools = materialize(classify(pool_sites(study.sites(grid=True), ["grid_ids"]), study.dictionary))
     weighted = weigh_sites(pools.withColumn("res_percent", percent), "res_percent", by=["res_percent"])
@@ -142,9 +165,11 @@ def mixed_use_sensitivity(
     return zonal_sum(per_cell(shares), cells, ["pop_total", "jobs_total"], ["res_percent"])
 
 
-def whole_person_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_person_allocation(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Round building populations to whole persons by largest remainder, which keeps every block's total."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     people = study.spread(study.sites().drop("x", "y")).where("pop_total IS NOT NULL")
     people = materialize(people.selectExpr("census_block_geoid", f"{ORIGINAL_ID} AS original_id", "pop_total"))
     block = ["census_block_geoid"]
@@ -159,9 +184,11 @@ def whole_person_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def totals_by_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_by_land_use(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Report for each county how much building area and how many people, households and jobs each land use holds."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     return summarize(
         study.spread(pool_sites(study.sites())),
         [f"{zone_of('census_block_geoid', COUNTY)} AS county", "landuse"],

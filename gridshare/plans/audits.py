@@ -12,7 +12,7 @@ from gridshare.operators.placement import to_points
 from gridshare.operators.spatial import GREATEST, TagIndex
 from gridshare.operators.zones import CENSUS_GEOID, JOBS_GEOID, SURVEY_GEOID, zone_of
 from gridshare.plans.study import Study
-from gridshare.settings import BLOCK_GROUP, COUNTY, STUDY_COUNTIES
+from gridshare.settings import BLOCK_GROUP, COUNTY, DEFAULT_SETTINGS, STUDY_COUNTIES, StudySettings
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.tables import materialize, stack, write_table
@@ -30,9 +30,11 @@ def audit_block_households(spark: SparkSession, data_dir: str, output_dir: str |
     return audit
 
 
-def audit_building_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_building_households(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """List, worst first, the block groups whose buildings hold more or fewer households than the group, or none."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     shares = study.spread(pool_sites(study.sites())).selectExpr("census_block_geoid AS geoid", "households_total")
     return worst_first(audit_conservation(study.groups, shares, childless=0.0))
 
@@ -45,9 +47,11 @@ def reconcile_totals(
     return reconcile(study.hex_totals(), study.blocks, counties)
 
 
-def trace_lost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_lost_counts(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Break the difference between hex totals and building totals down by county and cause."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     shares = study.spread(pool_sites(study.sites(grid=True), ["grid_ids", "x IS NOT NULL AS has_point"]))
     places = summarize(
         shares,
@@ -72,9 +76,11 @@ def trace_lost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fallback_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_tier_report(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Show for each county how many residents and jobs were placed by land use, and how many by each fallback."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     weighted = study.weigh(pool_sites(footprint_sites(study.tagged_footprints())))
     tiers = weighted.selectExpr("census_block_geoid AS geoid", "res_tier", "job_tier").distinct()
     placed = study.blocks.join(tiers, "geoid", "left").selectExpr(

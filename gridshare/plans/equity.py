@@ -8,7 +8,7 @@ from gridshare.operators.ordering import running_totals
 from gridshare.operators.spatial import zonal_sum
 from gridshare.operators.zones import roll_up
 from gridshare.plans.study import Study
-from gridshare.settings import COUNTY, SCENARIOS, TRACT
+from gridshare.settings import COUNTY, DEFAULT_SETTINGS, SCENARIOS, TRACT, StudySettings
 
 # Each population group and its size in a hex.
 POPULATION_GROUPS = {
@@ -124,9 +124,11 @@ def transit_deserts(spark: SparkSession, data_dir: str, study_dir: str | None =
     )
 
 
-def zone_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_access_summary(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Average the hexes' access over each tract's and county's residents, to report by the zones that people know."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     residents = study.hex_shares.where("pop_total > 0").withColumnRenamed("pop_total", "population")
     person_jobs = residents.join(study.job_access(), "grid_id").selectExpr(
         "census_block_geoid", "population", *(f"population * {scenario}_jobs AS {scenario}" for scenario in SCENARIOS)

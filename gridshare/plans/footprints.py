@@ -14,6 +14,8 @@ from gridshare.operators.spatial import (
     touching_pairs_by_box,
     with_box_on_several,
 )
+from gridshare.operators.tiling import ground
+from gridshare.settings import CELL_SIZE
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.tables import materialize, write_table
@@ -60,7 +62,7 @@ def touching_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def straddling_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find footprints that reach into several blocks, although each is counted in only one."""
-    blocks = Inputs(spark, data_dir).table("block_shapes")
+    blocks = ground(Inputs(spark, data_dir).table("block_shapes"), CELL_SIZE)
     candidates = with_box_on_several(_outlines(spark, data_dir), "objectid", blocks, "geoid")
     reached = {"block_count": "int(count(*))", "geoids": "sort_array(collect_list(geoid))"}
     return summarize(intersecting_pairs(candidates, blocks), ["objectid"], reached).where("block_count > 1")
@@ -68,7 +70,7 @@ def straddling_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_block_for_strays(spark: SparkSession, data_dir: str, max_distance: float = 1000.0) -> DataFrame:
     """Suggest the nearest block for each footprint whose point lies in none, and which the study therefore drops."""
-    blocks = Inputs(spark, data_dir).table("block_shapes")
+    blocks = ground(Inputs(spark, data_dir).table("block_shapes"), CELL_SIZE)
     strays = materialize(points_outside(_points(spark, data_dir), blocks))
     return nearest_polygon(strays, blocks, "geoid", max_distance).select("objectid", "geoid", "distance_m")
 

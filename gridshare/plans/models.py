@@ -1,6 +1,5 @@
 """Jobs that learn from the study's data: to test its assumptions, fill its gaps and project its effects."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,7 +13,7 @@ from gridshare.operators.regression import cross_products, least_squares, linear
 from gridshare.operators.tiling import cell_index
 from gridshare.operators.zones import SURVEY_GEOID
 from gridshare.plans.study import Study
-from gridshare.settings import CATEGORIES, SURVEY_MEASURES
+from gridshare.settings import CATEGORIES, DEFAULT_SETTINGS, SURVEY_MEASURES, StudySettings
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.tables import materialize
 
@@ -34,15 +33,19 @@ LIFESTYLE_RATES = {
     "transit_rate": ("took_transit_total", "workers_16_plus_total"),
     "home_rate": ("worked_from_home_total", "workers_16_plus_total"),
 }
-CLUSTER_ROWS_PER_TASK = 250_000
 
+# K-means ends when its centres stand still, which they do after finitely many passes. So their number needs no limit.
+UNTIL_CONVERGED = {"tol": 1e-9, "maxIter": 2**31 - 1}
 
-def fit_population_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def fit_population_densities(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Estimate residents and jobs per square metre of each building category, to check the fixed weights against.
 
     Each is a non-negative least-squares fit of block totals on the blocks' building area by category.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     features = [f"area_{number}" for number in range(len(CATEGORIES))]
     areas = {
         feature: f"sum(if(category = '{category}', building_area_sqm, 0))"
@@ -79,13 +82,15 @@ def fit_transit_share(spark: SparkSession, data_dir: str, study_dir: str | None
     )
 
 
-def predict_building_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_building_category(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Guess each building's category from its size and its neighbours, for land that has no known label.
 
     A naive Bayes model counts the categories of the training buildings that share each clue, leaving a building's
     own out. All categories get equal prior weight, so rare ones are found too. Every fifth id is held out for testing.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, study_dir, settings)
     labels = study.dictionary.selectExpr("landuse", "building_category AS known_category")
     split = "CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN objectid % 5 = 0 THEN 'test' ELSE 'train' END"
     labelled = study.tagged_footprints().where("building_area_sqm > 0").join(labels, "landuse", "left")
@@ -157,17 +162,20 @@ def _log_income_model(train: DataFrame, terms: Sequence[str]) -> str:
     return linear(least_squares(products, range(len(terms)), len(terms)), terms) if products.any() else "double(NULL)"
 
 
-def neighbourhood_types(spark: SparkSession, data_dir: str, type_count: int = 5, seed: int = 2025) -> DataFrame:
-    """Sort block groups into types by car ownership, education and commuting, with k-means."""
+def neighbourhood_types(
+    spark: SparkSession, data_dir: str, type_count: int = 5, seed: int = 2025, partitions: int = 8
+) -> DataFrame:
+    """Sort block groups into types by car ownership, education and commuting, with k-means run to convergence.
+
+    The fit is spread over ``partitions`` tasks by a hash of the id. Like ``seed``, that decides the starting centres.
+    """
     rates = Study(spark, data_dir).groups.selectExpr("geoid", *named(_lifestyle_rates())).dropna()
-    count, distinct = rates.selectExpr("count(*)", f"count(DISTINCT {', '.join(LIFESTYLE_RATES)})").first()
-    type_count = min(type_count, distinct)
+    type_count = rates.select(*LIFESTYLE_RATES).distinct().limit(type_count).count()
     if type_count < 2:
         return rates.selectExpr("*", "0 AS type_id")
     vectors = VectorAssembler(inputCols=list(LIFESTYLE_RATES), outputCol="features").transform(rates)
-    # The starting centres are drawn by position, so rows are first laid out in a way that depends on them alone.
-    laid_out = vectors.repartition(math.ceil(count / CLUSTER_ROWS_PER_TASK), "geoid").sortWithinPartitions("geoid")
-    k_means = KMeans(k=type_count, initSteps=type_count, seed=seed, maxIter=50, tol=1e-3, predictionCol="type_id")
+    laid_out = vectors.repartition(partitions, "geoid").sortWithinPartitions("geoid")
+    k_means = KMeans(k=type_count, initSteps=type_count, seed=seed, predictionCol="type_id", **UNTIL_CONVERGED)
     return k_means.fit(laid_out).transform(vectors).drop("features")
 
 

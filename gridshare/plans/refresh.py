@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.operators.apportion import derive_rates, footprint_sites, spread_to_sites, stand_in_sites
 from gridshare.operators.edits import pending_changes, unedited
-from gridshare.operators.placement import BUILDING_VALUES, ORIGINAL_ID, enrich_buildings, grid_index, to_points
+from gridshare.operators.placement import BUILDING_VALUES, ORIGINAL_ID, enrich_buildings, to_points
 from gridshare.operators.spatial import per_cell, zonal_sum
 from gridshare.plans.study import Study
 from gridshare.plans.updates import decoded_feed
 from gridshare.settings import HEADLINE_MEASURES, MEASURES
 from gridshare.sources.files import output_folder
 from gridshare.sources.keyed_table import KeyedTable
-from gridshare.sources.tables import materialize, read_or_build, union_all
+from gridshare.sources.tables import Scratch, read_or_build, union_all
 
 BLOCK = "census_block_geoid"
 
@@ -29,7 +29,8 @@ def refresh_hexes_after_edits(spark: SparkSession, data_dir: str, output_dir: st
 class LiveStudy:
     """The study's tables in a form that takes upserts. Missing ones are built on opening.
 
-    Footprints and building rows remember their ``grid_ids``, so nothing unchanged is ever located again.
+    Footprints and building rows remember their ``grid_ids``, so nothing unchanged is ever located again, and the
+    polygon layers are kept as an index, so none is ever cut up again.
     """
 
     def __init__(self, study: Study, folder: str) -> None:
@@ -38,10 +39,12 @@ class LiveStudy:
         self.footprints = KeyedTable(spark, f"{folder}/buildings_enriched", ["objectid"])
         self.buildings = KeyedTable(spark, f"{folder}/buildings_apportioned", [BLOCK, "original_id"])
         self.hexes = KeyedTable(spark, f"{folder}/hex_apportioned", ["grid_id"])
+        self.unfinished = KeyedTable(spark, f"{folder}/unfinished", [BLOCK, "grid_id"])
 
+        self.index = study.stored_index(f"{folder}/index", grid=True)
         self.blocks = read_or_build(spark, f"{folder}/blocks_apportioned", self._located_blocks)
         if not self.footprints.exists():
-            self.footprints.replace(enrich_buildings(unedited(table("footprints")), study.index(grid=True)))
+            self.footprints.replace(enrich_buildings(unedited(table("footprints")), self.index))
         if not self.buildings.exists():
             self.buildings.replace(self._building_rows(self.footprints.read(), self.blocks))
         if not self.hexes.exists():
@@ -55,32 +58,38 @@ class LiveStudy:
     def apply(self, decoded_edits: DataFrame) -> None:
         """Tag the changed footprints, spread the blocks that they leave or enter again, and sum those blocks' hexes.
 
-        The footprints, against which changes are recognised, are written last. So a refresh that is stopped at any
-        point is simply done again.
+        The footprints, against which changes are recognised, are written last. Before anything is written, the blocks
+        and hexes about to change are noted as unfinished. A refresh that is stopped at any point is therefore made
+        good by the next, even if later edits have taken the place of those that it was applying.
         """
-        footprints, buildings = self.footprints.read(), self.buildings.read()
-        changes = materialize(pending_changes(decoded_edits, footprints))
-        if changes.isEmpty():
-            return
-        changes = materialize(enrich_buildings(changes, self.study.index(grid=True)))
-        moved = footprints.join(changes, "objectid", "left_semi").unionByName(changes)
-        touched = materialize(moved.select(BLOCK).dropna().distinct())
-
-        unchanged = footprints.join(touched, BLOCK, "left_semi").join(changes, "objectid", "left_anti")
-        blocks = self.blocks.join(touched.withColumnRenamed(BLOCK, "geoid"), "geoid", "left_semi")
-        new_rows = materialize(self._building_rows(unchanged.unionByName(changes), blocks))
-        old_rows = buildings.join(touched, BLOCK, "left_semi")
-
-        hex_ids = per_cell(old_rows.unionByName(new_rows)).select("grid_id").distinct()
-        cells = materialize(self.hexes.read().select("grid_id", "shape").join(hex_ids, "grid_id", "left_semi"))
-        feeding = per_cell(buildings.join(touched, BLOCK, "left_anti").unionByName(new_rows))
-        self.hexes.upsert(derive_rates(zonal_sum(feeding.join(cells, "grid_id", "left_semi"), cells, MEASURES)))
-        self.buildings.upsert(new_rows, remove=old_rows.join(new_rows, list(self.buildings.key), "left_anti"))
-        self.footprints.upsert(changes)
+        with Scratch() as scratch:
+            footprints, buildings = self.footprints.read(), self.buildings.read()
+            changes = scratch.store(pending_changes(decoded_edits, self.footprints.read(only=decoded_edits)))
+            left_over = [self.unfinished.read()] if self.unfinished.exists() else []
+            if union_all([changes, *left_over]).isEmpty():
+                return
+            points = scratch.store(to_points(changes.select("objectid", "shape")))
+            changes = scratch.store(changes.join(self.index.near(points).tag(points).drop("x", "y"), "objectid"))
+            moved = union_all([self.footprints.read(only=changes), changes, *left_over])
+            touched = scratch.store(moved.select(BLOCK).dropna().distinct())
+
+            unchanged = footprints.join(touched, BLOCK, "left_semi").join(changes, "objectid", "left_anti")
+            blocks = self.blocks.join(touched.withColumnRenamed(BLOCK, "geoid"), "geoid", "left_semi")
+            new_rows = scratch.store(self._building_rows(unchanged.unionByName(changes), blocks))
+            old_rows = scratch.store(buildings.join(touched, BLOCK, "left_semi"))
+            hex_ids = union_all([per_cell(old_rows), per_cell(new_rows), *left_over]).select("grid_id").dropna()
+            cells = scratch.store(self.hexes.read(only=hex_ids.distinct()).select("grid_id", "shape"))
+
+            noted = union_all([touched, cells.select("grid_id")])
+            self.unfinished.replace(noted)
+            feeding = per_cell(buildings.join(touched, BLOCK, "left_anti").unionByName(new_rows))
+            self.hexes.upsert(derive_rates(zonal_sum(feeding.join(cells, "grid_id", "left_semi"), cells, MEASURES)))
+            self.buildings.upsert(new_rows, remove=old_rows.join(new_rows, list(self.buildings.key), "left_anti"))
+            self.footprints.upsert(changes)
+            self.unfinished.replace(noted.limit(0))
 
     def _located_blocks(self) -> DataFrame:
-        table = self.study.inputs.table
-        located = grid_index(table("hex_grid"), self.study.settings.cell_size).tag(to_points(table("block_shapes")))
+        located = self.index.tag(to_points(self.study.inputs.table("block_shapes")))
         return self.study.apportioned_blocks.join(located.select("geoid", "grid_ids"), "geoid", "left")
 
     def _building_rows(self, footprints: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -9,24 +9,41 @@ from gridshare.operators.access import attach_scenarios, cumulative_access, scen
 from gridshare.operators.apportion import (
     classify,
     derive_rates,
+    footprint_sites,
     pool_sites,
     spread_to_blocks,
     spread_to_sites,
+    stand_in_sites,
     weigh_sites,
 )
-from gridshare.operators.placement import enrich_buildings, locate_sites, place_index, study_cells, to_points
+from gridshare.operators.geometry import with_interior_point
+from gridshare.operators.placement import (
+    enrich_buildings,
+    grid_index,
+    locate_sites,
+    place_index,
+    place_tags,
+    spread_to_buildings,
+    study_cells,
+    to_points,
+)
 from gridshare.operators.spatial import TagIndex, per_cell, zonal_sum
+from gridshare.operators.tiling import ground, with_attributes
 from gridshare.operators.zones import attach_jobs, clean_block_groups, clean_census_blocks
 from gridshare.settings import DEFAULT_SETTINGS, MEASURES, SCENARIO_PREFIXES, SCENARIOS, StudySettings
 from gridshare.sources.inputs import Inputs
-from gridshare.sources.tables import is_finished, materialize
+from gridshare.sources.manifest import stored_settings
+from gridshare.sources.tables import is_finished, materialize, read_or_build, stack
+
+# The one attribute that the study needs of each polygon layer.
+LAYER_TAGS = {"land_use": "desc2020", "block_shapes": "geoid", "hex_grid": "grid_id"}
 
 
 class Study:
     """Builds each stage from the raw inputs.
 
-    ``study_dir`` may name the output folder of a finished full run, whose hex table is then read instead of being
-    computed again.
+    ``study_dir`` may name the output folder of a finished full run. Its block, building and hex tables are then read
+    instead of being computed again, and its settings apply. Other settings than those or the defaults are refused.
     """
 
     def __init__(
@@ -39,7 +56,32 @@ class Study:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.study_dir = study_dir
-        self.settings = settings
+        self._asked_settings = settings
+        self._grounds: dict[str, DataFrame] = {}
+
+    @cached_property
+    def settings(self) -> StudySettings:
+        stored = self.study_dir and stored_settings(self.spark, self.study_dir)
+        if stored and self._asked_settings not in (stored, DEFAULT_SETTINGS):
+            raise ValueError(f"The run in {self.study_dir} was made with {stored}, not with {self._asked_settings}")
+        return stored or self._asked_settings
+
+    def stored(self, name: str) -> DataFrame:
+        """A table of the finished run."""
+        path = f"{self.study_dir}/{name}"
+        if not is_finished(self.spark, path):
+            raise FileNotFoundError(f"No finished table at {path}")
+        return self.spark.read.parquet(path)
+
+    def grounds(self, *names: str) -> list[DataFrame]:
+        """Polygon layers as trapezoids for spatial joins. Each layer is cut once, and all new ones in one pass."""
+        new = [name for name in names if name not in self._grounds]
+        if new:
+            layers = {name: with_attributes(self.inputs.table(name), f"{LAYER_TAGS[name]} AS tag") for name in new}
+            cut = ground(stack(layers, "layer"), self.settings.cell_size)
+            for name in new:
+                self._grounds[name] = with_attributes(cut.where(f"layer = '{name}'"), f"tag AS {LAYER_TAGS[name]}")
+        return [self._grounds[name] for name in names]
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -63,32 +105,54 @@ class Study:
     @cached_property
     def apportioned_blocks(self) -> DataFrame:
         """Blocks with all measures."""
-        return spread_to_blocks(self.groups, self.blocks)
+        return self.stored("blocks_apportioned") if self.study_dir else spread_to_blocks(self.groups, self.blocks)
 
     @cached_property
     def study_cells(self) -> DataFrame:
         """The ``grid_id`` and ``shape`` of the hexes that touch the study area."""
-        return study_cells(self.inputs.table("hex_grid"), self.inputs.table("land_use"), self.settings.cell_size)
+        if self.study_dir:
+            return self.stored("hex_apportioned").select("grid_id", "shape")
+        grounds = self.grounds("hex_grid", "land_use")
+        return study_cells(self.inputs.table("hex_grid"), *grounds, self.settings.cell_size)
 
     def index(self, grid: bool = False) -> TagIndex:
         """Looks points up in the land use, the blocks and, if asked, the hex grid."""
-        table = self.inputs.table
-        hexes = table("hex_grid") if grid else None
-        return place_index(table("land_use"), table("block_shapes"), hexes, self.settings.cell_size)
+        layers = self.grounds("land_use", "block_shapes", *(["hex_grid"] if grid else []))
+        return place_index(*layers, cell_size=self.settings.cell_size)
+
+    def stored_index(self, path: str, grid: bool = False) -> TagIndex:
+        """The same index kept as a table, for looking up many batches of points in layers that don't change."""
+        tiles = read_or_build(self.spark, path, lambda: self.index(grid).tiles)
+        return TagIndex(tiles, place_tags(grid), self.settings.cell_size)
 
     def tagged_footprints(self) -> DataFrame:
         """Every footprint's ``objectid``, area, point, land use and block."""
+        if self.study_dir:
+            return with_interior_point(self.stored("buildings_enriched"), "_area").drop("_area", "shape")
         return self.index().tag(to_points(self.inputs.table("footprints").select("objectid", "shape")))
 
     def enriched_footprints(self) -> DataFrame:
         """Every footprint's ``objectid``, shape, area, land use and block."""
         return enrich_buildings(self.inputs.table("footprints").select("objectid", "shape"), self.index())
 
+    def buildings(self) -> DataFrame:
+        """The building table: footprints and stand-ins with their outlines and all measures."""
+        if self.study_dir:
+            return self.stored("buildings_apportioned")
+        table, percent = self.inputs.table, self.settings.mixed_use_res_percent
+        dictionary, blocks = self.dictionary, materialize(self.apportioned_blocks)
+        tagged = materialize(self.tagged_footprints().drop("x", "y"))
+        return spread_to_buildings(blocks, tagged, table("footprints"), table("block_shapes"), dictionary, percent)
+
     def sites(self, grid: bool = False, block_outlines: DataFrame | None = None) -> DataFrame:
         """The footprints that lie in a block, and a stand-in for every census block or every given outline."""
         if block_outlines is None:
             block_outlines = self.census.select("geoid").join(self.inputs.table("block_shapes"), "geoid", "left")
-        return locate_sites(self.inputs.table("footprints"), block_outlines, self.index(grid))
+        if not self.study_dir:
+            return locate_sites(self.inputs.table("footprints"), block_outlines, self.index(grid))
+        stand_ins = stand_in_sites(to_points(block_outlines).drop("building_area_sqm"))
+        sites = footprint_sites(self.tagged_footprints()).unionByName(stand_ins, allowMissingColumns=True)
+        return grid_index(*self.grounds("hex_grid"), self.settings.cell_size).tag(sites) if grid else sites
 
     def weigh(self, sites: DataFrame) -> DataFrame:
         """The sites with their categories, tiers and weights."""
@@ -105,12 +169,9 @@ class Study:
 
     def hex_totals(self) -> DataFrame:
         """The study area's hexes with the sum of every measure."""
-        if self.study_dir is None:
-            return zonal_sum(self.hex_shares, self.study_cells, MEASURES)
-        path = f"{self.study_dir}/hex_apportioned"
-        if not is_finished(self.spark, path):
-            raise FileNotFoundError(f"No finished table at {path}")
-        return self.spark.read.parquet(path).select("grid_id", "shape", *MEASURES)
+        if self.study_dir:
+            return self.stored("hex_apportioned").select("grid_id", "shape", *MEASURES)
+        return zonal_sum(self.hex_shares, self.study_cells, MEASURES)
 
     def hexes(self, *columns: str) -> DataFrame:
         """``grid_id`` and some totals, rates or expressions of them, stored so that they can be read many times."""

@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def always_splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution splits a hot join key even where that costs the next operator a shuffle."""
+    return spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
     return spark.sparkContext.master.startswith("local")

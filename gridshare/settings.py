@@ -142,6 +142,9 @@ SHORTFALL = 1e-6
 # Overlaps of up to this many square metres are drawing noise.
 SLIVER_SQM = 0.01
 
+# EPSG code of the layers' coordinate system: NAD83, UTM zone 15 north.
+SRID = 26915
+
 # Side in metres of the square cells on which spatial joins meet. It affects speed, never results.
 CELL_SIZE = 256.0
 
@@ -155,6 +158,7 @@ class StudySettings:
     cell_size: float = CELL_SIZE
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "counties", tuple(self.counties))
         if not 0 <= self.mixed_use_res_percent <= 100:
             raise ValueError(f"mixed_use_res_percent must be from 0 to 100, not {self.mixed_use_res_percent}")
         if self.cell_size <= 0:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +52,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern, sorted."""
     file_system, path = _resolve(spark, pattern)

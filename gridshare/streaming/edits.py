@@ -11,7 +11,7 @@ from gridshare.settings import COUNTY
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.keyed_table import KeyedTable
-from gridshare.sources.tables import materialize
+from gridshare.sources.tables import Scratch
 from gridshare.streaming.runner import FILES_PER_BATCH, collapse_copies, run_available
 
 SECONDS_PER_DAY = 86_400
@@ -26,17 +26,16 @@ def stream_tag_edits(
     stored table, so the stream needs no state.
     """
     study, output = Study(spark, data_dir), output_folder(spark, output_dir)
-    index = study.index().stored(f"{output}/tagged_edits_index")
+    index = study.stored_index(f"{output}/tagged_edits_index")
     tagged = KeyedTable(spark, f"{output}/tagged_edits", ["edit_id"])
     quarantine = KeyedTable(spark, f"{output}/untagged_edits", ["edit_id"])
 
-    def tag(batch: DataFrame, _: int) -> DataFrame:
-        edits = batch.dropDuplicates(["edit_id"])
-        unseen = edits.join(tagged.read(), "edit_id", "left_anti") if tagged.exists() else edits
-        decoded = materialize(decode_edits(unseen))
-        quarantine.upsert(decoded.where("status != 'ok'").drop("srid", "shape"))
-        points = to_points(decoded.where("status = 'ok'").select("edit_id", "objectid", "shape"))
-        return index.tag(points).drop("x", "y")
+    def tag(batch: DataFrame, _: int, scratch: Scratch) -> DataFrame:
+        edits = scratch.store(decode_edits(batch.dropDuplicates(["edit_id"])))
+        quarantine.upsert(edits.where("status != 'ok'").drop("srid", "shape"))
+        unseen = edits.join(tagged.read(only=edits), "edit_id", "left_anti") if tagged.exists() else edits
+        points = scratch.store(to_points(unseen.where("status = 'ok'").select("edit_id", "objectid", "shape")))
+        return index.near(points).tag(points).drop("x", "y")
 
     drawn = study.inputs.stream("footprint_edits", files_per_batch).where("op != 'delete'")
     return run_available(drawn, tagged, tag)

@@ -9,7 +9,7 @@ from gridshare.settings import ACCESS_MEASURES, SCENARIOS
 from gridshare.sources.files import output_folder
 from gridshare.sources.inputs import Inputs, load_od_matrices
 from gridshare.sources.keyed_table import KeyedTable
-from gridshare.sources.tables import read_or_build
+from gridshare.sources.tables import Scratch, read_or_build
 from gridshare.streaming.runner import FILES_PER_BATCH, collapse_copies, run_available
 
 
@@ -31,13 +31,14 @@ def stream_job_access(
     cells = read_or_build(spark, f"{output}/job_access_hexes", lambda: study.hex_totals().select(*jobs))
     table = KeyedTable(spark, f"{output}/job_access", ORIGIN)
 
-    def add_to_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+    def add_to_totals(batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         added = cumulative_access(batch, cells).selectExpr("*", f"{batch_id}L AS last_batch")
         if not table.exists():
             return added
+        added = scratch.store(added)
         totals = sums(["row_count", *ACCESS_MEASURES]) | {"last_batch": "max(last_batch)"}
         is_new = {"is_new": f"count_if(last_batch = {batch_id}) = 1"}
-        return summarize(added.unionByName(table.read()), ORIGIN, totals | is_new).where("is_new").drop("is_new")
+        return summarize(added.unionByName(table.read(added)), ORIGIN, totals | is_new).where("is_new").drop("is_new")
 
     return run_available(_matrix_stream(study.inputs, files_per_batch), table, add_to_totals).drop("last_batch")
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridshare.sources.keyed_table import KeyedTable
+from gridshare.sources.tables import Scratch
 
 FILES_PER_BATCH = 1000
 
@@ -13,16 +14,17 @@ FILES_PER_BATCH = 1000
 def run_available(
     stream: DataFrame,
     table: KeyedTable,
-    to_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+    to_rows: Callable[[DataFrame, int, Scratch], DataFrame] = lambda batch, *_: batch,
 ) -> DataFrame:
     """Upsert what each micro-batch changes into ``table`` until no input is left, and return the table.
 
     Progress is saved beside the table. The batch that was running at a stop runs again, so ``to_rows`` must give
-    rows that are safe to upsert twice.
+    rows that are safe to upsert twice. What it stores in the batch's scratch space is freed after the upsert.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(to_rows(batch, batch_id))
+        with Scratch() as scratch:
+            table.upsert(to_rows(batch, batch_id, scratch))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_progress")
     query = writer.foreachBatch(store).trigger(availableNow=True).start()

@@ -51,19 +51,25 @@ def many_partitions(with_conf):
     with_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def sample_region(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder with the sample regions")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_region():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_region("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_region():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_region("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_region():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_region("sf0.1")
 
 
 @pytest.fixture(scope="session")

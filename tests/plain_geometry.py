@@ -77,6 +77,11 @@ def on_boundary(shape, point):
 
 
 def covers(shape, point):
+    return any(covers_by_parity([part], point) for part in shape or ())
+
+
+def covers_by_parity(shape, point):
+    """On an edge, or inside by an odd number of crossings with the edges of all polygons together."""
     point = _exact(point)
     spanning = [(a, b) for a, b in edges(shape) if (a[1] > point[1]) != (b[1] > point[1])]
     return sum(_turn(a, b, point) * (b[1] - a[1]) > 0 for a, b in spanning) % 2 == 1 or on_boundary(shape, point)

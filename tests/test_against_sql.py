@@ -1,10 +1,13 @@
-"""Every job whose result SQL can state, against that statement."""
+"""Every job's columns against their declaration, and its rows against a statement in SQL where there is one."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from gridshare.cli import jobs
+from gridshare.functions.shapes import SHAPE
+from gridshare.sources.inputs import Inputs
 from gridshare.statements import FILES
 from tests.compare import assert_same_table, run_sql
 
@@ -20,22 +23,51 @@ NUMBERED = {
     "apportion_to_hexes": "hex_rows",
     "compare_job_access": "access_rows",
 }
+LOADERS = {"import_gis_layers": "gis", "load_attribute_files": "csv"}
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+def with_declared_columns(name, result):
+    assert ", ".join(map(" ".join, result.dtypes)).replace(SHAPE, "SHAPE") == COLUMNS[name]
+    return result
+
+
+@pytest.fixture
+def run_on_odd_town(spark, odd_town, finished_study):
+    def run(name):
+        job = JOBS[name]
+        options = {"study_dir": finished_study(odd_town)} if "study_dir" in inspect.signature(job).parameters else {}
+        return with_declared_columns(name, job(spark, odd_town, **options))
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, odd_town, finished_study, name):
-    job = JOBS[name]
-    options = {"study_dir": finished_study(odd_town)} if "study_dir" in inspect.signature(job).parameters else {}
+def test_job_equals_its_statement(run_on_odd_town, odd_town, name):
     expected = run_sql(STATEMENTS[name], odd_town)
     assert expected.num_rows > 0
-    assert_same_table(job(spark, odd_town, **options).toArrow(), expected)
+    assert_same_table(run_on_odd_town(name).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATEMENTS, *NUMBERED, *LOADERS}))
+def test_job_without_a_statement_has_its_columns(run_on_odd_town, name):
+    run_on_odd_town(name)
+
+
+def test_loaders_have_their_columns(spark, tidy_town, tmp_path):
+    JOBS["export_gis_layers"](spark, tidy_town, str(tmp_path))
+    for table in ("survey_groups", "census_blocks", "workplace_jobs"):
+        Inputs(spark, tidy_town).table(table).write.csv(f"{tmp_path}/csv/{table}", header=True)
+    for name, delivery in LOADERS.items():
+        with_declared_columns(name, JOBS[name](spark, f"{tmp_path}/{delivery}"))
 
 
 @pytest.mark.parametrize("region", ["odd_town", "small_region"])
 @pytest.mark.parametrize("name", NUMBERED)
 def test_numbered_table_equals_its_statement(spark, request, name, region):
     data_dir = request.getfixturevalue(region)
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(NUMBERED[name], data_dir)
+    actual = with_declared_columns(name, JOBS[name](spark, data_dir)).toArrow()
+    expected = run_sql(NUMBERED[name], data_dir)
     assert sorted(actual["objectid"].to_pylist()) == list(range(1, expected.num_rows + 1))
     stated = [column for column in expected.column_names if column != "layer"]
     assert_same_table(actual.drop_columns("objectid"), expected.select(stated))

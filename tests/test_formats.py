@@ -1,5 +1,6 @@
 """WKB, CSV and the other ways in which tables come and go."""
 
+import json
 import math
 import struct
 
@@ -8,7 +9,7 @@ import pytest
 from gridshare.functions.shapes import SHAPE
 from gridshare.functions.wkb import to_wkb
 from gridshare.plans.census import load_attribute_files
-from gridshare.plans.layers import export_access_layer, export_gis_layers, import_gis_layers
+from gridshare.plans.layers import export_access_layer, export_building_layer, export_gis_layers, import_gis_layers
 from gridshare.plans.updates import decode_shapes
 from gridshare.sources.inputs import Inputs, load_layer
 from gridshare.sources.schemas import INPUTS, LAYER_IDS
@@ -81,6 +82,33 @@ def test_the_access_layer_is_the_access_table_with_wkb(spark, odd_town, finished
     assert_same_rows(exported.collect(), [(cell, *values, wkb(shape)) for _, cell, shape, *values in table])
 
 
+def test_the_building_layer_decodes_to_the_building_table_and_names_its_coordinates(
+    spark, odd_town, finished_study, tmp_path
+):
+    study, path = finished_study(odd_town), tmp_path / "gis" / "buildings_apportioned"
+    export_building_layer(spark, odd_town, str(tmp_path), study)
+    table, exported = spark.read.parquet(f"{study}/buildings_apportioned"), spark.read.parquet(str(path))
+    assert sorted(load_layer(exported, "wkb").select(*table.columns).collect()) == sorted(table.collect())
+    described = json.loads((path / "_geometry.json").read_text())["columns"]["wkb"]
+    assert described["crs"] == exported.schema["wkb"].metadata["crs"] == "EPSG:26915"
+
+
+def test_an_import_keeps_faulty_geometry_with_its_bytes(spark, tidy_town, tmp_path):
+    export_gis_layers(spark, tidy_town, str(tmp_path))
+    # A cut-off geometry made up for this test, one in degrees, and two sound rows.
+    rows = [("cut", wkb(SQUARE)[:-1]), ("far", wkb(SQUARE, srid=4326))]
+    rows += [("none", None), ("own", wkb(SQUARE, srid=26915))]
+    spark.createDataFrame(rows, "grid_id string, wkb binary").write.parquet(f"{tmp_path}/gis/hex_grid", "overwrite")
+    imported = import_gis_layers(spark, f"{tmp_path}/gis", f"{tmp_path}/back").where("layer = 'hex_grid'")
+    assert [(as_lists(row.shape), row.fault) for row in sorted(imported.collect())] == [
+        (None, "unreadable"),
+        (None, "other_srid"),
+        (None, None),
+        (SQUARE, None),
+    ]
+    assert sorted(towns.read(f"{tmp_path}/back/gis_quarantine/hex_grid", "grid_id", "wkb")) == rows[:2]
+
+
 def test_a_layer_survives_the_trip_through_wkb(spark):
     layer = spark.createDataFrame(list(enumerate(towns.AWKWARD_SHAPES)), f"id long, shape {SHAPE}")
     assert sorted(load_layer(layer.select("id", to_wkb("shape").alias("geom")), "geom").collect()) == layer.collect()

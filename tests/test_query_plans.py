@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a job survives much larger inputs."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from gridshare.functions.shapes import SHAPE
+from gridshare.operators import tiling
 from gridshare.operators.access import cumulative_access
 from gridshare.operators.apportion import spread_to_sites
 from gridshare.operators.groups import join_groups
@@ -56,8 +58,21 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_region, plan_of)
     assert "shape" not in plan_of(building_stock.heavy_block_groups(spark, small_region))
 
 
-def test_a_crowded_cell_is_split(spark, with_conf, plan_of):
-    with_conf(AS_IF_LARGE)
+def test_footprints_are_tagged_in_one_shuffle(spark, small_region, plan_of):
+    plan = plan_of(Study(spark, small_region).tagged_footprints())
+    assert len(re.findall(r"hashpartitioning\((?:_home|objectid)", plan)) == 1
+
+
+def test_each_layer_is_cut_into_trapezoids_once(spark, small_region, plan_of):
+    with mock.patch.object(tiling, "materialize", wraps=materialize) as store:
+        totals = Study(spark, small_region).hex_totals()
+    assert [plan_of(*call.args).count("cut_into_trapezoids(") for call in store.call_args_list] == [1]
+    assert "cut_into_trapezoids" not in plan_of(totals)
+
+
+@pytest.mark.parametrize("even_with_a_shuffle", ["false", "true"])
+def test_a_crowded_cell_is_split(spark, with_conf, plan_of, even_with_a_shuffle):
+    with_conf(AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": even_with_a_shuffle})
     points = spark.range(0, 9000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, id / 1e3) AS x", "5D AS y")
     grid = spark.createDataFrame([("wide", box(0, 0, 9000, 10))], f"grid_id string, shape {SHAPE}")
     tagged = grid_index(grid).tag(points)

@@ -1,13 +1,15 @@
 """The NumPy helpers against exact arithmetic, on lattice shapes that touch, overlap and cross in every way."""
 
 import math
+import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridshare.functions import arrays
+from gridshare.functions import arrays, sweep
 from gridshare.functions.outline import outline, signed_area
 from gridshare.functions.sweep import crosses_itself, decompose, merge_crowded, union, x_at
 from tests import plain_geometry as plain
@@ -40,9 +42,10 @@ def traced(pieces):
 
 
 @given(shapes, strip_widths)
-def test_trapezoids_cover_exactly_the_ground(shape, strip_width):
+def test_trapezoids_cover_exactly_the_inside_and_the_edges(shape, strip_width):
     pieces = decompose(arrays.pack([shape]), strip_width)
-    assert [covered(pieces, *probe) for probe in PROBES] == [plain.covers(shape, probe) for probe in PROBES]
+    inside = [plain.covers_by_parity(shape, probe) for probe in PROBES]
+    assert [covered(pieces, *probe) for probe in PROBES] == inside
     assert total_area(pieces) == pytest.approx(plain.area_inside([shape], any), abs=1e-6)
 
 
@@ -66,7 +69,26 @@ def test_a_redrawn_shape_has_the_same_inside_and_no_crossings(shape):
     redrawn = traced(union(decompose(arrays.pack([shape]))))
     assert not plain.crosses_itself(redrawn)
     for probe in PROBES[::7]:
-        assert plain.on_boundary(shape, probe) or plain.covers(redrawn, probe) == plain.covers(shape, probe)
+        assert plain.on_boundary(shape, probe) or plain.covers(redrawn, probe) == plain.covers_by_parity(shape, probe)
+
+
+@given(st.lists(shapes, min_size=1, max_size=3))
+def test_shapes_swept_together_in_small_steps_equal_those_swept_alone(batch):
+    with mock.patch.object(sweep, "STEP", 16):
+        together = list(sweep.by_figure(union(decompose(arrays.pack(batch))), len(batch)))
+        assert crosses_itself(arrays.pack(batch)).tolist() == list(map(plain.crosses_itself, batch))
+    for shape, pieces in zip(batch, together, strict=True):
+        assert plain.area(traced(pieces)) == pytest.approx(total_area(decompose(arrays.pack([shape]))), abs=1e-6)
+
+
+def test_a_star_with_thousands_of_rays_is_swept_in_bounded_memory():
+    star = arrays.pack([plain.star(EAST, NORTH, 500, 1000, 6000)])
+    tracemalloc.start()
+    crossing, pieces = crosses_itself(star), decompose(star)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert not crossing[0] and peak < 64e6
+    assert total_area(pieces) == pytest.approx(6000 * 500 * 1000 * math.sin(math.tau / 6000) / 2)
 
 
 def test_holes_go_to_the_shell_around_them():

@@ -8,7 +8,9 @@ import pytest
 
 from gridshare.functions.shapes import SHAPE
 from gridshare.operators import spatial, tiling
+from gridshare.plans import footprints
 from tests import plain_geometry as plain
+from tests import towns
 from tests.compare import assert_same_rows
 from tests.towns import AWKWARD_SHAPES
 
@@ -129,3 +131,45 @@ def test_the_nearest_polygon_counts_hole_edges_ties_and_the_limit(spark):
     nearest = spatial.nearest_polygon(points, layer(spark, shapes, "id"), "id", 300).select("point", "id", "distance_m")
     expected = [(0, 1, 5.0), (1, 2, 10.0), (2, 3, 100 / math.sqrt(2)), (3, 1, 300.0), (4, None, None)]
     assert_same_rows(nearest.collect(), expected)
+
+
+def test_where_two_polygons_of_a_footprint_overlap_there_is_ground(spark, tmp_path):
+    wings = plain.box(0, 0, 20, 20) + plain.box(10, 10, 30, 30)
+    tables = {
+        "footprints": [(1, wings, None), (2, plain.box(14, 14, 16, 16), None)],
+        "block_shapes": [("middle", plain.box(13, 13, 17, 17)), ("corner", plain.box(0, 0, 5, 5))],
+    }
+    town = towns.write(tmp_path, tables)
+    assert footprints.touching_footprints(spark, town).collect() == [(1, 2)]
+    assert footprints.straddling_footprints(spark, town).collect() == [(1, 2, ["corner", "middle"])]
+
+
+def test_stray_parts_and_vertices_are_filed_only_where_they_have_ground(spark):
+    shapes = {
+        0: plain.box(0, 0, 10, 10) + plain.box(3e6, 4e6, 3e6 + 10, 4e6 + 10),
+        1: plain.polygon((5, 5), (30_000, 40_000), (30_010, 40_000)),
+        2: plain.box(15_000, 20_000, 15_010, 20_010),
+        3: plain.box(20_000, 20_000, 20_010, 20_010),
+    }
+    cells = dict(tiling.tile_boxes(layer(spark, shapes, "id"), 128.0).groupBy("id").count().collect())
+    assert cells[0] == 2 and cells[1] < 2000
+    assert sorted(spatial.touching_pairs_by_box(layer(spark, shapes, "id"), "id", 128.0).collect()) == [(0, 1), (1, 2)]
+
+
+def test_a_cell_crowded_in_two_layers_is_cut_unaided(spark):
+    corners = {40 * x + y: (x / 4, y / 4) for x in range(40) for y in range(40)}
+    stalls = layer(spark, {n: plain.box(x, y, x + 0.125, y + 0.125) for n, (x, y) in corners.items()}, "stall")
+    awnings, points = stalls.withColumnRenamed("stall", "awning"), point_table(spark, corners.values())
+    tiles = tiling.tile(tiling.ground(stalls, 256.0), 256.0)
+    (pieces, _), (located, _) = tiling.split_for_layers(tiles, tiles, 256), tiling.split_for_points(points, tiles, 256)
+    assert pieces.groupBy("_cell", "_subcell").count().where("count > 9").isEmpty()
+    assert located.groupBy("_cell").count().where("count > 9").isEmpty()
+    assert_same_rows(spatial.point_in_polygon_join(points, stalls).drop("x", "y").collect(), zip(corners, corners))
+    assert_same_rows(spatial.overlap_areas(stalls, awnings).collect(), [(n, n, 1 / 64) for n in corners])
+
+
+def test_joins_of_two_layers_are_exact_across_subcells(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "CROWDED_CELL", 3)
+    monkeypatch.setattr(tiling, "CUT_CELLS", 3)
+    test_points_match_every_covering_polygon_once(spark, 40.0)
+    test_overlap_areas_are_exact(spark, 40.0)

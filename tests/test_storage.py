@@ -2,15 +2,17 @@
 
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from gridshare import cli
-from gridshare.plans import access, audits, census, footprints, land_use, matrices, validation
+from gridshare.plans import access, apportionment, audits, census, footprints, land_use, matrices, validation
 from gridshare.plans.full_run import run_access_study
+from gridshare.settings import StudySettings
 from gridshare.sources.keyed_table import KeyedTable
-from gridshare.sources.tables import materialize, stage
+from gridshare.sources.tables import Scratch, materialize, stage
 from tests import towns
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
@@ -32,6 +34,7 @@ def test_upserts_replace_insert_and_delete_by_key(spark, tmp_path):
     for size in (3, 4, 5, 6):
         table.upsert(rows(("a", size)), remove=rows(("c", 0)))
         assert_same_rows(table.read().collect(), [("a", size), ("b", 1), (None, 2)])
+    assert_same_rows(table.read(only=rows(("a", 0), ("c", 0), (None, 0))).collect(), [("a", 6), (None, 2)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert dict(first_state.collect()) == {"a": 1, "b": 1, None: 1}
 
@@ -51,6 +54,33 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_passes_are_freed_once_they_are_replaced_or_done_with(spark):
+    def is_there(stored):
+        return all(Path(urlparse(file).path).exists() for file in stored.inputFiles())
+
+    with Scratch() as passes:
+        first = passes.store(spark.range(3))
+        second = passes.replace(first.where("id > 0"))
+        assert not is_there(first) and second.count() == 2
+    assert not is_there(second)
+
+
+def test_a_run_refuses_a_folder_begun_with_other_settings_or_inputs(spark, tmp_path):
+    town, mostly_jobs = towns.write(tmp_path, towns.tidy_town()), StudySettings(mixed_use_res_percent=20)
+    run_access_study(spark, town, f"{town}/out", mostly_jobs)
+    with pytest.raises(ValueError, match="other settings"):
+        run_access_study(spark, town, f"{town}/out")
+    towns.write(tmp_path, {"footprints": [(8, towns.building(25, 100), None)]})
+    with pytest.raises(ValueError, match="input files have changed"):
+        run_access_study(spark, town, f"{town}/out", mostly_jobs)
+
+    # A report on the stored run takes its settings and does not see the new footprint.
+    weights = apportionment.building_weights(spark, town, f"{town}/out").where("objectid = 2")
+    assert weights.select("res_weight", "job_weight").first() == pytest.approx((20 / 140, 80 / 160))
+    with pytest.raises(ValueError, match="was made with"):
+        apportionment.building_weights(spark, town, f"{town}/out", StudySettings(mixed_use_res_percent=50))
+
+
 def test_a_staged_name_can_be_reused_with_other_columns(spark):
     stage(spark.range(3), "scratch_pad")
     stage(spark.range(1).selectExpr("'x' AS letter"), "scratch_pad")
