@@ -1,13 +1,12 @@
 """Treats an Arrow batch of texts as one run of bytes, so that words and hashes take a few NumPy calls per batch."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridshare.functions.arrays import expand, run_starts
+from gridshare.functions.arrays import expand, ranges, run_starts
 
 # Working arrays take tens of bytes per byte of text. At this size they stay in the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -16,12 +15,6 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
 
 
-def ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut a list of sizes into ranges that each sum to less than ``limit`` plus their last size."""
-    before = np.cumsum(sizes, dtype=np.int64) - sizes
-    return pairwise([*run_starts(before // limit).tolist(), len(sizes)])
-
-
 def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts that hold about ``limit`` bytes."""
     return ranges(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)

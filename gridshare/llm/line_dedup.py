@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.functions.arrays import expand
-from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, mix, ranges, text_slices
+from gridshare.functions.arrays import expand, ranges
+from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, mix, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, keyed_texts, wrapped_once
 from gridshare.llm.edit_distance import within_edits
 from gridshare.llm.hash_filter import HashFilter, hash_filter

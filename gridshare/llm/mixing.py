@@ -116,7 +116,7 @@ def mixing_rates(
         while np.abs(error := reached - wanted).max() > tolerance * wanted.sum():
             loss = error @ metric @ error
             if loss > 0.99 * previous or not loss:
-                log.warning("The targets are out of reach: %s", dict(zip(model.domains, reached / wanted.sum())))
+                log.warning("The targets are out of reach: %s get %s", model.domains, reached / wanted.sum())
                 break
             if len(steps) == STEPS_PER_STORE:
                 rows, steps = scratch.replace(_stepped(rows, steps, max_rate)), []

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridshare.llm.batches import ranges, text_slices
+from gridshare.functions.arrays import ranges
+from gridshare.llm.batches import text_slices
 from gridshare.llm.grammar import Grammar
 from gridshare.llm.tokenizing import BatchEncoder
 from gridshare.operators.groups import summarize
