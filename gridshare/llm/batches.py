@@ -1,20 +1,44 @@
 """Treats an Arrow batch of texts as one run of bytes, so that words and hashes take a few NumPy calls per batch."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from gridshare.functions.arrays import expand, ranges, run_starts
 
 # Working arrays take tens of bytes per byte of text. At this size they stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+# Spark's default of 64 MB a batch is held several times over, in the JVM and in Python, which crowds small executors.
+BATCH_BYTES = 1 << 23
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _EVERY_EIGHTH_BIT = np.uint64(0x0101010101010101)
 
 
+def map_texts(
+    texts: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for wide rows. It sets the session's batch size to ``BATCH_BYTES`` unless one was chosen."""
+    conf = texts.sparkSession.conf
+    if conf.get(_BATCH_OPTION, None) is None:
+        conf.set(_BATCH_OPTION, BATCH_BYTES)
+
+    @wraps(function)
+    def frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker outlives its task, and would otherwise sit on the memory.
+        pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(frugally, schema)
+
+
 def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts that hold about ``limit`` bytes."""
     return ranges(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)

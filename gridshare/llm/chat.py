@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridshare.llm.batches import text_slices
+from gridshare.llm.batches import map_texts, text_slices
 from gridshare.llm.chat_template import (
     BEGIN,
     SYSTEM_ROLE,
@@ -195,4 +195,4 @@ def _map_rows(
         for rows in batched(make_rows(batches), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return df.mapInArrow(in_batches, from_arrow_schema(schema))
+    return map_texts(df, in_batches, from_arrow_schema(schema))

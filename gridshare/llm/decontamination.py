@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.llm.batches import as_bytes, hash_ngrams, hash_spans, join_texts, text_slices
+from gridshare.llm.batches import as_bytes, hash_ngrams, hash_spans, join_texts, map_texts, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, doc_key, keyed_texts
 from gridshare.llm.hash_filter import HashFilter, hash_filter
 from gridshare.operators.groups import summarize
@@ -154,7 +154,7 @@ def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -
                 yield pa.record_batch(columns, ["item_id", "passage", "length", "shingles"])
 
     items = benchmark.selectExpr("string(item_id) AS item_id", "text")
-    return items.mapInArrow(cut, "item_id string, passage string, length bigint, shingles array<bigint>")
+    return map_texts(items, cut, "item_id string, passage string, length bigint, shingles array<bigint>")
 
 
 def _frequencies(docs: DataFrame, sizes: Sequence[int], wanted: HashFilter) -> DataFrame:
@@ -167,7 +167,7 @@ def _frequencies(docs: DataFrame, sizes: Sequence[int], wanted: HashFilter) -> D
                 shingle, frequency = np.unique_counts(words.passing_shingles(size, wanted)[2])
                 yield pa.record_batch({"shingle": shingle, "frequency": frequency})
 
-    counts = docs.select("text").mapInArrow(count, "shingle bigint, frequency bigint")
+    counts = map_texts(docs.select("text"), count, "shingle bigint, frequency bigint")
     return summarize(counts, ["shingle"], {"frequency": "sum(frequency)"})
 
 
@@ -204,7 +204,7 @@ def _probes(
                 yield pa.record_batch(found, names)
 
     columns = "n_words bigint, shingle bigint, position bigint, context_start bigint, context string"
-    return keyed_texts(docs).mapInArrow(scan, f"doc_key {DOC_KEY_TYPE}, {columns}")
+    return map_texts(keyed_texts(docs), scan, f"doc_key {DOC_KEY_TYPE}, {columns}")
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions.arrays import expand, ranges
-from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, mix, text_slices
+from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, map_texts, mix, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, keyed_texts, wrapped_once
 from gridshare.llm.edit_distance import within_edits
 from gridshare.llm.hash_filter import HashFilter, hash_filter
@@ -128,7 +128,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(columns).filter(list(map(bool, lines)))
 
     schema = f"doc_key {DOC_KEY_TYPE}, position int, place bigint, digest bigint, fingerprint bigint"
-    return keyed_texts(docs).mapInArrow(describe, schema)
+    return map_texts(keyed_texts(docs), describe, schema)
 
 
 def _line_texts(docs: DataFrame, wanted: HashFilter) -> DataFrame:
@@ -142,7 +142,7 @@ def _line_texts(docs: DataFrame, wanted: HashFilter) -> DataFrame:
             lines = pa.array(normalise(raw.take(chosen)), pa.string())
             yield pa.record_batch([*first, lines], ["doc_key", "position", "place", "line"])
 
-    found = keyed_texts(docs).mapInArrow(fetch, f"doc_key {DOC_KEY_TYPE}, position int, place bigint, line string")
+    found = map_texts(keyed_texts(docs), fetch, f"doc_key {DOC_KEY_TYPE}, position int, place bigint, line string")
     return found.selectExpr("struct(doc_key, position, place) AS first", "line").distinct()
 
 
@@ -235,4 +235,4 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
 
     for end in "ab":
         pairs = pairs.join(texts.selectExpr(f"line_id AS {end}", f"line AS line_{end}"), end)
-    return pairs.mapInArrow(verify, "a bigint, b bigint")
+    return map_texts(pairs, verify, "a bigint, b bigint")

@@ -20,6 +20,7 @@ from gridshare.llm.batches import (
     hash_ngrams,
     hash_spans,
     join_texts,
+    map_texts,
     mix,
     text_ranges,
     text_slices,
@@ -143,7 +144,7 @@ def _training_sample(
     sample = labelled_sample(docs.select("doc_id", "text"), labels, max_examples)
     texts = sample.selectExpr("xxhash64(doc.doc_id) AS lot", "if(label = 1, 1D, -1D) AS sign", "doc.text")
     with Scratch() as scratch:
-        stored = scratch.store(texts.mapInArrow(featurize, "lot bigint, sign double, size bigint, features array<int>"))
+        stored = scratch.store(map_texts(texts, featurize, "lot bigint, sign double, size bigint, features array<int>"))
         sizes = stored.select("lot", "size").toArrow().sort_by("lot")
         too_many = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_features]
         table = (stored.where(F.col("lot") < int(too_many[0])) if len(too_many) else stored).toArrow()

@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from gridshare.llm.batches import as_bytes, majority_bits, text_slices
+from gridshare.llm.batches import as_bytes, majority_bits, map_texts, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, keyed_texts, wrapped_once
 from gridshare.llm.linking import SpanningForest, with_tiles
 from gridshare.operators.graph import with_component
@@ -89,7 +89,7 @@ def simhashes(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             bits = majority_bits(np.concatenate(hashes), np.array([len(own) for own in hashes]))
             yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": bits})
 
-    return keyed_texts(docs).mapInArrow(fingerprint, f"doc_key {DOC_KEY_TYPE}, fingerprint bigint")
+    return map_texts(keyed_texts(docs), fingerprint, f"doc_key {DOC_KEY_TYPE}, fingerprint bigint")
 
 
 def _shingle_hashes(text: bytes, size: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.functions.arrays import ranges
-from gridshare.llm.batches import text_slices
+from gridshare.llm.batches import BATCH_BYTES, map_texts, text_slices
 from gridshare.llm.grammar import Grammar
 from gridshare.llm.tokenizing import BatchEncoder
 from gridshare.operators.groups import summarize
@@ -31,9 +31,6 @@ _SHARD_TYPE = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>,
     f"{name} binary" for name in _GRAMMAR
 )
 
-# The more text is encoded at a time, the more of its words repeat, and the more memory it takes.
-_BYTES_PER_ENCODING = 1 << 23
-
 
 def write_token_stream(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 19
@@ -49,7 +46,8 @@ def write_token_stream(
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, offset = BatchEncoder(definition), 0
-        for batch in text_slices(batches, _BYTES_PER_ENCODING):
+        # The more text is encoded at a time, the more of its words repeat.
+        for batch in text_slices(batches, BATCH_BYTES):
             encoded = encoder.encode(batch["text"])
             doc_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
             for start, end in ranges(doc_tokens, shard_tokens):
@@ -68,7 +66,7 @@ def write_token_stream(
     order = sort_keys(["doc_id", "xxhash64(text)"])
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(compress, _SHARD_TYPE)
+    shards = map_texts(ordered.withColumn("part", F.spark_partition_id()), compress, _SHARD_TYPE)
     sizes = summarize(write_table(shards, f"{path}/shards", "errorifexists"), ["part"], {"size": "sum(n_tokens)"})
     starts = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS start")
     write_table(starts, f"{path}/parts", "errorifexists")
@@ -85,7 +83,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             start = shard["start"][0].as_py() + ends - sizes
             yield pa.record_batch({"doc_id": shard["doc_ids"].flatten(), "start": start, "n_tokens": sizes, "ids": ids})
 
-    return _placed_shards(spark, path).mapInArrow(expand, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_texts(_placed_shards(spark, path), expand, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -101,7 +99,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
     first, last = parts.selectExpr(f"max(if(start <= {start}, part, 0))", "max(part)").first()
     shards = _placed_shards(spark, path).where(F.col("part").between(first, last))
     touched = shards.where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
-    return touched.mapInArrow(expand, "start bigint, ids array<bigint>")
+    return map_texts(touched, expand, "start bigint, ids array<bigint>")
 
 
 def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
