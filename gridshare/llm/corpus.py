@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridshare.operators.ordering import pick_one
 
+DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``."""
@@ -20,10 +22,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def doc_key() -> Column:
     """Names a document even where ids are null or shared. Only rows that repeat both id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-
-
-DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+    # With the very type that stored keys have, a join needs no cast, which would cost it a second shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOC_KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
