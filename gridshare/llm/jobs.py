@@ -88,7 +88,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     listed = personal_data.span_lists(docs, personal_data.personal_spans(docs))
     joined = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
-    return listed.selectExpr("doc.doc_id", "spans", "filter(spans, span -> span.is_base) AS base").selectExpr(
+    return listed.selectExpr("doc_id", "spans", "filter(spans, span -> span.is_base) AS base").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
         f"sha2({joined.format('base')}, 256) AS base_sha256",

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.llm.corpus import keyed_texts, wrapped
+from gridshare.llm.corpus import keyed_texts
 from gridshare.llm.personal_data_rules import KINDS, PROPOSERS, features, labelers, passes_check
 from gridshare.llm.weak_labels import fit_weak_classifier
 from gridshare.operators.groups import summarize
@@ -45,10 +45,11 @@ def personal_spans(docs: DataFrame, min_probability: float = 0.6) -> DataFrame:
 
 
 def span_lists(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``doc``, with its ``spans`` in a list ordered by start and then by kind."""
+    """Each row's ``doc_key`` and ``doc_id``, with its ``spans`` in a list ordered by start and then by kind."""
     ordered = f"sort_array(collect_list(struct(start, {KIND_ORDER} AS kind_order, end, kind, is_base)))"
-    listed = wrapped(docs).join(materialize(summarize(spans, ["doc_key"], {"spans": ordered})), "doc_key", "left")
-    return listed.selectExpr("doc", "coalesce(spans, array()) AS spans")
+    lists = materialize(summarize(spans, ["doc_key"], {"spans": ordered}))
+    listed = keyed_texts(docs).select("doc_key").join(lists, "doc_key", "left")
+    return listed.selectExpr("doc_key", "doc_key.doc_id", "coalesce(spans, array()) AS spans")
 
 
 def _proposals(docs: DataFrame) -> DataFrame:

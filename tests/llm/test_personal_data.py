@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from gridshare.llm.corpus import keyed_texts
 from gridshare.llm.jobs import find_personal_data
 from gridshare.llm.personal_data import personal_spans, span_lists
 from gridshare.llm.weak_labels import estimate_accuracies, fit_weak_classifier
@@ -35,7 +36,8 @@ def base_spans(text):
 
 def found_spans(spark, rows):
     docs = documents(spark, rows)
-    return span_lists(docs, personal_spans(docs)).select("doc.text", "spans").collect()
+    texts = dict(keyed_texts(docs).collect())
+    return [(texts[row.doc_key], row.spans) for row in span_lists(docs, personal_spans(docs)).collect()]
 
 
 def test_base_spans_equal_the_plain_patterns(spark):
