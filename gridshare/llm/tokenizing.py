@@ -36,9 +36,11 @@ _WORD_LEVEL_STEPS = {
     },
 }
 _SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_CLOSING_MARKS = ".,;:!?"
 _NO_LISTS = pa.array([], pa.list_(pa.uint32()))
 
+# An encoder remembers the ids of this many pieces of words, which takes about 20 MB.
+MAX_REMEMBERED = 500_000
+
 
 class BatchEncoder:
     """Gives the same ids as ``Tokenizer.encode`` without special tokens, padding or truncation."""
@@ -47,6 +49,7 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._known, self._known_ids = pa.array([], pa.string()), _NO_LISTS
         parts = json.loads(definition)
         added = [token["content"] for token in parts["added_tokens"]]
         self.is_word_level = all(parts[name] == steps for name, steps in _WORD_LEVEL_STEPS.items()) and all(
@@ -64,15 +67,25 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Most words are Latin letters and a closing mark, and share their letters with others once lower-cased."""
-        parts = pc.extract_regex(words, f"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[{_CLOSING_MARKS}]*)$")
+        """Most words are Latin letters and closing marks, and share their letters with others once lower-cased."""
+        parts = pc.extract_regex(words, "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$")
         letters, marks = parts.flatten()
         halves = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")])
         coded = halves.dictionary_encode()
         in_turn = coded.indices.to_numpy().reshape(2, -1).T.ravel()
-        by_half = self._encode_distinct(coded.dictionary).take(in_turn)
+        by_half = self._recall(coded.dictionary.cast(pa.string())).take(in_turn)
         return pa.ListArray.from_arrays(by_half.offsets.to_numpy()[::2].copy(), by_half.values)
 
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, of which only those that no earlier batch had are encoded."""
+        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_distinct(new)])
+        if len(ids) <= MAX_REMEMBERED:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         """Preparation only respells a run of small letters, letter by letter, so it can go straight to the model."""
         is_plain = pc.match_substring_regex(pieces, f"^[{_SMALL_LETTERS}]+$").to_numpy(zero_copy_only=False)

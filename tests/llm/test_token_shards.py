@@ -17,7 +17,7 @@ from gridshare.llm.token_shards import read_documents, read_range, write_token_s
 from gridshare.llm.tokenizing import BatchEncoder
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, read_rows
 
-AWKWARD = [*"aAsSéÉàÍßÿİΣJǅ̌́'.,!?<|>1 \n\x0b\x1c  😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'re"]
+AWKWARD = [*"aAsSéÉàÍßÿİΣJǅ̌́'.,!#_<|>1 \n\x0b\x1c  😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'re"]
 
 
 @pytest.fixture(scope="module", params=[STREAM_TOKENIZER, "byte_bpe_50k.json"])
