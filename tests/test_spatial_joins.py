@@ -157,7 +157,7 @@ def test_stray_parts_and_vertices_are_filed_only_where_they_have_ground(spark):
 
 
 def test_a_cell_crowded_in_two_layers_is_cut_unaided(spark):
-    corners = {40 * x + y: (x / 4, y / 4) for x in range(40) for y in range(40)}
+    corners = {40 * x + y: (1 + x / 4, 1 + y / 4) for x in range(40) for y in range(40)}
     stalls = layer(spark, {n: plain.box(x, y, x + 0.125, y + 0.125) for n, (x, y) in corners.items()}, "stall")
     awnings, points = stalls.withColumnRenamed("stall", "awning"), point_table(spark, corners.values())
     tiles = tiling.tile(tiling.ground(stalls, 256.0), 256.0)
