@@ -12,7 +12,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridshare.llm.batches import as_bytes, hash_ngrams, hash_spans, join_texts, map_texts, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, doc_key, keyed_texts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.llm import chat, decontamination, line_dedup, mixing, personal_data, quality, simhash, token_shards
-from gridshare.llm.corpus import labelled_sample, read_table, tokenizer_file
+from gridshare.llm.corpus import keyed_texts, labelled_sample, read_table, tokenizer_file
 from gridshare.llm.html_text import main_text
 from gridshare.llm.neighbours import nearest_neighbours
 from gridshare.llm.personal_data_rules import BASE_KINDS
@@ -60,9 +60,11 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, posterior for each domain, sampling rate and drawn copies under the target mix."""
-    model, rates = target_mix(read_table(spark, data_dir, "documents"), data_dir)
+    docs = read_table(spark, data_dir, "documents")
+    model, rates = target_mix(docs, data_dir)
+    rows = keyed_texts(docs).select("doc_key").join(rates, "doc_key")
     likeliest = F.expr("int(array_position(posteriors, array_max(posteriors)))")
-    return rates.selectExpr("*", "explode(sequence(1, n_rows))").select(
+    return rows.select(
         "doc_key.doc_id",
         "n_tokens",
         F.element_at(F.lit(model.domains), likeliest).alias("domain"),

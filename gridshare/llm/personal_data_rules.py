@@ -24,7 +24,7 @@ GIVEN_NAMES = (
 ).split()
 TITLES = "Dr Frau Herr Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way".split()
-TOP_LEVEL_DOMAINS = "at au be biz br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org ru uk us".split()
+DOMAIN_ENDINGS = "at au be biz br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org ru uk us".split()
 CALLING_CODES = "1 7 20 27 30 31 32 33 34 39 41 43 44 45 46 47 48 49 52 54 55 61 64 81 82 86 90 91".split()
 CARD_ISSUER_PREFIXES = "4 22 23 24 25 26 27 30 34 35 36 37 38 51 52 53 54 55 62 65 6011".split()
 KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk- sk_live_ xoxb-".split()
@@ -123,7 +123,7 @@ def labelers() -> dict[str, Column]:
         "secret": r"^(?!\p{XDigit}++$)(?=.*[A-Z])",
     }
     listed = {
-        "email": rf"(?i)\b{_any(TOP_LEVEL_DOMAINS)}$",
+        "email": rf"(?i)\b{_any(DOMAIN_ENDINGS)}$",
         "card": f"^{_any(CARD_ISSUER_PREFIXES)}",
         "phone": rf"^(?:(?:\+|00){_any(CALLING_CODES)}|\(?0[1-9]|\(?[2-9][0-9][0-9][) .-])",
         "name": rf"\b{_any(GIVEN_NAMES)} ",

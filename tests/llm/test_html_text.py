@@ -18,6 +18,7 @@ THIRD = "Nobody remembers a flood this early in the year, and the mill has stopp
 NOISE = "Readers have a great deal to say about all this, and some of them say it at a remarkable length indeed."
 ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 EXPECTED = ["Flood", FIRST, "Short.", SECOND]
+TAG_SOUP = "< > </ <p> </p> <div> </div> <article> </article> <nav> <a> <h1> & # x ' <![".split()
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(5)) + "</ul>"
 
 
@@ -76,7 +77,7 @@ def test_damaged_markup_takes_linear_time(piece):
     assert time.process_time() - began < 20
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <article> </article> <nav> <a> <h1> & # x ' <![".split())))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line and line == " ".join(line.split()) for line in extract("".join(pieces)))
 

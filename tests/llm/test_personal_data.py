@@ -31,7 +31,8 @@ def is_valid(kind, match):
 
 def base_spans(text):
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    valid = ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0]))
+    return sorted(valid, key=lambda span: span[1])
 
 
 def found_spans(spark, rows):
@@ -42,7 +43,8 @@ def found_spans(spark, rows):
 
 def test_base_spans_equal_the_plain_patterns(spark):
     rng = random.Random(0)
-    pieces = [*"@@...+-_ ()é😀\n", "a", "b.c", "1", "25", "0255", "256", "1.2.3.4", "4111111111111111", "4242 4242", "+49"]
+    pieces = [*"@@...+-_ ()é😀\n", "a", "b.c", "1", "25", "0255", "256", "1.2.3.4"]
+    pieces += ["4111111111111111", "4242 4242", "+49"]
     rows = [(number, "".join(rng.choices(pieces, k=40))) for number in range(1500)]
     rows += [(-1, "a@b.c_d@e.f"), (-2, "+378282246310005@10.0.0.1"), (-2, "+378282246310005@10.0.0.1"), *ODD_ROWS]
     found = found_spans(spark, rows)
