@@ -93,26 +93,33 @@ def ground(layer: DataFrame, cell_size: float) -> DataFrame:
     return materialize(_to_trapezoids(layer, cell_size)) if "shape" in layer.columns else layer
 
 
-def tile(layer: DataFrame, cell_size: float) -> DataFrame:
-    """One row per trapezoid and ``_cell``, with the layer's attributes and the cell's ``_column`` and ``_row``.
+def bands(layer: DataFrame, height: float) -> DataFrame:
+    """One row per trapezoid and ``_row``, the number of a level band of that height, with the layer's attributes.
 
-    ``_west``, ``_east``, ``_south`` and ``_north`` bound the part of the trapezoid in that row of cells.
+    ``_west``, ``_east``, ``_south`` and ``_north`` bound the part of the trapezoid in that band.
     """
-    rows = f"sequence({cell_index('_bottom', cell_size)}, {cell_index('_top', cell_size)})"
+    rows = f"sequence({cell_index('_bottom', height)}, {cell_index('_top', height)})"
     heights = {
-        "_south": f"greatest(_bottom, _row * double({cell_size}))",
-        "_north": f"least(_top, (_row + 1) * double({cell_size}))",
+        "_south": f"greatest(_bottom, _row * double({height}))",
+        "_north": f"least(_top, (_row + 1) * double({height}))",
     }
     sides = {
         "_west": f"least({side_at('left', '_south')}, {side_at('left', '_north')}) - {_MARGIN}D",
         "_east": f"greatest({side_at('right', '_south')}, {side_at('right', '_north')}) + {_MARGIN}D",
     }
-    columns = f"sequence({cell_index('_west', cell_size)}, {cell_index('_east', cell_size)})"
     return (
-        (_to_trapezoids(layer, cell_size) if "shape" in layer.columns else layer)
+        (_to_trapezoids(layer, height) if "shape" in layer.columns else layer)
         .selectExpr("*", f"explode({rows}) AS _row")
         .where("pmod(_row, _shares) = _share")
         .selectExpr("* EXCEPT (_shares, _share)", *named(heights | sides))
+    )
+
+
+def tile(layer: DataFrame, cell_size: float) -> DataFrame:
+    """Repeat the rows of ``bands`` for each square ``_cell`` that they reach, with that cell's ``_column``."""
+    columns = f"sequence({cell_index('_west', cell_size)}, {cell_index('_east', cell_size)})"
+    return (
+        bands(layer, cell_size)
         .selectExpr("*", f"explode({columns}) AS _column")
         .selectExpr("*", f"{cell_key('_column', '_row')} AS _cell")
         .hint("merge")
