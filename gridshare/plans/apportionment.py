@@ -16,7 +16,7 @@ from gridshare.operators.apportion import (
 from gridshare.operators.geometry import with_area
 from gridshare.operators.groups import partition_totals, summarize, sums_or_zero
 from gridshare.operators.ordering import running_totals
-from gridshare.operators.placement import ORIGINAL_ID, hex_table
+from gridshare.operators.placement import hex_table
 from gridshare.operators.spatial import overlap_areas, per_cell, zonal_sum
 from gridshare.operators.tiling import cell_index
 from gridshare.operators.zones import zone_of
@@ -76,9 +76,14 @@ def hex_median_income(
     """Give each hex a typical income: the median of its block groups' medians, weighted by their households in it.
 
     That is the least of those medians which at least half of the households do not exceed. The hex table leaves
-    it out because it can't be summed. ``reported_share`` is the part of the hex's households whose group reports one.
+    it out because it can't be summed. ``households_with_income`` counts the hex's households whose group reports
+    one, and ``reported_share`` is their part of all.
     """
-    study = Study(spark, data_dir, study_dir, settings)
+    return median_incomes(Study(spark, data_dir, study_dir, settings))
+
+
+def median_incomes(study: Study) -> DataFrame:
+    """The rows of ``hex_median_income``."""
     reported = "sum(if(expected_median_income > 0 AND households_total > 0, households_total, 0D))"
     households = {"households_total": "sum(households_total)", "reported": reported}
     levels = materialize(summarize(study.hex_shares, ["grid_id", "expected_median_income"], households))
@@ -88,9 +93,10 @@ def hex_median_income(
         "households_total": "sum(households_total)",
         "reported_share": "try_divide(sum(reported), sum(households_total))",
         "expected_median_income": f"min(expected_median_income) FILTER (WHERE {past_half})",
+        "households_with_income": "sum(reported)",
     }
     hexes = study.study_cells.select("grid_id").join(summarize(ranked, ["grid_id"], profile), "grid_id", "left")
-    return hexes.fillna(0, ["households_total"])
+    return hexes.fillna(0, ["households_total", "households_with_income"])
 
 
 def block_hex_crosswalk(
@@ -169,9 +175,13 @@ def whole_person_allocation(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Round building populations to whole persons by largest remainder, which keeps every block's total."""
-    study = Study(spark, data_dir, study_dir, settings)
-    people = study.spread(study.sites().drop("x", "y")).where("pop_total IS NOT NULL")
-    people = materialize(people.selectExpr("census_block_geoid", f"{ORIGINAL_ID} AS original_id", "pop_total"))
+    return whole_persons(Study(spark, data_dir, study_dir, settings))
+
+
+def whole_persons(study: Study) -> DataFrame:
+    """The rows of ``whole_person_allocation``."""
+    people = study.building_rows().where("pop_total IS NOT NULL")
+    people = materialize(people.select("census_block_geoid", "original_id", "pop_total"))
     block = ["census_block_geoid"]
     totalled = partition_totals(people, block, {"block_pop": "sum(pop_total)", "rounded_down": "sum(floor(pop_total))"})
     # Remainders are compared at nine decimals, so that the order of floating-point sums can't change the choice.
@@ -188,9 +198,13 @@ def totals_by_land_use(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Report for each county how much building area and how many people, households and jobs each land use holds."""
-    study = Study(spark, data_dir, study_dir, settings)
+    return land_use_totals(Study(spark, data_dir, study_dir, settings))
+
+
+def land_use_totals(study: Study) -> DataFrame:
+    """The rows of ``totals_by_land_use``."""
     return summarize(
-        study.spread(pool_sites(study.sites())),
+        study.land_use_shares(),
         [f"{zone_of('census_block_geoid', COUNTY)} AS county", "landuse"],
         sums_or_zero(["row_count", "building_area_sqm", *HEADLINE_MEASURES]),
     )

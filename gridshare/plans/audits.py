@@ -34,8 +34,12 @@ def audit_building_households(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """List, worst first, the block groups whose buildings hold more or fewer households than the group, or none."""
-    study = Study(spark, data_dir, study_dir, settings)
-    shares = study.spread(pool_sites(study.sites())).selectExpr("census_block_geoid AS geoid", "households_total")
+    return building_household_losses(Study(spark, data_dir, study_dir, settings))
+
+
+def building_household_losses(study: Study) -> DataFrame:
+    """The rows of ``audit_building_households``."""
+    shares = study.land_use_shares().selectExpr("census_block_geoid AS geoid", "households_total")
     return worst_first(audit_conservation(study.groups, shares, childless=0.0))
 
 
@@ -51,10 +55,13 @@ def trace_lost_counts(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Break the difference between hex totals and building totals down by county and cause."""
-    study = Study(spark, data_dir, study_dir, settings)
-    shares = study.spread(pool_sites(study.sites(grid=True), ["grid_ids", "x IS NOT NULL AS has_point"]))
+    return lost_counts(Study(spark, data_dir, study_dir, settings))
+
+
+def lost_counts(study: Study) -> DataFrame:
+    """The rows of ``trace_lost_counts``."""
     places = summarize(
-        shares,
+        study.located_shares,
         [f"{zone_of('census_block_geoid', COUNTY)} AS county", "grid_ids", "has_point"],
         sums_or_zero(["row_count", "pop_total", "jobs_total"]),
     )

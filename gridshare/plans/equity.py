@@ -8,7 +8,7 @@ from gridshare.operators.ordering import running_totals
 from gridshare.operators.spatial import zonal_sum
 from gridshare.operators.zones import roll_up
 from gridshare.plans.study import Study
-from gridshare.settings import COUNTY, DEFAULT_SETTINGS, SCENARIOS, TRACT, StudySettings
+from gridshare.settings import COUNTY, DEFAULT_SETTINGS, SCENARIO_PREFIXES, SCENARIOS, TRACT, StudySettings
 
 # Each population group and its size in a hex.
 POPULATION_GROUPS = {
@@ -129,10 +129,17 @@ def zone_access_summary(
 ) -> DataFrame:
     """Average the hexes' access over each tract's and county's residents, to report by the zones that people know."""
     study = Study(spark, data_dir, study_dir, settings)
+    return zone_access(study, study.job_access())
+
+
+def zone_access(study: Study, access: DataFrame) -> DataFrame:
+    """The rows of ``zone_access_summary``, for a table with each hex's access under every scenario's prefix."""
     residents = study.hex_shares.where("pop_total > 0").withColumnRenamed("pop_total", "population")
-    person_jobs = residents.join(study.job_access(), "grid_id").selectExpr(
-        "census_block_geoid", "population", *(f"population * {scenario}_jobs AS {scenario}" for scenario in SCENARIOS)
+    weighted = (
+        f"population * coalesce({prefix}jobs_access_total, 0D) AS {scenario}"
+        for scenario, prefix in SCENARIO_PREFIXES.items()
     )
+    person_jobs = residents.join(access, "grid_id").selectExpr("census_block_geoid", "population", *weighted)
     zones = roll_up(person_jobs, "census_block_geoid", {"tract": TRACT, "county": COUNTY}, ["population", *SCENARIOS])
     means = (f"{scenario} / population AS {scenario}_mean" for scenario in SCENARIOS)
     return zones.selectExpr("level", "zone_id", "population", *means)

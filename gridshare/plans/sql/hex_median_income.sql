@@ -10,6 +10,7 @@ WITH incomes AS (
     FROM incomes
 )
 SELECT grid_id, coalesce(sum(homes), 0) AS households_total, sum(reported) / nullif(sum(homes), 0) AS reported_share,
-    min(income) FILTER (reported > 0 AND up_to_here >= (0.5 - 1e-9) * in_all) AS expected_median_income
+    min(income) FILTER (reported > 0 AND up_to_here >= (0.5 - 1e-9) * in_all) AS expected_median_income,
+    sum(reported) AS households_with_income
 FROM ranked
 GROUP BY grid_id

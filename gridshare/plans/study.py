@@ -17,7 +17,9 @@ from gridshare.operators.apportion import (
     weigh_sites,
 )
 from gridshare.operators.geometry import with_interior_point
+from gridshare.operators.groups import summarize, sums
 from gridshare.operators.placement import (
+    ORIGINAL_ID,
     enrich_buildings,
     grid_index,
     locate_sites,
@@ -30,10 +32,17 @@ from gridshare.operators.placement import (
 from gridshare.operators.spatial import TagIndex, per_cell, zonal_sum
 from gridshare.operators.tiling import ground, with_attributes
 from gridshare.operators.zones import attach_jobs, clean_block_groups, clean_census_blocks
-from gridshare.settings import DEFAULT_SETTINGS, MEASURES, SCENARIO_PREFIXES, SCENARIOS, StudySettings
+from gridshare.settings import (
+    DEFAULT_SETTINGS,
+    HEADLINE_MEASURES,
+    MEASURES,
+    SCENARIO_PREFIXES,
+    SCENARIOS,
+    StudySettings,
+)
 from gridshare.sources.inputs import Inputs
-from gridshare.sources.manifest import stored_settings
-from gridshare.sources.tables import is_finished, materialize, read_or_build, stack
+from gridshare.sources.manifest import StoredRun
+from gridshare.sources.tables import materialize, read_or_build, stack
 
 # The one attribute that the study needs of each polygon layer.
 LAYER_TAGS = {"land_use": "desc2020", "block_shapes": "geoid", "hex_grid": "grid_id"}
@@ -61,17 +70,14 @@ class Study:
 
     @cached_property
     def settings(self) -> StudySettings:
-        stored = self.study_dir and stored_settings(self.spark, self.study_dir)
+        stored = self.study_dir and StoredRun(self.spark, self.study_dir).settings
         if stored and self._asked_settings not in (stored, DEFAULT_SETTINGS):
             raise ValueError(f"The run in {self.study_dir} was made with {stored}, not with {self._asked_settings}")
         return stored or self._asked_settings
 
     def stored(self, name: str) -> DataFrame:
-        """A table of the finished run."""
-        path = f"{self.study_dir}/{name}"
-        if not is_finished(self.spark, path):
-            raise FileNotFoundError(f"No finished table at {path}")
-        return self.spark.read.parquet(path)
+        """A table of the finished run. A missing, half-written or stale one is refused."""
+        return StoredRun(self.spark, self.study_dir).read(name)
 
     def grounds(self, *names: str) -> list[DataFrame]:
         """Polygon layers as trapezoids for spatial joins. Each layer is cut once, and all new ones in one pass."""
@@ -162,10 +168,46 @@ class Study:
         """The sites with their share of every measure."""
         return spread_to_sites(self.apportioned_blocks, self.weigh(sites), conserve)
 
+    def building_rows(self, grid: bool = False) -> DataFrame:
+        """Each building row's ``original_id``, block, median income and headline measures.
+
+        With ``grid``, also its point and the ``grid_ids`` of the hexes that cover it.
+        """
+        columns = ["original_id", "census_block_geoid", "expected_median_income", *HEADLINE_MEASURES]
+        if not self.study_dir:
+            sites = self.sites(grid=True) if grid else self.sites().drop("x", "y")
+            rows = self.spread(sites).selectExpr("*", f"{ORIGINAL_ID} AS original_id")
+        elif grid:
+            points = to_points(self.buildings()).select("objectid", "x", "y", *columns)
+            rows = grid_index(*self.grounds("hex_grid"), self.settings.cell_size).tag(points)
+        else:
+            rows = self.buildings()
+        return rows.select(*columns, *(["x", "y", "grid_ids"] if grid else []))
+
+    def land_use_shares(self) -> DataFrame:
+        """Area and measures by block and land use, in pools of ``row_count`` building rows."""
+        if self.study_dir:
+            return self.buildings().selectExpr("*", "1L AS row_count")
+        return self.spread(pool_sites(self.sites()))
+
     @cached_property
+    def located_shares(self) -> DataFrame:
+        """Measures by block, ``grid_ids`` and ``has_point``, in pools of ``row_count`` building rows.
+
+        A finished run gives only the headline measures, since its hex table already holds the sums of the others.
+        """
+        place = ["grid_ids", "x IS NOT NULL AS has_point"]
+        if not self.study_dir:
+            return self.spread(pool_sites(self.sites(grid=True), place))
+        signs = (f"{name} > 0 AS has_{name}" for name in HEADLINE_MEASURES)
+        keys = ["census_block_geoid", "expected_median_income", *place, *signs]
+        totals = {"row_count": "count(*)"} | sums(HEADLINE_MEASURES)
+        return materialize(summarize(self.building_rows(grid=True), keys, totals))
+
+    @property
     def hex_shares(self) -> DataFrame:
-        """The parts of every measure that each block gives to each ``grid_id``, in the study area or not."""
-        return per_cell(self.spread(pool_sites(self.sites(grid=True), ["grid_ids"])))
+        """The parts of those measures that each block gives to each ``grid_id``, in the study area or not."""
+        return per_cell(self.located_shares)
 
     def hex_totals(self) -> DataFrame:
         """The study area's hexes with the sum of every measure."""

@@ -52,10 +52,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small new file."""
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small file."""
     file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, overwrite)) as stream:
         stream.write(text.encode())
 
 

@@ -1,44 +1,124 @@
-"""What a stored run was made from, so that its tables are never mixed with those of other inputs or settings."""
+"""What a stored run and each of its tables were made from, so that a stale table is never taken for a current one.
+
+The run's manifest names the settings and input files that its tables *should* come from. A note inside each table's
+folder, written after its last file, names those that it *did* come from, and the builds of the tables before it.
+"""
 
 import json
-from collections.abc import Iterable
+import logging
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.settings import StudySettings
-from gridshare.sources.files import exists
+from gridshare.sources.files import exists, read_text, write_text
 from gridshare.sources.inputs import Inputs
-from gridshare.sources.tables import is_finished, read_or_build
+from gridshare.sources.tables import is_finished, stack, write_table
+
+log = logging.getLogger(__name__)
+
+# Readers of Parquet folders skip files whose names begin with an underscore.
+MANIFEST = "_run.json"
+TABLE_NOTE = "_built_from.json"
+
+
+class StoredRun:
+    """The output folder of a run. ``rebuilt`` lists the tables that were written through this object."""
 
-MANIFEST = "run_manifest"
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.rebuilt: list[str] = []
+        self._manifest = self._read_note(MANIFEST)
 
+    @property
+    def settings(self) -> StudySettings | None:
+        """The run's settings, if it has noted any."""
+        return StudySettings(**self._manifest["settings"]) if self._manifest else None
 
-def claim_folder(folder: str, inputs: Inputs, tables: Iterable[str], settings: StudySettings) -> None:
-    """Note the settings and input files of the run in ``folder``, or refuse if it was begun with others."""
-    spark, files = inputs.spark, _files_digest(inputs, tables)
-    columns = F.lit(json.dumps(asdict(settings))).alias("settings"), F.lit(files).alias("input_files")
-    noted = read_or_build(spark, f"{folder}/{MANIFEST}", lambda: spark.range(1).select(*columns)).first()
-    if _parse(noted.settings) != settings:
-        raise ValueError(f"The run in {folder} was begun with other settings, {noted.settings}. Use a new folder.")
-    if noted.input_files != files:
-        raise ValueError(f"The input files have changed since the run in {folder} was begun. Use a new folder.")
+    def begin(self, inputs: Inputs, names: Iterable[str], settings: StudySettings, may_change: bool = False) -> None:
+        """Note the settings and the files of the named inputs. Unless they ``may_change``, refuse other ones."""
+        text = json.dumps({"settings": asdict(settings), "inputs": _deliveries(inputs, names)})
+        noted, wanted = self._manifest, json.loads(text)
+        if noted and not may_change:
+            advice = "Use a new folder, or rebuild_stale_tables."
+            if noted["settings"] != wanted["settings"]:
+                raise ValueError(f"The run in {self.folder} was begun with other settings, {self.settings}. {advice}")
+            if noted["inputs"] != wanted["inputs"]:
+                raise ValueError(f"The input files have changed since the run in {self.folder} was begun. {advice}")
+        if noted != wanted:
+            write_text(self.spark, f"{self.folder}/{MANIFEST}", text, overwrite=True)
+            self._manifest = wanted
 
+    def table(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        inputs: Sequence[str] = (),
+        tables: Sequence[str] = (),
+        settings: Sequence[str] = (),
+    ) -> DataFrame:
+        """Read a current table, or else build and store it, noting the inputs, tables and settings that it needs."""
+        path = f"{self.folder}/{name}"
+        if self._current_build(name):
+            log.info("Keeping %s", path)
+            return self.spark.read.parquet(path)
+        log.info("Building %s", path)
+        note = {
+            "build": uuid.uuid4().hex,
+            "inputs": {source: self._manifest["inputs"][source] for source in inputs},
+            "tables": {table: self._current_build(table) for table in tables},
+            "settings": {setting: self._manifest["settings"][setting] for setting in settings},
+        }
+        rows = build()
+        # Replacing a table is not atomic, so its old note is voided first.
+        write_text(self.spark, f"{path}/{TABLE_NOTE}", "{}", overwrite=True)
+        stored = write_table(rows, path)
+        write_text(self.spark, f"{path}/{TABLE_NOTE}", json.dumps(note), overwrite=True)
+        self.rebuilt.append(name)
+        return stored
 
-def stored_settings(spark: SparkSession, folder: str) -> StudySettings | None:
-    """The settings of the run in ``folder``, if it has noted any."""
-    path = f"{folder}/{MANIFEST}"
-    return _parse(spark.read.parquet(path).first().settings) if is_finished(spark, path) else None
+    def read(self, name: str) -> DataFrame:
+        """A finished table. In a folder with a manifest it must also be current."""
+        path = f"{self.folder}/{name}"
+        if not is_finished(self.spark, path):
+            raise FileNotFoundError(f"No finished table at {path}")
+        if exists(self.spark, f"{self.folder}/{MANIFEST}") and not self._current_build(name):
+            raise ValueError(f"The table at {path} is stale. Bring it up to date with rebuild_stale_tables.")
+        return self.spark.read.parquet(path)
 
+    def _current_build(self, name: str) -> str | None:
+        """The id of the table's build, if it is finished and nothing that it was made from has changed."""
+        note = self._read_note(f"{name}/{TABLE_NOTE}")
+        current = (
+            note
+            and self._manifest
+            and is_finished(self.spark, f"{self.folder}/{name}")
+            and all(note[kind].items() <= self._manifest[kind].items() for kind in ("inputs", "settings"))
+            and all(self._current_build(table) == build for table, build in note["tables"].items())
+        )
+        return note["build"] if current else None
 
-def _parse(settings: str) -> StudySettings:
-    return StudySettings(**json.loads(settings))
+    def _read_note(self, name: str) -> dict:
+        """The content of a JSON file, which is empty if the file is missing or was cut off."""
+        path = f"{self.folder}/{name}"
+        try:
+            return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else {}
+        except json.JSONDecodeError:
+            return {}
 
 
-def _files_digest(inputs: Inputs, tables: Iterable[str]) -> str:
-    """Sums up the name, size and time of every input file. No file is opened."""
-    paths = [path for path in map(inputs.path, tables) if exists(inputs.spark, path)]
-    files = inputs.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+def _deliveries(inputs: Inputs, names: Iterable[str]) -> dict[str, str | None]:
+    """Sums up the name, size and time of each input's files; None for an input without any. No file is opened."""
+    digests = dict.fromkeys(names)
     each = "cast(xxhash64(substring_index(path, '/', -1), length, modificationTime) AS decimal(28, 0))"
-    return files.selectExpr(f"concat_ws(':', count(*), sum({each}))").first()[0]
+    summed = {
+        name: inputs.spark.read.load(inputs.path(name), "binaryFile", recursiveFileLookup=True).selectExpr(
+            f"concat_ws(':', count(*), sum({each})) AS digest"
+        )
+        for name in digests
+        if exists(inputs.spark, inputs.path(name))
+    }
+    return digests | dict(stack(summed, "input").collect())

@@ -14,6 +14,7 @@ from gridshare.sources.schemas import ddl
 log = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_SUCCESS"
+MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def load_table(spark: SparkSession, path: str, columns: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
@@ -24,7 +25,7 @@ def load_table(spark: SparkSession, path: str, columns: Mapping[str, str], fmt:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store a result as Parquet and return what was stored. Mode ``errorifexists`` protects an earlier table."""
-    df.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    df.write.mode(mode).option(MARK_FINISHED, "true").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
