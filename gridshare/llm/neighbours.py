@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from gridshare.functions.arrays import expand
 from gridshare.operators.groups import summarize
 from gridshare.operators.ordering import pick_first, pick_one
-from gridshare.sources.tables import materialize
+from gridshare.sources.tables import materialize, union_all
 
 log = logging.getLogger(__name__)
 
+# A query that finds too few vectors tries again with this many times the probes.
+_WIDENING = 16
+
 _ROWS_PER_STEP = 1024
 _SCORES_PER_STEP = 1 << 21
 _USABLE = (
@@ -47,6 +50,7 @@ def nearest_neighbours(
 
     Hashes get as many bits as bring the mean bucket down to ``bucket_rows``. The number of probes is the least that
     reaches ``target_recall`` for a sample of at most ``tuning_queries``, measured by brute force against all vectors.
+    A query that meets fewer than ``k`` vectors probes more buckets, until it has ``k`` or has seen all there are.
     A bucket with over ``tile_rows`` vectors or queries is spread over several tasks, and searched in full.
     """
     # Among copies of one vector only the first k can win, or one more if the query is among them.
@@ -57,11 +61,26 @@ def nearest_neighbours(
     hashing = CrossPolytopeHashing(width, math.ceil(math.log2(max(rows / bucket_rows, 1))), tables)
     probes = _tune_probes(indexed, asked, hashing, k, target_recall, tuning_queries)
 
-    filed, probing = _in_buckets(indexed, hashing, 1), _in_buckets(asked, hashing, probes)
+    filed, answered = _in_buckets(indexed, hashing, 1), []
+    found = materialize(_search(filed, _in_buckets(asked, hashing, probes), hashing.width, k, tile_rows))
+    while probes < hashing.buckets:
+        complete = found.where(f"rank = {k}").select("query_id")
+        asked = materialize(asked.join(complete.toDF("vec_id"), "vec_id", "left_anti"))
+        if asked.isEmpty():
+            break
+        answered.append(found.join(complete, "query_id", "left_semi"))
+        probes = min(_WIDENING * probes, hashing.buckets)
+        probing = materialize(_in_buckets(asked, hashing, probes))
+        found = materialize(_search(filed.join(probing, "bucket", "left_semi"), probing, hashing.width, k, tile_rows))
+    return union_all([*answered, found])
+
+
+def _search(filed: DataFrame, probing: DataFrame, width: int, k: int, tile_rows: int) -> DataFrame:
+    """Each query's ``k`` best among the vectors filed in the buckets that it probes, ranked by the exact cosine."""
     crowded = materialize(_crowded_buckets(filed, probing, tile_rows))
 
     def rerank(own_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        query, found, score = _best_matches(own_queries, candidates, hashing.width, k)
+        query, found, score = _best_matches(own_queries, candidates, width, k)
         ids = {"query_id": own_queries["vec_id"].take(query), "vec_id": candidates["vec_id"].take(found)}
         return pa.table(ids | {"score": score})
 

@@ -73,3 +73,11 @@ def test_ties_and_unusable_vectors(spark):
 def test_fewer_candidates_than_asked_for(spark, count):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 1.0])][:count], SCHEMA)
     assert nearest_neighbours(vectors, vectors).count() == count * (count - 1)
+
+
+def test_a_query_far_from_all_vectors_still_gets_its_neighbours(spark):
+    matrix = 1 + 1e-3 * np.random.default_rng(2).normal(size=(200, 16))
+    matrix[0] *= -1
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    found = nearest_neighbours(vectors, vectors).select("query_id", "rank").collect()
+    assert sorted(found) == [(query, rank) for query in range(200) for rank in range(1, 6)]
