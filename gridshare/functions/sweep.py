@@ -10,7 +10,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 
-from gridshare.functions.arrays import dense_rank, expand, group_min, ranges, unpack
+from gridshare.functions.arrays import Vertices, dense_rank, expand, group_min, ranges, unpack
 
 # Metres within which merged outlines treat two positions as one.
 SNAP = 1e-8
@@ -70,27 +70,33 @@ def rounding_error(line: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.where((y == y0) | (y == y1) | (x0 == x1), 0.0, SNAP * (1 + np.abs((x1 - x0) / (y1 - y0))))
 
 
-def decompose(shapes: pa.Array, strip_width: float | None = None) -> Trapezoids:
+def decompose(shapes: pa.Array, strip_width: float | None = None, by_ring: bool = False) -> Trapezoids:
     """Trapezoids that cover exactly each shape's ground, inside meaning an odd number of crossings.
 
     ``figure`` is the shape's position in the batch. No trapezoid with any area crosses a multiple of
-    ``strip_width`` in x, if that is given.
+    ``strip_width`` in x, if that is given. ``by_ring`` takes shapes of one polygon, and counts the crossings of each
+    ring apart: inside is then what lies in the shell and in no hole, even where holes overlap or stick out.
     """
-    edges = _edges(shapes)
-    parts, walls, strip_shape = _cut_into_strips(edges, strip_width)
+    vertices = unpack(shapes)
+    edges = _edges(vertices)
+    hole = _hole_numbers(vertices) if by_ring else np.zeros_like(edges.figure)
+    parts, walls, strip_shape, source = _cut_into_strips(edges, strip_width, hole)
     sides = concatenate(parts, walls)
-    sides = take(sides, sides.bottom < sides.top)
+    rising = np.flatnonzero(sides.bottom < sides.top)
+    sides, side_hole, is_edge = take(sides, rising), hole[source[rising]], rising < len(parts.figure)
     sides.line[sides.line[:, 0] == sides.line[:, 2], 1::2] = 0, 1
 
     heights, bands = _slabs(sides, 0.0)
     spans = [np.empty(0, np.int64)] * 4
     for side, slab, x in bands:
-        west, east = np.lexsort((x, slab)).reshape(-1, 2).T
+        west, east = np.lexsort((x, side_hole[side], slab)).reshape(-1, 2).T
+        if by_ring:
+            west, east = _without_holes(west, east, side_hole[side] > 0, is_edge[side], slab, x)
         spans = _stack(*map(np.concatenate, zip(spans, (side[west], side[east], slab[west], slab[west] + 1))))
     left, right, bottom, top = spans
     shape = strip_shape[sides.figure[left]]
     inside = Trapezoids(shape, heights.y[bottom], heights.y[top], sides.line[left], sides.line[right])
-    return concatenate(inside, _bare_level_edges(edges))
+    return concatenate(inside, _bare_level_edges(edges, hole))
 
 
 def union(pieces: Trapezoids) -> Trapezoids:
@@ -130,7 +136,8 @@ def merge_crowded(pieces: Trapezoids) -> Trapezoids:
 
 def crosses_itself(shapes: pa.Array) -> np.ndarray:
     """Whether two edges of each shape cross at a single point that is an end of neither."""
-    parts, _, strip_shape = _cut_into_strips(_edges(shapes), None)
+    edges = _edges(unpack(shapes))
+    parts, _, strip_shape, _ = _cut_into_strips(edges, None, np.zeros_like(edges.figure))
     found = np.zeros(len(shapes), bool)
     for one, other in _nearby_pairs(parts, *_levels(parts, 0.0)[:2], touching=True):
         a, b = parts.line[one].T, parts.line[other].T
@@ -160,25 +167,50 @@ def _upright(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.zeros_like(x), x, np.ones_like(x)])
 
 
-def _edges(shapes: pa.Array) -> Edges:
-    vertices = unpack(shapes)
+def _edges(vertices: Vertices) -> Edges:
     x, y, start = vertices.x, vertices.y, vertices.edge_starts
     falls = y[start] > y[start + 1]
     low, high = start + falls, start + ~falls
     return Edges(vertices.shape[start], y[low], y[high], np.column_stack([x[low], y[low], x[high], y[high]]))
 
 
-def _bare_level_edges(edges: Edges) -> Trapezoids:
-    """Level edges that may have no inside next to them, as flat trapezoids. That takes two at the same height."""
+def _hole_numbers(vertices: Vertices) -> np.ndarray:
+    """For each edge, which hole of its polygon it belongs to, counted from 1; 0 for the shell."""
+    _, number = expand(np.bincount(vertices.ring_polygon))
+    return number[vertices.ring[vertices.edge_starts]]
+
+
+def _without_holes(
+    west: np.ndarray, east: np.ndarray, in_hole: np.ndarray, is_edge: np.ndarray, slab: np.ndarray, x: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take the spans of holes from those of shells. An edge with no inside on either side stays as its own span."""
+    step = np.where(in_hole, -1, 1)
+    step[east] *= -1
+    has_hole = np.isin(slab, slab[in_hole])
+    holed, whole = np.flatnonzero(has_hole), ~has_hole[west]
+    # Steps out of the inside come first among equals, so that the wall of a strip is no ground within a hole.
+    order = holed[np.lexsort((step[holed], x[holed], slab[holed]))]
+    enters = np.cumsum(step[order]) == 1
+    first = np.flatnonzero(enters | ~np.roll(enters, 1) & is_edge[order])
+    return np.append(west[whole], order[first]), np.append(east[whole], order[first + enters[first]])
+
+
+def _bare_level_edges(edges: Edges, hole: np.ndarray) -> Trapezoids:
+    """Level edges that may have no inside next to them, as flat trapezoids. That takes a hole, or two at one height."""
     level = take(edges, edges.bottom == edges.top)
     height, _ = dense_rank(level.figure, level.bottom)
-    level = take(level, np.bincount(height)[height] > 1)
+    level = take(level, (np.bincount(height)[height] > 1) | np.isin(level.figure, edges.figure[hole > 0]))
     west, east = np.sort(level.line[:, ::2]).T
     return Trapezoids(level.figure, level.bottom, level.top, _upright(west), _upright(east))
 
 
-def _cut_into_strips(edges: Edges, strip_width: float | None) -> tuple[Edges, Edges, np.ndarray]:
-    """Make each strip of a shape a figure: its parts of edges, the walls that close it, and its shape."""
+def _cut_into_strips(
+    edges: Edges, strip_width: float | None, hole: np.ndarray
+) -> tuple[Edges, Edges, np.ndarray, np.ndarray]:
+    """Make each strip of a shape a figure: its parts of edges, the walls that close it, and its shape.
+
+    The edges of each ``hole`` get walls of their own. Last comes the edge that each part, and each wall, starts from.
+    """
     shape, (x0, y0, x1, y1) = edges.figure, edges.line.T
     if strip_width is None:
         counts = np.bincount(shape)
@@ -200,11 +232,12 @@ def _cut_into_strips(edges: Edges, strip_width: float | None) -> tuple[Edges, Ed
     bottom, top = y0[edge], y1[edge]
     bottom[cut] = top[cut - 1] = cut_y
 
-    order = np.lexsort((cut_y, east))
+    order = np.lexsort((cut_y, hole[source], east))
     low, high = order[::2], order[1::2]
     walls = Edges(east[low], cut_y[low], cut_y[high], _upright(cut_x[low]))
     both_sides = concatenate(walls, walls._replace(figure=walls.figure - 1))
-    return Edges(figure, bottom, top, edges.line[edge]), both_sides, shape[edge[sample]]
+    sources = np.concatenate([edge, source[low], source[low]])
+    return Edges(figure, bottom, top, edges.line[edge]), both_sides, shape[edge[sample]], sources
 
 
 def _levels(edges: Edges, slack: float, *extra: _Heights) -> tuple[np.ndarray, np.ndarray, _Heights]:

@@ -227,7 +227,7 @@ def _to_trapezoids(layer: DataFrame, cell_size: float) -> DataFrame:
 
     def cut_into_trapezoids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            pieces = decompose(batch["shape"])
+            pieces = decompose(batch["shape"], by_ring=True)
             repeated = {name: batch[name].take(pieces.figure) for name in carried}
             yield pa.record_batch(repeated | trapezoids.to_columns(pieces))
 

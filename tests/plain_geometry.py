@@ -77,7 +77,9 @@ def on_boundary(shape, point):
 
 
 def covers(shape, point):
-    return any(covers_by_parity([part], point) for part in shape or ())
+    """On an edge, or inside the shell and none of the holes of some polygon."""
+    inside = ([covers_by_parity([[loop]], point) for loop in part] for part in shape or ())
+    return any(in_shell and not any(in_holes) for in_shell, *in_holes in inside) or on_boundary(shape, point)
 
 
 def covers_by_parity(shape, point):

@@ -49,6 +49,14 @@ def test_trapezoids_cover_exactly_the_inside_and_the_edges(shape, strip_width):
     assert total_area(pieces) == pytest.approx(plain.area_inside([shape], any), abs=1e-6)
 
 
+@given(st.lists(st.lists(rings, min_size=1, max_size=3), min_size=1, max_size=2), strip_widths)
+def test_ground_by_ring_is_the_shell_less_every_hole_plus_all_edges(polygons, strip_width):
+    with mock.patch.object(sweep, "STEP", 64):
+        pieces = decompose(arrays.pack([[polygon] for polygon in polygons]), strip_width, by_ring=True)
+    for polygon, own in zip(polygons, sweep.by_figure(pieces, len(polygons)), strict=True):
+        assert [covered(own, *probe) for probe in PROBES] == [plain.covers([polygon], probe) for probe in PROBES]
+
+
 @given(st.lists(shapes, min_size=1, max_size=3))
 def test_crossings_are_told_from_touches(batch):
     found = crosses_itself(arrays.pack([None, *batch, []]))

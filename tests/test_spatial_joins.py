@@ -144,6 +144,18 @@ def test_where_two_polygons_of_a_footprint_overlap_there_is_ground(spark, tmp_pa
     assert footprints.straddling_footprints(spark, town).collect() == [(1, 2, ["corner", "middle"])]
 
 
+def test_holes_that_overlap_or_stick_out_are_no_ground_but_their_edges_are(spark):
+    shell, holes = plain.box_ring(0, 0, 30, 30), [plain.box_ring(5, 5, 20, 20), plain.box_ring(10, 10, 50, 25)]
+    shapes = {
+        0: [[shell, *holes]],
+        1: plain.box(12, 12, 14, 14),
+        2: plain.box(40, 12, 42, 14),
+        3: plain.box(44, 24, 46, 26),
+        4: plain.box(1, 1, 2, 2),
+    }
+    assert sorted(spatial.touching_pairs_by_box(layer(spark, shapes, "id"), "id", 128.0).collect()) == [(0, 3), (0, 4)]
+
+
 def test_stray_parts_and_vertices_are_filed_only_where_they_have_ground(spark):
     shapes = {
         0: plain.box(0, 0, 10, 10) + plain.box(3e6, 4e6, 3e6 + 10, 4e6 + 10),
