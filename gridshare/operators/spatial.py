@@ -58,8 +58,12 @@ class TagIndex:
             with_attributes(layer, f"{number} AS _layer", f"cast({column} AS string) AS _tag")
             for number, (layer, column, _) in enumerate(layers.values())
         )
-        reductions = {name: reduction for name, (_, _, reduction) in layers.items()}
-        return cls(_stored_tiles(tagged, cell_size), reductions, cell_size)
+        return cls.of_stack(tagged, {name: reduction for name, (_, _, reduction) in layers.items()}, cell_size)
+
+    @classmethod
+    def of_stack(cls, layers: DataFrame, reductions: Mapping[str, str], cell_size: float = CELL_SIZE) -> "TagIndex":
+        """The same from one table of all layers, whose ``_layer`` counts them from 0 and whose ``_tag`` is text."""
+        return cls(_stored_tiles(layers, cell_size), reductions, cell_size)
 
     def near(self, points: DataFrame) -> "TagIndex":
         """Just the cells of some stored points. If these are few, the rest of the index is never shuffled."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridshare.operators.access import attach_scenarios, cumulative_access, scenario_gaps
 from gridshare.operators.apportion import (
@@ -23,7 +24,6 @@ from gridshare.operators.placement import (
     enrich_buildings,
     grid_index,
     locate_sites,
-    place_index,
     place_tags,
     spread_to_buildings,
     study_cells,
@@ -42,7 +42,7 @@ from gridshare.settings import (
 )
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
-from gridshare.sources.tables import materialize, read_or_build, stack
+from gridshare.sources.tables import materialize, read_or_build, stack, union_all
 
 # The one attribute that the study needs of each polygon layer.
 LAYER_TAGS = {"land_use": "desc2020", "block_shapes": "geoid", "hex_grid": "grid_id"}
@@ -80,14 +80,17 @@ class Study:
         return StoredRun(self.spark, self.study_dir).read(name)
 
     def grounds(self, *names: str) -> list[DataFrame]:
-        """Polygon layers as trapezoids for spatial joins. Each layer is cut once, and all new ones in one pass."""
+        """Polygon layers as trapezoids for spatial joins, each with its one attribute."""
+        cut = self._stacked_ground(names)
+        return [with_attributes(cut.where(f"layer = '{name}'"), f"tag AS {LAYER_TAGS[name]}") for name in names]
+
+    def _stacked_ground(self, names: Sequence[str]) -> DataFrame:
+        """The layers' trapezoids with ``layer`` and ``tag``. Each layer is cut once, and all new ones in one pass."""
         new = [name for name in names if name not in self._grounds]
         if new:
             layers = {name: with_attributes(self.inputs.table(name), f"{LAYER_TAGS[name]} AS tag") for name in new}
-            cut = ground(stack(layers, "layer"), self.settings.cell_size)
-            for name in new:
-                self._grounds[name] = with_attributes(cut.where(f"layer = '{name}'"), f"tag AS {LAYER_TAGS[name]}")
-        return [self._grounds[name] for name in names]
+            self._grounds |= dict.fromkeys(new, ground(stack(layers, "layer"), self.settings.cell_size))
+        return union_all(dict.fromkeys(self._grounds[name] for name in names)).where(F.col("layer").isin(*names))
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -123,8 +126,10 @@ class Study:
 
     def index(self, grid: bool = False) -> TagIndex:
         """Looks points up in the land use, the blocks and, if asked, the hex grid."""
-        layers = self.grounds("land_use", "block_shapes", *(["hex_grid"] if grid else []))
-        return place_index(*layers, cell_size=self.settings.cell_size)
+        names = ("land_use", "block_shapes", *(["hex_grid"] if grid else []))
+        number = f"int(array_position(array{names!r}, layer) - 1)"
+        layers = with_attributes(self._stacked_ground(names), f"{number} AS _layer", "tag AS _tag")
+        return TagIndex.of_stack(layers, place_tags(grid), self.settings.cell_size)
 
     def stored_index(self, path: str, grid: bool = False) -> TagIndex:
         """The same index kept as a table, for looking up many batches of points in layers that don't change."""

@@ -24,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One study compiles more than the 100 classes that Spark keeps by default, and jobs share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages then share one class, and the machine code made for it, wherever in a plan they stand.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds classes to its session, so compiling a stage need not ask for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building a plan several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
