@@ -168,12 +168,21 @@ def _best_matches(
             query, found = np.nonzero(rough > np.partition(rough, last)[:, last, None] - 1e-9)
             query += start
             # Matrix products round differently from block to block, so ties are settled on plain sums.
-            score = (left[query] * right[found]).sum(axis=1) / (left_norm[query] * right_norm[found])
+            score = _dot_products(left, query, right, found) / (left_norm[query] * right_norm[found])
             best = np.lexsort((right_id[found], -score, query))[expand(np.bincount(query))[1] < k]
             matches.append((query[best], found[best], score[best]))
     return tuple(map(np.concatenate, zip(*matches)))
 
 
+def _dot_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The product of each pair of rows, a few pairs at a time, since among near copies all pairs may tie."""
+    products = np.empty(len(left_rows))
+    for start in range(0, len(products), _ROWS_PER_STEP):
+        pairs = slice(start, start + _ROWS_PER_STEP)
+        products[pairs] = (left[left_rows[pairs]] * right[right_rows[pairs]]).sum(axis=1)
+    return products
+
+
 def _tune_probes(
     indexed: DataFrame, asked: DataFrame, hashing: CrossPolytopeHashing, k: int, target_recall: float, sample_size: int
 ) -> int:

@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridshare.llm.jobs import find_nearest_neighbours
-from gridshare.llm.neighbours import CrossPolytopeHashing, hadamard, nearest_neighbours
+from gridshare.llm.neighbours import CrossPolytopeHashing, _best_matches, hadamard, nearest_neighbours
 from tests.llm.corpora import read_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -56,6 +59,17 @@ def test_recall_holds_beyond_the_tuning_sample_and_in_crowded_buckets(spark):
     assert recall(found, brute_force(rows, range(0, 3000, 5))) >= 0.9
 
 
+def test_a_tile_of_tied_vectors_is_ranked_in_bounded_memory():
+    # Multiples of one vector by powers of two all have the very same cosine.
+    multiples = np.ldexp(np.random.default_rng(0).normal(size=256), np.arange(5000)[:, None] % 500)
+    tile = pa.table({"vec_id": np.arange(5000), "embedding": list(multiples)})
+    tracemalloc.start()
+    _, found, _ = _best_matches(tile.slice(4900), tile, 256, 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [0, 1, 2, 3, 4] * 100 and peak < 128e6
+
+
 def test_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(vec_id, [1.0, 2.0]) for vec_id in range(20)] + list(enumerate(unusable, -6))
