@@ -1,8 +1,9 @@
 """Removes lines that repeat across a corpus, exactly or with small edits, and keeps the first of each group.
 
 Distinct normalised lines get a SimHash of their four-byte grams. If two fingerprints differ in at most ``d`` bits,
-then of ``d + m`` blocks of bits at least ``m`` agree, so joining on every choice of ``m`` blocks misses no pair. Edit
-distance has the last word.
+then of ``d + m`` blocks of bits at least ``m`` agree, so joining on every choice of ``m`` blocks misses no pair. But
+a few edits can flip many more bits, so lines also count as close if they share a bucket of MinHashes. Edit distance
+has the last word.
 
 A line with thousands of variants would make millions of pairs. So first only a spanning forest of the close pairs is
 verified, and then only those close pairs that are not yet connected. The groups are the same as from all pairs.
@@ -24,8 +25,8 @@ from gridshare.functions.arrays import expand, ranges
 from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, map_texts, mix, text_slices
 from gridshare.llm.corpus import DOC_KEY_TYPE, keyed_texts, wrapped_once
 from gridshare.llm.edit_distance import within_edits
-from gridshare.llm.hash_filter import HashFilter, hash_filter
 from gridshare.llm.linking import SpanningForest, with_tiles
+from gridshare.llm.minhash import MIN_AGREEING, byte_rows, shared_buckets
 from gridshare.operators.graph import with_component
 from gridshare.operators.groups import summarize
 from gridshare.session import parallel_tasks
@@ -44,10 +45,11 @@ def drop_repeated_lines(
     """``doc_id``, the ``text`` without its repeated lines, ``n_lines`` before and ``n_removed``.
 
     Lines end at line feeds. They are compared in lower case, with runs of ASCII punctuation and white space as one
-    space. Two lines link if they are then equal, or if their fingerprints differ in at most ``max_distance`` bits and
-    one less their edit distance over the longer length is at least ``min_similarity``. Of each connected group, the
-    first occurrence by ``doc_id`` (nulls first) and position stays. Lines of nothing but punctuation and white space
-    always stay. A null text stays null, and a row that repeats both id and text is returned once.
+    space. Two lines link if one less their edit distance over the longer length is at least ``min_similarity``. Such a
+    pair is sure to be found if its fingerprints differ in at most ``max_distance`` bits, and else with the probability
+    that ``minhash`` states. Of each connected group, the first occurrence by ``doc_id`` (nulls first) and position
+    stays. Lines of nothing but punctuation and white space always stay. A null text stays null, and a row that repeats
+    both id and text is returned once.
     """
     with Scratch() as scratch:
         occurrences = scratch.store(_occurrences(docs))
@@ -131,32 +133,34 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return map_texts(keyed_texts(docs), describe, schema)
 
 
-def _line_texts(docs: DataFrame, wanted: HashFilter) -> DataFrame:
-    """The normalised ``line`` at each wanted place. Reading them again costs less than storing all lines."""
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """The normalised ``line`` at each place."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 16 * SLICE_BYTES):
             raw, row, position, place = _split_lines(batch)
-            chosen = wanted.passing(place)
-            first = [batch["doc_key"].take(row[chosen]), position[chosen], place[chosen]]
-            lines = pa.array(normalise(raw.take(chosen)), pa.string())
-            yield pa.record_batch([*first, lines], ["doc_key", "position", "place", "line"])
+            columns = [batch["doc_key"].take(row), position, place, pa.array(normalise(raw), pa.string())]
+            yield pa.record_batch(columns, ["doc_key", "position", "place", "line"])
 
     found = map_texts(keyed_texts(docs), fetch, f"doc_key {DOC_KEY_TYPE}, position int, place bigint, line string")
-    return found.selectExpr("struct(doc_key, position, place) AS first", "line").distinct()
+    return found.selectExpr("struct(doc_key, position, place) AS first", "line").repartition("first").distinct()
 
 
 def _similar_lines(
     docs: DataFrame, lines: DataFrame, scratch: Scratch, max_distance: int, min_similarity: float, tile_rows: int
 ) -> DataFrame:
-    """The lines whose fingerprint is close to another's, each with the ``component`` that verified links give it."""
-    forest = scratch.store(_join_blocks(lines.select("line_id", "fingerprint"), _forest, max_distance, tile_rows))
+    """The lines that are close to another, each with the ``component`` that verified links give it."""
+    texts = scratch.store(lines.join(_line_texts(docs), "first").select("line_id", "line"))
+    buckets = shared_buckets(texts, min_similarity, scratch)
+    forest = _join_blocks(lines.select("line_id", "fingerprint"), _forest, max_distance, tile_rows)
+    forest = scratch.store(forest.union(_join_buckets(buckets, _forest, min_similarity, tile_rows)).distinct())
     close = scratch.store(lines.join(forest.selectExpr("explode(array(a, b)) AS line_id"), "line_id", "left_semi"))
-    with hash_filter(close, "first.place") as wanted:
-        texts = scratch.store(close.join(_line_texts(docs, wanted), "first").select("line_id", "line"))
+    texts = scratch.store(texts.join(close, "line_id", "left_semi"))
 
     grouped = scratch.store(with_component(close, "line_id", _verified(forest, texts, min_similarity), "part"))
     pairs = _join_blocks(grouped.select("line_id", "fingerprint", "part"), _across_parts, max_distance, tile_rows)
+    buckets = buckets.join(grouped.select("line_id", "part"), "line_id")
+    pairs = pairs.union(_join_buckets(buckets, _across_parts, min_similarity, tile_rows)).distinct()
     links = _verified(pairs.exceptAll(forest), texts, min_similarity)
     for end in "ab":
         parts = grouped.selectExpr(f"line_id AS {end}", "part")
@@ -188,7 +192,44 @@ def _join_blocks(
     dealt = lines.select("*", F.posexplode(blocks).alias("mask", "blocks"))
     sharded = dealt.selectExpr(*lines.columns, "mask", f"pmod(xxhash64(blocks), {shards}) AS shard")
     tiles = with_tiles(sharded, ["mask", "shard"], "line_id", tile_rows)
-    return tiles.groupBy("mask", "shard", "tile").applyInArrow(search, "a bigint, b bigint").distinct()
+    return tiles.groupBy("mask", "shard", "tile").applyInArrow(search, "a bigint, b bigint")
+
+
+def _join_buckets(
+    buckets: DataFrame,
+    choose: Callable[[pa.Table, Iterator[np.ndarray]], np.ndarray],
+    min_similarity: float,
+    tile_rows: int,
+) -> DataFrame:
+    """The pairs (``a``, ``b``) of line ids that ``choose`` picks, tile by tile, among all with close MinHashes."""
+    shards = math.ceil(max(4 * buckets.count() / tile_rows, parallel_tasks(buckets.sparkSession)))
+
+    def close_pairs(tile: pa.Table) -> Iterator[np.ndarray]:
+        sizes, sketches = tile["size"].to_numpy(), byte_rows(tile["sketch"])
+        for left, step in _equal_keys(tile["bucket"].to_numpy()):
+            left = left[sizes[left] >= min_similarity * sizes[left + step] - 1e-6]
+            left = left[(sketches[left] == sketches[left + step]).sum(axis=1, dtype=np.uint16) >= MIN_AGREEING]
+            if len(left):
+                yield np.stack([left, left + step])
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(name, "ascending") for name in ("bucket", "size", "line_id")])
+        a, b = np.sort(tile["line_id"].to_numpy()[choose(tile, close_pairs(tile))], axis=0)
+        return pa.table({"a": a, "b": b})
+
+    sharded = buckets.selectExpr("*", f"pmod(xxhash64(bucket), {shards}) AS shard")
+    tiles = with_tiles(sharded, ["shard"], "line_id", tile_rows)
+    return tiles.groupBy("shard", "tile").applyInArrow(search, "a bigint, b bigint")
+
+
+def _equal_keys(keys: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """All pairs of equal sorted keys: for one step after another, the positions whose key recurs that far on."""
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    followers = np.repeat(lasts, np.diff(lasts, prepend=-1)) - np.arange(len(keys))
+    left, step = np.flatnonzero(followers), 1
+    while len(left):
+        yield left, step
+        left, step = left.compress(followers[left] > step), step + 1
 
 
 def _close_pairs(values: np.ndarray, shared: int, max_distance: int) -> Iterator[np.ndarray]:
@@ -198,15 +239,11 @@ def _close_pairs(values: np.ndarray, shared: int, max_distance: int) -> Iterator
     for mask in pigeonhole_masks(_ALL_BITS ^ shared, max_distance, math.log2(company / 16)):
         keys = values & np.uint64(shared | mask)
         order = np.argsort(keys)
-        keys, ordered = keys[order], values[order]
-        lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-        followers = np.repeat(lasts, np.diff(lasts, prepend=-1)) - np.arange(len(keys))
-        left, step = np.flatnonzero(followers), 1
-        while len(left):
+        ordered = values[order]
+        for left, step in _equal_keys(keys[order]):
             close = left[np.bitwise_count(ordered[left] ^ ordered[step:][left]) <= max_distance]
             if len(close):
                 yield order[np.stack([close, close + step])]
-            left, step = left.compress(followers[left] > step), step + 1
 
 
 def _forest(tile: pa.Table, close_pairs: Iterator[np.ndarray]) -> np.ndarray:

@@ -1,0 +1,104 @@
+"""Buckets lines that share many of their character grams, by bands of MinHashes.
+
+Two lines whose sets of grams have the Jaccard similarity ``j`` share a bucket with probability
+``1 - (1 - j ** BAND_HASHES) ** BANDS``: 0.9998 at 0.5, 0.985 at 0.4 and 0.83 at 0.3.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridshare.functions.arrays import expand, ranges
+from gridshare.llm.batches import SLICE_BYTES, as_bytes, as_lists, hash_ngrams, map_texts, mix
+from gridshare.session import parallel_tasks
+from gridshare.sources.tables import Scratch
+
+BANDS = 64
+BAND_HASHES = 3
+HASHES = BANDS * BAND_HASHES
+KEYS_PER_TASK = 1_000_000
+
+# Lines that agree on fewer hashes met by chance. Of pairs with a Jaccard similarity of 0.25, 99.9 percent have more.
+MIN_AGREEING = 29
+
+# By the length of a pair's longer line: the characters in a gram, and into how many zones a line is cut, a gram
+# counting only within its zone. Short lines need short grams to outlast an edit; long ones share those by chance.
+_TIERS = ((14, 2, 1), (40, 3, 2), (80, 4, 3), (160, 5, 3), (math.inf, 6, 3))
+
+_MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | 1
+
+
+def shared_buckets(texts: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """Each ``bucket`` of several ``texts`` (``line_id``, ``line``), a row per line with its ``size`` and ``sketch``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [line.decode(errors="replace") for line in as_bytes(batch["line"])]
+            for chosen, sizes, hashes in signatures(lines, min_similarity):
+                halves = (pa.array(map(bytes, half.astype(np.uint8)), pa.binary()) for half in (hashes, hashes >> 8))
+                yield pa.record_batch([batch["line_id"].take(chosen), sizes, *halves], [*columns, "rest"])
+
+    columns = ["line_id", "size", "sketch"]
+    signed = map_texts(texts, sign, "line_id bigint, size bigint, sketch binary, rest binary")
+    with Scratch() as own:
+        members = own.store(signed.withColumn("member", F.monotonically_increasing_id()))
+        return scratch.store(_collisions(members).join(members, "member").select("bucket", *columns))
+
+
+def signatures(lines: list[str], min_similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tier, the positions and lengths of the lines that its pairs may have, and their 16-bit MinHashes."""
+    sizes, below = np.array(list(map(len, lines)), np.int64), 0
+    for longest, gram, zones in _TIERS:
+        chosen, below = np.flatnonzero((sizes > below * min_similarity) & (sizes <= longest)), longest
+        if len(chosen):
+            parts = (chosen[start:end] for start, end in ranges(sizes[chosen] + gram, SLICE_BYTES // 4))
+            hashes = [_min_hashes([lines[index] for index in part], gram, zones) for part in parts]
+            yield chosen, sizes[chosen], np.concatenate(hashes)
+
+
+def byte_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column that has one byte of every MinHash, as a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
+
+
+def _min_hashes(lines: list[str], gram: int, zones: int) -> np.ndarray:
+    counts = np.array([len(line) + gram - 1 for line in lines])
+    letters = np.frombuffer(("\n" * (gram - 1)).join(["", *lines, ""]).encode("utf-32-le"), "<u4")
+    owner, place = expand(counts)
+    zone = (place * zones // counts[owner]).astype(np.uint64)
+    grams = mix(hash_ngrams(mix(letters.astype(np.uint64)), gram) + zone).astype(np.uint32)
+    starts = np.cumsum(counts) - counts
+    least = np.stack([np.minimum.reduceat(grams * multiplier, starts) for multiplier in _MULTIPLIERS], axis=1)
+    return mix(least.astype(np.uint64)).astype(np.uint16)
+
+
+def _collisions(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` and ``member`` that is not alone in it. Most are alone, so keys travel in lists, not as rows."""
+    shards = math.ceil(max(members.count() * BANDS / KEYS_PER_TASK, parallel_tasks(members.sparkSession)))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = byte_rows(batch["rest"]).astype(np.uint16) << 8 | byte_rows(batch["sketch"])
+            keys = np.arange(BANDS, dtype=np.uint64)
+            for row in range(BAND_HASHES):
+                keys = keys << 16 | hashes[:, row::BAND_HASHES]
+            keys = mix(keys).ravel().view(np.int64)
+            shard = (keys % shards).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard, kind="stable")
+            used, counts = np.unique(shard, return_counts=True)
+            lists = (as_lists(values, counts) for values in (keys[order], batch["member"].to_numpy()[order // BANDS]))
+            yield pa.record_batch([used.astype(np.int64), *lists], ["shard", "buckets", "members"])
+
+    def shared(shard: pa.Table) -> pa.Table:
+        keys, ids = (shard[name].combine_chunks().flatten().to_numpy() for name in ("buckets", "members"))
+        order = np.argsort(keys)
+        repeats = np.flatnonzero(np.diff(keys[order]) == 0)
+        chosen = order[np.union1d(repeats, repeats + 1)]
+        return pa.table({"bucket": keys[chosen], "member": ids[chosen]})
+
+    dealt = map_texts(members, deal, "shard bigint, buckets array<bigint>, members array<bigint>")
+    return dealt.groupBy("shard").applyInArrow(shared, "bucket bigint, member bigint")

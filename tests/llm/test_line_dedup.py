@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gridshare.llm.edit_distance import within_edits
-from gridshare.llm.line_dedup import drop_repeated_lines, line_fingerprints, normalise, pigeonhole_masks
+from gridshare.llm.line_dedup import drop_repeated_lines, normalise, pigeonhole_masks
 from tests.llm.corpora import ODD_ROWS, documents, in_order, least_reachable, prose
 
 
@@ -20,16 +20,21 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def brute_force(rows, max_distance, percent):
+def is_similar(a, b, percent):
+    """An edit spoils three trigrams at most, which spares most pairs the slow count."""
+    allowed = (100 - percent) * max(len(a), len(b)) // 100
+    spoilt = max(sum(one[at : at + 3] not in other for at in range(len(one) - 2)) for one, other in ((a, b), (b, a)))
+    return abs(len(a) - len(b)) <= allowed and spoilt <= 3 * allowed and edit_distance(a, b) <= allowed
+
+
+def brute_force(rows, percent):
     raw = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.split("\n")]
     normal = normalise(pa.array([line for _, line in raw]))
-    values = [value % 2**64 for value in line_fingerprints(normal).tolist()]
     lines = [line.decode() for line in normal]
     links = [
         (a, b)
         for a, b in combinations(range(len(raw)), 2)
-        if lines[a] and lines[b] and (values[a] ^ values[b]).bit_count() <= max_distance
-        if 100 * edit_distance(lines[a], lines[b]) <= (100 - percent) * max(len(lines[a]), len(lines[b]))
+        if lines[a] and lines[b] and is_similar(lines[a], lines[b], percent)
     ]
     kept = [raw[number] for number, least in enumerate(least_reachable(len(raw), links)) if number == least]
     return [(doc_id, "\n".join(line for own, line in kept if own == doc_id)) for doc_id, _ in rows]
@@ -58,7 +63,22 @@ def test_equals_brute_force(spark, max_distance, percent, tile_rows):
         lines.append(line[:place] + rng.choice(["", "q", line[place].upper(), "!"]) + line[place + 1 :])
     rows = [(doc_id, "\n".join(rng.choices([*lines, "", "--"], k=5))) for doc_id in range(40)]
     found = drop_repeated_lines(documents(spark, rows), max_distance, percent / 100, tile_rows)
-    assert in_order(found.select("doc_id", "text").collect()) == in_order(brute_force(rows, max_distance, percent))
+    assert in_order(found.select("doc_id", "text").collect()) == in_order(brute_force(rows, percent))
+
+
+def test_similar_lines_are_found_however_far_apart_their_fingerprints_are(spark):
+    rng, rows = random.Random(2), []
+    for number in range(60):
+        # Made-up lines, each with a copy that has a fifth replaced or cut off, or a typo in every 20 characters.
+        line = prose(rng, rng.choice([2, 4, 8, 16, 32, 64]))
+        fifth = len(line) // 5
+        typos = "".join("q" if place % 20 == 3 else letter for place, letter in enumerate(line))
+        copies = [line[:fifth] + "q" * fifth + line[2 * fifth :], line[fifth:], typos]
+        rows += [(number, line), (100 + number, copies[number % 3])]
+    expected = brute_force(rows, 80)
+    assert sum(not text for _, text in expected) > 50
+    found = drop_repeated_lines(documents(spark, rows))
+    assert in_order(found.select("doc_id", "text").collect()) == in_order(expected)
 
 
 def test_by_hand_with_odd_rows(spark):
