@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A text that has the page's heading counts this many times its length when it is compared with others.
+# A text that has the page's heading counts this many times its length when the article's anchor is chosen.
 HEADING_BONUS = 4
 
 # HTML elements by what they do to the text around them.
@@ -58,12 +58,16 @@ _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
 
 
 class Line(NamedTuple):
-    """A block of text. Its ``weight`` leaves out spaces and links; ``landmark`` is the article or main it lies in."""
+    """A block of text. Its ``weight`` leaves out spaces and links; ``landmark`` is the article or main it lies in.
+
+    Its ``container`` is that landmark, or else the outermost box around it.
+    """
 
     text: str = ""
     weight: int = 0
     landmark: "_Element | None" = None
     is_heading: bool = False
+    container: "_Element | None" = None
 
 
 @dataclass(eq=False, slots=True)
@@ -87,12 +91,20 @@ class _Stretch(NamedTuple):
 
     rank: tuple[bool, bool, bool]
     weight: int
-    article: _Element | None
+    surges: bool
+    has_heading: bool
+    containers: set[_Element | None]
     lines: list[Line]
 
-    def belongs_with(self, best: "_Stretch") -> bool:
-        is_peer = self.rank[0] and self.rank == best.rank and 2 * self.weight >= best.weight
-        return self is best or is_peer or self.article is not None and self.article is best.article
+    @property
+    def claim(self) -> tuple[tuple[bool, bool, bool], int]:
+        return self.rank, self.weight * (HEADING_BONUS if self.has_heading else 1)
+
+    def is_peer_of(self, anchor: "_Stretch") -> bool:
+        """Half the anchor's weight will do, unless the heading is all that tells the article from other boxes."""
+        if anchor.has_heading and not self.has_heading and not self.rank[1]:
+            return self.weight > anchor.weight
+        return 2 * self.weight >= anchor.weight
 
 
 def main_text(page: Column | str, window_lines: int = 3, surge_chars: int = 80) -> Column:
@@ -116,7 +128,7 @@ def main_lines(lines: list[Line], window_lines: int, surge_chars: int) -> list[s
 
     A stretch is in the running if its window sum reaches ``surge_chars``, or, for very short articles, if it has the
     heading or lies in the page's only landmark. Articles outrank the rest of ``main``, and that outranks the rest of
-    the page; then the heaviest wins. Stretches of the same article join it, and so do peers of half its weight.
+    the page; then the heaviest is the anchor, which the article's other stretches join.
     """
     running = list(accumulate((line.weight for line in lines), initial=0))
     sums = [running[min(start + window_lines, len(lines))] - running[start] for start in range(len(lines))]
@@ -127,15 +139,35 @@ def main_lines(lines: list[Line], window_lines: int, surge_chars: int) -> list[s
             weighty = [index for index in run if lines[index].weight]
             surge, dive = weighty[0], weighty[-1] + 1
             landmark, has_heading = lines[surge].landmark, any(lines[index].is_heading for index in weighty)
-            in_the_running = max(sums[surge:dive]) >= surge_chars or has_heading or bool(landmark) and has_one_landmark
+            surges = max(sums[surge:dive]) >= surge_chars
+            in_the_running = surges or has_heading or bool(landmark) and has_one_landmark
             rank = (in_the_running, bool(landmark), bool(landmark) and landmark.tag == "article")
-            weight = (running[dive] - running[surge]) * (HEADING_BONUS if has_heading else 1)
+            weight, containers = running[dive] - running[surge], {lines[index].container for index in weighty}
             if landmark:
                 surge -= _few_links(lines[max(surge - window_lines, 0) : surge][::-1])
                 dive += _few_links(lines[dive : dive + window_lines])
-            stretches.append(_Stretch(rank, weight, landmark if rank[-1] else None, lines[surge:dive]))
-    best = max(stretches, key=lambda stretch: (stretch.rank, stretch.weight), default=None)
-    return [line.text for stretch in stretches if stretch.belongs_with(best) for line in stretch.lines if line.text]
+            stretches.append(_Stretch(rank, weight, surges, has_heading, containers, lines[surge:dive]))
+    return [line.text for stretch in _article(stretches) for line in stretch.lines if line.text]
+
+
+def _article(stretches: list[_Stretch]) -> list[_Stretch]:
+    """The anchor with all of its landmark, or else with all from the first to the last surge in its container.
+
+    Stretches of the same rank elsewhere join as its peers. Those after it all join if together they outweigh it,
+    for then the article is spread over boxes that nothing encloses.
+    """
+    if not stretches:
+        return []
+    at, anchor = max(enumerate(stretches), key=lambda numbered: numbered[1].claim)
+    within = {index for index, own in enumerate(stretches) if own.containers & anchor.containers}
+    sure = [index for index in within if index == at or anchor.rank[1] or stretches[index].surges]
+    kept = within.intersection(range(min(sure), max(sure) + 1))
+    rivals = {index for index, own in enumerate(stretches) if own.rank[0] and own.rank == anchor.rank} - kept
+    later = {index for index in rivals if index > at}
+    if sum(stretches[index].weight for index in later) > anchor.weight:
+        kept |= later
+    kept |= {index for index in rivals if stretches[index].is_peer_of(anchor)}
+    return [stretches[index] for index in sorted(kept)]
 
 
 def _few_links(adjoining: list[Line]) -> int:
@@ -147,12 +179,12 @@ def strip_markup(source: str, window_lines: int) -> list[Line]:
     """The page as lines, without tags, scripts, styles and the elements that are marked as furniture."""
     lines, pieces, linked = [], [], []
     inside = Counter()
-    landmarks, stripped = [None], None
+    landmarks, stripped, outer_box = [None], None, None
 
     def end_line(blanks: int) -> None:
         if words := "".join(pieces).split():
             weight = sum(map(len, words)) - (0 if inside["h1"] else sum(map(len, "".join(linked).split())))
-            lines.append(Line(" ".join(words), weight, landmarks[-1], inside["h1"] > 0))
+            lines.append(Line(" ".join(words), weight, landmarks[-1], inside["h1"] > 0, landmarks[-1] or outer_box))
         pieces.clear()
         linked.clear()
         # A heading belongs to what follows it, however the two are boxed.
@@ -176,6 +208,8 @@ def strip_markup(source: str, window_lines: int) -> list[Line]:
                 end_line(0 if within_article else _gap(item, window_lines))
             if item.tag in _LANDMARKS and not within_article:
                 landmarks = [*landmarks[-2:], item] if step > 0 else landmarks[:-1] or [None]
+            if item.tag in _BOXES and outer_box in (None, item):
+                outer_box = item if step > 0 else None
             inside[item.tag] += step
     end_line(window_lines)
     return lines

@@ -57,6 +57,20 @@ def test_text_between_two_surges_is_kept_without_the_menu_that_parts_them():
     ]
 
 
+@pytest.mark.parametrize(("wrapper", "boxes"), [("main", 1), ("main", 9), ("div", 1), ("section", 9), ("body", 9)])
+def test_a_headed_article_is_kept_across_sibling_boxes(wrapper, boxes):
+    more = f"<div><p>{THIRD}</p><p>{FIRST}</p></div>" * boxes
+    page = f"<{wrapper}><div>{ARTICLE}</div>{more}<div>{MENU}</div></{wrapper}><div>Imprint</div>"
+    assert extract(page) == EXPECTED + [THIRD, FIRST] * boxes
+
+
+@pytest.mark.parametrize("wrapper", ["main", "div", "body"])
+def test_links_in_the_middle_do_not_end_a_headed_article(wrapper):
+    links = '<p><a href="/">Elsewhere</a></p>' * 3
+    page = f"<{wrapper}>{ARTICLE}{links}<h2>Later</h2>{links}<p>{THIRD}</p></{wrapper}>"
+    assert extract(page) == [*EXPECTED, "Later", THIRD]
+
+
 def test_references_and_white_space():
     page = "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600; <b>bo</b>ld 1 < 2 &amp;lt; </p><p>x<br>y</article>"
     assert extract(page) == ["a&b <p> é😀 bold 1 < 2 &lt;", "x", "y"]
