@@ -13,9 +13,8 @@ from gridshare.sources.files import output_folder
 # A third of the labels is never learnt from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
-# The mix to train on, by language, and its size as a share of the corpus. No document is repeated.
+# The mix to train on, by language. It is as large as the scarcest language allows without repeating a document.
 MIX_TARGETS = {"en": 0.46, "de": 0.2, "fr": 0.2, "es": 0.14}
-MIX_BUDGET = 0.6
 MIX_MAX_RATE = 1.0
 MIX_MAX_EXAMPLES = 12_000
 
@@ -120,7 +119,7 @@ def target_mix(docs: DataFrame, data_dir: str) -> tuple[mixing.DomainModel, Data
     reviewed = read_table(docs.sparkSession, data_dir, "labels").selectExpr("doc_id", "true AS label")
     sample = labelled_sample(docs.select("doc_id", "text", "lang"), reviewed, MIX_MAX_EXAMPLES)
     model = mixing.fit_domain_model(sample.selectExpr("doc.text", "doc.lang AS domain"), list(MIX_TARGETS))
-    return model, mixing.mixing_rates(docs, model, MIX_TARGETS, MIX_BUDGET, MIX_MAX_RATE)
+    return model, mixing.mixing_rates(docs, model, MIX_TARGETS, budget=None, max_rate=MIX_MAX_RATE)
 
 
 def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:

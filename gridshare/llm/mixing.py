@@ -91,7 +91,7 @@ def mixing_rates(
     docs: DataFrame,
     model: DomainModel,
     targets: Mapping[str, float],
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     seed: int = 0,
@@ -102,21 +102,29 @@ def mixing_rates(
     Rates lie between 0 and ``max_rate``. They are fitted until every domain's expected tokens are within
     ``tolerance`` times the whole mix of their target, or, if the bounds rule that out, until the squared error stops
     falling; a warning then gives the shares reached. Repeated rows all count, and share their rate and draw.
+
+    A ``budget`` of None makes the mix as large as its scarcest domain allows. That starts as the least over domains of
+    ``max_rate`` times share over target, and falls as far as thinning other documents takes from that domain too.
     """
     weights = np.array([targets.get(domain, 0.0) for domain in model.domains], float)
-    if weights.min() < 0 or not weights.sum() or budget <= 0 or max_rate <= 0:
+    if weights.min() < 0 or not weights.sum() or budget is not None and budget <= 0 or max_rate <= 0:
         raise ValueError("Targets must not be negative, and their sum, the budget and the rate limit must be positive")
+    shares, start = weights / weights.sum(), float(min(budget or max_rate, max_rate))
     with Scratch() as scratch:
-        rows = scratch.store(domain_posteriors(docs, model).withColumn("rate", F.lit(float(min(budget, max_rate)))))
+        rows = scratch.store(domain_posteriors(docs, model).withColumn("rate", F.lit(start)))
         overlap = _overlap(rows, len(weights))
-        wanted = budget * overlap.sum() * weights / weights.sum()
+        size = (budget or max_rate) * overlap.sum()
         # Errors are measured in the metric of the inverse overlap, in which a step of length one cannot overshoot.
         metric = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
-        reached, steps, previous = min(budget, max_rate) * overlap.sum(axis=1), [], np.inf
-        while np.abs(error := reached - wanted).max() > tolerance * wanted.sum():
-            loss = error @ metric @ error
+        reached, steps, previous = start * overlap.sum(axis=1), [], np.inf
+        while size:
+            if budget is None:
+                size = min(size, (reached[shares > 0] / shares[shares > 0]).min() or size)
+            if np.abs(error := reached - size * shares).max() <= tolerance * size:
+                break
+            loss = error @ metric @ error / size**2
             if loss > 0.99 * previous or not loss:
-                log.warning("The targets are out of reach: %s get %s", model.domains, reached / wanted.sum())
+                log.warning("The targets are out of reach: %s get %s", model.domains, reached / size)
                 break
             if len(steps) == STEPS_PER_STORE:
                 rows, steps = scratch.replace(_stepped(rows, steps, max_rate)), []

@@ -72,12 +72,37 @@ def test_no_python_runs_on_the_documents(docs, model):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize(("counts", "kept"), [((380, 45, 45, 30), 0.06 / 0.14), ((230, 100, 100, 70), 1.0)])
+def test_the_job_gives_the_largest_mix_that_has_the_target_shares(spark, tmp_path, caplog, counts, kept):
+    rng, names = random.Random(3), list(jobs.MIX_TARGETS)
+    languages = enumerate(np.repeat(range(4), counts).tolist())
+    texts = [(doc_id, prose(rng, 80, SYLLABLES[4 * own : 4 * own + 4]), names[own]) for doc_id, own in languages]
+    corpus = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = jobs.mix_domains(spark, str(tmp_path)).collect()
+    size = sum(row.rate for row in rows)
+    shares = {name: sum(row.rate * row[f"p_{name}"] for row in rows) / size for name in names}
+    assert shares == pytest.approx(jobs.MIX_TARGETS, abs=1e-3)
+    assert size / len(rows) == pytest.approx(kept, rel=1e-2)
+    assert max(row.copies for row in rows) == 1 and "out of reach" not in caplog.text
+
+
+def test_a_derived_budget_meets_the_targets_where_documents_straddle_domains(docs, model):
+    rows = mixing_rates(docs, model, TARGETS, budget=None, max_rate=1.0).collect()
+    reached, supply = tokens_by_domain(rows, lambda row: row.rate), tokens_by_domain(rows, lambda row: 1)
+    assert reached / reached.sum() == pytest.approx([0.3, 0.3, 0.4], abs=1e-3)
+    assert reached[0] > supply[0] / 2
+
+
 def test_languages_of_the_sample_corpus(spark, medium_region):
     languages = dict(read_rows(medium_region, "documents", "doc_id", "lang"))
     labelled = dict(read_rows(medium_region, "labels", "doc_id", "quality"))
     rows = jobs.mix_domains(spark, medium_region).collect()
     assert len(rows) == len(languages)
     assert np.mean([row.domain == languages[row.doc_id] for row in rows if row.doc_id not in labelled]) > 0.95
-    size = jobs.MIX_BUDGET * sum(row.n_tokens for row in rows)
+    size = sum(row.n_tokens * row.rate for row in rows)
+    supply = {name: sum(row.n_tokens * row[f"p_{name}"] for row in rows) for name in jobs.MIX_TARGETS}
+    assert size == pytest.approx(min(supply[name] / share for name, share in jobs.MIX_TARGETS.items()), rel=0.02)
     shares = {name: sum(row.n_tokens * row.rate * row[f"p_{name}"] for row in rows) / size for name in jobs.MIX_TARGETS}
     assert shares == pytest.approx(jobs.MIX_TARGETS, abs=1e-3)
