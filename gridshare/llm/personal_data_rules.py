@@ -5,6 +5,7 @@ are Java regular expressions. Their possessive repeats and look-behinds keep the
 """
 
 from collections.abc import Mapping
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -65,6 +66,9 @@ class Proposer(NamedTuple):
 
 _DIGITS = tuple("0123456789")
 
+# Every address has a plain "@" or a form of ``_AT``, however its dots are written.
+_AT_NEEDLES = ("@", " at ", " AT ", *map("".join, product("aA", "tT", "])}")))
+
 PROPOSERS = (
     Proposer(
         "email",
@@ -78,7 +82,7 @@ PROPOSERS = (
     Proposer(
         "email",
         rf"(?<![\w.%+-])[\w.%+-]++(?:{_AT}|@){_LABEL}(?:(?:{_DOT}|\.){_LABEL})++",
-        ("at]", "at)", "at}", "AT]", "AT)", " @ ", " dot ", " DOT ", "dot]", "dot)"),
+        _AT_NEEDLES,
     ),
     Proposer("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?+\p{XDigit}{1,4}+){2,7}+(?![\w:])", (":",)),
     Proposer("card", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])", _DIGITS),

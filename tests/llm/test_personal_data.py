@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from gridshare.llm import personal_data
 from gridshare.llm.corpus import keyed_texts
 from gridshare.llm.jobs import find_personal_data
 from gridshare.llm.personal_data import personal_spans, span_lists
@@ -41,6 +42,20 @@ def found_spans(spark, rows):
     return [(texts[row.doc_key], row.spans) for row in span_lists(docs, personal_spans(docs)).collect()]
 
 
+def test_needles_hide_no_disguised_address(spark, monkeypatch):
+    def bracketed(*spellings):
+        return [f"{left}{word}{right}" for word in spellings for left, right in ("[]", "()", "{}")]
+
+    # One made-up address in every disguise.
+    ats = ["@", " @ ", " at ", " AT ", *bracketed("at", "At", "aT", "AT")]
+    dots = [".", " dot ", " DOT ", *bracketed("dot", "Dot", "DOT")]
+    rows = list(enumerate(f"mail: jane{at}example{dot}com" for at in ats for dot in dots))
+    gated = found_spans(spark, rows)
+    monkeypatch.setattr(personal_data, "PROPOSERS", [own._replace(needles=("",)) for own in personal_data.PROPOSERS])
+    assert in_order(gated) == in_order(found_spans(spark, rows))
+    assert all([(span.start, span.end) for span in spans] == [(6, len(text))] for text, spans in gated)
+
+
 def test_base_spans_equal_the_plain_patterns(spark):
     rng = random.Random(0)
     pieces = [*"@@...+-_ ()é😀\n", "a", "b.c", "1", "25", "0255", "256", "1.2.3.4"]
