@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from gridshare.llm import chat, decontamination, line_dedup, mixing, personal_data, quality, simhash, token_shards
 from gridshare.llm.corpus import keyed_texts, labelled_sample, read_table, tokenizer_file
+from gridshare.llm.divergence import source_divergence
 from gridshare.llm.html_text import main_text
+from gridshare.llm.licenses import scan_licenses
 from gridshare.llm.neighbours import nearest_neighbours
 from gridshare.llm.personal_data_rules import BASE_KINDS
+from gridshare.llm.repair import repair_conversations
 from gridshare.sources.files import output_folder
 
 # A third of the labels is never learnt from, so that accuracy can be measured on it.
@@ -108,6 +111,31 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
 
 
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels and how surely it states one, with the count and places of the base phrases."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.selectExpr("*", "filter(detections, found -> found.kind = 'base') AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def repair_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations without blank and repeated turns, edited as little as it takes to make their roles alternate."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of terms is from that of the others in its language, and the terms that it overuses."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The classifier that ``docs`` and the quality labels which are not held out give."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({HELD_OUT})")
