@@ -78,8 +78,12 @@ def decompose(shapes: pa.Array, strip_width: float | None = None, by_ring: bool
     ring apart: inside is then what lies in the shell and in no hole, even where holes overlap or stick out.
     """
     vertices = unpack(shapes)
-    edges = _edges(vertices)
-    hole = _hole_numbers(vertices) if by_ring else np.zeros_like(edges.figure)
+    return fill(_edges(vertices), strip_width, _hole_numbers(vertices) if by_ring else None)
+
+
+def fill(edges: Edges, strip_width: float | None = None, hole: np.ndarray | None = None) -> Trapezoids:
+    """The same for loose edges that close up, figure by figure. With their ``hole`` numbers, it counts by ring."""
+    by_ring, hole = hole is not None, np.zeros_like(edges.figure) if hole is None else hole
     parts, walls, strip_shape, source = _cut_into_strips(edges, strip_width, hole)
     sides = concatenate(parts, walls)
     rising = np.flatnonzero(sides.bottom < sides.top)
@@ -145,13 +149,6 @@ def crosses_itself(shapes: pa.Array) -> np.ndarray:
     return found
 
 
-def by_figure(pieces: Trapezoids, figures: int) -> Iterator[Trapezoids]:
-    """The trapezoids of each figure in turn."""
-    order = np.argsort(pieces.figure, kind="stable")
-    for own in np.split(order, np.searchsorted(pieces.figure[order], np.arange(1, figures))):
-        yield take(pieces, own)
-
-
 class _Heights(NamedTuple):
     figure: np.ndarray
     y: np.ndarray

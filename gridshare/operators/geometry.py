@@ -1,4 +1,4 @@
-"""Jobs on the shapes of one polygon layer: measuring, repairing, cutting up and merging."""
+"""Jobs on the shapes of one polygon layer: measuring and merging."""
 
 from collections.abc import Iterator
 
@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions import trapezoids
-from gridshare.functions.arrays import Polygon, expand, pack, shape_slices, slices
+from gridshare.functions.arrays import expand, pack, slices
 from gridshare.functions.outline import outline
-from gridshare.functions.shapes import HAS_GROUND, SHAPE, VERTEX_COUNT, area, area_and_point, once_per_row
-from gridshare.functions.sweep import Trapezoids, by_figure, decompose, merge_crowded, take, union, x_at
+from gridshare.functions.shapes import HAS_GROUND, SHAPE, area, area_and_point
+from gridshare.functions.sweep import Trapezoids, decompose, merge_crowded, take, union, x_at
 from gridshare.operators.tiling import one_polygon_per_row, share_out
-from gridshare.session import parallel_tasks
-
-MAX_VERTICES = 256
 
 
 def with_area(layer: DataFrame, name: str = "area_sqm") -> DataFrame:
@@ -33,46 +30,6 @@ def with_interior_point(layer: DataFrame, area_name: str = "area_sqm") -> DataFr
     return measured.selectExpr(*layer.columns, f"_measures.area AS {area_name}", "_measures.x", "_measures.y")
 
 
-def make_valid(layer: DataFrame) -> DataFrame:
-    """Redraw each shape without crossing edges around the same inside; a bow tie becomes two touching polygons."""
-
-    def redraw(shapes: pa.Array) -> pa.Array:
-        merged = (own for part in shape_slices(shapes) for own in by_figure(union(decompose(part)), len(part)))
-        return pack([outline(pieces) if shape.is_valid else None for shape, pieces in zip(shapes, merged)])
-
-    return layer.withColumn("shape", once_per_row(redraw, SHAPE, "shape"))
-
-
-def subdivide(layer: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
-    """One row per piece: single polygons of at most ``max_vertices`` that cover the same ground, attributes repeated.
-
-    Polygons within the limit pass unchanged and never leave the JVM.
-    """
-    if max_vertices < 5:
-        raise ValueError("A piece needs room for at least 5 vertices")
-
-    def cut_up(shapes: pa.Array) -> pa.Array:
-        cut = (own for part in shape_slices(shapes) for own in by_figure(decompose(part), len(part)))
-        return pack([list(_small_polygons(pieces, max_vertices)) for pieces in cut])
-
-    polygons, too_large = one_polygon_per_row(layer), F.expr(f"{VERTEX_COUNT} > {max_vertices}")
-    large = polygons.where(too_large).repartition(parallel_tasks(layer.sparkSession))
-    pieces = large.withColumn("shape", once_per_row(cut_up, SHAPE, "shape"))
-    return polygons.where(~too_large).unionByName(one_polygon_per_row(pieces))
-
-
-def _small_polygons(pieces: Trapezoids, max_vertices: int) -> Iterator[Polygon]:
-    """Halve a set of trapezoids across its longer side until its polygons are small enough."""
-    if len(pieces.figure) <= max_vertices:
-        polygons = outline(pieces)
-        if all(sum(map(len, polygon)) <= max_vertices for polygon in polygons):
-            yield from polygons
-            return
-    x, y = x_at(pieces.left, pieces.bottom), pieces.bottom
-    for half in np.array_split(np.argsort(x if np.ptp(x) > np.ptp(y) else y, kind="stable"), 2):
-        yield from _small_polygons(take(pieces, half), max_vertices)
-
-
 def dissolve(layer: DataFrame, tile_size: float) -> DataFrame:
     """The union of a whole layer, as one ``shape`` for each square (``tile_x``, ``tile_y``) that holds any of it."""
     pieces = _tile_pieces(layer.select(F.lit("").alias("zone"), "shape"), tile_size)

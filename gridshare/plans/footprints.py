@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.functions.shapes import BOUNDS, HAS_GROUND, VERTICES, is_self_crossing
+from gridshare.functions.shapes import BOUNDS, HAS_GROUND, VERTICES
 from gridshare.operators.clusters import point_clusters
-from gridshare.operators.geometry import make_valid, with_area, with_interior_point
+from gridshare.operators.geometry import with_area, with_interior_point
 from gridshare.operators.groups import partition_totals, summarize
 from gridshare.operators.ordering import assign_row_ids
+from gridshare.operators.redrawing import make_valid, self_crossing
 from gridshare.operators.spatial import (
     intersecting_pairs,
     nearest_polygon,
@@ -32,7 +33,7 @@ def number_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redraw self-crossing footprints, whose lobes cancel in their area, and give the area before and after."""
-    crossing = _outlines(spark, data_dir).where(is_self_crossing("shape"))
+    crossing = self_crossing(_outlines(spark, data_dir))
     return with_area(make_valid(with_area(crossing, "original_area_sqm")), "repaired_area_sqm")
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridshare.functions.shapes import VERTEX_COUNT
 from gridshare.operators.apportion import classify, split_area_by_use
 from gridshare.operators.clusters import touching_groups
-from gridshare.operators.geometry import MAX_VERTICES, dissolve, subdivide, with_area
+from gridshare.operators.geometry import dissolve, with_area
 from gridshare.operators.groups import partition_totals, summarize, sums_or_zero
+from gridshare.operators.redrawing import MAX_VERTICES, subdivide
 from gridshare.operators.spatial import overlap_areas, self_overlap_areas
 from gridshare.settings import SLIVER_SQM
 from gridshare.sources.files import output_folder
@@ -40,7 +41,7 @@ def subdivide_land_use(spark: SparkSession, data_dir: str, max_vertices: int = M
         "max_vertices": f"max({VERTEX_COUNT})",
         "area_sqm": "sum(area_sqm)",
     }
-    return summarize(stage(pieces, "landuse_subdivided"), ["objectid", "desc2020"], per_polygon)
+    return materialize(summarize(stage(pieces, "landuse_subdivided"), ["objectid", "desc2020"], per_polygon))
 
 
 def dissolve_study_area(spark: SparkSession, data_dir: str, tile_size: float = 1000.0) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 
 from gridshare.functions.shapes import SHAPE
 from gridshare.operators import tiling
-from gridshare.operators.geometry import dissolve, subdivide, with_interior_point
+from gridshare.operators.geometry import dissolve, with_interior_point
 from gridshare.operators.placement import enrich_buildings, place_index
+from gridshare.operators.redrawing import subdivide
 from gridshare.plans.footprints import repair_footprints
 from gridshare.plans.land_use import dissolve_study_area, subdivide_land_use
 from gridshare.plans.layers import dissolve_tracts

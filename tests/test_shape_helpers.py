@@ -37,6 +37,10 @@ def as_one_figure(pieces):
     return pieces._replace(figure=np.zeros_like(pieces.figure))
 
 
+def by_figure(pieces, figures):
+    return [sweep.take(pieces, pieces.figure == figure) for figure in range(figures)]
+
+
 def traced(pieces):
     return [[list(map(tuple, ring.tolist())) for ring in polygon] for polygon in outline(pieces)]
 
@@ -53,7 +57,7 @@ def test_trapezoids_cover_exactly_the_inside_and_the_edges(shape, strip_width):
 def test_ground_by_ring_is_the_shell_less_every_hole_plus_all_edges(polygons, strip_width):
     with mock.patch.object(sweep, "STEP", 64):
         pieces = decompose(arrays.pack([[polygon] for polygon in polygons]), strip_width, by_ring=True)
-    for polygon, own in zip(polygons, sweep.by_figure(pieces, len(polygons)), strict=True):
+    for polygon, own in zip(polygons, by_figure(pieces, len(polygons)), strict=True):
         assert [covered(own, *probe) for probe in PROBES] == [plain.covers([polygon], probe) for probe in PROBES]
 
 
@@ -83,7 +87,7 @@ def test_a_redrawn_shape_has_the_same_inside_and_no_crossings(shape):
 @given(st.lists(shapes, min_size=1, max_size=3))
 def test_shapes_swept_together_in_small_steps_equal_those_swept_alone(batch):
     with mock.patch.object(sweep, "STEP", 16):
-        together = list(sweep.by_figure(union(decompose(arrays.pack(batch))), len(batch)))
+        together = by_figure(union(decompose(arrays.pack(batch))), len(batch))
         assert crosses_itself(arrays.pack(batch)).tolist() == list(map(plain.crosses_itself, batch))
     for shape, pieces in zip(batch, together, strict=True):
         assert plain.area(traced(pieces)) == pytest.approx(total_area(decompose(arrays.pack([shape]))), abs=1e-6)
