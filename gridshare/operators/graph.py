@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gridshare.operators.groups import summarize
+from gridshare.operators.groups import look_up, summarize
 from gridshare.sources.tables import Scratch, materialize, union_all
 
 # The most links that one task holds in memory at a time.
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
         labels = levels.pop()
         for level in reversed(levels):
-            merged = level.join(labels.selectExpr("node AS component", "component AS merged"), "component", "left")
+            merged = look_up(scratch.store(level), scratch.store(labels).toDF("component", "merged"), "component")
             labels = merged.selectExpr("node", "coalesce(merged, component) AS component")
         return materialize(labels)
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from gridshare.session import shuffle_partitions
 
+# A group of up to this many rows is never worth spreading over tasks.
+TINY_GROUP = 40
+
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     """SQL expressions with their aliases, ready for ``selectExpr``."""
@@ -57,17 +60,36 @@ def partition_totals(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str
     salted. Any other group is tiny or holds less than half of an average partition, so a window takes care of it.
     ``df`` is read twice.
     """
-    tasks = shuffle_partitions(df.sparkSession)
-    apart = {"_hot_rows": "count(*)"} | {f"_hot_{name}": aggregate for name, aggregate in aggregates.items()}
-    worth_spreading = summarize(df, keys, apart).where(f"_hot_rows > {10 * tasks}")
-    largest = worth_spreading.orderBy(F.desc("_hot_rows"), *keys).limit(2 * tasks)
-    salt = F.when(F.isnotnull("_hot_rows"), _row_salt(df, 4 * tasks))
+    largest = largest_groups(df, keys, {f"_hot_{name}": aggregate for name, aggregate in aggregates.items()})
+    salt = F.when(F.isnotnull("_hot_rows"), _row_salt(df, 4 * shuffle_partitions(df.sparkSession)))
     salted = join_groups(df, F.broadcast(largest), keys, "left").withColumn("_salt", salt)
     window = f"OVER (PARTITION BY {', '.join(keys)}, _salt)"
     totals = {name: f"if(_salt IS NULL, {aggregate} {window}, _hot_{name})" for name, aggregate in aggregates.items()}
     return salted.selectExpr(*df.columns, *named(totals))
 
 
+def look_up(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Left-join ``facts``, which have one row per ``key``, without sending the rows of a hot key to one task.
+
+    The facts of the most frequent keys, at most two per shuffle partition, are broadcast, and their rows are scattered
+    in the join that serves the other keys. Both tables are read twice.
+    """
+    values = [name for name in facts.columns if name != key]
+    largest = largest_groups(rows, [key], {})
+    hot_facts = facts.join(F.broadcast(largest), key, "left_semi").select(key, F.struct(*values).alias("_hot"))
+    hot = largest.join(hot_facts, key, "left")
+    slot = F.when(F.isnull("_hot_rows"), F.xxhash64(key)).otherwise(F.xxhash64(*rows.columns))
+    scattered = rows.join(F.broadcast(hot), key, "left").withColumn("_slot", slot)
+    joined = scattered.join(facts.withColumn("_slot", F.xxhash64(key)), [key, "_slot"], "left")
+    return joined.select(*rows.columns, *(F.coalesce(f"_hot.{name}", name).alias(name) for name in values))
+
+
+def largest_groups(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """At most two groups per shuffle partition that are worth spreading, with ``_hot_rows`` and some aggregates."""
+    counted = summarize(df, keys, {"_hot_rows": "count(*)", **aggregates}).where(f"_hot_rows > {TINY_GROUP}")
+    return counted.orderBy(F.desc("_hot_rows"), *keys).limit(2 * shuffle_partitions(df.sparkSession))
+
+
 def _row_salt(df: DataFrame, ways: int) -> Column:
     """A salt that depends on the row alone, so that a retried task deals its rows out the same way."""
     return F.pmod(F.xxhash64(*df.columns), F.lit(ways))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,15 @@ def on_one_machine(spark: SparkSession) -> bool:
 def parallel_tasks(spark: SparkSession) -> int:
     """How many tasks to deal evenly sized work out to: one per shuffle partition, or per core on a single machine."""
     return spark.sparkContext.defaultParallelism if on_one_machine(spark) else shuffle_partitions(spark)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, Spark frees the shuffle files of each query as soon as it ends."""
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
