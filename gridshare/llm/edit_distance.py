@@ -1,9 +1,74 @@
 """Tells whether two texts are within a number of edits, quickly where they are mostly alike."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _ANCHOR_CHARS = 10
 
+# Pairs that differ within this many code points are measured side by side, if there are enough of them to pay.
+_SHORT_CHARS = 256
+_MANY_PAIRS = 512
+
+
+class SimilarityTest:
+    """Tells for many pairs of numbered texts at once whether one less edit distance over length reaches a minimum."""
+
+    def __init__(self, texts: Sequence[str], min_similarity: float) -> None:
+        self._texts, self._slack = texts, 1 - min_similarity
+        self._sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self._starts = np.cumsum(self._sizes) - self._sizes + _SHORT_CHARS
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        narrow = codes.astype(np.min_scalar_type(codes.max(initial=0)))
+        self._windows = sliding_window_view(np.pad(narrow, _SHORT_CHARS), _SHORT_CHARS)
+
+    def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pairs = np.stack([a, b])
+        starts, sizes = self._starts[pairs], self._sizes[pairs]
+        allowed = np.floor(self._slack * sizes.max(axis=0) + 1e-9).astype(np.int64)
+        head = np.minimum(np.not_equal(*self._windows[starts]).argmax(axis=1), sizes.min(axis=0))
+        starts, sizes = starts + head, sizes - head
+        tail = np.not_equal(*self._windows[starts + sizes - _SHORT_CHARS])[:, ::-1].argmax(axis=1)
+        sizes = sizes - np.minimum(tail, sizes.min(axis=0))
+
+        similar = sizes.max(axis=0) <= allowed
+        undecided = ~similar
+        short = np.flatnonzero(undecided & (sizes.max(axis=0) <= _SHORT_CHARS))
+        if len(short) >= _MANY_PAIRS:
+            similar[short] = edit_distances(*self._windows[starts[:, short]], *sizes[:, short]) <= allowed[short]
+            undecided[short] = False
+        for pair in np.flatnonzero(undecided):
+            similar[pair] = within_edits(self._texts[a[pair]], self._texts[b[pair]], int(allowed[pair]))
+        return similar
+
+
+def edit_distances(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """Like ``edit_distance``, for all rows of two tables of code points at once, 64 places of ``a`` at a time."""
+    steps, one = b_sizes.max(), np.uint64(1)
+    grown, shrunk = np.ones((steps, len(a)), np.uint8), np.zeros((steps, len(a)), np.uint8)
+    distance = np.where(b_sizes == 0, a_sizes, b_sizes)
+    for first in range(0, a_sizes.max(), 64):
+        band = np.ascontiguousarray(a[:, first : first + 64])
+        in_text = _as_bits(np.arange(first, first + 64) < a_sizes[:, None])
+        rises, falls = ~np.zeros(len(a), np.uint64), np.zeros(len(a), np.uint64)
+        for step in range(steps):
+            matches = _as_bits(band == b[:, step, None]) | falls | shrunk[step]
+            level = ((matches & rises) + rises) ^ rises | matches
+            grows, shrinks = falls | ~(level | rises), rises & level
+            grows, grown[step] = grows << one | grown[step], grows >> np.uint64(63)
+            shrinks, shrunk[step] = shrinks << one | shrunk[step], shrinks >> np.uint64(63)
+            rises, falls = shrinks | ~(level | grows), grows & level
+            ended = np.flatnonzero(b_sizes == step + 1)
+            distance[ended] += np.bitwise_count(rises[ended] & in_text[ended])
+            distance[ended] -= np.bitwise_count(falls[ended] & in_text[ended])
+    return distance
+
+
+def _as_bits(flags: np.ndarray) -> np.ndarray:
+    return np.packbits(flags.ravel(), bitorder="little").view("<u8")
+
 
 def within_edits(a: str, b: str, allowed: int) -> bool:
     """Whether at most ``allowed`` insertions, deletions and substitutions of code points turn one into the other."""

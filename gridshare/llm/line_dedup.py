@@ -1,18 +1,14 @@
 """Removes lines that repeat across a corpus, exactly or with small edits, and keeps the first of each group.
 
-Distinct normalised lines get a SimHash of their four-byte grams. If two fingerprints differ in at most ``d`` bits,
-then of ``d + m`` blocks of bits at least ``m`` agree, so joining on every choice of ``m`` blocks misses no pair. But
-a few edits can flip many more bits, so lines also count as close if they share a bucket of MinHashes. Edit distance
-has the last word.
-
-A line with thousands of variants would make millions of pairs. So first only a spanning forest of the close pairs is
-verified, and then only those close pairs that are not yet connected. The groups are the same as from all pairs.
+Distinct normalised lines get a SimHash, and a join on pigeonhole blocks connects close ones into *neighbourhoods*: see
+``line_hashes``. Only the lines of a neighbourhood have their texts fetched and shuffled. There, edit distance decides
+every close pair that is not connected yet. Neither step passes on more rows than it has lines, however many variants
+a line or a template has.
 """
 
 import math
 import string
-from collections.abc import Callable, Iterator
-from itertools import combinations
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,255 +17,155 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.functions.arrays import expand, ranges
-from gridshare.llm.batches import SLICE_BYTES, as_bytes, distinct_by_owner, majority_bits, map_texts, mix, text_slices
-from gridshare.llm.corpus import DOC_KEY_TYPE, keyed_texts, wrapped_once
-from gridshare.llm.edit_distance import within_edits
+from gridshare.functions.arrays import expand
+from gridshare.llm.batches import SLICE_BYTES, as_bytes, join_texts, map_texts, text_slices
+from gridshare.llm.corpus import keyed_texts, wrapped_once
+from gridshare.llm.edit_distance import SimilarityTest
+from gridshare.llm.hash_filter import hash_filter
+from gridshare.llm.line_hashes import BITS, MAX_DISTANCE, as_words, close_forest, distances, line_fingerprints
 from gridshare.llm.linking import SpanningForest, with_tiles
-from gridshare.llm.minhash import MIN_AGREEING, byte_rows, shared_buckets
-from gridshare.operators.graph import with_component
-from gridshare.operators.groups import summarize
-from gridshare.session import parallel_tasks
+from gridshare.operators.graph import connected_components, with_component
+from gridshare.operators.groups import look_up, partition_totals, summarize
+from gridshare.operators.ordering import pick_one
+from gridshare.session import freeing_shuffles, parallel_tasks
 from gridshare.sources.tables import Scratch, materialize
 
-TILE_ROWS = 500_000
+# About the most fingerprints, and the most texts, that a task compares at a time.
+TILE_ROWS = 250_000
+TILE_LINES = 20_000
 
-_ALL_BITS = (1 << 64) - 1
-_MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_LINE = ["digest", "fingerprint"]
+_PLACE = "struct(doc_id, text_hash, position)"
+_MARKS = (string.punctuation + "\t\v\f\r").encode()
+_MARKS_TO_SPACES = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = 5, min_similarity: float = 0.8, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    min_similarity: float = 0.8,
+    exact: bool = False,
+    tile_rows: int = TILE_ROWS,
+    tile_lines: int = TILE_LINES,
 ) -> DataFrame:
     """``doc_id``, the ``text`` without its repeated lines, ``n_lines`` before and ``n_removed``.
 
     Lines end at line feeds. They are compared in lower case, with runs of ASCII punctuation and white space as one
-    space. Two lines link if one less their edit distance over the longer length is at least ``min_similarity``. Such a
-    pair is sure to be found if its fingerprints differ in at most ``max_distance`` bits, and else with the probability
-    that ``minhash`` states. Of each connected group, the first occurrence by ``doc_id`` (nulls first) and position
-    stays. Lines of nothing but punctuation and white space always stay. A null text stays null, and a row that repeats
-    both id and text is returned once.
+    space. Two lines link if their fingerprints are close and one less their edit distance over the longer length is at
+    least ``min_similarity``. With ``exact`` the fingerprints are ignored, which loses no link but takes quadratic time.
+    Of each connected group, the first occurrence by ``doc_id`` (nulls first), text hash and position stays. Lines of
+    nothing but punctuation and white space always stay.
+
+    A null text stays null, texts and lines of any length are compared whole, and a row that repeats both id and text
+    is returned once. An empty table gives no rows. Other columns are ignored, and tile sizes never affect results.
     """
-    with Scratch() as scratch:
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    with Scratch() as scratch, freeing_shuffles(docs.sparkSession):
         occurrences = scratch.store(_occurrences(docs))
-        distinct = summarize(occurrences, _LINE, {"first": "min(struct(doc_key, position, place))", "uses": "count(*)"})
+        facts = {"first": f"min({_PLACE})", "uses": "count(*)", "size": "max(size)", "fingerprint": "min(fingerprint)"}
+        distinct = summarize(occurrences, ["digest"], facts)
         lines = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-        grouped = _similar_lines(docs, lines, scratch, max_distance, min_similarity, tile_rows)
-        keepers = scratch.store(summarize(grouped, ["component"], {"keeper": "min(first)"}))
-        fuzzy = grouped.join(keepers, "component").select(*_LINE, "keeper")
-        exact = lines.where("uses > 1").select(*_LINE, "first")
-        repeated = scratch.store(summarize(fuzzy.union(exact), _LINE, {"keeper": "min(keeper)"}))
-        surplus = occurrences.join(repeated, _LINE).where("doc_key != keeper.doc_key OR position != keeper.position")
-        removals = materialize(summarize(surplus, ["doc_key"], {"removed": "collect_set(position)"}))
-
-    marked = wrapped_once(docs.select("doc_id", "text")).join(removals, "doc_key", "left")
-    split = marked.selectExpr("doc.*", "removed", r"split(doc.text, '\n') AS lines")
-    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at]), '\n')"
-    return split.selectExpr(
-        "doc_id",
-        f"if(removed IS NULL, text, {kept}) AS text",
-        "bigint(if(text IS NULL, 0, size(lines))) AS n_lines",
-        "bigint(if(removed IS NULL, 0, size(removed))) AS n_removed",
-    )
+        if exact:
+            near = lines.withColumn("neighbourhood", F.lit(0))
+        else:
+            close = connected_components(close_forest(lines, min_similarity, tile_rows, scratch))
+            near = scratch.store(lines.join(close.toDF("line_id", "neighbourhood"), "line_id"))
+        texts = _with_texts(near, docs, scratch)
+        links = scratch.store(similar_forest(texts, min_similarity, BITS if exact else MAX_DISTANCE, tile_lines))
+
+        grouped = scratch.store(with_component(near.select("digest", "first", "line_id"), "line_id", links, "group"))
+        fuzzy = partition_totals(grouped, ["group"], {"keeper": "min(first)"}).select("digest", "keeper")
+        copied = lines.where("uses > 1").select("digest", "first")
+        keepers = scratch.store(summarize(fuzzy.union(copied), ["digest"], {"keeper": "min(keeper)"}))
+        surplus = look_up(occurrences.drop("fingerprint", "size"), keepers, "digest").where(f"{_PLACE} != keeper")
+        keys = ["struct(doc_id, text_hash) AS doc_key"]
+        removals = materialize(summarize(surplus, keys, {"removed": "collect_set(position)"}))
+    return _without(docs, removals)
 
 
 def normalise(lines: pa.Array) -> list[bytes]:
     """The lines in lower case, as words without ASCII punctuation that single spaces join."""
-    return [b" ".join(line.translate(_MARKS_TO_SPACES).split()) for line in as_bytes(pc.utf8_lower(lines))]
-
+    joined, _ = join_texts(as_bytes(pc.utf8_lower(lines)))
+    data = np.frombuffer(joined.translate(_MARKS_TO_SPACES), np.uint8)
+    is_space = data == ord(" ")
+    is_space[1:] &= is_space[:-1].copy()
+    return [line.strip(b" ") for line in data.compress(~is_space).tobytes().split(b"\n")[:-1]]
+
+
+def similar_forest(lines: DataFrame, min_similarity: float, max_distance: int, tile_lines: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the stored lines of each ``neighbourhood`` as all similar pairs would."""
+    tasks = parallel_tasks(lines.sparkSession)
+    shards = max(math.ceil(4 * lines.count() / tile_lines), tasks)
+
+    def verify_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("size", "ascending"), ("line_id", "ascending")]).combine_chunks().to_batches()[0]
+        words, sizes = as_words(tile["fingerprint"]), tile["size"].to_numpy()
+        are_similar = SimilarityTest([line.decode(errors="replace") for line in as_bytes(tile["line"])], min_similarity)
+
+        def are_linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            linked = distances(words, a, b) <= max_distance
+            linked[linked] = are_similar(a[linked], b[linked])
+            return linked
+
+        forest = SpanningForest(len(tile))
+        reach = np.searchsorted(sizes, sizes / min_similarity + 1e-6, "right")
+        forest.link_buckets(np.unique_inverse(tile["neighbourhood"].to_numpy())[1], reach, are_linked, costly=True)
+        a, b = tile["line_id"].to_numpy()[forest.links]
+        return pa.table({"a": a, "b": b})
 
-def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each line's set of four-byte grams, those that overhang its ends included."""
-    sizes = np.array([len(line) + 3 for line in lines], np.int64)
-    fingerprints = [np.empty(0, np.int64)]
-    for start, end in ranges(sizes, SLICE_BYTES // 4):
-        data = b"\n\n\n".join([b"", *lines[start:end], b""])
-        grams = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
-        owners = np.repeat(np.arange(end - start), sizes[start:end])
-        distinct, counts = distinct_by_owner(owners, grams, end - start)
-        fingerprints.append(majority_bits(mix(distinct), counts))
-    return np.concatenate(fingerprints)
+    sharded = lines.selectExpr("*", f"pmod(xxhash64(neighbourhood), {shards}) AS shard")
+    tiles = with_tiles(sharded, ["shard"], "line_id", tile_lines).repartition(tasks, "shard", "tile")
+    return tiles.groupBy("shard", "tile").applyInArrow(verify_tile, "a bigint, b bigint")
 
 
-def pigeonhole_masks(free_bits: int, max_distance: int, wanted_bits: float) -> list[int]:
-    """Masks within ``free_bits``, on one of which any two fingerprints within ``max_distance`` agree.
+def _split_lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines of a batch, each with its row and its position there."""
+    lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
+    return lines.flatten(), *expand(lines.value_lengths().to_numpy())
 
-    Each joins as few blocks as give it ``wanted_bits``, or else half of the free bits.
-    """
-    bits = [1 << bit for bit in range(64) if free_bits >> bit & 1]
-    agreeing = 1
-    while agreeing < max_distance and len(bits) * agreeing / (max_distance + agreeing) < wanted_bits:
-        agreeing += 1
-    blocks = [sum(bits[first :: max_distance + agreeing]) for first in range(max_distance + agreeing)]
-    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
-
-def _split_lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """All lines of a batch, each with its row, its position there, and a hash of that place."""
-    lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
-    row, position = expand(lines.value_lengths().to_numpy())
-    place = batch["doc_key"].field("text_hash").to_numpy()[row] + position
-    return lines.flatten(), row, position.astype(np.int32), place
+def _digests(lines: list[bytes]) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary(), size=len(lines))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line that has a word. Its ``digest`` and ``fingerprint`` together stand for its normalised text."""
+    """Every line that has a word, with a ``digest`` of its normalised text and that text's ``size`` in code points."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 * SLICE_BYTES):
-            raw, row, position, place = _split_lines(batch)
+            raw, row, position = _split_lines(batch)
             lines = normalise(raw)
-            columns = {
-                "doc_key": batch["doc_key"].take(row),
-                "position": position,
-                "place": place,
-                "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
-                "fingerprint": line_fingerprints(lines),
-            }
-            yield pa.record_batch(columns).filter(list(map(bool, lines)))
-
-    schema = f"doc_key {DOC_KEY_TYPE}, position int, place bigint, digest bigint, fingerprint bigint"
-    return map_texts(keyed_texts(docs), describe, schema)
-
-
-def _line_texts(docs: DataFrame) -> DataFrame:
-    """The normalised ``line`` at each place."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 16 * SLICE_BYTES):
-            raw, row, position, place = _split_lines(batch)
-            columns = [batch["doc_key"].take(row), position, place, pa.array(normalise(raw), pa.string())]
-            yield pa.record_batch(columns, ["doc_key", "position", "place", "line"])
-
-    found = map_texts(keyed_texts(docs), fetch, f"doc_key {DOC_KEY_TYPE}, position int, place bigint, line string")
-    return found.selectExpr("struct(doc_key, position, place) AS first", "line").repartition("first").distinct()
-
-
-def _similar_lines(
-    docs: DataFrame, lines: DataFrame, scratch: Scratch, max_distance: int, min_similarity: float, tile_rows: int
-) -> DataFrame:
-    """The lines that are close to another, each with the ``component`` that verified links give it."""
-    texts = scratch.store(lines.join(_line_texts(docs), "first").select("line_id", "line"))
-    buckets = shared_buckets(texts, min_similarity, scratch)
-    forest = _join_blocks(lines.select("line_id", "fingerprint"), _forest, max_distance, tile_rows)
-    forest = scratch.store(forest.union(_join_buckets(buckets, _forest, min_similarity, tile_rows)).distinct())
-    close = scratch.store(lines.join(forest.selectExpr("explode(array(a, b)) AS line_id"), "line_id", "left_semi"))
-    texts = scratch.store(texts.join(close, "line_id", "left_semi"))
-
-    grouped = scratch.store(with_component(close, "line_id", _verified(forest, texts, min_similarity), "part"))
-    pairs = _join_blocks(grouped.select("line_id", "fingerprint", "part"), _across_parts, max_distance, tile_rows)
-    buckets = buckets.join(grouped.select("line_id", "part"), "line_id")
-    pairs = pairs.union(_join_buckets(buckets, _across_parts, min_similarity, tile_rows)).distinct()
-    links = _verified(pairs.exceptAll(forest), texts, min_similarity)
-    for end in "ab":
-        parts = grouped.selectExpr(f"line_id AS {end}", "part")
-        links = links.join(parts, end).withColumn(end, F.col("part")).drop("part")
-    return with_component(grouped, "part", links, "component")
-
-
-def _join_blocks(
-    lines: DataFrame,
-    choose: Callable[[pa.Table, Iterator[np.ndarray]], np.ndarray],
-    max_distance: int,
-    tile_rows: int,
-) -> DataFrame:
-    """The pairs (``a``, ``b``) of line ids that ``choose`` picks, tile by tile, among all with close fingerprints.
-
-    Lines are dealt out by as many blocks as make the tiles small enough, and each task joins on further ones.
-    """
-    count = max(lines.count(), 1)
-    masks = pigeonhole_masks(_ALL_BITS, max_distance, math.log2(8 * count / tile_rows))
-    shards = math.ceil(max(4 * count / tile_rows, parallel_tasks(lines.sparkSession)))
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("line_id")
-        values, mask = tile["fingerprint"].to_numpy().view(np.uint64), masks[tile["mask"][0].as_py()]
-        a, b = tile["line_id"].to_numpy()[np.sort(choose(tile, _close_pairs(values, mask, max_distance)), axis=0)]
-        return pa.table({"a": a, "b": b})
-
-    blocks = F.array(*(F.col("fingerprint").bitwiseAND(int(np.uint64(mask).view(np.int64))) for mask in masks))
-    dealt = lines.select("*", F.posexplode(blocks).alias("mask", "blocks"))
-    sharded = dealt.selectExpr(*lines.columns, "mask", f"pmod(xxhash64(blocks), {shards}) AS shard")
-    tiles = with_tiles(sharded, ["mask", "shard"], "line_id", tile_rows)
-    return tiles.groupBy("mask", "shard", "tile").applyInArrow(search, "a bigint, b bigint")
-
-
-def _join_buckets(
-    buckets: DataFrame,
-    choose: Callable[[pa.Table, Iterator[np.ndarray]], np.ndarray],
-    min_similarity: float,
-    tile_rows: int,
-) -> DataFrame:
-    """The pairs (``a``, ``b``) of line ids that ``choose`` picks, tile by tile, among all with close MinHashes."""
-    shards = math.ceil(max(4 * buckets.count() / tile_rows, parallel_tasks(buckets.sparkSession)))
-
-    def close_pairs(tile: pa.Table) -> Iterator[np.ndarray]:
-        sizes, sketches = tile["size"].to_numpy(), byte_rows(tile["sketch"])
-        for left, step in _equal_keys(tile["bucket"].to_numpy()):
-            left = left[sizes[left] >= min_similarity * sizes[left + step] - 1e-6]
-            left = left[(sketches[left] == sketches[left + step]).sum(axis=1, dtype=np.uint16) >= MIN_AGREEING]
-            if len(left):
-                yield np.stack([left, left + step])
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([(name, "ascending") for name in ("bucket", "size", "line_id")])
-        a, b = np.sort(tile["line_id"].to_numpy()[choose(tile, close_pairs(tile))], axis=0)
-        return pa.table({"a": a, "b": b})
-
-    sharded = buckets.selectExpr("*", f"pmod(xxhash64(bucket), {shards}) AS shard")
-    tiles = with_tiles(sharded, ["shard"], "line_id", tile_rows)
-    return tiles.groupBy("shard", "tile").applyInArrow(search, "a bigint, b bigint")
-
-
-def _equal_keys(keys: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """All pairs of equal sorted keys: for one step after another, the positions whose key recurs that far on."""
-    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-    followers = np.repeat(lasts, np.diff(lasts, prepend=-1)) - np.arange(len(keys))
-    left, step = np.flatnonzero(followers), 1
-    while len(left):
-        yield left, step
-        left, step = left.compress(followers[left] > step), step + 1
-
-
-def _close_pairs(values: np.ndarray, shared: int, max_distance: int) -> Iterator[np.ndarray]:
-    """Every close pair that agrees on the ``shared`` bits, at least once, a few at a time as two rows of positions."""
-    _, sizes = np.unique_counts(values & np.uint64(shared))
-    company = (sizes * sizes).sum() / len(values)
-    for mask in pigeonhole_masks(_ALL_BITS ^ shared, max_distance, math.log2(company / 16)):
-        keys = values & np.uint64(shared | mask)
-        order = np.argsort(keys)
-        ordered = values[order]
-        for left, step in _equal_keys(keys[order]):
-            close = left[np.bitwise_count(ordered[left] ^ ordered[step:][left]) <= max_distance]
-            if len(close):
-                yield order[np.stack([close, close + step])]
-
-
-def _forest(tile: pa.Table, close_pairs: Iterator[np.ndarray]) -> np.ndarray:
-    forest = SpanningForest(len(tile))
-    for a, b in close_pairs:
-        forest.offer(a, b)
-    return forest.links
+            sizes = np.array([len(line.decode(errors="replace")) for line in lines], np.int32)
+            columns = [*batch["doc_key"].take(row).flatten(), position.astype(np.int32), _digests(lines), sizes]
+            names = ["doc_id", "text_hash", "position", "digest", "size", "fingerprint"]
+            yield pa.record_batch([*columns, line_fingerprints(lines)], names).filter(sizes > 0)
 
+    schema = "doc_id bigint, text_hash bigint, position int, digest binary, size int, fingerprint binary"
+    return map_texts(keyed_texts(docs), describe, schema)
 
-def _across_parts(tile: pa.Table, close_pairs: Iterator[np.ndarray]) -> np.ndarray:
-    part = tile["part"].to_numpy()
-    apart = (pairs[:, part[pairs[0]] != part[pairs[1]]] for pairs in close_pairs)
-    return np.concatenate([np.empty((2, 0), np.int64), *apart], axis=1)
 
+def _with_texts(lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each ``line`` from its first occurrence. A bitmap of those places keeps other lines out of the shuffle."""
+    with hash_filter(lines.selectExpr("first.text_hash ^ first.position AS place"), "place") as wanted:
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that are similar enough. Spark's own ``levenshtein`` is quadratic even for a single edit."""
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, 16 * SLICE_BYTES):
+                raw, row, position = _split_lines(batch)
+                places = batch["doc_key"].field("text_hash").to_numpy()[row] ^ position
+                own = normalise(raw.take(wanted.passing(places)))
+                yield pa.record_batch({"digest": _digests(own), "line": pa.array(own, pa.binary())})
 
-    def is_similar(a: str, b: str) -> bool:
-        return within_edits(a, b, math.floor((1 - min_similarity) * max(len(a), len(b)) + 1e-9))
+        texts = pick_one(map_texts(keyed_texts(docs), fetch, "digest binary, line binary"), ["digest"], ["digest"])
+        columns = ("line_id", "neighbourhood", "fingerprint", "size", "line")
+        return scratch.store(texts.join(lines, "digest").select(*columns))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = ((line.decode(errors="replace") for line in as_bytes(batch[f"line_{end}"])) for end in "ab")
-            yield batch.select(["a", "b"]).filter(list(map(is_similar, *lines)))
 
-    for end in "ab":
-        pairs = pairs.join(texts.selectExpr(f"line_id AS {end}", f"line AS line_{end}"), end)
-    return map_texts(pairs, verify, "a bigint, b bigint")
+def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
+    marked = wrapped_once(docs.select("doc_id", "text")).join(removals, "doc_key", "left")
+    split = marked.selectExpr("doc.*", "removed", r"split(doc.text, '\n') AS lines")
+    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at]), '\n')"
+    return split.selectExpr(
+        "doc_id",
+        f"if(removed IS NULL, text, {kept}) AS text",
+        "bigint(if(text IS NULL, 0, size(lines))) AS n_lines",
+        "bigint(if(removed IS NULL, 0, size(removed))) AS n_removed",
+    )

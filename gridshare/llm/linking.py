@@ -1,13 +1,17 @@
 """What self-joins on fingerprints share: bounded tasks for crowded buckets, and links without listing all pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from gridshare.functions.arrays import expand, ranges, run_starts
 from gridshare.operators.groups import summarize
 from gridshare.sources.tables import materialize
 
+_FIRST_STEPS = 8
+_PAIRS_AT_A_TIME = 1 << 14
+
 
 def with_tiles(rows: DataFrame, bucket: Sequence[str], member: str, max_rows: int) -> DataFrame:
     """Add ``tile``, such that any two members of a bucket share one and no tile has much over ``max_rows`` rows.
@@ -55,3 +59,46 @@ class SpanningForest:
             greater, first = np.unique(roots.max(axis=0), return_index=True)
             self._parent[greater] = roots.min(axis=0)[first]
             self._kept.append(links[:, first])
+
+    def link_buckets(
+        self,
+        buckets: np.ndarray,
+        reach: np.ndarray,
+        are_linked: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        costly: bool = False,
+    ) -> None:
+        """Connect every two members of a bucket that ``are_linked``, if the greater is below the lesser's ``reach``.
+
+        Members are compared with their next few neighbours first. That connects the bulk of a crowded bucket, which
+        then need not be compared with itself. A ``costly`` test is spared every pair that is connected already.
+        """
+
+        def compare(a: np.ndarray, b: np.ndarray) -> None:
+            if costly:
+                apart = self.roots(a) != self.roots(b)
+                a, b = a[apart], b[apart]
+            linked = np.flatnonzero(are_linked(a, b))
+            self.offer(a[linked], b[linked])
+
+        keys = np.sort(buckets << 32 | np.arange(len(buckets)))
+        members = keys & 0xFFFFFFFF
+        limit = keys - members + reach.take(members)
+        keys, left = np.pad(keys, (0, _FIRST_STEPS + 1), constant_values=np.iinfo(np.int64).max), np.arange(len(keys))
+        for step in range(1, _FIRST_STEPS + 1):
+            left = left.compress(keys[step:].take(left) < limit.take(left))
+            if not len(left):
+                return
+            compare(members.take(left), members[step:].take(left))
+
+        members = members.compress(np.isin(buckets.take(members), buckets.take(members.take(left))))
+        starts = run_starts(buckets[members])
+        sizes, roots = np.diff(starts, append=len(members)), self.roots(members)
+        is_bulk = roots == np.repeat(roots[starts + sizes // 2], sizes)
+        order = np.lexsort((is_bulk, buckets[members]))
+        members, left, end = members[order], np.flatnonzero(~is_bulk[order]), np.repeat(starts + sizes, sizes)
+        partners = end[left] - left - 1
+        for first, last in ranges(partners, _PAIRS_AT_A_TIME):
+            which, step = expand(partners[first:last])
+            one, other = members[left[first + which]], members[left[first + which] + step + 1]
+            a, b = np.minimum(one, other), np.maximum(one, other)
+            compare(a[b < reach[a]], b[b < reach[a]])

@@ -1,14 +1,22 @@
 import random
+import re
+import string
+import zlib
 from itertools import combinations
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridshare.llm.edit_distance import within_edits
-from gridshare.llm.line_dedup import drop_repeated_lines, normalise, pigeonhole_masks
-from tests.llm.corpora import ODD_ROWS, documents, in_order, least_reachable, prose
+from gridshare.llm import line_dedup
+from gridshare.llm.edit_distance import SimilarityTest, within_edits
+from gridshare.llm.jobs import deduplicate_lines
+from gridshare.llm.line_dedup import drop_repeated_lines
+from gridshare.llm.line_hashes import MAX_DISTANCE, close_forest, line_fingerprints
+from gridshare.llm.linking import SpanningForest
+from gridshare.sources.tables import Scratch
+from tests.llm.corpora import ODD_ROWS, documents, in_order, least_reachable, prose, read_rows
 
 
 def edit_distance(a, b):
@@ -27,14 +35,25 @@ def is_similar(a, b, percent):
     return abs(len(a) - len(b)) <= allowed and spoilt <= 3 * allowed and edit_distance(a, b) <= allowed
 
 
-def brute_force(rows, percent):
+def plain_line(line):
+    return re.sub(f"[{re.escape(string.punctuation + string.whitespace)}]+", " ", line.lower()).strip(" ")
+
+
+def are_close(one, other):
+    """Whether two fingerprints agree on two blocks and differ in few enough bits."""
+    differing = int.from_bytes(one, "little") ^ int.from_bytes(other, "little")
+    agreeing = sum(not differing >> (64 * word + 10 * place) & 1023 for word in range(4) for place in range(6))
+    return agreeing >= 2 and differing.bit_count() <= MAX_DISTANCE
+
+
+def brute_force(rows, percent, exact=True):
     raw = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.split("\n")]
-    normal = normalise(pa.array([line for _, line in raw]))
-    lines = [line.decode() for line in normal]
+    lines = [plain_line(line) for _, line in raw]
+    prints = line_fingerprints([line.encode() for line in lines]).to_pylist()
     links = [
         (a, b)
         for a, b in combinations(range(len(raw)), 2)
-        if lines[a] and lines[b] and is_similar(lines[a], lines[b], percent)
+        if lines[a] and (exact or are_close(prints[a], prints[b])) and is_similar(lines[a], lines[b], percent)
     ]
     kept = [raw[number] for number, least in enumerate(least_reachable(len(raw), links)) if number == least]
     return [(doc_id, "\n".join(line for own, line in kept if own == doc_id)) for doc_id, _ in rows]
@@ -46,14 +65,38 @@ def test_edits_are_counted_exactly(pieces):
     assert within_edits(a, b, edit_distance(a, b)) and not within_edits(a, b, edit_distance(a, b) - 1)
 
 
-@given(st.sets(st.integers(0, 63), max_size=5), st.integers(0, 40))
-def test_close_fingerprints_agree_on_some_mask(flipped, wanted_bits):
-    difference = sum(1 << bit for bit in flipped)
-    assert any(mask and not difference & mask for mask in pigeonhole_masks(2**64 - 1, 5, wanted_bits))
-
-
-@pytest.mark.parametrize(("max_distance", "percent", "tile_rows"), [(5, 80, 500_000), (8, 97, 500_000), (3, 96, 8)])
-def test_equals_brute_force(spark, max_distance, percent, tile_rows):
+@pytest.mark.parametrize("percent", [50, 80])
+def test_many_pairs_at_once_are_judged_like_single_ones(percent):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("ab😀", [9, 1, 1], k=rng.choice([0, 5, 63, 64, 65, 130, 256, 300]))) for _ in range(90)]
+    pairs = list(combinations(texts, 2))
+    expected = [within_edits(a, b, (100 - percent) * max(len(a), len(b)) // 100) for a, b in pairs]
+    assert SimilarityTest(texts, percent / 100)(*np.triu_indices(len(texts), 1)).tolist() == expected
+
+
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 60)), min_size=25, max_size=60), st.integers(1, 60))
+def test_buckets_are_connected_as_by_all_their_pairs(members, reach):
+    buckets, values = np.array(members).T
+    forest, numbers = SpanningForest(len(members)), np.arange(len(members))
+    forest.link_buckets(buckets, numbers + reach, lambda a, b: abs(values[a] - values[b]) < 3)
+    pairs = combinations(range(len(members)), 2)
+    links = [(a, b) for a, b in pairs if buckets[a] == buckets[b] and b < a + reach and abs(values[a] - values[b]) < 3]
+    assert least_reachable(len(members), forest.links.T) == least_reachable(len(members), links)
+
+
+def test_fingerprints_within_22_bits_always_meet(spark):
+    rng, rows = random.Random(0), []
+    places = [64 * word + 10 * place for word in range(4) for place in range(6)]
+    for number, spared in enumerate(combinations(places, 2)):
+        bits, flips = rng.getrandbits(256), sum(1 << place for place in places if place not in spared)
+        rows += [(2 * number + own, (bits ^ flips * own).to_bytes(32, "little"), 50) for own in (0, 1)]
+    lines = spark.createDataFrame(rows, "line_id long, fingerprint binary, size int")
+    with Scratch() as scratch:
+        assert sorted(close_forest(lines, 0.8, 1000, scratch).collect()) == [(n, n + 1) for n in range(0, len(rows), 2)]
+
+
+@pytest.mark.parametrize(("exact", "percent", "tile"), [(False, 80, 20_000), (False, 97, 8), (True, 96, 40)])
+def test_equals_brute_force(spark, exact, percent, tile):
     rng = random.Random(0)
     lines = [prose(rng, 14) for _ in range(8)]
     for _ in range(120):
@@ -62,11 +105,11 @@ def test_equals_brute_force(spark, max_distance, percent, tile_rows):
         place = rng.randrange(len(line))
         lines.append(line[:place] + rng.choice(["", "q", line[place].upper(), "!"]) + line[place + 1 :])
     rows = [(doc_id, "\n".join(rng.choices([*lines, "", "--"], k=5))) for doc_id in range(40)]
-    found = drop_repeated_lines(documents(spark, rows), max_distance, percent / 100, tile_rows)
-    assert in_order(found.select("doc_id", "text").collect()) == in_order(brute_force(rows, percent))
+    found = drop_repeated_lines(documents(spark, rows), percent / 100, exact, tile, tile)
+    assert in_order(found.select("doc_id", "text").collect()) == in_order(brute_force(rows, percent, exact))
 
 
-def test_similar_lines_are_found_however_far_apart_their_fingerprints_are(spark):
+def test_the_exact_mode_finds_similar_lines_however_far_apart_their_fingerprints_are(spark):
     rng, rows = random.Random(2), []
     for number in range(60):
         # Made-up lines, each with a copy that has a fifth replaced or cut off, or a typo in every 20 characters.
@@ -77,10 +120,43 @@ def test_similar_lines_are_found_however_far_apart_their_fingerprints_are(spark)
         rows += [(number, line), (100 + number, copies[number % 3])]
     expected = brute_force(rows, 80)
     assert sum(not text for _, text in expected) > 50
-    found = drop_repeated_lines(documents(spark, rows))
+    found = drop_repeated_lines(documents(spark, rows), exact=True)
     assert in_order(found.select("doc_id", "text").collect()) == in_order(expected)
 
 
+def test_a_template_sends_one_row_per_line_to_the_verifier(spark, monkeypatch):
+    rng, sent, verify = random.Random(3), [], line_dedup.similar_forest
+    # A made-up notice whose references make any two copies just too different.
+    notice = "Thank you for your order, which will be shipped as soon as we can. Your reference is"
+    rows = [(number, f"{notice} {rng.getrandbits(160):040x}") for number in range(2000)]
+    rows.append((2000, rows[7][1][:-3]))
+    monkeypatch.setattr(line_dedup, "similar_forest", lambda own, *rest: sent.append(own.count()) or verify(own, *rest))
+    assert drop_repeated_lines(documents(spark, rows)).where("n_removed > 0").collect() == [(2000, "", 1, 1)]
+    assert 1000 < sent[0] <= len(rows)
+
+
+def test_the_job_removes_nine_in_ten_of_the_lines_that_edit_distance_alone_would(spark, medium_region):
+    texts = [text for (text,) in read_rows(medium_region, "documents", "text")]
+    lines = sorted({plain_line(line) for text in texts for line in text.split("\n")} - {""})
+    # Similar lines keep two fifths of their trigrams; hashing them into counters can only add to what is shared.
+    counts = np.zeros((len(lines), 4096), np.int16)
+    for own, line in zip(counts, lines):
+        np.add.at(own, [zlib.crc32(line[at : at + 3].encode()) % 4096 for at in range(len(line) - 2)], 1)
+    sizes, links = np.array(list(map(len, lines))), []
+    for a, size in enumerate(sizes):
+        others = np.flatnonzero((sizes <= size) & (sizes >= size - size // 5))
+        slots = np.flatnonzero(counts[a])
+        shared = np.minimum(counts[np.ix_(others, slots)], counts[a, slots]).sum(axis=1)
+        others = others[(shared >= size - 2 - 3 * (size // 5)) & (others != a)]
+        links += [(a, b) for b in others if within_edits(lines[a], lines[b], size // 5)]
+    groups = dict(zip(lines, least_reachable(len(lines), links)))
+
+    kept = [plain_line(line) for row in deduplicate_lines(spark, medium_region).collect() for line in row.text.split("\n")]
+    kept = list(filter(None, kept))
+    assert len(kept) == len(set(kept)) and {groups[line] for line in kept} == set(groups.values())
+    assert len(lines) - len(kept) >= 0.9 * (len(lines) - len(set(groups.values()))) > 200
+
+
 def test_by_hand_with_odd_rows(spark):
     long_line = prose(random.Random(1), 100_000)
     rows = [
