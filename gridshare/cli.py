@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
@@ -74,6 +75,8 @@ def _add_argument(command: argparse.ArgumentParser, name: str, default: object)
     elif isinstance(default, StudySettings):
         for field, value in dataclasses.asdict(default).items():
             _add_argument(command, field, value)
+    elif isinstance(default, Mapping):
+        command.add_argument(f"--{name.replace('_', '-')}", type=json.loads, default=default, help="a JSON object")
     else:
         several = isinstance(default, tuple)
         command.add_argument(

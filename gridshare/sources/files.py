@@ -66,6 +66,35 @@ def write_text(spark: SparkSession, location: str, text: str, overwrite: bool =
         stream.write(text.encode())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path):
+        raise FileExistsError(f"{target} exists already")
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def discarded_on_error(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, which is removed again if the ``with`` block fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    except BaseException:
+        file_system.delete(path, True)
+        raise
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and host that Spark takes it to have."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern, sorted."""
     file_system, path = _resolve(spark, pattern)

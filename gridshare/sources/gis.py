@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from gridshare.functions.wkb import from_wkb, to_wkb
 from gridshare.sources.files import write_text
-from gridshare.sources.tables import write_table
+from gridshare.sources.publishing import publishing
+from gridshare.sources.tables import read_finished, write_files
 
 # Readers of Parquet folders skip files whose names begin with an underscore.
 DESCRIPTION_FILE = "_geometry.json"
@@ -16,10 +17,11 @@ def write_gis_layer(layer: DataFrame, path: str, srid: int) -> DataFrame:
     """Store a layer in place of an earlier one. The column's metadata and a JSON file state its coordinate system."""
     description = {"encoding": "WKB", "geometry_types": ["MultiPolygon"], "crs": f"EPSG:{srid}"}
     encoded = layer.select("*", to_wkb("shape").alias("wkb", metadata=description)).drop("shape")
-    stored = write_table(encoded, path)
     geometry = {"primary_column": "wkb", "columns": {"wkb": description}}
-    write_text(layer.sparkSession, f"{path}/{DESCRIPTION_FILE}", json.dumps(geometry))
-    return stored
+    with publishing(layer.sparkSession, path) as staged:
+        write_files(encoded, staged)
+        write_text(layer.sparkSession, f"{staged}/{DESCRIPTION_FILE}", json.dumps(geometry))
+    return read_finished(layer.sparkSession, path)
 
 
 def decode_gis_layer(layer: DataFrame, srid: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """The raw inputs of a study: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 from gridshare.functions.wkb import from_wkb
 from gridshare.settings import DEFAULT_LAND_USES, SCENARIOS
 from gridshare.sources.files import exists
+from gridshare.sources.fingerprints import delivery_fingerprints
 from gridshare.sources.schemas import INPUTS, LAYER_IDS, MATRIX, ddl
 from gridshare.sources.tables import load_table, lookup_table, require_unique_key, stack
 
@@ -29,13 +30,14 @@ def load_od_matrices(matrices: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the tables of one input folder under their declared schemas."""
+    """Reads the tables of one input folder under their declared schemas. ``elsewhere`` gives some another path."""
 
     spark: SparkSession
     folder: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.path(name), INPUTS[name])
@@ -66,6 +68,13 @@ class Inputs:
         rows = [(label, category) for category, labels in DEFAULT_LAND_USES.items() for label in labels]
         return lookup_table(self.spark, rows, INPUTS[DICTIONARY], "landuse")
 
+    def fingerprints(self, names: Iterable[str]) -> dict[str, str | None]:
+        """What tells each table's delivery from any other; None for a table that is missing."""
+        paths = {name: self.path(name) for name in names}
+        tables = {path: self.table(name) for name, path in paths.items() if exists(self.spark, path)}
+        found = delivery_fingerprints(tables) if tables else {}
+        return {name: found.get(path) for name, path in paths.items()}
+
     def check(self, names: Iterable[str]) -> None:
         """Raise one error that lists every missing table, missing column and wrong type."""
         problems = [problem for name in names for problem in self._problems(name)]

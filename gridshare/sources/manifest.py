@@ -1,13 +1,14 @@
 """What a stored run and each of its tables were made from, so that a stale table is never taken for a current one.
 
 The run's manifest names the settings and input files that its tables *should* come from. A note inside each table's
-folder, written after its last file, names those that it *did* come from, and the builds of the tables before it.
+folder, published together with its files, names those that it *did* come from, and the builds of the tables
+before it.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gridshare.settings import StudySettings
 from gridshare.sources.files import exists, read_text, write_text
 from gridshare.sources.inputs import Inputs
-from gridshare.sources.tables import is_finished, stack, write_table
+from gridshare.sources.publishing import published, publishing
+from gridshare.sources.tables import is_finished, read_finished, write_files
 
 log = logging.getLogger(__name__)
 
 # Readers of Parquet folders skip files whose names begin with an underscore.
 MANIFEST = "_run.json"
 TABLE_NOTE = "_built_from.json"
+SOURCES_NOTE = "_sources.json"
 
 
 class StoredRun:
@@ -31,7 +34,7 @@ class StoredRun:
         self.spark = spark
         self.folder = folder
         self.rebuilt: list[str] = []
-        self._manifest = self._read_note(MANIFEST)
+        self._manifest = read_note(spark, f"{folder}/{MANIFEST}")
 
     @property
     def settings(self) -> StudySettings | None:
@@ -40,7 +43,7 @@ class StoredRun:
 
     def begin(self, inputs: Inputs, names: Iterable[str], settings: StudySettings, may_change: bool = False) -> None:
         """Note the settings and the files of the named inputs. Unless they ``may_change``, refuse other ones."""
-        text = json.dumps({"settings": asdict(settings), "inputs": _deliveries(inputs, names)})
+        text = json.dumps({"settings": asdict(settings), "inputs": inputs.fingerprints(names)})
         noted, wanted = self._manifest, json.loads(text)
         if noted and not may_change:
             advice = "Use a new folder, or rebuild_stale_tables."
@@ -64,7 +67,7 @@ class StoredRun:
         path = f"{self.folder}/{name}"
         if self._current_build(name):
             log.info("Keeping %s", path)
-            return self.spark.read.parquet(path)
+            return read_finished(self.spark, path)
         log.info("Building %s", path)
         note = {
             "build": uuid.uuid4().hex,
@@ -72,53 +75,47 @@ class StoredRun:
             "tables": {table: self._current_build(table) for table in tables},
             "settings": {setting: self._manifest["settings"][setting] for setting in settings},
         }
-        rows = build()
-        # Replacing a table is not atomic, so its old note is voided first.
-        write_text(self.spark, f"{path}/{TABLE_NOTE}", "{}", overwrite=True)
-        stored = write_table(rows, path)
-        write_text(self.spark, f"{path}/{TABLE_NOTE}", json.dumps(note), overwrite=True)
+        with publishing(self.spark, path) as staged:
+            schema = write_files(build(), staged).schema
+            write_text(self.spark, f"{staged}/{TABLE_NOTE}", json.dumps(note))
         self.rebuilt.append(name)
-        return stored
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """A finished table. In a folder with a manifest it must also be current."""
         path = f"{self.folder}/{name}"
-        if not is_finished(self.spark, path):
-            raise FileNotFoundError(f"No finished table at {path}")
+        rows = read_finished(self.spark, path)
         if exists(self.spark, f"{self.folder}/{MANIFEST}") and not self._current_build(name):
             raise ValueError(f"The table at {path} is stale. Bring it up to date with rebuild_stale_tables.")
-        return self.spark.read.parquet(path)
+        return rows
 
     def _current_build(self, name: str) -> str | None:
         """The id of the table's build, if it is finished and nothing that it was made from has changed."""
-        note = self._read_note(f"{name}/{TABLE_NOTE}")
+        path = f"{self.folder}/{name}"
+        note = read_note(self.spark, f"{published(self.spark, path)}/{TABLE_NOTE}")
         current = (
             note
             and self._manifest
-            and is_finished(self.spark, f"{self.folder}/{name}")
+            and is_finished(self.spark, path)
             and all(note[kind].items() <= self._manifest[kind].items() for kind in ("inputs", "settings"))
             and all(self._current_build(table) == build for table, build in note["tables"].items())
         )
         return note["build"] if current else None
 
-    def _read_note(self, name: str) -> dict:
-        """The content of a JSON file, which is empty if the file is missing or was cut off."""
-        path = f"{self.folder}/{name}"
-        try:
-            return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else {}
-        except json.JSONDecodeError:
-            return {}
-
-
-def _deliveries(inputs: Inputs, names: Iterable[str]) -> dict[str, str | None]:
-    """Sums up the name, size and time of each input's files; None for an input without any. No file is opened."""
-    digests = dict.fromkeys(names)
-    each = "cast(xxhash64(substring_index(path, '/', -1), length, modificationTime) AS decimal(28, 0))"
-    summed = {
-        name: inputs.spark.read.load(inputs.path(name), "binaryFile", recursiveFileLookup=True).selectExpr(
-            f"concat_ws(':', count(*), sum({each})) AS digest"
-        )
-        for name in digests
-        if exists(inputs.spark, inputs.path(name))
-    }
-    return digests | dict(stack(summed, "input").collect())
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The content of a JSON file, which is empty if the file is missing or was cut off."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else {}
+    except json.JSONDecodeError:
+        return {}
+
+
+def require_same_sources(spark: SparkSession, folder: str, sources: Mapping[str, object]) -> None:
+    """Note what the tables in ``folder`` are made from, and refuse to go on with them once any of that has changed."""
+    path, text = f"{folder}/{SOURCES_NOTE}", json.dumps(sources)
+    noted = read_note(spark, path)
+    if not noted:
+        write_text(spark, path, text, overwrite=True)
+    elif changed := [name for name, value in json.loads(text).items() if noted.get(name) != value]:
+        raise ValueError(f"The tables in {folder} are stale: {', '.join(changed)} changed since. Use a new folder.")

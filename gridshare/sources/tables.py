@@ -4,11 +4,13 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridshare.sources.files import exists, passing_folder, scratch_folder
+from gridshare.sources.publishing import published, publishing
 from gridshare.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
@@ -16,6 +18,9 @@ log = logging.getLogger(__name__)
 FINISHED_MARKER = "_SUCCESS"
 MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# For each session, the scratch space that belongs to each staged name.
+_STAGED: WeakKeyDictionary[SparkSession, dict[str, ExitStack]] = WeakKeyDictionary()
+
 
 def load_table(spark: SparkSession, path: str, columns: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
     """Scan Parquet, ORC, JSON or CSV with a header under a declared schema, so that keys stay text."""
@@ -24,21 +29,40 @@ def load_table(spark: SparkSession, path: str, columns: Mapping[str, str], fmt:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store a result as Parquet and return what was stored. Mode ``errorifexists`` protects an earlier table."""
-    df.write.mode(mode).option(MARK_FINISHED, "true").parquet(path)
+    """Store a result as Parquet and return what was stored. Mode ``errorifexists`` protects an earlier table.
+
+    The table appears all at once. Until then, and if the write fails, an earlier one stays readable, even by ``df``.
+    """
+    if mode not in ("overwrite", "errorifexists"):
+        raise ValueError(f"mode must be overwrite or errorifexists, not {mode}")
+    with publishing(df.sparkSession, path, replace=mode == "overwrite") as staged:
+        write_files(df, staged)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_files(df: DataFrame, folder: str) -> DataFrame:
+    """Write Parquet straight into a new folder that nobody else reads yet, and return what was stored."""
+    df.write.mode("append").option(MARK_FINISHED, "true").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether the table was written to the end. The marker appears only after the last task's files."""
-    return exists(spark, f"{path}/{FINISHED_MARKER}")
+    return exists(spark, f"{published(spark, path)}/{FINISHED_MARKER}")
+
+
+def read_finished(spark: SparkSession, path: str) -> DataFrame:
+    """A table that was written to the end. A missing or half-written one is refused."""
+    if not is_finished(spark, path):
+        raise FileNotFoundError(f"No finished table at {path}")
+    return spark.read.parquet(published(spark, path))
 
 
 def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read a finished table, or else build and store it in place of whatever a stopped run left there."""
     if is_finished(spark, path):
         log.info("Keeping %s", path)
-        return spark.read.parquet(path)
+        return read_finished(spark, path)
     log.info("Building %s", path)
     return write_table(build(), path)
 
@@ -48,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     That cuts its lineage, survives the loss of any executor, and tells the planner its true size.
     """
-    return write_table(df, scratch_folder(df.sparkSession), "append")
+    return write_files(df, scratch_folder(df.sparkSession))
 
 
 class Scratch(ExitStack):
@@ -56,7 +80,7 @@ class Scratch(ExitStack):
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute a result once, into the shared folder."""
-        return write_table(df, self.enter_context(passing_folder(df.sparkSession)), "append")
+        return write_files(df, self.enter_context(passing_folder(df.sparkSession)))
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Store the next pass of a loop, and then free everything that was stored before it."""
@@ -71,8 +95,24 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Compute a result once and keep it under a name for the session, replacing an earlier one."""
-    return define_view(materialize(df), name)
+    """Compute a result once and keep it under a name for the session, replacing an earlier one.
+
+    The name owns its files. Those of the earlier result are freed once the new one is stored, so ``df`` may read it,
+    and a failure leaves it as it was. DataFrames that were built on the earlier result can't be used afterwards.
+    """
+    with Scratch() as scratch:
+        stored = scratch.store(df)
+        unstage(df.sparkSession, name)
+        view = define_view(stored, name)
+        _STAGED.setdefault(df.sparkSession, {})[name.lower()] = scratch.pop_all()
+    return view
+
+
+def unstage(spark: SparkSession, name: str) -> None:
+    """Forget a staged name and free its files. Any other name is left alone."""
+    if files := _STAGED.get(spark, {}).pop(name.lower(), None):
+        with files:
+            spark.catalog.dropTempView(name)
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
