@@ -17,30 +17,50 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A text that has the page's heading counts this many times its length when the article's anchor is chosen.
+# A text that has the page's heading counts this many times its length when the article's anchor is chosen, and a text
+# in a doubtfully named box this many times.
 HEADING_BONUS = 4
+DOUBT_FACTOR = 0.5
 
 # HTML elements by what they do to the text around them.
 _RAW_TEXT = "script style title textarea noscript iframe xmp".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LANDMARKS = frozenset("article main".split())
 _BOXES = frozenset("center div section td".split())
-_PARAGRAPHS = frozenset(
-    "address blockquote body br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li "
-    "ol p pre summary table th tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset(
+    "address blockquote body br caption dd details dl dt fieldset figcaption figure hgroup hr li ol p pre summary "
+    "table th tr ul".split()
 )
 _PAGE_PARTS = frozenset("aside dialog footer form header menu nav".split())
 _UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 _BLOCKS = _LANDMARKS | _BOXES | _PARAGRAPHS | _PAGE_PARTS
 _ENDED_BY_THE_NEXT = frozenset("a dd dt li td th tr".split())
 
-# Words by which a class, id or role marks an element as page furniture.
+# Words of a class, id or role that name page furniture, words that may just as well be an article's subject, and words
+# that only say where or in what form something appears.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer discussion foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
+    "footer gdpr masthead nav navbar newsletter pager pagination popup promo signup sponsored subscribe toolbar "
+    "topbar".split()
 )
+_DOUBTFUL_WORDS = frozenset(
+    "advertising alert banner complementary dialog disclaimer discussion foot menu modal navigation notice related "
+    "replies reply search share side sidebar social sponsor widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container content form icons inline inner item items left "
+    "links list main outer page panel post posts primary right secondary section site slot stories top wrap "
+    "wrapper".split()
+)
+
+# How readers' comments begin, and how a page's legal line does.
+_COMMENTS_BEGIN = re.compile(
+    r"(\d+ )?(reader )?(comments?|responses|replies|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|(leave|add|post|write) a (comment|reply)|\S+( \S+)? (says|wrote|commented):.*",
+    re.IGNORECASE,
+)
+_LEGAL_LINE = re.compile(r"©|(\(c\)|copyright) (©|\(c\)|(\S+ ){0,3}\d{4})", re.IGNORECASE)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -60,7 +80,8 @@ _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
 class Line(NamedTuple):
     """A block of text. Its ``weight`` leaves out spaces and links; ``landmark`` is the article or main it lies in.
 
-    Its ``container`` is that landmark, or else the outermost box around it.
+    Its ``container`` is that landmark, or else the outermost box around it. ``doubt`` is the innermost box around it
+    whose name suggests furniture without proving it.
     """
 
     text: str = ""
@@ -68,12 +89,15 @@ class Line(NamedTuple):
     landmark: "_Element | None" = None
     is_heading: bool = False
     container: "_Element | None" = None
+    doubt: "_Element | None" = None
+    is_paragraph: bool = False
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     is_furniture: bool = False
+    is_doubtful: bool = False
     blocks: int = 0
     paragraphs: int = 0
     has_heading: bool = False
@@ -97,8 +121,12 @@ class _Stretch(NamedTuple):
     lines: list[Line]
 
     @property
-    def claim(self) -> tuple[tuple[bool, bool, bool], int]:
-        return self.rank, self.weight * (HEADING_BONUS if self.has_heading else 1)
+    def doubt(self) -> _Element | None:
+        return self.lines[0].doubt
+
+    @property
+    def claim(self) -> tuple[tuple[bool, bool, bool], float]:
+        return self.rank, self.weight * (HEADING_BONUS if self.has_heading else 1) * (DOUBT_FACTOR if self.doubt else 1)
 
     def is_peer_of(self, anchor: "_Stretch") -> bool:
         """Half the anchor's weight will do, unless the heading is all that tells the article from other boxes."""
@@ -106,12 +134,18 @@ class _Stretch(NamedTuple):
             return self.weight > anchor.weight
         return 2 * self.weight >= anchor.weight
 
+    def may_continue(self, earlier_texts: set[str]) -> bool:
+        """Paragraphs go on with an article, unless they stand in a column beside it or repeat what came before it."""
+        is_column = any(container and container.tag in ("td", "article") for container in self.containers)
+        return not is_column and any(line.is_paragraph and line.text not in earlier_texts for line in self.lines)
+
 
 def main_text(page: Column | str, window_lines: int = 3, surge_chars: int = 80) -> Column:
     """The article of each page: its blocks in page order, one to a line, with references decoded.
 
     White space within a block becomes one space. A null page, or one with nothing but furniture and links, gives the
-    empty string. Unclosed and stray tags are tolerated, and the work is linear in the page's length.
+    empty string. Unclosed and stray tags are tolerated, and the work is linear in the page's length. Each page is
+    judged alone, so repeated rows get the same text, an empty table gives none, and no other column matters.
     """
 
     @F.arrow_udf("string")
@@ -153,20 +187,23 @@ def main_lines(lines: list[Line], window_lines: int, surge_chars: int) -> list[s
 def _article(stretches: list[_Stretch]) -> list[_Stretch]:
     """The anchor with all of its landmark, or else with all from the first to the last surge in its container.
 
-    Stretches of the same rank elsewhere join as its peers. Those after it all join if together they outweigh it,
-    for then the article is spread over boxes that nothing encloses.
+    Stretches of the same rank elsewhere join as its peers, or if they follow and may continue it. Outside an article
+    element, the readers' comments end it. A doubtfully named box counts only if the anchor is in it too.
     """
     if not stretches:
         return []
     at, anchor = max(enumerate(stretches), key=lambda numbered: numbered[1].claim)
-    within = {index for index, own in enumerate(stretches) if own.containers & anchor.containers}
+    ends = (n for n, own in enumerate(stretches) if n > at and _COMMENTS_BEGIN.fullmatch(own.lines[0].text))
+    running = stretches if anchor.rank[2] else stretches[: next(ends, None)]
+    eligible = {index: own for index, own in enumerate(running) if own.doubt in (None, anchor.doubt)}
+    within = {index for index, own in eligible.items() if own.containers & anchor.containers}
     sure = [index for index in within if index == at or anchor.rank[1] or stretches[index].surges]
     kept = within.intersection(range(min(sure), max(sure) + 1))
-    rivals = {index for index, own in enumerate(stretches) if own.rank[0] and own.rank == anchor.rank} - kept
-    later = {index for index in rivals if index > at}
-    if sum(stretches[index].weight for index in later) > anchor.weight:
-        kept |= later
-    kept |= {index for index in rivals if stretches[index].is_peer_of(anchor)}
+    earlier_texts = {line.text for own in stretches[: min(kept)] for line in own.lines}
+    for index, own in eligible.items():
+        is_rival = own.rank[0] and own.rank == anchor.rank
+        if is_rival and (own.is_peer_of(anchor) or index > at and own.may_continue(earlier_texts)):
+            kept.add(index)
     return [stretches[index] for index in sorted(kept)]
 
 
@@ -179,12 +216,15 @@ def strip_markup(source: str, window_lines: int) -> list[Line]:
     """The page as lines, without tags, scripts, styles and the elements that are marked as furniture."""
     lines, pieces, linked = [], [], []
     inside = Counter()
-    landmarks, stripped, outer_box = [None], None, None
+    landmarks, doubts, stripped, outer_box = [None], [None], None, None
 
     def end_line(blanks: int) -> None:
         if words := "".join(pieces).split():
             weight = sum(map(len, words)) - (0 if inside["h1"] else sum(map(len, "".join(linked).split())))
-            lines.append(Line(" ".join(words), weight, landmarks[-1], inside["h1"] > 0, landmarks[-1] or outer_box))
+            text, container = " ".join(words), landmarks[-1] or outer_box
+            if not inside["article"] and _LEGAL_LINE.match(text):
+                text, weight = "", 0
+            lines.append(Line(text, weight, landmarks[-1], inside["h1"] > 0, container, doubts[-1], inside["p"] > 0))
         pieces.clear()
         linked.clear()
         # A heading belongs to what follows it, however the two are boxed.
@@ -210,6 +250,10 @@ def strip_markup(source: str, window_lines: int) -> list[Line]:
                 landmarks = [*landmarks[-2:], item] if step > 0 else landmarks[:-1] or [None]
             if item.tag in _BOXES and outer_box in (None, item):
                 outer_box = item if step > 0 else None
+            if item.is_doubtful and step > 0:
+                doubts.append(item)
+            elif item.is_doubtful:
+                doubts.pop()
             inside[item.tag] += step
     end_line(window_lines)
     return lines
@@ -217,7 +261,7 @@ def strip_markup(source: str, window_lines: int) -> list[Line]:
 
 def _gap(element: _Element, window_lines: int) -> int:
     """The blank lines on either side of an element. One box of blocks makes no dive, but two side by side do."""
-    if element.tag in _LANDMARKS:
+    if element.tag in _LANDMARKS or element.is_doubtful and not element.has_heading:
         return window_lines
     if element.tag not in _BOXES:
         return 0
@@ -256,7 +300,7 @@ def _parse(source: str) -> list[tuple[int, "str | _Element"]]:
         if tag in _ENDED_BY_THE_NEXT and stack[-1].tag == tag:
             close(tag)
         in_landmark = open_tags["article"] + open_tags["main"] > 0
-        stack.append(_Element(tag, _is_furniture(tag, markup["attributes"], in_landmark)))
+        stack.append(_element(tag, markup["attributes"], in_landmark))
         open_tags[tag] += 1
         events.append((1, stack[-1]))
         if tag in _VOID or tag in _UNREAD and markup["attributes"].endswith("/"):
@@ -275,15 +319,29 @@ def _tokens(source: str) -> Iterator[tuple[str, re.Match | None]]:
     yield source[done:], None
 
 
-def _is_furniture(tag: str, attributes: str, in_landmark: bool) -> bool:
-    """Whether tag or attributes say that an element is not for reading. An article's own header is."""
+def _element(tag: str, attributes: str, in_landmark: bool) -> _Element:
+    """Judge by tag and attributes whether an element is for reading. An article's own header is."""
     if tag in _UNREAD or tag in _PAGE_PARTS and not (tag == "header" and in_landmark):
-        return True
+        return _Element(tag, is_furniture=True)
     if not attributes or tag in ("html", "body", "main"):
+        return _Element(tag)
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    element = _Element(tag, is_furniture="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))))
+    for attribute in ("class", "id", "role") if tag in _BLOCKS else ():
+        for name in _STATE_NAME.sub("", values.get(attribute, "")).split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            element.is_furniture |= _names_furniture(words, tag, attribute == "id", in_landmark)
+            element.is_doubtful |= tag == "div" and not in_landmark and not _DOUBTFUL_WORDS.isdisjoint(words)
+    return element
+
+
+def _names_furniture(words: list[str], tag: str, is_id: bool, in_landmark: bool) -> bool:
+    """Ids in an article are often made from its headings, so there they must say nothing but furniture."""
+    is_sure = not _FURNITURE_WORDS.isdisjoint(words) or "header" in words and not in_landmark
+    says_nothing_else = not set(words).difference(_FURNITURE_WORDS, _DOUBTFUL_WORDS, _LAYOUT_WORDS)
+    if is_id and tag in _HEADINGS:
         return False
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return True
-    names = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return tag in _BLOCKS and (not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not in_landmark)
+    if is_sure:
+        return says_nothing_else or not (is_id and in_landmark)
+    is_subject = is_id and in_landmark and tag == "section" or words[:1] == ["content"]
+    return says_nothing_else and not is_subject and not _DOUBTFUL_WORDS.isdisjoint(words)

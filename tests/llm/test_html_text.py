@@ -1,6 +1,7 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 import time
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from gridshare.llm.html_text import main_lines, main_text, strip_markup
 from gridshare.llm.jobs import extract_main_text
-from tests.llm.corpora import in_order, read_rows
+from tests.llm.corpora import in_order, prose, read_rows
 
 FIRST = "The river rose through the night and by morning the lower meadows lay under a sheet of brown water."
 SECOND = "Farmers moved their herds to the ridge, where the old road still runs dry between the two villages."
@@ -57,7 +58,8 @@ def test_text_between_two_surges_is_kept_without_the_menu_that_parts_them():
     ]
 
 
-@pytest.mark.parametrize(("wrapper", "boxes"), [("main", 1), ("main", 9), ("div", 1), ("section", 9), ("body", 9)])
+@pytest.mark.parametrize("boxes", [1, 9])
+@pytest.mark.parametrize("wrapper", ["main", "div", "section", "body"])
 def test_a_headed_article_is_kept_across_sibling_boxes(wrapper, boxes):
     more = f"<div><p>{THIRD}</p><p>{FIRST}</p></div>" * boxes
     page = f"<{wrapper}><div>{ARTICLE}</div>{more}<div>{MENU}</div></{wrapper}><div>Imprint</div>"
@@ -71,6 +73,49 @@ def test_links_in_the_middle_do_not_end_a_headed_article(wrapper):
     assert extract(page) == [*EXPECTED, "Later", THIRD]
 
 
+@pytest.mark.parametrize("name", ["related-work", "side-effects", "binary-search", "discussion", "cookie-dough"])
+def test_a_part_of_the_article_stays_whatever_its_subject(name):
+    page = f'<article>{ARTICLE}<section id="{name}"><h2 id="{name}">More</h2><p>{THIRD}</p></section>'
+    page += f'<div class="related-posts">{NOISE}</div><section id="comments"><p>{NOISE}</p></section></article>'
+    assert extract(page) == [*EXPECTED, "More", THIRD]
+
+
+def test_a_doubtful_name_only_weighs_its_lines():
+    article = ARTICLE.replace("h1", "h2")
+    assert extract(f'<div class="content-sidebar-wrap">{article}<div class="sidebar">{NOISE}</div></div>') == EXPECTED
+    assert extract(f'<div class="content-sidebar-wrap"><article>{article}</article></div>') == EXPECTED
+    assert extract(f'<div><div>{article}</div><div class="side-offers"><p>{NOISE * 3}</p></div></div>') == EXPECTED
+
+
+@pytest.mark.parametrize("opening", ["<h3>2 Comments</h3>", "<p>Sam says:</p>"])
+def test_unmarked_comments_and_a_legal_line_end_the_article(opening):
+    comments, legal = f"<div>{opening}<p>{NOISE}</p><p>{NOISE}</p></div>", f"<p>Copyright 2020 Example. {NOISE}</p>"
+    assert extract(f"<div><div>{ARTICLE}</div>{comments}{legal}</div>") == EXPECTED
+    assert extract(f"<div><div>{ARTICLE}</div>{legal}</div>") == EXPECTED
+
+
+def plain_line_blocks(page):
+    """From the first line whose window of three surges to the first whose window is empty."""
+    lines = [re.sub("<a .*?</a>|<.*?>", "", block) for block in page.split("<p>")]
+    sums = [len("".join(lines[start : start + 3]).replace(" ", "")) for start in range(len(lines))]
+    surge = next(start for start, total in enumerate(sums) if total >= 80)
+    return "\n".join(filter(None, lines[surge : [*sums, 0].index(0, surge)]))
+
+
+def test_surge_and_dive_alone_decide_on_pages_without_any_marks(spark, tmp_path):
+    rng, links = random.Random(0), '<p><a href="/">Elsewhere</a>'
+
+    def clutter():
+        return links * 3 + "".join(f"<p>{prose(rng, rng.randint(1, 5))}{links * rng.randint(3, 6)}" for _ in range(4))
+
+    articles = [[prose(rng, 40), *(prose(rng, rng.randint(1, 40)) for _ in range(n % 9))] for n in range(50)]
+    pages = [f"{clutter()}<p>{'<p>'.join(article)}{clutter()}" for article in articles]
+    rows = [(number, None, page) for number, page in enumerate(pages)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = [row.text for row in sorted(extract_main_text(spark, str(tmp_path)).collect())]
+    assert found == list(map(plain_line_blocks, pages)) == list(map("\n".join, articles))
+
+
 def test_references_and_white_space():
     page = "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600; <b>bo</b>ld 1 < 2 &amp;lt; </p><p>x<br>y</article>"
     assert extract(page) == ["a&b <p> é😀 bold 1 < 2 &lt;", "x", "y"]
