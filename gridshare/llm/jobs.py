@@ -1,5 +1,7 @@
 """Each corpus operator applied with its production settings to a folder of tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from gridshare.sources.files import output_folder
 # A third of the labels is never learnt from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
-# The mix to train on, by language. It is as large as the scarcest language allows without repeating a document.
+# The mix to train on: its shares by language, its size against the corpus, and how often a document may be repeated.
 MIX_TARGETS = {"en": 0.46, "de": 0.2, "fr": 0.2, "es": 0.14}
-MIX_MAX_RATE = 1.0
+MIX_BUDGET = 1.0
+MIX_MAX_RATE = 4.0
 MIX_MAX_EXAMPLES = 12_000
 
 STREAM_TOKENIZER = "word_bpe_49k.json"
@@ -60,22 +63,48 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mix_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens, posterior for each domain, sampling rate and drawn copies under the target mix."""
+def mix_domains(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Mapping[str, float] = MIX_TARGETS,
+    budget: float = MIX_BUDGET,
+    max_rate: float = MIX_MAX_RATE,
+    max_examples: int = MIX_MAX_EXAMPLES,
+) -> DataFrame:
+    """Every document's tokens, posterior for each domain, sampling rate and drawn copies under the target mix.
+
+    The mix has ``budget`` times the corpus's tokens, and no document more than ``max_rate`` times. Domains are learnt
+    from at most ``max_examples`` labelled documents; one without any example has the posterior 0.
+    """
     docs = read_table(spark, data_dir, "documents")
-    model, rates = target_mix(docs, data_dir)
+    model, rates = target_mix(docs, data_dir, targets, budget, max_rate, max_examples)
     rows = keyed_texts(docs).select("doc_key").join(rates, "doc_key")
     likeliest = F.expr("int(array_position(posteriors, array_max(posteriors)))")
+    posteriors = {domain: F.col("posteriors")[index] for index, domain in enumerate(model.domains)}
     return rows.select(
         "doc_key.doc_id",
         "n_tokens",
         F.element_at(F.lit(model.domains), likeliest).alias("domain"),
-        *(F.col("posteriors")[index].alias(f"p_{domain}") for index, domain in enumerate(model.domains)),
+        *(posteriors.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in sorted(targets)),
         "rate",
         "copies",
     )
 
 
+def report_mix(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Mapping[str, float] = MIX_TARGETS,
+    budget: float = MIX_BUDGET,
+    max_rate: float = MIX_MAX_RATE,
+    max_examples: int = MIX_MAX_EXAMPLES,
+) -> DataFrame:
+    """Each domain's tokens before and after ``mix_domains``, and whether the corpus can meet its target at all."""
+    docs = read_table(spark, data_dir, "documents")
+    model, rates = target_mix(docs, data_dir, targets, budget, max_rate, max_examples)
+    return mixing.mix_report(rates, model, targets)
+
+
 def write_token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all documents as compressed token ids, and give each one's place, length and checksum as read back."""
     return stored_tokens(read_table(spark, data_dir, "documents"), output_dir)
@@ -142,12 +171,19 @@ def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"))
 
 
-def target_mix(docs: DataFrame, data_dir: str) -> tuple[mixing.DomainModel, DataFrame]:
+def target_mix(
+    docs: DataFrame,
+    data_dir: str,
+    targets: Mapping[str, float] = MIX_TARGETS,
+    budget: float = MIX_BUDGET,
+    max_rate: float = MIX_MAX_RATE,
+    max_examples: int = MIX_MAX_EXAMPLES,
+) -> tuple[mixing.DomainModel, DataFrame]:
     """The domain model and the rates of ``docs``. Only documents that were labelled are trusted for their language."""
     reviewed = read_table(docs.sparkSession, data_dir, "labels").selectExpr("doc_id", "true AS label")
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), reviewed, MIX_MAX_EXAMPLES)
-    model = mixing.fit_domain_model(sample.selectExpr("doc.text", "doc.lang AS domain"), list(MIX_TARGETS))
-    return model, mixing.mixing_rates(docs, model, MIX_TARGETS, budget=None, max_rate=MIX_MAX_RATE)
+    sample = labelled_sample(docs.select("doc_id", "text", "lang"), reviewed, max_examples)
+    model = mixing.fit_domain_model(sample.selectExpr("doc.text", "doc.lang AS domain"), list(targets))
+    return model, mixing.mixing_rates(docs, model, targets, budget, max_rate)
 
 
 def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:

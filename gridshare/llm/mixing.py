@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.llm.corpus import keyed_texts, wrapped
-from gridshare.operators.groups import named, summarize
+from gridshare.operators.groups import attach_totals, grand_totals, named, summarize
 from gridshare.sources.tables import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,9 @@ WORD_BUCKETS = 1 << 16
 # Rates are worked out from the stored ones and the steps since. After this many steps they are stored anew.
 STEPS_PER_STORE = 12
 
+# A domain whose share is further than this from its target has missed it.
+MISSED_BY = 0.005
+
 _WORDS = r"regexp_extract_all(text, '\\S+', 0)"
 _BUCKET = f"pmod(xxhash64(word), {WORD_BUCKETS})"
 
@@ -99,9 +102,13 @@ def mixing_rates(
     """The rows of ``domain_posteriors``, with ``rate`` and a number of ``copies`` drawn by hash that averages it.
 
     The mix is to hold ``budget`` times the corpus's tokens, shared out by ``targets`` among the model's domains.
-    Rates lie between 0 and ``max_rate``. They are fitted until every domain's expected tokens are within
-    ``tolerance`` times the whole mix of their target, or, if the bounds rule that out, until the squared error stops
-    falling; a warning then gives the shares reached. Repeated rows all count, and share their rate and draw.
+    Rates lie between 0 and ``max_rate``. What a scarce domain can't supply even at that rate goes to the others, in
+    proportion to their targets, so it never shrinks the mix. Rates are fitted until every domain's expected tokens are
+    within ``tolerance`` times the whole mix of that aim, or until the squared error stops falling. A warning names
+    missed targets, and ``mix_report`` gives the shares reached.
+
+    Repeated rows all count, and share their rate and draw. Texts of any length count whole, and null ones as empty.
+    An empty table gives no rows, and other columns are ignored, whatever their names.
 
     A ``budget`` of None makes the mix as large as its scarcest domain allows. That starts as the least over domains of
     ``max_rate`` times share over target, and falls as far as thinning other documents takes from that domain too.
@@ -117,19 +124,23 @@ def mixing_rates(
         # Errors are measured in the metric of the inverse overlap, in which a step of length one cannot overshoot.
         metric = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
         reached, steps, previous = start * overlap.sum(axis=1), [], np.inf
+        aim = shares if budget is None or not size else _within_supply(shares, max_rate * overlap.sum(axis=1) / size)
         while size:
             if budget is None:
                 size = min(size, (reached[shares > 0] / shares[shares > 0]).min() or size)
-            if np.abs(error := reached - size * shares).max() <= tolerance * size:
+            if np.abs(error := reached - size * aim).max() <= tolerance * size:
                 break
             loss = error @ metric @ error / size**2
             if loss > 0.99 * previous or not loss:
-                log.warning("The targets are out of reach: %s get %s", model.domains, reached / size)
                 break
             if len(steps) == STEPS_PER_STORE:
                 rows, steps = scratch.replace(_stepped(rows, steps, max_rate)), []
             steps.append(metric @ error)
             reached, previous = _expected_tokens(_stepped(rows, steps, max_rate), len(weights)), loss
+        got = dict(zip(model.domains, (reached / (size or 1)).round(4).tolist()))
+        wanted = {domain: weight / sum(targets.values()) for domain, weight in targets.items()}
+        if size and any(abs(got.get(domain, 0) - share) > MISSED_BY for domain, share in wanted.items()):
+            log.warning("The targets %s are out of reach; the domains get these shares of the budget: %s", wanted, got)
         chance = f"shiftrightunsigned(xxhash64(doc_key, {seed}), 11) / {1 << 53}D"
         return materialize(_stepped(rows, steps, max_rate).selectExpr("*", f"int(floor(rate + {chance})) AS copies"))
 
@@ -140,6 +151,33 @@ def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return drawn.selectExpr("doc", "explode(sequence(1, copies))").select("doc.*")
 
 
+def mix_report(rates: DataFrame, model: DomainModel, targets: Mapping[str, float]) -> DataFrame:
+    """Per ``domain``: its expected tokens in the corpus and in the mix, both shares, and whether it ``missed``."""
+    soft = rates.select("*", F.posexplode("posteriors").alias("number", "posterior")).withColumns(
+        {"domain": F.lit(list(model.domains))[F.col("number")], "tokens": F.expr("n_rows * n_tokens * posterior")}
+    )
+    totals = summarize(soft, ["domain"], {"corpus_tokens": "sum(tokens)", "mixed_tokens": "sum(tokens * rate)"})
+    shares = [(domain, weight / sum(targets.values())) for domain, weight in targets.items()]
+    wanted = rates.sparkSession.createDataFrame(shares, "domain string, target_share double")
+    listed = materialize(wanted.join(totals, "domain", "full").fillna(0))
+    return (
+        attach_totals(listed, grand_totals(listed, {"size": "mixed_tokens"}))
+        .selectExpr("* EXCEPT (size)", "coalesce(try_divide(mixed_tokens, size), 0D) AS mixed_share")
+        .selectExpr("*", f"abs(mixed_share - target_share) > {MISSED_BY} AS missed")
+    )
+
+
+def _within_supply(shares: np.ndarray, supply: np.ndarray) -> np.ndarray:
+    """Cut each share to its supply, and deal what is cut out to the domains that have room, by their shares."""
+    exhausted = np.zeros(len(shares), bool)
+    while True:
+        open_shares = np.where(exhausted, 0, shares)
+        aim = np.where(exhausted, supply, open_shares * (1 - supply[exhausted].sum()) / (open_shares.sum() or 1))
+        if not (aim > supply).any():
+            return aim
+        exhausted |= aim > supply
+
+
 def _overlap(rows: DataFrame, domains: int) -> np.ndarray:
     """For each two domains, the tokens of all documents weighted by the product of their posteriors."""
     shares = rows.selectExpr("n_rows * n_tokens AS tokens", "posteriors", "posexplode(posteriors) AS (domain, share)")

@@ -72,8 +72,10 @@ def test_no_python_runs_on_the_documents(docs, model):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize(("counts", "kept"), [((380, 45, 45, 30), 0.06 / 0.14), ((230, 100, 100, 70), 1.0)])
-def test_the_job_gives_the_largest_mix_that_has_the_target_shares(spark, tmp_path, caplog, counts, kept):
+@pytest.mark.parametrize(
+    ("counts", "spanish"), [((380, 45, 45, 30), 0.14), ((230, 135, 134, 1), 4 / 500), ((230, 135, 135, 0), 0)]
+)
+def test_the_job_keeps_its_budget_however_scarce_a_language_is(spark, tmp_path, caplog, counts, spanish):
     rng, names = random.Random(3), list(jobs.MIX_TARGETS)
     languages = enumerate(np.repeat(range(4), counts).tolist())
     texts = [(doc_id, prose(rng, 80, SYLLABLES[4 * own : 4 * own + 4]), names[own]) for doc_id, own in languages]
@@ -83,9 +85,40 @@ def test_the_job_gives_the_largest_mix_that_has_the_target_shares(spark, tmp_pat
     rows = jobs.mix_domains(spark, str(tmp_path)).collect()
     size = sum(row.rate for row in rows)
     shares = {name: sum(row.rate * row[f"p_{name}"] for row in rows) / size for name in names}
-    assert shares == pytest.approx(jobs.MIX_TARGETS, abs=1e-3)
-    assert size / len(rows) == pytest.approx(kept, rel=1e-2)
-    assert max(row.copies for row in rows) == 1 and "out of reach" not in caplog.text
+    expected = {name: share * (1 - spanish) / 0.86 for name, share in jobs.MIX_TARGETS.items()} | {"es": spanish}
+    assert shares == pytest.approx(expected, abs=1e-3) and size == pytest.approx(len(rows), rel=1e-3)
+    assert max(row.copies for row in rows) <= 4 and ("out of reach" in caplog.text) == (spanish < 0.14)
+    report = jobs.report_mix(spark, str(tmp_path)).collect()
+    assert {row.domain: row.mixed_share for row in report} == pytest.approx(shares)
+    assert {row.missed for row in report} == {spanish < 0.14}
+
+
+def test_posteriors_and_rates_equal_a_plain_version(spark):
+    rng = random.Random(4)
+    odds = {"a": [5, 3, 1, 1], "b": [1, 5, 3, 1], "c": [1, 1, 2, 6]}
+
+    def texts(domains):
+        return [" ".join(rng.choices("wxyz", odds[domain], k=rng.randint(20, 60))) for domain in domains]
+
+    def counts(own):
+        return np.array([[text.count(word) for word in "wxyz"] for text in own], float)
+
+    labels = "aaaabbbcc"
+    examples, corpus = texts(labels), texts("aaaaaabbbc" * 10)
+    words = np.array([counts(examples)[[label == domain for label in labels]].sum(axis=0) for domain in odds])
+    likelihoods = np.log(words / words.sum(axis=1, keepdims=True) + 1 / (words.sum(axis=1).min() + 1))
+    tokens = counts(corpus).sum(axis=1)
+    posteriors = np.exp(counts(corpus) @ likelihoods.T / np.sqrt(tokens)[:, None]) * [4, 3, 2]
+    posteriors /= posteriors.sum(axis=1, keepdims=True)
+    rates, wanted = np.ones(len(corpus)), np.array([0.4, 0.4, 0.2])
+    for _ in range(5000):
+        rates = np.clip(rates - posteriors @ (rates * tokens @ posteriors / tokens.sum() - wanted), 0, 4)
+
+    own_model = fit_domain_model(spark.createDataFrame(zip(examples, labels), "text string, domain string"), list(odds))
+    found = mixing_rates(documents(spark, list(enumerate(corpus))), own_model, dict(zip(odds, wanted)))
+    rows = sorted(found.collect())
+    assert np.array([row.posteriors for row in rows]) == pytest.approx(posteriors)
+    assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-3)
 
 
 def test_a_derived_budget_meets_the_targets_where_documents_straddle_domains(docs, model):
@@ -102,7 +135,6 @@ def test_languages_of_the_sample_corpus(spark, medium_region):
     assert len(rows) == len(languages)
     assert np.mean([row.domain == languages[row.doc_id] for row in rows if row.doc_id not in labelled]) > 0.95
     size = sum(row.n_tokens * row.rate for row in rows)
-    supply = {name: sum(row.n_tokens * row[f"p_{name}"] for row in rows) for name in jobs.MIX_TARGETS}
-    assert size == pytest.approx(min(supply[name] / share for name, share in jobs.MIX_TARGETS.items()), rel=0.02)
+    assert size == pytest.approx(sum(row.n_tokens for row in rows), rel=1e-3)
     shares = {name: sum(row.n_tokens * row.rate * row[f"p_{name}"] for row in rows) / size for name in jobs.MIX_TARGETS}
     assert shares == pytest.approx(jobs.MIX_TARGETS, abs=1e-3)
