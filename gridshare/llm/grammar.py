@@ -28,20 +28,28 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> "Grammar":
-        """Replace frequent pairs by new symbols, pass after pass, as long as that pays and symbols keep their width."""
+        """Replace frequent pairs by new symbols, pass after pass, as long as that pays.
+
+        Symbols beyond the 65,536th take twice the space, so the grammar at that point is kept if it stays the smaller.
+        """
         in_use = np.bincount(ids) > 0
         terminals = np.flatnonzero(in_use)
         sequence = (np.cumsum(in_use) - 1).astype(np.uint32).take(ids)
-        limit = _NARROW_SYMBOLS if len(terminals) <= _NARROW_SYMBOLS else 1 << 32
-        rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(len(terminals), np.uint32)
-        while len(sequence) > MIN_USES and len(lengths) < limit:
-            before = len(sequence)
-            sequence, pairs = _replace_pairs(sequence, len(lengths), limit - len(lengths))
+        rules, lengths, narrow = [np.empty((0, 2), np.uint32)], np.ones(len(terminals), np.uint32), []
+
+        def so_far() -> Grammar:
+            return cls(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
+
+        while len(sequence) > MIN_USES:
+            before, room = len(sequence), _NARROW_SYMBOLS - len(lengths)
+            sequence, pairs = _replace_pairs(sequence, len(lengths), room if room > 0 else before)
             rules.append(pairs)
             lengths = np.concatenate([lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]])
-            if len(sequence) > (1 - MIN_GAIN) * before:
+            if len(pairs) == room > 0:
+                narrow.append(so_far())
+            elif len(sequence) > (1 - MIN_GAIN) * before:
                 break
-        return cls(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
+        return min([*narrow, so_far()], key=lambda grammar: sum(map(len, grammar.to_bytes().values())))
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. The stored lengths spare expanding any symbol outside that range."""

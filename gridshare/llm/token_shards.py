@@ -1,12 +1,12 @@
 """Stores a corpus as one stream of token ids, in shards that are each compressed into a Re-Pair grammar.
 
-A stream is a folder of two Parquet tables, so Spark's commit protocol covers lost executors on any file system.
+A stream is a folder of two Parquet tables, published together once both are complete.
 
 ``shards``
     One row per shard of whole documents: its ``part``, its ``offset`` within that part, ``n_tokens``, the ``doc_ids``
     and ``doc_tokens`` of its documents, and the four binary columns of ``Grammar.to_bytes``.
 ``parts``
-    One row per writing task: ``part`` and the ``start`` of its first id in the stream. It is written last.
+    One row per writing task: ``part`` and the ``start`` of its first id in the stream.
 """
 
 import os
@@ -24,7 +24,8 @@ from gridshare.llm.grammar import Grammar
 from gridshare.llm.tokenizing import BatchEncoder
 from gridshare.operators.groups import summarize
 from gridshare.operators.ordering import sort_keys
-from gridshare.sources.tables import write_table
+from gridshare.sources.publishing import publishing
+from gridshare.sources.tables import write_files
 
 _GRAMMAR = ("terminals", "rules", "lengths", "sequence")
 _SHARD_TYPE = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, " + ", ".join(
@@ -35,10 +36,11 @@ _SHARD_TYPE = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>,
 def write_token_stream(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 19
 ) -> None:
-    """Encode every whole ``text``, append ``end_id``, and store all ids by rising ``doc_id`` in a new folder.
+    """Encode every whole ``text``, append ``end_id``, and store all ids by rising ``doc_id`` in place of any stream.
 
     A null text is empty, and so has just the end id. Null ids come last, rows that share an id follow a hash of
-    their text, and repeated rows are all stored. A shard ends with the document that fills its ``shard_tokens``.
+    their text, and repeated rows are all stored. A shard ends with the document that fills its ``shard_tokens``,
+    so a text of any length lies in one. An empty table gives an empty stream, and other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -67,9 +69,9 @@ def write_token_stream(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = map_texts(ordered.withColumn("part", F.spark_partition_id()), compress, _SHARD_TYPE)
-    sizes = summarize(write_table(shards, f"{path}/shards", "errorifexists"), ["part"], {"size": "sum(n_tokens)"})
-    starts = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS start")
-    write_table(starts, f"{path}/parts", "errorifexists")
+    with publishing(docs.sparkSession, path) as staged:
+        sizes = summarize(write_files(shards, f"{staged}/shards"), ["part"], {"size": "sum(n_tokens)"})
+        write_files(sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS start"), f"{staged}/parts")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -53,7 +53,13 @@ def test_repeats_shrink_at_either_symbol_width(distinct):
     ids = np.arange(490_000) % distinct
     grammar = Grammar.from_bytes(**Grammar.compress(ids).to_bytes())
     assert np.array_equal(grammar.expand(0, len(ids)), ids)
-    assert len(grammar.rules) == 536 if distinct == 65_000 else len(grammar.sequence) < 50
+    assert len(grammar.sequence) < 50
+
+
+def test_symbols_stay_narrow_where_wide_ones_would_take_more_space():
+    ids = np.concatenate([np.arange(65_000), np.arange(30_000) % 3000])
+    grammar = Grammar.from_bytes(**Grammar.compress(ids).to_bytes())
+    assert grammar.sequence.itemsize == 2 and np.array_equal(grammar.expand(0, len(ids)), ids)
 
 
 def test_round_trip_and_random_access_over_many_shards(spark, tmp_path, many_partitions):
