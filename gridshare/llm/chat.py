@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -32,6 +33,10 @@ from gridshare.sources.tables import materialize
 # How byte-level BPE vocabularies cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer recurses on long runs of one kind, so it gets pieces that end before a space, where no token reaches on.
+# Only a text without such a place for 20,000 characters is cut elsewhere, which may count one token more.
+_PIECE = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?= \S))|.{20000}", re.DOTALL)
+
 _TURN_ORDER = ("turn", "role", "xxhash64(text)")
 _ROWS_PER_BATCH = 256
 _WINDOW = pa.schema(
@@ -78,7 +83,7 @@ def training_windows(
     Tokens are counted with the tiktoken ranks at ``ranks_path``, a marker being one. Null texts and roles are empty.
     Null turns come last, ties follow the role and a hash of the text, repeated rows are turns of their own, and rows
     without an id form one conversation. A window begins at every multiple of ``segment_turns``, which lets many tasks
-    share a long conversation.
+    share a long conversation. Texts may have any length, an empty table gives no rows, and other columns are ignored.
     """
     ranks = Path(ranks_path).read_bytes()
 
@@ -178,7 +183,8 @@ def _token_counter(ranks: bytes) -> Callable[[str], int]:
 
     def count(formatted: str) -> int:
         pieces = split_at_markers(formatted)
-        return len(pieces) // 2 + sum(len(encoding().encode_ordinary(text)) for text in pieces[::2] if text)
+        bounded = (piece for text in pieces[::2] for piece in _PIECE.findall(text))
+        return len(pieces) // 2 + sum(len(encoding().encode_ordinary(piece)) for piece in bounded)
 
     return count
 
