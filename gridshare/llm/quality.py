@@ -84,17 +84,17 @@ def fit_quality_model(
     The fit uses a sample by hash of at most ``max_examples`` whole texts with at most ``max_features`` features in
     all, which bounds its memory. ``cost`` is the price of a margin violation. Null labels and labels without a
     document are ignored. If only one class is seen, it is predicted everywhere; with no examples every score is 0.5.
+    An id with several rows gives one example, a null text counts as empty, and other columns are ignored.
     """
     examples, signs = _training_sample(docs, labels, max_examples, max_features)
     held_back = np.arange(len(signs)) % _CALIBRATION_STRIDE == 0
     model = _fit(examples, signs, cost)
-    if len(signs) < 10 * _CALIBRATION_STRIDE:
-        return model
     trial = _fit([example for example, held in zip(examples, held_back) if not held], signs[~held_back], cost)
-    margins = np.concatenate([trial.margins(own, np.array([len(own)])) for own in examples[::_CALIBRATION_STRIDE]])
+    margins = np.array([trial.margins(own, np.array([len(own)]))[0] for own in examples[::_CALIBRATION_STRIDE]])
     slopes = np.geomspace(0.25, 8, 31)
     losses = np.logaddexp(0, -np.outer(slopes, margins * signs[held_back])).sum(axis=1)
-    return replace(model, slope=float(slopes[losses.argmin()]))
+    # The last term draws the slope towards its default, which thus decides where examples are few.
+    return replace(model, slope=float(slopes[(losses + np.log(slopes / model.slope) ** 2).argmin()]))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:

@@ -1,4 +1,7 @@
+import math
 import random
+import re
+import string
 import zlib
 
 import numpy as np
@@ -35,6 +38,39 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path):
     assert np.array_equal(models[0].weights, models[1].weights)
 
 
+def plain_features(text):
+    marks = re.escape(string.punctuation)
+    tokens = re.findall(f"[{marks}]+|[^{marks}{string.whitespace}]+", text)
+
+    def kind(letter):
+        return letter in string.digits, letter in string.ascii_uppercase
+
+    shapes = [
+        token if token[0] in string.punctuation else (kind(token[0]), kind(token[-1]), token == before)
+        for before, token in zip([None, *tokens], tokens)
+    ]
+    runs = [("token", tokens, size) for size in (1, 2)] + [("shape", shapes, size) for size in (2, 4, 8)]
+    ngrams = {(name, *own[at : at + size]) for name, own, size in runs for at in range(len(own) - size + 1)}
+    return ngrams | {int(math.log2(len(tokens) + 1))}
+
+
+def test_features_ratios_and_margins_equal_a_plain_version():
+    rng = random.Random(0)
+    texts, signs = [made_up_text(rng, n % 2)[:40] + f" Q{n % 3}" for n in range(12)], np.tile([-1.0, 1.0], 6)
+    named = list(set().union(*map(plain_features, texts)))
+    present = np.array([[name in own for name in named] for own in map(plain_features, texts)])
+    ratios = np.log(present[1::2].mean(axis=0) + 1 / 6) - np.log(present[::2].mean(axis=0) + 1 / 6)
+    weights, bias = quality.dual_coordinate_descent(list(map(np.flatnonzero, present)), signs, ratios, 1.0)
+    expected = (present * ratios) @ weights / np.linalg.norm(present * ratios, axis=1) + bias
+
+    features, counts = quality.ngram_features(pa.array(texts))
+    examples = np.split(features, np.cumsum(counts)[:-1])
+    hashed_ratios = quality.log_count_ratios(examples, signs)
+    model = quality.QualityModel(hashed_ratios, *quality.dual_coordinate_descent(examples, signs, hashed_ratios, 1.0))
+    assert counts.tolist() == present.sum(axis=1).tolist()
+    assert model.margins(features, counts) == pytest.approx(expected)
+
+
 def test_descent_reaches_the_least_hinge_loss():
     rng = np.random.default_rng(0)
     present = rng.random((60, 10)) < 0.5
