@@ -31,7 +31,8 @@ def personal_spans(docs: DataFrame, min_probability: float = 0.6) -> DataFrame:
     Positions count code points from 0, the end excluded. Base spans are the e-mail addresses, IP addresses, card
     numbers and international phone numbers that pass their exact check; they always stay, even where they overlap.
     Any other span needs ``min_probability`` and must overlap no base span and no accepted span that starts earlier.
-    Null and empty texts have no spans, and repeated rows count once.
+    Null and empty texts have no spans, and repeated rows count once. Texts of any length are searched whole, in linear
+    time. An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     votes, traits = labelers(), features()
     checked = _proposals(docs).withColumn("passes_check", passes_check())

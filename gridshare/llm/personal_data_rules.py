@@ -24,19 +24,34 @@ GIVEN_NAMES = (
     "Thomas Ursula William Wolfgang"
 ).split()
 TITLES = "Dr Frau Herr Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+PLACE_AND_BODY_WORDS = (
+    "Academy Agency Airport Bank Bay Beach Bridge Building Castle Cathedral Center Centre Church City Club College "
+    "Committee Company Corp Council County Customer Department Foundation Gallery Garden Group Hall Harbor Harbour "
+    "Highway Hospital Hotel Inc Institute Island Kingdom Lake Library Ltd Memorial Ministry Mount Mountain Museum New "
+    "Office Palace Park Republic River Saint San School Service Stadium States Station Support Team Theatre Times "
+    "Tower Tunnel University Valley"
+).split()
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way".split()
 DOMAIN_ENDINGS = "at au be biz br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org ru uk us".split()
 CALLING_CODES = "1 7 20 27 30 31 32 33 34 39 41 43 44 45 46 47 48 49 52 54 55 61 64 81 82 86 90 91".split()
 CARD_ISSUER_PREFIXES = "4 22 23 24 25 26 27 30 34 35 36 37 38 51 52 53 54 55 62 65 6011".split()
 KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk- sk_live_ xoxb-".split()
 
+# Words that stand right before a name, or right after it, and words that open a sentence without being part of one.
+INTRODUCTIONS = (
+    "ask author colleague contact daughter dear friend hello hi husband meet met name named nom nombre patient "
+    "regards signed sincerely son thanks told wife"
+).split()
+PERSONAL_VERBS = "added aged agreed asked born died explained lives married replied said says told works wrote".split()
+OPENERS = "A After An And As At But By For From If In On Our That The Then This To Today When With Yesterday".split()
+
 # Words that announce each kind, and words that announce or follow numbers which are not about a person.
 CUES = {
     "email": "contact correo courriel e-?mail kontakt mail reach write",
     "ip": "address client host ip ipv[46] login server",
     "card": "amex card carte credit debit karte mastercard tarjeta visa",
     "phone": "call cell contact dial fax mobile phone reach tel telefon telephone teléfono téléphone",
-    "name": " ".join(["author contact dear name nom nombre regards signed sincerely", *TITLES]),
+    "name": " ".join(INTRODUCTIONS),
     "address": "address adresse deliver dirección live lives mail resides ship",
     "id": "account iban passport security ssn taxpayer",
     "secret": "key passwd password secret token",
@@ -49,6 +64,8 @@ _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?:dot|DOT) )"
 _LABEL = "[A-Za-z0-9-]{1,63}+"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_NAME_PART = rf"(?:\p{{Lu}}['’])?+{_CAPITALISED}(?:-?{_CAPITALISED})?+"
+_NAME_JOINT = r" (?:\p{Lu}\. |(?:van|von|bin|al|da|di) )?+"
 
 
 def _any(words: list[str] | str) -> str:
@@ -91,7 +108,13 @@ PROPOSERS = (
         r"(?<![\w+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
         _DIGITS,
     ),
-    Proposer("name", rf"(?=[A-Z])(?<!\p{{L}})(?:{_any(TITLES)}\.?|{_any(GIVEN_NAMES)})(?: {_CAPITALISED}){{1,2}}+"),
+    # Any run of capitalised words may be a name; the labelers decide.
+    Proposer(
+        "name",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?=[\p{{L}}'’.-]{{1,40}}+{_NAME_JOINT}\p{{Lu}})"
+        rf"(?!{_any([*OPENERS, *map(str.title, INTRODUCTIONS)])} )"
+        rf"(?:{_any(TITLES)}\.?|{_NAME_PART})(?:{_NAME_JOINT}{_NAME_PART})++",
+    ),
     Proposer("address", rf"(?<![\w.])[0-9]{{1,5}}+(?: {_CAPITALISED}){{1,3}} {_any(STREET_WORDS)}\b", _DIGITS),
     Proposer(
         "id",
@@ -121,7 +144,7 @@ def labelers() -> dict[str, Column]:
     span, before, after = F.col("span"), F.col("before"), F.col("after")
     formats = {
         "ip": r"::|(?:.*:){7}",
-        "name": rf"^(?:{_any(TITLES)}\.? .*|(\S+) (?!\1$)\S+)$",
+        "name": rf"^{_any(TITLES)}\.? | \p{{Lu}}\. ",
         "address": "^[1-9]",
         "id": "^(?!000|666|9)",
         "secret": r"^(?!\p{XDigit}++$)(?=.*[A-Z])",
@@ -130,25 +153,34 @@ def labelers() -> dict[str, Column]:
         "email": rf"(?i)\b{_any(DOMAIN_ENDINGS)}$",
         "card": f"^{_any(CARD_ISSUER_PREFIXES)}",
         "phone": rf"^(?:(?:\+|00){_any(CALLING_CODES)}|\(?0[1-9]|\(?[2-9][0-9][0-9][) .-])",
-        "name": rf"\b{_any(GIVEN_NAMES)} ",
+        "name": rf"^{_any(GIVEN_NAMES)} ",
         "address": f" {_any(STREET_WORDS)}$",
         "secret": f"^{_any(KEY_PREFIXES)}",
     }
-    # Values that are known to belong to no one: role mailboxes, and loopback or unspecified addresses.
-    nobody = {"email": "(?i)^(?:no-?reply|postmaster|webmaster)", "ip": r"^(?:0|127|255)\."}
+    # Values that are known to belong to no one: role mailboxes, loopback or unspecified addresses, places and bodies.
+    nobody = {
+        "email": "(?i)^(?:no-?reply|postmaster|webmaster)",
+        "ip": r"^(?:0|127|255)\.",
+        "name": rf"\b{_any([*PLACE_AND_BODY_WORDS, *STREET_WORDS])}\b",
+    }
     has_format = F.col("passes_check") | _by_kind({kind: span.rlike(rule) for kind, rule in formats.items()})
-    cued = _by_kind({kind: before.rlike(rf"(?iu)(?<!\p{{L}}){_any(cues)}(?!\p{{L}})") for kind, cues in CUES.items()})
+    is_name, is_title_case = F.col("kind") == "name", F.regexp_count(span, F.lit(r"\p{Ll} ")) > 3
+    cues = {kind: rf"(?iu)(?<!\p{{L}}){_any(words)}(?!\p{{L}})" for kind, words in CUES.items()}
+    cued = _by_kind({kind: before.rlike(rule) for kind, rule in cues.items()})
+    introduced = is_name & before.rlike(rf"(?:{cues['name']}(?: is| was| by| to| with)?[,:]?|\bI am|\bI'm)\s++\z")
+    acts = is_name & after.rlike(rf"^,? (?:who |was |has |had )?{_any(PERSONAL_VERBS)}\b")
+    impersonal = before.rlike(rf"(?i)\b{_any(IMPERSONAL_CUES)}\W*+(?:no|number|id)?\W*+\z")
     return {
-        "regex_format": _vote(has_format, ~has_format & F.col("kind").isin(*BASE_KINDS)),
+        "regex_format": _vote(has_format, ~has_format & F.col("kind").isin(*BASE_KINDS) | is_name & is_title_case),
         "regex_edges": _vote(against=before.rlike(r"(?:\w|[0-9][.,/-])\z") | after.rlike(r"^(?:\w|[.,/-][0-9])")),
         "regex_placeholder": _vote(against=span.rlike(r"^\W*+(\w)(?:\1|\W)*+$")),
         "gazetteer": _vote(
             _by_kind({kind: span.rlike(rule) for kind, rule in listed.items()}),
             _by_kind({kind: span.rlike(rule) for kind, rule in nobody.items()}),
         ),
-        "context_before": _vote(cued, before.rlike(rf"(?i)\b{_any(IMPERSONAL_CUES)}\W*+(?:no|number|id)?\W*+\z")),
-        "context_assignment": _vote(cued & before.rlike(r"""[:=]\s*+["']?\z""")),
-        "context_after": _vote(against=after.rlike(rf"(?i)^ ?{_any(UNITS)}(?![\w%])")),
+        "context_before": _vote(cued, impersonal | is_name & before.rlike(r"(?i)\b(?:the|an?|in|at|near) \z")),
+        "context_assignment": _vote(introduced | cued & before.rlike(r"""[:=]\s*+["']?\z""")),
+        "context_after": _vote(acts, after.rlike(rf"(?i)^ ?{_any(UNITS)}(?![\w%])")),
     }
 
 

@@ -47,7 +47,9 @@ def fit_weak_classifier(
     accuracies = estimate_accuracies(ballots, counts, share_true)
     label_model = np.concatenate([_logit(accuracies), np.zeros(len(features)), [_logit(share_true)]])
     inputs = np.column_stack([table[:, :-1], np.ones(len(table))])
-    *weights, intercept = _fit_logistic(inputs, _sigmoid(inputs @ label_model), counts, label_model).tolist()
+    # A row without any vote says nothing about its features.
+    taught = counts * ballots.any(axis=1)
+    *weights, intercept = _fit_logistic(inputs, _sigmoid(inputs @ label_model), taught, label_model).tolist()
     return WeakClassifier(dict(zip(votes, accuracies.tolist())), dict(zip(names, weights)), intercept)
 
 

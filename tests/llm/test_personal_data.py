@@ -11,6 +11,7 @@ from gridshare.llm import personal_data
 from gridshare.llm.corpus import keyed_texts
 from gridshare.llm.jobs import find_personal_data
 from gridshare.llm.personal_data import personal_spans, span_lists
+from gridshare.llm.personal_data_rules import GIVEN_NAMES
 from gridshare.llm.weak_labels import estimate_accuracies, fit_weak_classifier
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, read_rows
 
@@ -100,6 +101,24 @@ def test_the_classifier_adds_what_the_patterns_miss_and_leaves_look_alikes(spark
     assert {text: [(span.kind, text[span.start : span.end]) for span in spans] for text, spans in found} == expected
 
 
+def test_unlisted_names_are_found_and_places_are_not(spark):
+    rng = random.Random(0)
+    given = "Priya Wei Amara Oluwaseun Ingrid Tariq Yuki Siobhan Dmitri Émile".split()
+    family = ["Raman", "Zhang", "Okafor", "O'Leary", "McAllister", "van Dijk", "Haddad-Reyes", "K. Tanaka", "Nowak"]
+    places = ["George Washington Bridge", "Victoria Station", "Martin Luther Church", "Buenos Aires", "Golden Gate"]
+    about_people = ["Dear {}, welcome.", "My name is {}.", "Yesterday {} said no.", "It was signed by {} today."]
+    about_people += ["Our patient {} was born in May.", "Best regards,\n{}", "{}, aged 41, agreed.", "We all like {}."]
+    about_places = ["They crossed the {} at noon.", "{} is busy.", "A friend lives near {} now.", "We all like {}."]
+    marked = [(rng.choice(about_people), f"{rng.choice(given)} {rng.choice(family)}") for _ in range(300)]
+    marked += [(rng.choice(about_places).format(rng.choice(places)), None) for _ in range(300)]
+    texts = [f"{number}: {frame.format(name)}" for number, (frame, name) in enumerate(marked)]
+    names = {(text, name) for text, (_, name) in zip(texts, marked) if name}
+    spans = found_spans(spark, list(enumerate(texts)))
+    found = {(text, text[span.start : span.end]) for text, own in spans for span in own}
+    assert not set(given) & set(GIVEN_NAMES)
+    assert len(found & names) >= 0.95 * len(found) and len(found & names) >= 0.85 * len(names)
+
+
 def test_reliabilities_are_recovered_without_labels(spark):
     rng = np.random.default_rng(0)
     accuracies = np.array([0.93, 0.85, 0.62, 0.6, 0.58])
