@@ -1,36 +1,61 @@
-"""Turns raw documents into a stream of token ids to train on: filtered, deduplicated, decontaminated and mixed."""
+"""Turns raw documents into a stream of token ids to train on: filtered, deduplicated, decontaminated and mixed.
+
+Every stage judges whole texts of any length, accepts null in any column, hands all other columns on untouched whatever
+their names, and gives no rows for an empty table. Each says below what it does with null texts, ties and repeats.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridshare.llm import decontamination, jobs, mixing, quality, simhash
 from gridshare.llm.corpus import read_table
-from gridshare.sources.tables import Scratch, materialize
+from gridshare.sources.fingerprints import delivery_fingerprints
+from gridshare.sources.manifest import require_same_sources
+from gridshare.sources.tables import Scratch, materialize, read_or_build
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is judged like an empty one."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged like an empty one, a score of exactly one half stays, and repeated rows stay or go together.
+    """
     return quality.keep_good(docs, jobs.quality_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and blank texts form one group."""
+    """Keep one row of each group of near duplicates: that with the least id.
+
+    Null and blank texts form one group, and a repeated row stays at most once.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the benchmark. Null texts stay."""
+    """Drop the documents that have a twentieth or more of their words from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     findings = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, findings)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that each domain has its target share of the tokens. A null text counts by the priors."""
+    """Thin and repeat documents so that each domain has its target share of as many tokens as came in.
+
+    A null or empty text is drawn at the rate of the domains' priors, and repeated rows share one draw.
+    """
     _, rates = jobs.target_mix(docs, sf_dir)
     return mixing.resample(docs, rates)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the token stream, and give each document's place, length and checksum in it. A null text is empty."""
+    """Store the token stream, and give each document's place, length and checksum in it.
+
+    A null or empty text has just the end id. Repeated rows are all stored, and equal ids follow a hash of their text.
+    """
     return jobs.stored_tokens(docs, output_dir)
 
 
@@ -46,12 +71,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return what the last one says about those that it stored.
 
-    Each stage's result is written as Parquet and read again, and freed once the next is written. The token stream goes
-    to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``. Empty tables pass through every stage.
+    Each stage's result is written as Parquet and read again. With ``output_dir``, these stay under ``stages`` beside
+    the token stream, so a stopped run resumes after its last finished stage; changed inputs are refused. Without it,
+    each is freed once the next is written, and the stream goes to a new folder under ``spark.checkpoint.dir``.
     """
     *filters, (_, store) = STAGES
     docs = read_table(spark, sf_dir, "documents")
+    if output_dir:
+        tables = {f"{sf_dir}/{name}.parquet": read_table(spark, sf_dir, name) for name in INPUT_TABLES}
+        require_same_sources(spark, output_dir, dict(zip(INPUT_TABLES, delivery_fingerprints(tables).values())))
     with Scratch() as scratch:
-        for _, stage in filters:
-            docs = scratch.replace(stage(spark, docs, sf_dir))
+        for name, stage in filters:
+            if output_dir:
+                docs = read_or_build(spark, f"{output_dir}/stages/{name}", partial(stage, spark, docs, sf_dir))
+            else:
+                docs = scratch.replace(stage(spark, docs, sf_dir))
         return materialize(store(spark, docs, sf_dir, output_dir))
