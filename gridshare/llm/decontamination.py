@@ -71,6 +71,8 @@ def contamination(
 
     ``item_ids`` are sorted as strings. Null texts have no words, repeated rows each get a row, an id that several
     items share counts once, and an item without an id hits words but is not listed.
+    Texts of any length are searched whole. An empty corpus gives no rows, an empty benchmark no hits, and other
+    columns are ignored, whatever their names.
     """
     with Scratch() as scratch:
         item_windows = scratch.store(_item_windows(benchmark, window_words, shingle_words))

@@ -48,7 +48,8 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id that chains of links reach.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Null and blank texts have fingerprint zero and link
-    like any other. Repeated rows each get a row. Null ids name no component, unless it has no other ids.
+    like any other. Repeated rows each get a row. Null ids name no component, unless it has no other ids. Texts of any
+    length count whole, an empty table gives no rows, and other columns are ignored, whatever their names.
     """
     fingerprints, groups = _fingerprint_groups(docs, shingle_words, max_distance, shard_size)
     leaders = summarize(groups, ["component"], {"component_id": "min(leader).doc_key.doc_id"})

@@ -1,14 +1,16 @@
 import random
+import shutil
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from gridshare.llm.jobs import MIX_TARGETS
 from gridshare.llm.token_shards import read_documents
-from gridshare.sources.tables import materialize
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose, words
 
 JUNK, COPIES, LEAKS = range(1000, 1060), range(2000, 2020), range(3000, 3005)
+LONG = 4000
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +23,7 @@ def corpus(spark, tmp_path_factory):
     rows += [(doc_id, "### ".join(words(rng, 80))) for doc_id in JUNK]
     rows += [(doc_id, rows[doc_id % 4][1].replace(" ", "  ", doc_id % 3)) for doc_id in COPIES]
     rows += [(doc_id, f"{prose(rng, 60, vocabularies[0])} {item}") for doc_id in LEAKS]
+    rows.append((LONG, prose(rng, 20_000, vocabularies[0])))
     language = f"if(doc_id < 9000, array{tuple(MIX_TARGETS)}[int(doc_id % 4)], NULL) AS lang"
     labels = [(doc_id, int(doc_id not in JUNK)) for doc_id in (*range(200), *JUNK[:40])]
     tables = {
@@ -35,19 +38,41 @@ def corpus(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_what_it_should(spark, corpus, tmp_path):
-    folder = f"{corpus}/full"
-    docs = raw = spark.read.parquet(f"{folder}/documents.parquet")
-    removed = []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = {row.doc_id for row in docs.collect()}, materialize(stage(spark, docs, folder))
-        assert docs.dtypes == raw.dtypes
-        removed.append(before - {row.doc_id for row in docs.collect()} - {doc_id for doc_id, _ in ODD_ROWS})
-    assert removed[:3] == [set(JUNK), set(COPIES), set(LEAKS)]
-    assert not any(doc_id % 4 == 0 for doc_id in removed[3]) and 130 < len(removed[3]) < 200
-
-    stored = corpus_pipeline.run(spark, folder, str(tmp_path))
-    assert {row.doc_id for row in stored.collect()} == {row.doc_id for row in docs.collect()}
-    assert read_documents(spark, f"{tmp_path}/token_stream").count() == docs.count()
+    stored = corpus_pipeline.run(spark, f"{corpus}/full", str(tmp_path))
+    paths = [f"{corpus}/full/documents.parquet", *(f"{tmp_path}/stages/{name}" for name, _ in corpus_pipeline.STAGES[:-1])]
+    tables = [spark.read.parquet(path) for path in paths]
+    assert all(table.dtypes == tables[0].dtypes for table in tables)
+    raw, good, distinct, clean, mixed = (Counter(map(tuple, table.collect())) for table in tables)
+    removed = [{row[0] for row in before - after} for before, after in ((raw, good), (good, distinct), (distinct, clean))]
+    odd_ids = {doc_id for doc_id, _ in ODD_ROWS}
+    assert [ids - odd_ids for ids in removed] == [set(JUNK), set(COPIES), set(LEAKS)]
+
+    assert all(count == raw[row] for row, count in good.items()) and set(distinct.values()) == {1}
+    assert sum(not (row[1] or "").strip() for row in distinct) <= 1 and not removed[2] & odd_ids
+    assert LONG in {row[0] for row in clean} and set(mixed) < set(clean)
+    assert Counter(row.doc_id for row in stored.collect()) == Counter(row[0] for row in mixed.elements())
+    assert read_documents(spark, f"{tmp_path}/token_stream").count() == mixed.total()
+
+
+def test_a_stopped_run_resumes_but_not_on_other_inputs(spark, corpus, tmp_path, monkeypatch):
+    folder, output, calls = shutil.copytree(corpus / "full", tmp_path / "in"), f"{tmp_path}/out", []
+
+    def first(spark, docs, _):
+        calls.append("first")
+        return docs.where("doc_id < 20")
+
+    def second(spark, docs, _):
+        calls.append("second")
+        return docs.where("doc_id < 10" if calls.count("second") > 1 else "raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(folder), output)
+    assert [corpus_pipeline.run(spark, str(folder), output).count() for _ in range(2)] == [10, 10]
+    assert calls == ["first", "second", "second"]
+    spark.sql("SELECT 3L AS item_id, 'new' AS text").write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    with pytest.raises(ValueError, match="benchmark changed"):
+        corpus_pipeline.run(spark, str(folder), output)
 
 
 def test_empty_tables_pass_through(spark, corpus):
