@@ -3,12 +3,12 @@
 A layer is a table with a ``shape`` column; points are rows with ``x`` and ``y``. Boundaries count, the inside of a
 hole doesn't, and null or empty shapes match nothing. The columns of the two sides must have different names.
 
-Cells with many pieces of polygons are first cut smaller, so the tests grow only in step with the rows. Both sides
+Cells with many pieces of polygons are cut into quadtrees, so the tests grow only in step with the rows. Both sides
 reach each join straight from a shuffle, so adaptive execution can share a cell with many rows out among tasks.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from gridshare.functions.shapes import HAS_GROUND
 from gridshare.functions.trapezoids import covers, mean_positive_part, meets, side_at, squared_distance_to_segment
 from gridshare.operators.groups import join_groups, named, partition_totals, summarize, sums
-from gridshare.operators.tiling import (
+from gridshare.operators.quadtree import (
     FIRST_COMMON_SUBCELL,
     SAME_SUBCELL,
+    Quadtree,
+    split_crowded_cells,
+    split_for_layers,
+)
+from gridshare.operators.tag_codes import TagCode, tag_codes
+from gridshare.operators.tiling import (
     attributes,
     first_common_cell,
     ground,
-    split_crowded_cells,
-    split_for_layers,
-    split_for_points,
     tile,
     tile_boxes,
     with_attributes,
@@ -36,8 +39,8 @@ from gridshare.settings import CELL_SIZE
 from gridshare.sources.tables import materialize, union_all
 
 # Ways to reduce the tags of all polygons that cover a point. For GREATEST, a null tag outranks every other.
-GREATEST = "if(bool_or({matched} AND _tag IS NULL), NULL, max(if({matched}, _tag, NULL)))"
-ALL = "sort_array(collect_set(if({matched}, _tag, NULL)))"
+GREATEST = "greatest"
+ALL = "all"
 
 
 @dataclass(frozen=True)
@@ -45,11 +48,13 @@ class TagIndex:
     """Several polygon layers filed together, so that one join looks points up in all of them.
 
     ``reductions`` maps the column for each layer, in the order of the layers, to ``GREATEST`` or ``ALL``.
+    The tiles of a layer that has one of the ``codes`` carry a ``_code`` in place of their ``_tag``.
     """
 
     tiles: DataFrame
+    quadtree: Quadtree
     reductions: Mapping[str, str]
-    cell_size: float
+    codes: Mapping[int, TagCode]
 
     @classmethod
     def of(cls, layers: Mapping[str, tuple[DataFrame, str, str]], cell_size: float = CELL_SIZE) -> "TagIndex":
@@ -63,19 +68,33 @@ class TagIndex:
     @classmethod
     def of_stack(cls, layers: DataFrame, reductions: Mapping[str, str], cell_size: float = CELL_SIZE) -> "TagIndex":
         """The same from one table of all layers, whose ``_layer`` counts them from 0 and whose ``_tag`` is text."""
-        return cls(_stored_tiles(layers, cell_size), reductions, cell_size)
-
-    def near(self, points: DataFrame) -> "TagIndex":
-        """Just the cells of some stored points. If these are few, the rest of the index is never shuffled."""
-        cells = with_cell(points, self.cell_size).select("_cell")
-        return replace(self, tiles=self.tiles.join(cells, "_cell", "left_semi"))
+        layers = ground(layers, cell_size)
+        codes = tag_codes(layers, [number for number, way in enumerate(reductions.values()) if way == GREATEST])
+        code = ", ".join(f"if(_layer = {number}, {own.encode('_tag')}, NULL)" for number, own in codes.items())
+        coded = with_attributes(layers, "_layer", "_tag", f"bigint(coalesce({code or 'NULL'})) AS _code")
+        return cls(*_filed(coded.withColumn("_tag", F.expr("nvl2(_code, NULL, _tag)")), cell_size), reductions, codes)
 
     def tag(self, points: DataFrame) -> DataFrame:
         """Add one column per layer to every row of ``points``. No row may occur twice."""
-        tags = {name: own.format(matched=f"_layer = {n}") for n, (name, own) in enumerate(self.reductions.items())}
+        tags = {name: self._reduce(number, way) for number, (name, way) in enumerate(self.reductions.items())}
         # Grouping by the join key too saves a shuffle, but would keep a default session from splitting a hot cell.
         keys = ["_home", *points.columns] if always_splits_hot_keys(points.sparkSession) else points.columns
-        return summarize(_covering(points, self.tiles, "left", self.cell_size), keys, tags).drop("_home")
+        return summarize(_covering(points, self.tiles, self.quadtree, "left"), keys, tags).drop("_home")
+
+    def meeting(self, name: str, other: str) -> DataFrame:
+        """Each ``tag`` of one layer whose shape shares a point with any shape of another, once."""
+        number, other_number = map(list(self.reductions).index, (name, other))
+        sides = (self.tiles.where(f"_layer = {own}") for own in (number, other_number))
+        tag = self.codes[number].decode("_code") if number in self.codes else "_tag"
+        return _meeting(*sides, [SAME_SUBCELL], "left_semi").selectExpr(f"{tag} AS tag").distinct()
+
+    def _reduce(self, number: int, way: str) -> str:
+        tag = f"if(_layer = {number}, _tag, NULL)"
+        if way == ALL:
+            return f"sort_array(collect_set({tag}))"
+        if number in self.codes:
+            return self.codes[number].decode(f"max(if(_layer = {number}, _code, NULL))")
+        return f"if(bool_or(_layer = {number} AND _tag IS NULL), NULL, max({tag}))"
 
 
 def point_in_polygon_join(
@@ -88,7 +107,7 @@ def point_in_polygon_join(
     """
     columns = [*points.columns, *attributes(polygons)]
     on_cells = {"inner": "inner", "left": "left", "right": "inner"}[how]
-    matches = _covering(points, _stored_tiles(polygons, cell_size), on_cells, cell_size).select(*columns).distinct()
+    matches = _covering(points, *_filed(polygons, cell_size), on_cells).select(*columns).distinct()
     if how == "right":
         return join_groups(polygons.drop("shape"), matches, attributes(polygons), "left").select(*columns)
     return matches
@@ -96,23 +115,29 @@ def point_in_polygon_join(
 
 def points_outside(points: DataFrame, polygons: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """The points that no polygon covers."""
-    tiles = _stored_tiles(with_attributes(polygons), cell_size)
-    return _covering(points, tiles, "left_anti", cell_size).select(*points.columns)
+    return _covering(points, *_filed(with_attributes(polygons), cell_size), "left_anti").select(*points.columns)
 
 
 def _stored_tiles(layer: DataFrame, cell_size: float) -> DataFrame:
     return tile(ground(layer, cell_size), cell_size)
 
 
+def _filed(layer: DataFrame, cell_size: float) -> tuple[DataFrame, Quadtree]:
+    tiles = _stored_tiles(layer, cell_size)
+    quadtree = Quadtree.grow(tiles, cell_size)
+    return quadtree.place_tiles(tiles), quadtree
+
+
 def _paired_tiles(left: DataFrame, right: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
     return split_for_layers(_stored_tiles(left, cell_size), _stored_tiles(right, cell_size), cell_size)
 
 
-def _covering(points: DataFrame, tiles: DataFrame, how: str, cell_size: float) -> DataFrame:
-    located, tiles = split_for_points(points, tiles, cell_size)
+def _covering(points: DataFrame, tiles: DataFrame, quadtree: Quadtree, how: str) -> DataFrame:
+    square = "if(_subcell = 1, _cell, xxhash64(_cell, _subcell))"
     # Rows without a point match nothing anyway. Scattering them keeps them from piling up under one null key.
-    located = located.select(*points.columns, F.coalesce("_cell", F.xxhash64(*points.columns)).alias("_home"))
-    return located.join(tiles, F.expr(f"_home = _cell AND {covers('x', 'y')}"), how)
+    home = F.coalesce(F.expr(square), F.xxhash64(*points.columns))
+    located = quadtree.place_points(points).select(*points.columns, home.alias("_home"))
+    return located.join(tiles, F.expr(f"_home = {square} AND {covers('x', 'y')}"), how)
 
 
 def per_cell(rows: DataFrame) -> DataFrame:
@@ -161,7 +186,7 @@ def touching_pairs_by_box(layer: DataFrame, key: str, cell_size: float) -> DataF
     near = materialize(near.selectExpr(f"a.{key}", f"b.{key} AS _other", "a._cell").distinct())
 
     involved = near.selectExpr(f"explode(array({key}, _other)) AS {key}")
-    tiles = tile(shapes.join(involved, key, "left_semi"), cell_size)
+    tiles = tile(shapes.join(involved, key, "left_semi"), cell_size).hint("merge")
     pairs = _meeting(near.join(tiles, [key, "_cell"]), tiles, [f"a._other = b.{key}"], "left_semi")
     return pairs.selectExpr(f"{key} AS {key}_a", f"_other AS {key}_b").distinct()
 
@@ -244,7 +269,7 @@ def nearest_polygon(
     sides = ", ".join(squared_distance_to_segment(*ring[index - 1], *ring[index]) for index in range(4))
     distances = (
         with_cells_around(points.select("x", "y").distinct(), max_distance + tie, cell_size)
-        .join(tile(with_attributes(polygons, key), cell_size), "_cell")
+        .join(tile(with_attributes(polygons, key), cell_size).hint("merge"), "_cell")
         .selectExpr("x", "y", key, *named(corners), "_bottom - y AS _south", "_top - y AS _north")
     )
     by_polygon = summarize(distances, ["x", "y", key], {"_distance": f"sqrt(min(least({sides})))"})

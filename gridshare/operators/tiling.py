@@ -3,8 +3,8 @@
 Every shape becomes trapezoids, and every trapezoid one row per cell that it touches. So a row is equally small for
 a shed and for a river of 20,000 vertices, and a long or hollow shape is filed only where it has ground.
 
-The planner sizes these rows by the file that they came from, although they take up a hundred times as much. They
-therefore carry a hint that keeps them from being broadcast on the strength of that estimate.
+The planner sizes these rows by the file that they came from, although they take up a hundred times as much. Joins
+therefore give them a hint that keeps them from being broadcast on the strength of that estimate.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,31 +18,20 @@ from gridshare.functions.arrays import slices
 from gridshare.functions.shapes import BOUNDS
 from gridshare.functions.sweep import decompose
 from gridshare.functions.trapezoids import side_at
-from gridshare.operators.groups import named, summarize
+from gridshare.operators.groups import named
 from gridshare.session import parallel_tasks
-from gridshare.sources.tables import materialize, stack
+from gridshare.sources.tables import materialize
 
 # A shape whose bounding box spans more cells than this is filed by several tasks.
 CELLS_PER_TASK = 250_000
 
-# A cell with more pieces than this is cut into smaller ones before its pieces are paired with each other.
-CROWDED_CELL = 100
-
-# A join of two layers cuts at most this many cells, the most crowded, which bounds the list that is broadcast.
-CUT_CELLS = 50_000
-
 # A polygon whose bounding box is more cells long than this is filed by its ground even where boxes would do.
 COMPACT_CELLS = 8
 
-# SQL for pieces a and b being in the same subcell, and for that being the first of those that they share.
-SAME_SUBCELL = "a._subcell = b._subcell"
-FIRST_COMMON_SUBCELL = "least(a._x_step, b._x_step) = 0 AND least(a._y_step, b._y_step) = 0"
-
 # Metres by which a trapezoid is widened when its cells are listed, so that rounding can't lose one.
 _MARGIN = 1e-6
 
 _SHARE = ("_shares", "_share")
-_PLACE = ("_cell", "_column", "_row", "_west", "_east", "_south", "_north")
 
 
 def cell_index(coordinate: str, cell_size: float | str) -> str:
@@ -63,14 +52,15 @@ def with_cell(points: DataFrame, cell_size: float) -> DataFrame:
 def with_cells_around(points: DataFrame, distance: float, cell_size: float) -> DataFrame:
     """Repeat each row for every ``_cell`` that comes within ``distance`` of its point in both x and y."""
     reach = f"{distance + _MARGIN!r}D"
-    return _with_cells_of_box(points, (f"x - {reach}", f"x + {reach}"), (f"y - {reach}", f"y + {reach}"), cell_size)
+    xs, ys = ((f"{axis} - {reach}", f"{axis} + {reach}") for axis in "xy")
+    return _with_cells_of_box(points, xs, ys, cell_size).hint("merge")
 
 
 def _with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell_size: float) -> DataFrame:
     for (low, high), index in ((xs, "_column"), (ys, "_row")):
         cells = f"sequence({cell_index(low, cell_size)}, {cell_index(high, cell_size)})"
         df = df.selectExpr("*", f"explode({cells}) AS {index}")
-    return df.selectExpr("*", f"{cell_key('_column', '_row')} AS _cell").hint("merge")
+    return df.selectExpr("*", f"{cell_key('_column', '_row')} AS _cell")
 
 
 def attributes(layer: DataFrame) -> list[str]:
@@ -122,7 +112,6 @@ def tile(layer: DataFrame, cell_size: float) -> DataFrame:
         bands(layer, cell_size)
         .selectExpr("*", f"explode({columns}) AS _column")
         .selectExpr("*", f"{cell_key('_column', '_row')} AS _cell")
-        .hint("merge")
     )
 
 
@@ -134,70 +123,7 @@ def tile_boxes(layer: DataFrame, cell_size: float) -> DataFrame:
     boxes = polygons.where(compact).selectExpr(*attributes(layer), *bounds, *named(trapezoids.rectangle(*bounds)))
     sprawling = tile(ground(polygons.where(~compact).select(*layer.columns), cell_size), cell_size)
     boxed = _with_cells_of_box(boxes, ("_west", "_east"), ("_south", "_north"), cell_size)
-    return boxed.unionByName(sprawling).hint("merge")
-
-
-def split_crowded_cells(tiles: DataFrame, cell_size: float) -> DataFrame:
-    """Repeat the rows of ``tile`` or ``tile_boxes`` for each ``_subcell``. Only a crowded cell has more than one.
-
-    Subcells are twice as wide as that cell's average piece. So rows multiply by little more than two, while the pairs
-    to test grow only in step with the number of shapes that stand side by side.
-    """
-    tiles = materialize(tiles)
-    return _in_subcells(tiles, materialize(_crowded_cells(tiles, "count(*)", cell_size)), cell_size)
-
-
-def split_for_layers(left: DataFrame, right: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
-    """Like ``split_crowded_cells`` for the tiles of two layers, where both are crowded. Each is read twice."""
-    both = stack({"left": left.select(*_PLACE), "right": right.select(*_PLACE)}, "layer")
-    fewer = "least(count_if(layer = 'left'), count_if(layer = 'right'))"
-    crowded = _most_crowded(_crowded_cells(both, fewer, cell_size))
-    return _in_subcells(left, crowded, cell_size), _in_subcells(right, crowded, cell_size)
-
-
-def split_for_points(points: DataFrame, tiles: DataFrame, cell_size: float) -> tuple[DataFrame, DataFrame]:
-    """Give points and tiles a ``_cell`` that names a subcell where the tiles are crowded. ``tiles`` is read twice."""
-    crowded = _most_crowded(_crowded_cells(tiles, "count(*)", cell_size))
-    place = [_within_cell(axis, cell_index(axis, cell_size), cell_size) for axis in "xy"]
-    subcell = cell_key(*(cell_index(offset, "_side") for offset in place))
-    located = with_cell(points, cell_size).join(crowded, "_cell", "left").selectExpr("*", f"{subcell} AS _subcell")
-    finest = F.expr("if(_pieces IS NULL, _cell, xxhash64(_cell, _subcell))")
-    return (
-        located.select(*points.columns, finest.alias("_cell")),
-        _in_subcells(tiles, crowded, cell_size).withColumn("_cell", finest).select(*tiles.columns),
-    )
-
-
-def _within_cell(coordinate: str, index: str, cell_size: float) -> str:
-    return f"least(greatest({coordinate} - {index} * double({cell_size}), 0D), double({cell_size}))"
-
-
-def _box_within_cell(cell_size: float) -> list[str]:
-    sides = {"_west": "_column", "_east": "_column", "_south": "_row", "_north": "_row"}
-    return [_within_cell(side, index, cell_size) for side, index in sides.items()]
-
-
-def _crowded_cells(tiles: DataFrame, pieces: str, cell_size: float) -> DataFrame:
-    """The cells in which the aggregate ``pieces`` is too high, with the ``_side`` of their subcells."""
-    west, east, south, north = _box_within_cell(cell_size)
-    width, height = f"({east} - {west})", f"({north} - {south})"
-    side = f"greatest(2 * sqrt(abs(avg({width} * {height}))), avg({width} + {height}), {_MARGIN}D)"
-    return summarize(tiles, ["_cell"], {"_pieces": pieces, "_side": side}).where(f"_pieces > {CROWDED_CELL}")
-
-
-def _most_crowded(cells: DataFrame) -> DataFrame:
-    # Both sides of a join must see the same sides, so the last bits, which depend on the order of summing, go.
-    rounded = cells.withColumn("_side", F.expr("pow(2, round(log2(_side)))"))
-    return F.broadcast(rounded.orderBy(F.desc("_pieces"), "_cell").limit(CUT_CELLS))
-
-
-def _in_subcells(tiles: DataFrame, crowded: DataFrame, cell_size: float) -> DataFrame:
-    west, east, south, north = _box_within_cell(cell_size)
-    sized = tiles.join(crowded, "_cell", "left").fillna(2 * cell_size, ["_side"])
-    for low, high, axis in ((west, east, "x"), (south, north, "y")):
-        subcells = f"sequence({cell_index(low, '_side')}, {cell_index(high, '_side')})"
-        sized = sized.selectExpr("*", f"posexplode({subcells}) AS (_{axis}_step, _{axis}_index)")
-    return sized.selectExpr("*", f"{cell_key('_x_index', '_y_index')} AS _subcell").hint("merge")
+    return boxed.unionByName(sprawling)
 
 
 def first_common_cell(cell_size: float) -> str:

@@ -6,11 +6,13 @@ from gridshare.operators.apportion import derive_rates, footprint_sites, spread_
 from gridshare.operators.edits import pending_changes, unedited
 from gridshare.operators.placement import BUILDING_VALUES, ORIGINAL_ID, enrich_buildings, to_points
 from gridshare.operators.spatial import per_cell, zonal_sum
+from gridshare.plans.full_run import BUILDING_INPUTS
 from gridshare.plans.study import Study
 from gridshare.plans.updates import decoded_feed
 from gridshare.settings import HEADLINE_MEASURES, MEASURES
 from gridshare.sources.files import output_folder
 from gridshare.sources.keyed_table import KeyedTable
+from gridshare.sources.manifest import require_same_sources
 from gridshare.sources.tables import Scratch, read_or_build, union_all
 
 BLOCK = "census_block_geoid"
@@ -19,7 +21,8 @@ BLOCK = "census_block_geoid"
 def refresh_hexes_after_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored study from the change feed, and give each hex's totals before any edit and now.
 
-    The study is first built from the unedited footprints if ``output_dir`` doesn't hold it yet.
+    The study is first built from the unedited footprints if ``output_dir`` doesn't hold it yet. Only the feed may
+    change afterwards: a folder that was built from other deliveries of any other input is refused.
     """
     live = LiveStudy(Study(spark, data_dir), f"{output_folder(spark, output_dir)}/live_study")
     live.apply(decoded_feed(live.study.inputs))
@@ -35,6 +38,8 @@ class LiveStudy:
 
     def __init__(self, study: Study, folder: str) -> None:
         spark, table = study.spark, study.inputs.table
+        percent = {"mixed_use_res_percent": study.settings.mixed_use_res_percent}
+        require_same_sources(spark, folder, study.inputs.fingerprints([*BUILDING_INPUTS, "hex_grid"]) | percent)
         self.study = study
         self.footprints = KeyedTable(spark, f"{folder}/buildings_enriched", ["objectid"])
         self.buildings = KeyedTable(spark, f"{folder}/buildings_apportioned", [BLOCK, "original_id"])
@@ -44,7 +49,7 @@ class LiveStudy:
         self.index = study.stored_index(f"{folder}/index", grid=True)
         self.blocks = read_or_build(spark, f"{folder}/blocks_apportioned", self._located_blocks)
         if not self.footprints.exists():
-            self.footprints.replace(enrich_buildings(unedited(table("footprints")), self.index))
+            self.footprints.replace(enrich_buildings(unedited(table("footprints")), self.index.whole()))
         if not self.buildings.exists():
             self.buildings.replace(self._building_rows(self.footprints.read(), self.blocks))
         if not self.hexes.exists():
@@ -89,7 +94,7 @@ class LiveStudy:
             self.unfinished.replace(noted.limit(0))
 
     def _located_blocks(self) -> DataFrame:
-        located = self.index.tag(to_points(self.study.inputs.table("block_shapes")))
+        located = self.index.whole().tag(to_points(self.study.inputs.table("block_shapes")))
         return self.study.apportioned_blocks.join(located.select("geoid", "grid_ids"), "geoid", "left")
 
     def _building_rows(self, footprints: DataFrame, blocks: DataFrame) -> DataFrame:

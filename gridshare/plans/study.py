@@ -26,10 +26,10 @@ from gridshare.operators.placement import (
     locate_sites,
     place_tags,
     spread_to_buildings,
-    study_cells,
     to_points,
 )
 from gridshare.operators.spatial import TagIndex, per_cell, zonal_sum
+from gridshare.operators.stored_index import StoredIndex
 from gridshare.operators.tiling import ground, with_attributes
 from gridshare.operators.zones import attach_jobs, clean_block_groups, clean_census_blocks
 from gridshare.settings import (
@@ -42,7 +42,7 @@ from gridshare.settings import (
 )
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
-from gridshare.sources.tables import materialize, read_or_build, stack, union_all
+from gridshare.sources.tables import materialize, stack, union_all
 
 # The one attribute that the study needs of each polygon layer.
 LAYER_TAGS = {"land_use": "desc2020", "block_shapes": "geoid", "hex_grid": "grid_id"}
@@ -67,6 +67,7 @@ class Study:
         self.study_dir = study_dir
         self._asked_settings = settings
         self._grounds: dict[str, DataFrame] = {}
+        self._indexes: dict[bool, TagIndex] = {}
 
     @cached_property
     def settings(self) -> StudySettings:
@@ -121,20 +122,21 @@ class Study:
         """The ``grid_id`` and ``shape`` of the hexes that touch the study area."""
         if self.study_dir:
             return self.stored("hex_apportioned").select("grid_id", "shape")
-        grounds = self.grounds("hex_grid", "land_use")
-        return study_cells(self.inputs.table("hex_grid"), *grounds, self.settings.cell_size)
+        touching = self.index(grid=True).meeting("grid_ids", "landuse").toDF("grid_id")
+        return self.inputs.table("hex_grid").join(touching, "grid_id", "left_semi")
 
     def index(self, grid: bool = False) -> TagIndex:
-        """Looks points up in the land use, the blocks and, if asked, the hex grid."""
-        names = ("land_use", "block_shapes", *(["hex_grid"] if grid else []))
-        number = f"int(array_position(array{names!r}, layer) - 1)"
-        layers = with_attributes(self._stacked_ground(names), f"{number} AS _layer", "tag AS _tag")
-        return TagIndex.of_stack(layers, place_tags(grid), self.settings.cell_size)
-
-    def stored_index(self, path: str, grid: bool = False) -> TagIndex:
-        """The same index kept as a table, for looking up many batches of points in layers that don't change."""
-        tiles = read_or_build(self.spark, path, lambda: self.index(grid).tiles)
-        return TagIndex(tiles, place_tags(grid), self.settings.cell_size)
+        """Looks points up in the land use, the blocks and, if asked, the hex grid. It is built once."""
+        if grid not in self._indexes:
+            names = _indexed_layers(grid)
+            number = f"int(array_position(array{names!r}, layer) - 1)"
+            layers = with_attributes(self._stacked_ground(names), f"{number} AS _layer", "tag AS _tag")
+            self._indexes[grid] = TagIndex.of_stack(layers, place_tags(grid), self.settings.cell_size)
+        return self._indexes[grid]
+
+    def stored_index(self, path: str, grid: bool = False) -> StoredIndex:
+        """The same index in files, for looking up many batches of points. It is built anew if a layer has changed."""
+        return StoredIndex(self.spark, path, lambda: self.index(grid), self.inputs.fingerprints(_indexed_layers(grid)))
 
     def tagged_footprints(self) -> DataFrame:
         """Every footprint's ``objectid``, area, point, land use and block."""
@@ -234,3 +236,7 @@ class Study:
         wide = attach_scenarios(cells, cumulative_access(self.inputs.matrices(), cells, measures), measures)
         filled = (f"coalesce({SCENARIO_PREFIXES[name]}jobs_access_total, 0D) AS {name}_jobs" for name in SCENARIOS)
         return materialize(scenario_gaps(wide).selectExpr("*", *filled))
+
+
+def _indexed_layers(grid: bool) -> tuple[str, ...]:
+    return ("land_use", "block_shapes", *(["hex_grid"] if grid else []))

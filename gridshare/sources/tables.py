@@ -40,9 +40,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_files(df: DataFrame, folder: str) -> DataFrame:
+def write_files(df: DataFrame, folder: str, **options: object) -> DataFrame:
     """Write Parquet straight into a new folder that nobody else reads yet, and return what was stored."""
-    df.write.mode("append").option(MARK_FINISHED, "true").parquet(folder)
+    df.write.mode("append").option(MARK_FINISHED, "true").options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -11,6 +11,7 @@ from gridshare.operators.access import cumulative_access
 from gridshare.operators.apportion import spread_to_sites
 from gridshare.operators.groups import join_groups
 from gridshare.operators.placement import grid_index
+from gridshare.operators.quadtree import Quadtree
 from gridshare.plans import building_stock, land_use, layers, matrices
 from gridshare.plans.study import Study
 from gridshare.sources.tables import materialize
@@ -63,6 +64,18 @@ def test_footprints_are_tagged_in_one_shuffle(spark, small_region, plan_of):
     assert len(re.findall(r"hashpartitioning\((?:_home|objectid)", plan)) == 1
 
 
+def test_tags_are_chosen_by_a_hash_aggregate_and_crowded_cells_are_not_counted_again(spark, small_region, plan_of):
+    plan = plan_of(Study(spark, small_region).enriched_footprints())
+    assert "HashAggregate" in plan and not re.search("SortAggregate|ObjectHashAggregate|count\\(|TakeOrdered", plan)
+    assert not re.search(r"Keys.*_(code|tag)|keys.*_(code|tag)", plan)
+
+
+def test_the_index_and_the_study_area_share_one_quadtree(spark, small_region):
+    with mock.patch.object(Quadtree, "grow", wraps=Quadtree.grow) as grow:
+        Study(spark, small_region).hex_totals()
+    assert grow.call_count == 1
+
+
 def test_each_layer_is_cut_into_trapezoids_once(spark, small_region, plan_of):
     with mock.patch.object(tiling, "materialize", wraps=materialize) as store:
         totals = Study(spark, small_region).hex_totals()

@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from gridshare.functions.shapes import SHAPE
-from gridshare.operators import spatial, tiling
+from gridshare.operators import quadtree, spatial, tiling
 from gridshare.plans import footprints
 from tests import plain_geometry as plain
 from tests import towns
@@ -75,7 +75,7 @@ def test_a_crowded_cell_is_split_without_losing_a_pair(spark):
     stalls = {40 * x + y: plain.box(x / 4, y / 8, x / 4 + 0.125, y / 8 + 0.125) for x in range(30) for y in range(40)}
     roof = plain.polygon((-500, -500), (0, 0), (-500, 500))
     market = layer(spark, stalls | {9999: roof}, "id")
-    subcells = tiling.split_crowded_cells(tiling.tile_boxes(market, 100.0), 100.0)
+    subcells = quadtree.split_crowded_cells(tiling.tile_boxes(market, 100.0), 100.0)
     assert max(count for *_, count in subcells.groupBy("_cell", "_subcell").count().collect()) < 10
     expected = [(n, n + 1) for n in stalls if n % 40 < 39] + [(0, 9999)]
     assert_same_rows(spatial.touching_pairs_by_box(market, "id", 100.0).collect(), expected)
@@ -101,7 +101,7 @@ def test_overlap_areas_are_exact(spark, cell_size):
 
 
 def test_self_joins_count_each_pair_once_across_subcells(spark, monkeypatch):
-    monkeypatch.setattr(tiling, "CROWDED_CELL", 3)
+    monkeypatch.setattr(quadtree, "CROWDED_CELL", 3)
     shapes = scattered(6, 24, VALID_SHAPES)
     plots = layer(spark, shapes, "id")
     areas = [(a, b, plain.area_inside([shapes[a], shapes[b]], all)) for a, b in combinations(shapes, 2)]
@@ -173,7 +173,8 @@ def test_a_cell_crowded_in_two_layers_is_cut_unaided(spark):
     stalls = layer(spark, {n: plain.box(x, y, x + 0.125, y + 0.125) for n, (x, y) in corners.items()}, "stall")
     awnings, points = stalls.withColumnRenamed("stall", "awning"), point_table(spark, corners.values())
     tiles = tiling.tile(tiling.ground(stalls, 256.0), 256.0)
-    (pieces, _), (located, _) = tiling.split_for_layers(tiles, tiles, 256), tiling.split_for_points(points, tiles, 256)
+    pieces, _ = quadtree.split_for_layers(tiles, tiles, 256)
+    located = quadtree.Quadtree.grow(tiles, 256).place_points(points)
     assert pieces.groupBy("_cell", "_subcell").count().where("count > 9").isEmpty()
     assert located.groupBy("_cell").count().where("count > 9").isEmpty()
     assert_same_rows(spatial.point_in_polygon_join(points, stalls).drop("x", "y").collect(), zip(corners, corners))
@@ -181,7 +182,39 @@ def test_a_cell_crowded_in_two_layers_is_cut_unaided(spark):
 
 
 def test_joins_of_two_layers_are_exact_across_subcells(spark, monkeypatch):
-    monkeypatch.setattr(tiling, "CROWDED_CELL", 3)
-    monkeypatch.setattr(tiling, "CUT_CELLS", 3)
+    monkeypatch.setattr(quadtree, "CROWDED_CELL", 3)
     test_points_match_every_covering_polygon_once(spark, 40.0)
     test_overlap_areas_are_exact(spark, 40.0)
+
+
+def nested_markets():
+    """Stalls all over one cell, smaller ones in the gap between two of them, and still smaller ones in a gap of those."""
+    levels = [(-250, 16), (-241, 1 / 4), (-241 + 9 / 64, 1 / 256)]
+    corners = [(start + x * step, start + y * step, step / 2) for start, step in levels for x in range(14) for y in range(14)]
+    return dict(enumerate(plain.box(x, y, x + side, y + side) for x, y, side in corners))
+
+
+def test_crowding_within_a_subcell_is_cut_again(spark):
+    shapes = nested_markets()
+    stalls = tiling.ground(layer(spark, shapes, "stall"), 256.0)
+    tiles = tiling.tile(stalls, 256.0)
+    tree = quadtree.Quadtree.grow(tiles, 256.0)
+    sizes = [count for *_, count in tree.place_tiles(tiles).groupBy("_cell", "_subcell").count().collect()]
+    assert len(tree.cuts) >= 3 and max(sizes) <= quadtree.CROWDED_CELL and sum(sizes) < 4 * len(shapes)
+
+    points = point_table(spark, [shape[0][0][2] for shape in shapes.values()])
+    assert_same_rows(spatial.point_in_polygon_join(points, stalls).drop("x", "y").collect(), zip(shapes, shapes))
+    awnings = stalls.where("stall % 7 > 0").withColumnRenamed("stall", "awning")
+    covered = [(n, n, plain.area(shape)) for n, shape in shapes.items() if n % 7]
+    assert_same_rows(spatial.intersecting_keys(stalls, "stall", awnings).collect(), [row[:1] for row in covered])
+    assert sorted(spatial.overlap_areas(stalls, awnings).collect()) == covered
+
+
+def test_any_number_of_crowded_cells_is_cut_even_where_none_can_be_broadcast(spark, monkeypatch, with_conf):
+    monkeypatch.setattr(quadtree, "CROWDED_CELL", 1)
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs_of_pieces = spark.range(120_000).selectExpr(
+        "id div 2 AS _cell", "_cell AS _column", "0 AS _row", "id * 5D _west", "_west + 1 _east", "0D _south", "1D _north"
+    )
+    placed = quadtree.Quadtree.grow(pairs_of_pieces, 10.0).place_tiles(pairs_of_pieces)
+    assert placed.groupBy("_cell", "_subcell").count().where("count > 1").isEmpty()
