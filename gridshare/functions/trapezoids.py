@@ -37,6 +37,16 @@ def side_at(side: str, y: str, a: str = "") -> str:
     return f"if({y} = {y1}, {x1}, {x0} + ({y} - {y0}) * ({x1} - {x0}) / ({y1} - {y0}))"
 
 
+def middle_of(side: str) -> str:
+    """The x of the ``left`` or ``right`` side half way up."""
+    return f"({side_at(side, '_bottom')} + {side_at(side, '_top')}) / 2"
+
+
+def area() -> str:
+    """The trapezoid's area."""
+    return f"({middle_of('right')} - {middle_of('left')}) * (_top - _bottom)"
+
+
 def covers(x: str, y: str) -> str:
     """Whether the point lies in or on the trapezoid. Nothing is divided, so a point on a side is found exactly."""
 

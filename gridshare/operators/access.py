@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridshare.operators.groups import named, summarize
 from gridshare.settings import ACCESS_GAPS, ACCESS_MEASURES, SCENARIO_PREFIXES, SCENARIOS
+from gridshare.sources.matrix_store import LANE, in_lanes
 
 ORIGIN = ("scenario", "from_id")
 PAIR = ("scenario", "from_id", "to_id")
@@ -14,12 +15,16 @@ PAIR = ("scenario", "from_id", "to_id")
 
 def fastest_pairs(matrices: DataFrame) -> DataFrame:
     """Each pair once, with its least non-negative travel time as ``minutes``. Pairs without one are left out."""
-    return summarize(matrices.where("travel_time >= 0"), PAIR, {"minutes": "min(travel_time)"})
+    keys = [*PAIR, LANE] if LANE in matrices.columns else PAIR
+    return summarize(matrices.where("travel_time >= 0"), keys, {"minutes": "min(travel_time)"})
 
 
 def attach_destinations(od: DataFrame, cells: DataFrame, measures: Iterable[str] = (), how: str = "inner") -> DataFrame:
     """Add measures of the cell that each pair leads to. Only its id and these measures take part in the join."""
-    return od.join(cells.selectExpr("grid_id AS to_id", *measures), "to_id", how)
+    destinations = cells.selectExpr("grid_id AS to_id", *measures)
+    if LANE in od.columns:
+        return od.join(in_lanes(destinations, od), ["to_id", LANE], how).drop(LANE)
+    return od.join(destinations, "to_id", how)
 
 
 def attach_origins(od: DataFrame, cells: DataFrame, measures: Iterable[str] = (), how: str = "inner") -> DataFrame:

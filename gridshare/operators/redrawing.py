@@ -92,10 +92,7 @@ def _small_pieces(ground: DataFrame, max_vertices: int, scratch: Scratch) -> Dat
 
 def _split_groups(ground: DataFrame, parts: str) -> DataFrame:
     """Deal each tile's ``_count`` trapezoids into equal ``parts``, along the axis on which they overlap less."""
-    sides = {
-        f"_{side}": f"({trapezoids.side_at(side, '_bottom')} + {trapezoids.side_at(side, '_top')}) / 2"
-        for side in ("left", "right")
-    }
+    sides = {f"_{side}": trapezoids.middle_of(side) for side in ("left", "right")}
     tile = f"PARTITION BY {', '.join(TILE)}"
 
     def depth(low: str, high: str) -> str:

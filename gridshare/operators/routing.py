@@ -1,7 +1,8 @@
 """Shortest walks of limited length between places, over a network of straight two-way streets.
 
 A walk can't get further from its start than it is long. So the map is cut into tiles, each tile gets the streets and
-places within that reach, and all tiles are searched at once after one shuffle, however many streets a walk follows.
+places within that reach, and all tiles are searched at once after one shuffle, however many streets a walk follows. The
+starts of a crowded tile are dealt out along a Z-order curve to several searches, each with just what it can reach.
 """
 
 from collections.abc import Iterator
@@ -12,13 +13,17 @@ from pyspark.sql import DataFrame
 
 from gridshare.functions.arrays import expand
 from gridshare.operators.groups import summarize
-from gridshare.operators.tiling import with_cell, with_cells_around
+from gridshare.operators.ordering import running_totals
+from gridshare.operators.tiling import with_cell, with_cells_around, z_order
 from gridshare.session import parallel_tasks
 from gridshare.sources.tables import materialize, union_all
 
 # The most distances from starts to junctions that a task holds at a time.
 DISTANCES_PER_SEARCH = 4_000_000
 
+# A tile is shared out once its starts times the streets and places within its reach exceed this.
+PAIRS_PER_SEARCH = 20_000_000
+
 # The parts of the greatest distance within which the nearest vertex is sought, one after the other.
 SEARCH_WIDTHS = (1 / 16, 1 / 4, 1)
 
@@ -56,27 +61,47 @@ def shortest_walks(places: DataFrame, streets: DataFrame, max_distance: float, t
 
     A walk leads straight to its start's entrance, along streets, and straight from its end's entrance. Every place is
     at 0 from itself. Each pair is measured once and mirrored, so both directions agree exactly. A task holds the
-    streets within ``max_distance`` of one tile; ``tile_size`` never affects results. Both tables are read repeatedly.
+    streets within ``max_distance`` of its starts; ``tile_size`` never affects results. Both tables are read often.
     """
 
     def search_tile(ends: pa.Table, network: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_tile_walks(ends, network, max_distance), _WALKS)
 
-    def by_tile(rows: DataFrame, *columns: str):
-        filed = with_cells_around(rows, max_distance, tile_size).selectExpr("_cell", "x", "y", *columns)
-        return filed.repartition(parallel_tasks(rows.sparkSession), "_cell").groupBy("_cell")
-
-    entered = with_cell(with_entrance(places, streets, max_distance), tile_size).withColumnRenamed("_cell", "_home")
-    ends = by_tile(entered, "id", "entrance_x", "entrance_y", "_cell = _home AS is_start")
-    walks = ends.cogroup(by_tile(streets, "x1", "y1")).applyInArrow(
-        search_tile, "from_id string, to_id string, distance_m double"
+    entered = with_entrance(places, streets, max_distance)
+    ends, network = (
+        rows.repartition(parallel_tasks(rows.sparkSession), "_cell", "_part").groupBy("_cell", "_part")
+        for rows in deal_out_searches(entered, streets, max_distance, tile_size)
     )
+    walks = ends.cogroup(network).applyInArrow(search_tile, "from_id string, to_id string, distance_m double")
     both_ways = walks.where("from_id < to_id").selectExpr(
         "stack(2, from_id, to_id, to_id, from_id) AS (from_id, to_id)", "distance_m"
     )
     return both_ways.unionByName(places.selectExpr("id AS from_id", "id AS to_id", "0D AS distance_m"))
 
 
+def deal_out_searches(
+    places: DataFrame, streets: DataFrame, max_distance: float, tile_size: float
+) -> tuple[DataFrame, DataFrame]:
+    """The places and streets of every search (``_cell``, ``_part``). Each place ``is_start`` in exactly one."""
+    points = with_cells_around(places.select("x", "y").union(streets.select("x", "y")), max_distance, tile_size)
+    sizes = summarize(points, ["_cell"], {"_starts_per_part": f"ceil({PAIRS_PER_SEARCH} / count(*))"})
+    ranked = running_totals(with_cell(places, tile_size), ["_cell"], [z_order("floor(x)", "floor(y)"), "id"])
+    home = "struct(_cell, weight_before div _starts_per_part AS _part) AS _home"
+    starts = materialize(ranked.join(sizes, "_cell").selectExpr(*places.columns, home))
+    boxes = {f"_{end}_{axis}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")}
+    searches = materialize(summarize(starts, ["_home._cell", "_home._part"], boxes))
+    # The extra metre keeps rounding from losing anything at the very limit.
+    reach = f"double({max_distance + 1})"
+    is_near = " AND ".join(f"{axis} BETWEEN _min_{axis} - {reach} AND _max_{axis} + {reach}" for axis in "xy")
+
+    def dealt(rows: DataFrame, *columns: str) -> DataFrame:
+        near = with_cells_around(rows, max_distance, tile_size).join(searches, "_cell").where(is_near)
+        return near.selectExpr("_cell", "_part", "x", "y", *columns)
+
+    is_start = "_home = (_cell, _part) AS is_start"
+    return dealt(starts, "id", "entrance_x", "entrance_y", is_start), dealt(streets, "x1", "y1")
+
+
 def _tile_walks(ends: pa.Table, streets: pa.Table, limit: float) -> Iterator[pa.RecordBatch]:
     """The walks from one tile's own places, a block of starts at a time."""
 

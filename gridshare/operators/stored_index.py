@@ -17,7 +17,7 @@ from gridshare.operators.groups import summarize
 from gridshare.operators.quadtree import Quadtree
 from gridshare.operators.spatial import TagIndex
 from gridshare.operators.tag_codes import TagCode
-from gridshare.operators.tiling import cell_index, with_cell
+from gridshare.operators.tiling import cell_index, with_cell, z_order
 from gridshare.sources.files import write_text
 from gridshare.sources.manifest import read_note
 from gridshare.sources.publishing import publishing
@@ -27,15 +27,6 @@ INDEX_NOTE = "_index.json"
 TILES_PER_FILE = 500_000
 
 
-def z_order(column: str, row: str) -> str:
-    """SQL for a cell's place on the curve. Reading binary digits in base four leaves a gap after each of them."""
-
-    def spread(index: str) -> str:
-        return f"bigint(conv(bin(pmod({index} + {1 << 30}, {1 << 31})), 4, 10))"
-
-    return f"(2 * {spread(column)} + {spread(row)})"
-
-
 class StoredIndex:
     """Opens the index at ``path``, after building it if it is missing or was built from other ``sources``."""
 

@@ -7,16 +7,18 @@ The planner sizes these rows by the file that they came from, although they take
 therefore give them a hint that keeps them from being broadcast on the strength of that estimate.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions import trapezoids
 from gridshare.functions.arrays import slices
-from gridshare.functions.shapes import BOUNDS
-from gridshare.functions.sweep import decompose
+from gridshare.functions.shapes import BOUNDS, HAS_GROUND
+from gridshare.functions.sweep import Trapezoids, concatenate, decompose, take, union
 from gridshare.functions.trapezoids import side_at
 from gridshare.operators.groups import named
 from gridshare.session import parallel_tasks
@@ -44,6 +46,15 @@ def cell_key(column: str, row: str) -> str:
     return f"(shiftleft({column}, 32) ^ {row})"
 
 
+def z_order(column: str, row: str) -> str:
+    """SQL for a cell's place on a Z-order curve. Reading binary digits in base four leaves a gap after each."""
+
+    def spread(index: str) -> str:
+        return f"bigint(conv(bin(pmod({index} + {1 << 30}, {1 << 31})), 4, 10))"
+
+    return f"(2 * {spread(column)} + {spread(row)})"
+
+
 def with_cell(points: DataFrame, cell_size: float) -> DataFrame:
     """Add ``_cell``, the one cell that holds each row's point (``x``, ``y``)."""
     return points.selectExpr("*", f"{cell_key(cell_index('x', cell_size), cell_index('y', cell_size))} AS _cell")
@@ -83,6 +94,19 @@ def ground(layer: DataFrame, cell_size: float) -> DataFrame:
     return materialize(_to_trapezoids(layer, cell_size)) if "shape" in layer.columns else layer
 
 
+def disjoint_ground(layer: DataFrame, cell_size: float) -> DataFrame:
+    """Like ``ground``, but not stored, and with ground that several polygons of one shape cover only once."""
+
+    def cut_and_merge(shapes: pa.Array) -> Trapezoids:
+        owner = pc.list_parent_indices(shapes).to_numpy()
+        pieces = decompose(pa.ListArray.from_arrays(np.arange(len(owner) + 1), shapes.flatten()), by_ring=True)
+        pieces = pieces._replace(figure=owner[pieces.figure])
+        several = (np.bincount(owner) > 1)[pieces.figure]
+        return concatenate(take(pieces, ~several), union(take(pieces, several)))
+
+    return _cut(layer.where(HAS_GROUND), cell_size, cut_and_merge)
+
+
 def bands(layer: DataFrame, height: float) -> DataFrame:
     """One row per trapezoid and ``_row``, the number of a level band of that height, with the layer's attributes.
 
@@ -148,12 +172,16 @@ def share_out(layer: DataFrame, cell_size: float) -> DataFrame:
 
 def _to_trapezoids(layer: DataFrame, cell_size: float) -> DataFrame:
     """Cut polygon by polygon, so that where two polygons of one shape overlap there is ground and no hole."""
-    layer = share_out(one_polygon_per_row(layer), cell_size)
+    return _cut(one_polygon_per_row(layer), cell_size, lambda shapes: decompose(shapes, by_ring=True))
+
+
+def _cut(layer: DataFrame, cell_size: float, cut: Callable[[pa.Array], Trapezoids]) -> DataFrame:
+    layer = share_out(layer, cell_size)
     carried = [*attributes(layer), *_SHARE]
 
     def cut_into_trapezoids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            pieces = decompose(batch["shape"], by_ring=True)
+            pieces = cut(batch["shape"])
             repeated = {name: batch[name].take(pieces.figure) for name in carried}
             yield pa.record_batch(repeated | trapezoids.to_columns(pieces))
 

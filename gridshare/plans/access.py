@@ -27,7 +27,11 @@ HALF_LIFE_MINUTES = 10.0
 
 
 def compare_job_access(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_dir: str | None = None,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Count the jobs that each hex reaches by car, by transit and after the upgrade, with the gaps between them.
 
@@ -36,17 +40,21 @@ def compare_job_access(
     path = f"{output_folder(spark, output_dir)}/transit_analysis"
     if exists(spark, path):
         raise FileExistsError(f"{path} exists already")
-    study = Study(spark, data_dir, study_dir)
-    return write_table(compare_access(hex_table(study.hex_totals()), study.inputs.matrices()), path, "errorifexists")
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
+    return write_table(compare_access(hex_table(study.hex_totals()), study.matrices()), path, "errorifexists")
 
 
 def access_by_time_budget(
-    spark: SparkSession, data_dir: str, study_dir: str | None = None, budgets: Sequence[int] = (10, 15, 20, 25, 30)
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    budgets: Sequence[int] = (10, 15, 20, 25, 30),
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Count the destinations and jobs that each hex reaches within each of several travel times."""
-    study = Study(spark, data_dir, study_dir)
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
     cells = study.hexes("jobs_total")
-    pairs = fastest_pairs(study.inputs.matrices().where(f"travel_time <= {max(budgets)}"))
+    pairs = fastest_pairs(study.matrices().where(f"travel_time <= {max(budgets)}"))
     totals = {}
     for budget in budgets:
         totals[f"count_{budget}"] = f"count_if(minutes <= {budget})"
@@ -58,13 +66,17 @@ def access_by_time_budget(
 
 
 def decayed_job_access(
-    spark: SparkSession, data_dir: str, study_dir: str | None = None, half_life: float = HALF_LIFE_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    half_life: float = HALF_LIFE_MINUTES,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Score access so that a job counts half as much for every ``half_life`` minutes that it takes to get there."""
-    study = Study(spark, data_dir, study_dir)
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
     measures = {"decayed_jobs": "jobs_total", "decayed_jobs_over_40k": "jobs_over_40k_total"}
     cells = study.hexes(*measures.values())
-    pairs = attach_destinations(fastest_pairs(study.inputs.matrices()), cells, measures.values())
+    pairs = attach_destinations(fastest_pairs(study.matrices()), cells, measures.values())
     scores = {name: f"sum({_decay(half_life)} * {jobs})" for name, jobs in measures.items()}
     return for_every_cell(cells, summarize(pairs, ORIGIN, scores)).fillna(0)
 
@@ -91,12 +103,16 @@ def worker_catchments(spark: SparkSession, data_dir: str, study_dir: str | None
 
 
 def minutes_to_reach_jobs(
-    spark: SparkSession, data_dir: str, study_dir: str | None = None, targets: Sequence[int] = (100, 1000, 10000)
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    targets: Sequence[int] = (100, 1000, 10000),
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Find for each hex the travel time at which a given number of jobs comes within reach; null if it never does."""
-    study = Study(spark, data_dir, study_dir)
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
     cells = study.hexes("jobs_total")
-    pairs = attach_destinations(fastest_pairs(study.inputs.matrices()), cells, ["jobs_total"])
+    pairs = attach_destinations(fastest_pairs(study.matrices()), cells, ["jobs_total"])
     # Summing by minute first leaves the window one row per distinct travel time, however many pairs an origin has.
     reached = summarize(pairs, [*ORIGIN, "minutes"], sums(["jobs_total"])).selectExpr(
         "*", f"sum(jobs_total) OVER (PARTITION BY {', '.join(ORIGIN)} ORDER BY minutes) AS jobs_so_far"

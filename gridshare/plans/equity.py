@@ -25,9 +25,12 @@ POPULATION_GROUPS = {
 NO_CHANGE = "0.001D"
 
 
-def access_by_population_group(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+def access_by_population_group(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, matrix_dir: str | None = None
+) -> DataFrame:
     """Compare the mean access of population groups, and the share of each for whom the upgrade is a gain or a loss."""
-    hexes = Study(spark, data_dir, study_dir).job_access([f"array({', '.join(POPULATION_GROUPS.values())}) AS sizes"])
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
+    hexes = study.job_access([f"array({', '.join(POPULATION_GROUPS.values())}) AS sizes"])
     members = hexes.selectExpr("*", "posexplode(sizes) AS (id, members)")
     values = {f"{scenario}_mean": f"{scenario}_jobs" for scenario in SCENARIOS} | {
         "share_gaining": f"int(upgrade_jobs - transit_jobs > {NO_CHANGE})",
@@ -40,9 +43,12 @@ def access_by_population_group(spark: SparkSession, data_dir: str, study_dir: st
     return groups.join(results, "id", "left").drop("id").fillna(0, ["group_size"])
 
 
-def access_by_income_fifth(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+def access_by_income_fifth(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, matrix_dir: str | None = None
+) -> DataFrame:
     """Sort hexes by income per head into five bands of equal population, 1 the poorest, and compare their access."""
-    hexes = Study(spark, data_dir, study_dir).job_access(["pop_total", "income_total", "per_capita_income"])
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
+    hexes = study.job_access(["pop_total", "income_total", "per_capita_income"])
     earning = hexes.where("pop_total > 0 AND income_total > 0")
     ranked = running_totals(earning, [], ["round(per_capita_income, 4)", "grid_id"], "pop_total")
     fifth = "int(least(floor(5 * ((weight_before + pop_total / 2) / weight_total)) + 1, 5))"
@@ -55,12 +61,15 @@ def access_by_income_fifth(spark: SparkSession, data_dir: str, study_dir: str |
     return summarize(ranked, [f"{fifth} AS fifth"], profile | means)
 
 
-def access_inequality(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+def access_inequality(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, matrix_dir: str | None = None
+) -> DataFrame:
     """Give each scenario's mean, percentiles and Gini coefficient of access over residents.
 
     The Gini coefficient comes from running totals over the sorted values, not from all pairs of hexes.
     """
-    hexes = Study(spark, data_dir, study_dir).job_access(["pop_total"]).where("pop_total > 0")
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
+    hexes = study.job_access(["pop_total"]).where("pop_total > 0")
     by_scenario = ", ".join(f"'{scenario}', {scenario}_jobs" for scenario in SCENARIOS)
     long = hexes.selectExpr(f"stack({len(SCENARIOS)}, {by_scenario}) AS (scenario, access)", "pop_total AS people")
     levels = summarize(long, ["scenario", "access"], sums(["people"]))
@@ -74,9 +83,12 @@ def access_inequality(spark: SparkSession, data_dir: str, study_dir: str | None
     return for_every_scenario(summarize(ranked, ["scenario"], measures))
 
 
-def top_upgrade_gains(spark: SparkSession, data_dir: str, study_dir: str | None = None, count: int = 100) -> DataFrame:
+def top_upgrade_gains(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, count: int = 100, matrix_dir: str | None = None
+) -> DataFrame:
     """Rank the hexes where the upgrade does most good: residents times the extra jobs that they reach."""
-    hexes = Study(spark, data_dir, study_dir).job_access(["pop_total"])
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
+    hexes = study.job_access(["pop_total"])
     gains = hexes.where(f"pop_total > 0 AND access_improvement > {NO_CHANGE}").selectExpr(
         "-round(pop_total * access_improvement, 4) AS sort_key",
         "grid_id",
@@ -106,10 +118,13 @@ def upgrade_gain_by_destination(spark: SparkSession, data_dir: str, study_dir: s
     return workplaces.selectExpr("*", "jobs_total * (residents_gained - residents_lost) AS person_jobs")
 
 
-def transit_deserts(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+def transit_deserts(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, matrix_dir: str | None = None
+) -> DataFrame:
     """List hexes with unusually many car-free households, and whether transit reaches under half the car's jobs."""
     columns = ["hh_no_car_total", "hh_no_car_pct"]
-    hexes = Study(spark, data_dir, study_dir).job_access([*columns, "households_total"])
+    study = Study(spark, data_dir, study_dir, matrix_dir=matrix_dir)
+    hexes = study.job_access([*columns, "households_total"])
     region = summarize(hexes, [], {"regional_pct": "try_divide(sum(hh_no_car_total), sum(households_total))"})
     return (
         attach_totals(hexes, region)

@@ -1,6 +1,6 @@
 """The stages of the access study over one input folder, for jobs to build on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,7 @@ from gridshare.settings import (
 )
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
+from gridshare.sources.matrix_store import MatrixStore
 from gridshare.sources.tables import materialize, stack, union_all
 
 # The one attribute that the study needs of each polygon layer.
@@ -53,17 +54,20 @@ class Study:
 
     ``study_dir`` may name the output folder of a finished full run. Its block, building and hex tables are then read
     instead of being computed again, and its settings apply. Other settings than those or the defaults are refused.
+    ``matrix_dir`` may name the output folder of ``load_travel_matrices``, whose table then replaces the raw matrices.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | Inputs,
         study_dir: str | None = None,
         settings: StudySettings = DEFAULT_SETTINGS,
+        matrix_dir: str | None = None,
     ) -> None:
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(spark, data_dir)
+        self.matrix_dir = matrix_dir
         self.study_dir = study_dir
         self._asked_settings = settings
         self._grounds: dict[str, DataFrame] = {}
@@ -80,6 +84,12 @@ class Study:
         """A table of the finished run. A missing, half-written or stale one is refused."""
         return StoredRun(self.spark, self.study_dir).read(name)
 
+    def matrices(self, scenarios: Iterable[str] = SCENARIOS) -> DataFrame:
+        """The pairs of the scenarios. Stored ones are joined to their destinations without being shuffled."""
+        if self.matrix_dir:
+            return MatrixStore(self.spark, f"{self.matrix_dir}/travel_matrices").read(scenarios)
+        return self.inputs.matrices(scenarios)
+
     def grounds(self, *names: str) -> list[DataFrame]:
         """Polygon layers as trapezoids for spatial joins, each with its one attribute."""
         cut = self._stacked_ground(names)
@@ -233,7 +243,7 @@ class Study:
         """
         cells = self.hexes("jobs_total", *columns)
         measures = {"jobs_access_total": "jobs_total"}
-        wide = attach_scenarios(cells, cumulative_access(self.inputs.matrices(), cells, measures), measures)
+        wide = attach_scenarios(cells, cumulative_access(self.matrices(), cells, measures), measures)
         filled = (f"coalesce({SCENARIO_PREFIXES[name]}jobs_access_total, 0D) AS {name}_jobs" for name in SCENARIOS)
         return materialize(scenario_gaps(wide).selectExpr("*", *filled))
 

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import pytest
 
 from gridshare.functions.projection import with_lon_lat
+from gridshare.operators import routing
 from gridshare.operators.coverage import greedy_cover
 from gridshare.plans.routing import build_hex_grid, export_router_points, route_walking_matrix
 from gridshare.plans.siting import choose_service_sites
@@ -177,3 +178,18 @@ def test_service_sites_equal_picking_one_by_one(spark, odd_town, finished_study)
         expected += plain_picks(scenario, clients, demand, 20)
     assert len(expected) > 4
     assert_same_rows(choose_service_sites(spark, odd_town, finished_study(odd_town)).collect(), expected)
+
+
+def test_a_crowded_tile_is_shared_out_with_equal_rows(spark, monkeypatch):
+    corners = [(10.0 * x, 10.0 * y) for x in range(20, 36) for y in range(20, 36)]
+    streets = [(x, y, x + dx, y + 10 - dx) for x, y in corners for dx in (0, 10)]
+    streets = spark.createDataFrame(streets, "x double, y double, x1 double, y1 double")
+    places = spark.createDataFrame([(str(corner), *corner) for corner in corners], "id string, x double, y double")
+    monkeypatch.setattr(routing, "PAIRS_PER_SEARCH", 16 * 3 * len(corners))
+
+    ends, network = routing.deal_out_searches(routing.with_entrance(places, streets, 20.0), streets, 20.0, 1000.0)
+    assert [row["count"] for row in ends.where("is_start").groupBy("_cell", "_part").count().collect()] == [16] * 16
+    assert network.count() < 16 * streets.count() / 2
+    distances = ((a, b, abs(a[0] - b[0]) + abs(a[1] - b[1])) for a, b in product(corners, repeat=2))
+    expected = [(str(a), str(b), distance) for a, b, distance in distances if distance <= 20]
+    assert_same_rows(routing.shortest_walks(places, streets, 20.0, 1000.0).collect(), expected)

@@ -7,7 +7,8 @@ import pytest
 from gridshare.functions.shapes import SHAPE
 from gridshare.operators import tag_codes
 from gridshare.operators.spatial import ALL, GREATEST, TagIndex
-from gridshare.operators.stored_index import StoredIndex, z_order
+from gridshare.operators.stored_index import StoredIndex
+from gridshare.operators.tiling import z_order
 from gridshare.plans.study import Study
 from tests import towns
 from tests.plain_geometry import box
