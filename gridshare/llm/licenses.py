@@ -21,6 +21,7 @@ PASSAGE_WORDS = 1024
 # A detection may yield to one that it overlaps, which in turn may lie within a third.
 _MARGIN = 3 * MAX_RULE_WORDS
 
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _RULE_TYPE = "struct<rule: int, label: string, kind: string, priority: int, confidence: double, regex: string>"
 
 # The words of each document and the places of the base phrases, in DuckDB SQL.
@@ -61,8 +62,7 @@ def scan_licenses(
     Rows don't affect each other, so null ids and repeated rows come back as they are, and an empty table gives none.
     Other columns are ignored, whatever their names.
     """
-    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    split = docs.select("doc_id", F.regexp_extract_all(lower, F.lit(WORD), 0).alias("words"))
+    split = docs.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
     by_keyword = _by_keyword(default_rules() if rules is None else rules)
     firsts = F.sequence(F.lit(0), F.size("words"), F.lit(passage_words))
     found = F.transform(firsts, lambda first: _scan_passage(F.col("words"), first, passage_words, by_keyword))
@@ -74,6 +74,12 @@ def scan_licenses(
     )
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD`` with A to Z in lower case. Splitting at spaces costs far less than extracting them."""
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _by_keyword(rules: Sequence[Rule]) -> Column:
     """A constant map from each keyword to its rules. Their group 1 runs from a match to the end, and group 2 is it."""
     gated = defaultdict(list)

@@ -82,6 +82,15 @@ def test_equals_brute_force_with_odd_rows(spark, passage_words):
     assert in_order(actual) == in_order((doc_id, *brute_force(text)) for doc_id, text in rows)
 
 
+def test_only_ascii_marks_and_controls_part_words(spark):
+    rows = [(code, chr(code).join(["", "CC", "BY", "", "NC", ""])) for code in (*range(256), 0x2028, 0x212A, 0x1F600)]
+    found = scan_licenses(documents(spark, rows)).collect()
+    parting = {code for code in range(128) if not chr(code).isalnum()}
+    assert {row.doc_id: (row.n_words, row.labels) for row in found} == {
+        code: (3, ["cc-by-nc"]) if code in parting else (1, []) for code, _ in rows
+    }
+
+
 def test_a_very_long_text_is_scanned_to_its_end(spark):
     text = ("word " * 997 + "CC BY-NC ") * 500 + "x" * 1_000_000 + " under the MIT license"
     row = scan_licenses(documents(spark, [(1, text)])).first()
