@@ -72,6 +72,8 @@ def median_travel_times(
 
         places = in_reach.join(numbered, "node").selectExpr("group", "node", "stop_id", "home = group AS is_origin")
         useful = in_reach.join(hops, "node").where(f"cost + minutes <= {rules.max_minutes}").drop("cost")
+        # Both sides stem from one table, and Spark tells their columns apart only once one side's are named anew.
+        useful = useful.toDF(*useful.columns)
         tasks = parallel_tasks(stops.sparkSession)
         places, useful = (rows.repartition(tasks, "group").groupBy("group") for rows in (places, useful))
         schema = "from_id string, to_id string, travel_time int"
