@@ -56,9 +56,15 @@ class MatrixStore:
         layouts = {scenario: self._layout(scenario) for scenario in scenarios}
         if missing := [scenario for scenario, layout in layouts.items() if not layout]:
             raise FileNotFoundError(f"{self.path} lacks the scenarios {missing}")
-        rows = stack({name: self._bucketed(name, layout["buckets"]) for name, layout in layouts.items()}, "scenario")
         hubs = sorted({hub for layout in layouts.values() for hub in layout["hubs"]})
-        return rows.withMetadata(LANE, {"hubs": hubs, "lanes": max(layout["buckets"] for layout in layouts.values())})
+        lanes = {"hubs": hubs, "lanes": max(layout["buckets"] for layout in layouts.values())}
+
+        def described(scenario: str) -> DataFrame:
+            """A union keeps its parts' buckets only if each part names both keys anew, as adding metadata does."""
+            rows = self._bucketed(scenario, layouts[scenario]["buckets"])
+            return rows.withMetadata("to_id", {"bucketed": True}).withMetadata(LANE, lanes)
+
+        return stack({scenario: described(scenario) for scenario in layouts}, "scenario")
 
     def _folder(self, scenario: str) -> str:
         return f"{self.path}/scenario={scenario}"
