@@ -67,9 +67,10 @@ def shortest_walks(places: DataFrame, streets: DataFrame, max_distance: float, t
     def search_tile(ends: pa.Table, network: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_tile_walks(ends, network, max_distance), _WALKS)
 
-    entered = with_entrance(places, streets, max_distance)
+    entered, tasks = with_entrance(places, streets, max_distance), parallel_tasks(places.sparkSession)
+    # Both sides stem from one table, and Spark tells their columns apart only once they are named anew.
     ends, network = (
-        rows.repartition(parallel_tasks(rows.sparkSession), "_cell", "_part").groupBy("_cell", "_part")
+        rows.toDF(*rows.columns).repartition(tasks, "_cell", "_part").groupBy("_cell", "_part")
         for rows in deal_out_searches(entered, streets, max_distance, tile_size)
     )
     walks = ends.cogroup(network).applyInArrow(search_tile, "from_id string, to_id string, distance_m double")
