@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridshare.functions.arrays import expand, ranges, run_starts
 from gridshare.llm.batches import SLICE_BYTES, map_texts, mix
 from gridshare.llm.linking import SpanningForest
+from gridshare.operators.graph import with_component
 from gridshare.operators.groups import summarize
 from gridshare.session import freeing_shuffles, parallel_tasks
 from gridshare.sources.tables import Scratch, union_all
@@ -30,9 +31,12 @@ MAX_DISTANCE = 64
 # Fingerprints are dealt out by this many blocks in one shuffle, whose files are freed before the next.
 BLOCKS_PER_PASS = 4
 
+# What this many blocks connect counts as one line for all further blocks.
+FIRST_BLOCKS = 2
+
 _COUNTERS = 512
 _BLOCKS_PER_WORD = 64 // BLOCK_BITS
-_RECORD = np.dtype([("words", "<u8", BITS // 64), ("line_id", "<i8"), ("size", "<i4")])
+_RECORD = np.dtype([("words", "<u8", BITS // 64), ("cluster", "<i8"), ("size", "<i4")])
 
 
 def line_fingerprints(lines: Sequence[bytes]) -> pa.Array:
@@ -73,6 +77,9 @@ def close_forest(lines: DataFrame, min_size_ratio: float, tile_rows: int, scratc
 
     Close lines agree on two blocks, differ in at most ``MAX_DISTANCE`` bits and have sizes within the ratio. Spark
     deals lines out by the first of the two blocks, and a task joins on the second. It returns fewer links than lines.
+
+    The variants of a line meet in nearly every block. So the first blocks' links are contracted to clusters, and the
+    other blocks return only links between different clusters, instead of connecting all the variants once more each.
     """
     spark = lines.sparkSession
     shards = min(max(math.ceil(2 * lines.count() / tile_rows), 4), 1 << BLOCK_BITS)
@@ -83,13 +90,18 @@ def close_forest(lines: DataFrame, min_size_ratio: float, tile_rows: int, scratc
         a, b = _link_by_blocks(records, key[0].as_py(), min_size_ratio)
         return pa.table({"a": a, "b": b})
 
-    forests = []
+    def links(clustered: DataFrame, blocks: Sequence[int]) -> DataFrame:
+        keys = ["block", "shard", "tile"]
+        tiles = _dealt(clustered, blocks, parts).repartition(parallel_tasks(spark), *keys).groupBy(*keys)
+        return scratch.store(tiles.applyInArrow(link_tile, "a bigint, b bigint").distinct())
+
     with freeing_shuffles(spark):
-        for blocks in batched(range(BLOCKS), BLOCKS_PER_PASS):
-            keys = ["block", "shard", "tile"]
-            tiles = _dealt(lines, blocks, parts).repartition(parallel_tasks(spark), *keys).groupBy(*keys)
-            forests.append(scratch.store(tiles.applyInArrow(link_tile, "a bigint, b bigint").distinct()))
-    return union_all(forests).distinct()
+        lines = lines.select("fingerprint", "line_id", "size")
+        first = links(lines.withColumn("cluster", F.col("line_id")), range(FIRST_BLOCKS))
+        clustered = scratch.store(with_component(lines, "line_id", first, "cluster"))
+        within = clustered.where("cluster != line_id").selectExpr("cluster AS a", "line_id AS b")
+        between = [links(clustered, blocks) for blocks in batched(range(FIRST_BLOCKS, BLOCKS), BLOCKS_PER_PASS)]
+    return within.union(scratch.store(union_all(between).distinct()))
 
 
 @cache
@@ -127,8 +139,9 @@ def _dealt(lines: DataFrame, blocks: Sequence[int], parts: np.ndarray) -> DataFr
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = np.empty(len(batch), _RECORD)
-            records["words"], records["line_id"], records["size"] = as_words(batch[0]), batch[1], batch[2]
-            lot = (mix(records["line_id"].view(np.uint64)) >> 1).view(np.int64)
+            records["words"] = as_words(batch["fingerprint"])
+            records["cluster"], records["size"] = batch["cluster"], batch["size"]
+            lot = (mix(batch["line_id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
             for block in blocks:
                 shard = _block(records["words"], block) % parts.shape[1]
                 address = shard << 32 | lot % parts[block, shard]
@@ -140,20 +153,18 @@ def _dealt(lines: DataFrame, blocks: Sequence[int], parts: np.ndarray) -> DataFr
                 yield pa.record_batch(columns, ["block", "shard", "part", "parts", "records"])
 
     schema = "block bigint, shard bigint, part bigint, parts bigint, records binary"
-    paired = map_texts(lines.select("fingerprint", "line_id", "size"), deal, schema).withColumn(
-        "other", F.expr("explode(sequence(0L, parts - 1))")
-    )
+    paired = map_texts(lines, deal, schema).withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
     tile = "least(part, other) * parts + greatest(part, other) AS tile"
     return paired.where("part != other OR parts = 1").selectExpr("block", "shard", tile, "records")
 
 
 def _link_by_blocks(records: np.ndarray, block: int, min_size_ratio: float) -> np.ndarray:
     """Join on ``block`` and each of the next half of all blocks, counted in a circle, which covers every pair once."""
-    records = records.take(np.lexsort((records["line_id"], records["size"])))
+    records = records.take(np.lexsort((records["cluster"], records["size"])))
     words, sizes = np.ascontiguousarray(records["words"]), records["size"]
     reach = np.searchsorted(sizes, sizes / min_size_ratio + 1e-6, "right")
-    forest, first = SpanningForest(len(records)), _block(words, block) << BLOCK_BITS
+    forest, first = SpanningForest.of_groups(records["cluster"]), _block(words, block) << BLOCK_BITS
     for step in range(1, BLOCKS // 2 + (block < BLOCKS // 2)):
         buckets = first | _block(words, (block + step) % BLOCKS)
         forest.link_buckets(buckets, reach, lambda a, b: distances(words, a, b) <= MAX_DISTANCE)
-    return records["line_id"][forest.links]
+    return np.sort(records["cluster"][forest.links], axis=0)

@@ -35,6 +35,13 @@ class SpanningForest:
         self._parent = np.arange(members)
         self._kept = [np.empty((2, 0), np.int64)]
 
+    @classmethod
+    def of_groups(cls, groups: np.ndarray) -> "SpanningForest":
+        """A forest without links, in which the members of each group count as connected already."""
+        forest, distinct = cls(len(groups)), np.unique_all(groups)
+        forest._parent = distinct.indices[distinct.inverse_indices]
+        return forest
+
     @property
     def links(self) -> np.ndarray:
         """The two ends of the kept links, of which there are fewer than members."""

@@ -95,6 +95,18 @@ def test_fingerprints_within_22_bits_always_meet(spark):
         assert sorted(close_forest(lines, 0.8, 1000, scratch).collect()) == [(n, n + 1) for n in range(0, len(rows), 2)]
 
 
+def test_a_crowd_of_variants_is_connected_once_and_not_in_every_block(spark):
+    rng = random.Random(4)
+    bits = rng.getrandbits(256)
+    variants = [bits ^ sum(1 << place for place in rng.sample(range(256), 8)) for _ in range(3000)]
+    rows = [(number, own.to_bytes(32, "little"), 50) for number, own in enumerate(variants)]
+    lines = spark.createDataFrame(rows, "line_id long, fingerprint binary, size int")
+    with Scratch() as scratch:
+        links = close_forest(lines, 0.8, 1000, scratch).collect()
+    assert set(least_reachable(len(rows), links)) == {0}
+    assert len(links) < 1.5 * len(rows)
+
+
 @pytest.mark.parametrize(("exact", "percent", "tile"), [(False, 80, 20_000), (False, 97, 8), (True, 96, 40)])
 def test_equals_brute_force(spark, exact, percent, tile):
     rng = random.Random(0)
