@@ -45,7 +45,7 @@ class SimilarityTest:
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
-    """Like ``edit_distance``, for all rows of two tables of code points at once, 64 places of ``a`` at a time."""
+    """The Levenshtein distances between the rows of two tables of code points, 64 places of ``a`` at a time."""
     steps, one = b_sizes.max(), np.uint64(1)
     grown, shrunk = np.ones((steps, len(a)), np.uint8), np.zeros((steps, len(a)), np.uint8)
     distance = np.where(b_sizes == 0, a_sizes, b_sizes)
@@ -75,22 +75,47 @@ def within_edits(a: str, b: str, allowed: int) -> bool:
     if abs(len(a) - len(b)) > allowed:
         return False
     a, b = _without_common_ends(a, b)
-    return _upper_bound(a, b, allowed) <= allowed or edit_distance(a, b) <= allowed
-
-
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance by Myers' method, which holds the rises and falls of a whole column as bits."""
-    places = {}
-    for place, letter in enumerate(a):
-        places[letter] = places.get(letter, 0) | 1 << place
-    rises = everywhere = (1 << len(a)) - 1
-    falls = 0
-    for letter in b:
-        matches = places.get(letter, 0) | falls
-        level = ((matches & rises) + rises) ^ rises | matches
-        grows = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((rises & level) << 1 | ~(level | grows)) & everywhere, grows & level & everywhere
-    return len(b) + rises.bit_count() - falls.bit_count()
+    return _upper_bound(a, b, allowed) <= allowed or within_band(a, b, allowed)
+
+
+def within_band(a: str, b: str, allowed: int, min_stride: int = 32) -> bool:
+    """Like ``within_edits``, by Myers' method, which holds the rises and falls of a column of distances as bits.
+
+    An affordable alignment keeps to a band of ``allowed`` diagonals, so the bits cover only a window of the column,
+    which moves down in strides. Distances never fall along a diagonal, so the work ends once the last cell's own
+    diagonal is over the limit.
+    """
+    b, a = sorted((a, b), key=len)
+    surplus = len(a) - len(b)
+    if surplus > allowed:
+        return False
+    spare, stride = (allowed - surplus) // 2, max(allowed // 8, min_stride)
+    places, low, high, top, rises, falls = {}, 0, 0, 0, 0, 0
+
+    def distance_at(row: int) -> int:
+        above = (1 << row - low) - 1
+        return top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(b), stride):
+        end = min(start + stride, len(b))
+        passed = max(start - spare, 0) - low
+        top, low = distance_at(low + passed), low + passed
+        kept, high = high - low, min(end + surplus + spare, len(a))
+        window = (1 << high - low) - 1
+        rises, falls = rises >> passed | window >> kept << kept, falls >> passed
+        places = {letter: bits >> passed for letter, bits in places.items()}
+        for place, letter in enumerate(a[low + kept : high], kept):
+            places[letter] = places.get(letter, 0) | 1 << place
+
+        for letter in b[start:end]:
+            matches = places.get(letter, 0) | falls
+            level = ((matches & rises) + rises) ^ rises | matches
+            grows = (falls | window ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | window ^ (level | grows)) & window, grows & level & window
+        top += end - start
+        if distance_at(end + surplus) > allowed:
+            return False
+    return True
 
 
 def _upper_bound(a: str, b: str, enough: int) -> int:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gridshare.llm import line_dedup
-from gridshare.llm.edit_distance import SimilarityTest, within_edits
+from gridshare.llm.edit_distance import SimilarityTest, within_band, within_edits
 from gridshare.llm.jobs import deduplicate_lines
 from gridshare.llm.line_dedup import drop_repeated_lines
 from gridshare.llm.line_hashes import MAX_DISTANCE, close_forest, line_fingerprints
@@ -65,6 +65,19 @@ def test_edits_are_counted_exactly(pieces):
     assert within_edits(a, b, edit_distance(a, b)) and not within_edits(a, b, edit_distance(a, b) - 1)
 
 
+@pytest.mark.parametrize("min_stride", [1, 5, 32])
+def test_the_band_loses_no_affordable_alignment(min_stride):
+    rng = random.Random(min_stride)
+    for _ in range(150):
+        a = b = "".join(rng.choices("abc😀", k=rng.randrange(90)))
+        for _ in range(rng.randrange(6)):
+            place = rng.randint(0, len(b))
+            b = b[:place] + "".join(rng.choices("abd", k=rng.choice([0, 1, 12]))) + b[place + rng.choice([0, 1, 12]) :]
+        distance = edit_distance(a, b)
+        for allowed in (0, distance - 1, distance, distance + 1, 200):
+            assert within_band(a, b, allowed, min_stride) == (distance <= allowed)
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_many_pairs_at_once_are_judged_like_single_ones(percent):
     rng = random.Random(0)
