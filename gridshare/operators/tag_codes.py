@@ -49,14 +49,15 @@ class TagCode(NamedTuple):
 def tag_codes(tags: DataFrame, layers: Sequence[int]) -> dict[int, TagCode]:
     """A code for the ``_tag`` of each numbered ``_layer``. One with too many tags other than digits gets none.
 
-    One look at all layers settles those that have only digits or only labels. Any other is looked at again alone.
+    One look at all layers settles those that have only digits or only labels; an empty tag goes with either. Any other
+    layer is looked at again alone.
     """
 
     def distinct(label: str, *numbers: int) -> list[tuple[int, str | None]]:
         own = tags.where(F.col("_layer").isin(*numbers) & F.isnotnull("_tag"))
         return own.selectExpr("_layer", label).distinct().take(MAX_LABELS + 1) if numbers else []
 
-    found = distinct(rf"if(_tag RLIKE '^[0-9]{{0,{MAX_DIGITS}}}\\z', NULL, hex(_tag))", *layers)
+    found = distinct(rf"if(_tag RLIKE '^[0-9]{{1,{MAX_DIGITS}}}\\z', NULL, hex(_tag))", *layers)
     if len(found) > MAX_LABELS:
         apart = [tag_codes(tags, [layer]) for layer in layers] if len(layers) > 1 else []
         return {layer: code for codes in apart for layer, code in codes.items()}
