@@ -34,7 +34,7 @@ from gridshare.operators.tiling import (
     with_cell,
     with_cells_around,
 )
-from gridshare.session import always_splits_hot_keys
+from gridshare.session import always_splits_hot_keys, concurrently
 from gridshare.settings import CELL_SIZE
 from gridshare.sources.tables import materialize, union_all
 
@@ -69,10 +69,15 @@ class TagIndex:
     def of_stack(cls, layers: DataFrame, reductions: Mapping[str, str], cell_size: float = CELL_SIZE) -> "TagIndex":
         """The same from one table of all layers, whose ``_layer`` counts them from 0 and whose ``_tag`` is text."""
         layers = ground(layers, cell_size)
-        codes = tag_codes(layers, [number for number, way in enumerate(reductions.values()) if way == GREATEST])
+        codes, quadtree = concurrently(
+            layers.sparkSession,
+            lambda: tag_codes(layers, [number for number, way in enumerate(reductions.values()) if way == GREATEST]),
+            lambda: Quadtree.grow(tile(layers, cell_size), cell_size),
+        )
         code = ", ".join(f"if(_layer = {number}, {own.encode('_tag')}, NULL)" for number, own in codes.items())
         coded = with_attributes(layers, "_layer", "_tag", f"bigint(coalesce({code or 'NULL'})) AS _code")
-        return cls(*_filed(coded.withColumn("_tag", F.expr("nvl2(_code, NULL, _tag)")), cell_size), reductions, codes)
+        tiles = tile(coded.withColumn("_tag", F.expr("nvl2(_code, NULL, _tag)")), cell_size)
+        return cls(quadtree.place_tiles(tiles), quadtree, reductions, codes)
 
     def tag(self, points: DataFrame) -> DataFrame:
         """Add one column per layer to every row of ``points``. No row may occur twice."""

@@ -32,6 +32,7 @@ from gridshare.operators.spatial import TagIndex, per_cell, zonal_sum
 from gridshare.operators.stored_index import StoredIndex
 from gridshare.operators.tiling import ground, with_attributes
 from gridshare.operators.zones import attach_jobs, clean_block_groups, clean_census_blocks
+from gridshare.session import concurrently
 from gridshare.settings import (
     DEFAULT_SETTINGS,
     HEADLINE_MEASURES,
@@ -148,6 +149,14 @@ class Study:
         """The same index in files, for looking up many batches of points. It is built anew if a layer has changed."""
         return StoredIndex(self.spark, path, lambda: self.index(grid), self.inputs.fingerprints(_indexed_layers(grid)))
 
+    @cached_property
+    def _stored_blocks(self) -> DataFrame:
+        return materialize(self.apportioned_blocks)
+
+    def _prepare_spreading(self, grid: bool = False) -> None:
+        """Build the index, the blocks and the dictionary side by side, as far as they are not built yet."""
+        concurrently(self.spark, lambda: self.index(grid), lambda: self._stored_blocks, lambda: self.dictionary)
+
     def tagged_footprints(self) -> DataFrame:
         """Every footprint's ``objectid``, area, point, land use and block."""
         if self.study_dir:
@@ -163,7 +172,8 @@ class Study:
         if self.study_dir:
             return self.stored("buildings_apportioned")
         table, percent = self.inputs.table, self.settings.mixed_use_res_percent
-        dictionary, blocks = self.dictionary, materialize(self.apportioned_blocks)
+        self._prepare_spreading()
+        dictionary, blocks = self.dictionary, self._stored_blocks
         tagged = materialize(self.tagged_footprints().drop("x", "y"))
         return spread_to_buildings(blocks, tagged, table("footprints"), table("block_shapes"), dictionary, percent)
 
@@ -215,7 +225,8 @@ class Study:
         """
         place = ["grid_ids", "x IS NOT NULL AS has_point"]
         if not self.study_dir:
-            return self.spread(pool_sites(self.sites(grid=True), place))
+            self._prepare_spreading(grid=True)
+            return spread_to_sites(self._stored_blocks, self.weigh(pool_sites(self.sites(grid=True), place)))
         signs = (f"{name} > 0 AS has_{name}" for name in HEADLINE_MEASURES)
         keys = ["census_block_geoid", "expected_median_income", *place, *signs]
         totals = {"row_count": "count(*)"} | sums(HEADLINE_MEASURES)
@@ -230,7 +241,9 @@ class Study:
         """The study area's hexes with the sum of every measure."""
         if self.study_dir:
             return self.stored("hex_apportioned").select("grid_id", "shape", *MEASURES)
-        return zonal_sum(self.hex_shares, self.study_cells, MEASURES)
+        self._prepare_spreading(grid=True)
+        shares, cells = concurrently(self.spark, lambda: self.hex_shares, lambda: materialize(self.study_cells))
+        return zonal_sum(shares, cells, MEASURES)
 
     def hexes(self, *columns: str) -> DataFrame:
         """``grid_id`` and some totals, rates or expressions of them, stored so that they can be read many times."""

@@ -1,8 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -60,6 +63,16 @@ def parallel_tasks(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism if on_one_machine(spark) else shuffle_partitions(spark)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, whose Spark jobs run side by side under the caller's job group and pool.
+
+    Executors would otherwise idle while each small job is planned. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the ``with`` block, Spark frees the shuffle files of each query as soon as it ends."""
