@@ -93,7 +93,8 @@ def close_forest(lines: DataFrame, min_size_ratio: float, tile_rows: int, scratc
     def links(clustered: DataFrame, blocks: Sequence[int]) -> DataFrame:
         keys = ["block", "shard", "tile"]
         tiles = _dealt(clustered, blocks, parts).repartition(parallel_tasks(spark), *keys).groupBy(*keys)
-        return scratch.store(tiles.applyInArrow(link_tile, "a bigint, b bigint").distinct())
+        # Stored unshuffled, a tile's links stay together, and one task can contract them all.
+        return scratch.store(tiles.applyInArrow(link_tile, "a bigint, b bigint"))
 
     with freeing_shuffles(spark):
         lines = lines.select("fingerprint", "line_id", "size")
