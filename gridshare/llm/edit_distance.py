@@ -89,7 +89,8 @@ def within_band(a: str, b: str, allowed: int, min_stride: int = 32) -> bool:
     surplus = len(a) - len(b)
     if surplus > allowed:
         return False
-    spare, stride = (allowed - surplus) // 2, max(allowed // 8, min_stride)
+    # These become shifts, which a NumPy integer would limit to 64 bits.
+    spare, stride = int(allowed - surplus) // 2, max(int(allowed) // 8, min_stride)
     places, low, high, top, rises, falls = {}, 0, 0, 0, 0, 0
 
     def distance_at(row: int) -> int:
