@@ -3,17 +3,24 @@
 Equal outlines, in either layer, are measured and paired only once, so a pile of copies costs no more than one shape.
 The matching is the one that taking pairs one after another, best first, would give. It is found in a few passes,
 since a pair that is the best for both of its shapes can be taken at once, wherever it lies.
+
+Most shapes are delivered again unchanged. Those that can have no rival are matched from one narrow row each, and only
+the others have their ground stored and paired.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions import trapezoids
-from gridshare.functions.shapes import BOUNDS, HAS_GROUND
+from gridshare.functions.arrays import group_max, group_min, shape_slices, unpack
+from gridshare.functions.shapes import BOUNDS, HAS_GROUND, once_per_row
+from gridshare.functions.sweep import x_at
 from gridshare.operators.groups import summarize
 from gridshare.operators.ordering import pick_one, running_totals
 from gridshare.operators.spatial import self_overlap_areas
-from gridshare.operators.tiling import disjoint_ground
+from gridshare.operators.tiling import cut_and_merge, disjoint_ground, with_cells_of_box
 from gridshare.sources.tables import Scratch, materialize, stack, union_all
 
 SIDES = ("old", "new")
@@ -30,6 +37,18 @@ _RINGS = f"transform(shape, rings -> xxhash64(transform(rings, ring -> xxhash64(
 # The same for outlines that differ only in where their rings start and which way they run.
 _OUTLINE = f"struct(xxhash64({_RINGS}) AS edges, {BOUNDS['min_x']} AS x, {BOUNDS['min_y']} AS y)"
 
+# Tells apart shapes that differ in any vertex, or in how their vertices fall into rings and polygons.
+_DRAWING = "xxhash64(shape, transform(shape, rings -> struct(size(rings), transform(rings, ring -> size(ring)))))"
+
+# Centres are compared in squares of this many metres. The odd size keeps round coordinates off their borders.
+_CENTRE_CELL = 0.9137215
+
+# A centre is taken to be known to this part of its shape's extent: eight times what an overlap rounded to 1 allows.
+_CENTRE_SLACK = 4 * 10.0**-OVERLAP_DECIMALS
+
+# Rounding could move the centre of ground further than that if it is on average no wider than this many metres.
+_THIN_METRES = 0.01
+
 
 def match_by_overlap(old: DataFrame, new: DataFrame, key: str, min_overlap: float, cell_size: float) -> DataFrame:
     """``old_id``, ``new_id``, ``change`` and ``overlap``, the common ground over the combined, for every shape.
@@ -41,7 +60,10 @@ def match_by_overlap(old: DataFrame, new: DataFrame, key: str, min_overlap: floa
         raise ValueError("min_overlap must be above 0 and at most 1")
     layers = stack({side: rows.selectExpr(f"{key} AS id", "shape") for side, rows in zip(SIDES, (old, new))}, "side")
     with Scratch() as scratch:
-        shapes = scratch.store(layers.selectExpr("*", f"{_OUTLINE} AS digest"))
+        unchanged = scratch.store(_unrivalled_copies(layers))
+        taken = unchanged.selectExpr("stack(2, 'old', old_id, 'new', new_id) AS (side, id)")
+        others = layers.join(taken, ["side", "id"], "left_anti")
+        shapes = scratch.store(others.selectExpr("*", f"{_OUTLINE} AS digest"))
         distinct = pick_one(shapes.where(HAS_GROUND).select("digest", "shape"), ["digest"], ["digest"])
         outlines = scratch.store(distinct.withColumn("outline", F.monotonically_increasing_id()))
         ground = scratch.store(disjoint_ground(outlines.drop("digest"), cell_size))
@@ -52,6 +74,7 @@ def match_by_overlap(old: DataFrame, new: DataFrame, key: str, min_overlap: floa
 
         matches = _best_first(members, _overlaps(ground, areas, min_overlap, cell_size), scratch)
         rows = [matches.selectExpr("old_id", "new_id", "if(level = 1, 'same', 'redrawn') AS change", "overlap")]
+        rows.append(unchanged.selectExpr("*", "'same' AS change", "1D AS overlap"))
         for side, change in zip(SIDES, ("removed", "added")):
             everything, with_area = (_ids(table, side) for table in (shapes, members))
             rows.append(with_area.join(matches, f"{side}_id", "left_anti").withColumn("change", F.lit(change)))
@@ -59,6 +82,45 @@ def match_by_overlap(old: DataFrame, new: DataFrame, key: str, min_overlap: floa
         return materialize(union_all(rows))
 
 
+def _unrivalled_copies(layers: DataFrame) -> DataFrame:
+    """``old_id`` and ``new_id`` of the shapes that each side has once, and that no other overlaps at a level of 1.
+
+    Cutting a small part off a shape's ground moves its centre by no more than that part of its extent. So small boxes
+    around the centres of two such rivals both hold the centre of their common ground. A shape and its copy that have
+    the one square around their box to themselves are therefore each other's only best choice.
+    """
+
+    def measure_centre(shapes: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(_centres, shape_slices(shapes))))
+
+    centre = once_per_row(measure_centre, "struct<x: double, y: double, extent: double, area: double>", "shape")
+    centres = layers.where(HAS_GROUND).select("side", "id", F.expr(f"{_DRAWING} AS drawing"), centre.alias("centre"))
+    xs, ys = ([f"centre.{axis} {sign} {_CENTRE_SLACK!r}D * centre.extent" for sign in "-+"] for axis in "xy")
+    inside = [f"floor(({low}) / {_CENTRE_CELL}D) = floor(({high}) / {_CENTRE_CELL}D)" for low, high in (xs, ys)]
+    sure = " AND ".join([f"centre.area > {_THIN_METRES}D * centre.extent", *inside])
+    ids = {f"{side}_id": f"max(if(side = '{side}' AND {sure}, id, NULL))" for side in SIDES}
+    alone = {"alone": "count(*) = 2 AND bit_xor(drawing) = 0"}
+    squares = summarize(with_cells_of_box(centres, xs, ys, _CENTRE_CELL), ["_cell"], ids | alone)
+    return squares.where("alone").select(*ids).dropna()
+
+
+def _centres(shapes: pa.Array) -> pa.Array:
+    """The centre of each shape's ground, the width plus height of its box, and the area of its ground."""
+    vertices, pieces = unpack(shapes), cut_and_merge(shapes)
+    west, south = (group_min(vertices.shape, values, len(shapes)) for values in (vertices.x, vertices.y))
+    east, north = (group_max(vertices.shape, values, len(shapes)) for values in (vertices.x, vertices.y))
+    heights = np.stack([pieces.bottom, pieces.top])
+    left, right = (x_at(side, heights) - west[pieces.figure] for side in (pieces.left, pieces.right))
+    weights = (right - left + (right - left).sum(axis=0)) * (pieces.top - pieces.bottom) / 6
+    area, x, y = (
+        np.bincount(pieces.figure, (weights * values).sum(axis=0), len(shapes)).astype(float)
+        for values in (1, (left + right) / 2, heights - south[pieces.figure])
+    )
+    divisor = np.maximum(area, NO_AREA_SQM)
+    columns = [west + x / divisor, south + y / divisor, east - west + north - south, area]
+    return pa.StructArray.from_arrays(columns, ["x", "y", "extent", "area"])
+
+
 def _ids(rows: DataFrame, side: str, *more: str) -> DataFrame:
     return rows.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", *more)
 

@@ -64,10 +64,11 @@ def with_cells_around(points: DataFrame, distance: float, cell_size: float) -> D
     """Repeat each row for every ``_cell`` that comes within ``distance`` of its point in both x and y."""
     reach = f"{distance + _MARGIN!r}D"
     xs, ys = ((f"{axis} - {reach}", f"{axis} + {reach}") for axis in "xy")
-    return _with_cells_of_box(points, xs, ys, cell_size).hint("merge")
+    return with_cells_of_box(points, xs, ys, cell_size).hint("merge")
 
 
-def _with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell_size: float) -> DataFrame:
+def with_cells_of_box(df: DataFrame, xs: Sequence[str], ys: Sequence[str], cell_size: float) -> DataFrame:
+    """Repeat each row for every ``_cell`` that a box reaches, whose least and greatest x and y are given in SQL."""
     for (low, high), index in ((xs, "_column"), (ys, "_row")):
         cells = f"sequence({cell_index(low, cell_size)}, {cell_index(high, cell_size)})"
         df = df.selectExpr("*", f"explode({cells}) AS {index}")
@@ -96,15 +97,16 @@ def ground(layer: DataFrame, cell_size: float) -> DataFrame:
 
 def disjoint_ground(layer: DataFrame, cell_size: float) -> DataFrame:
     """Like ``ground``, but not stored, and with ground that several polygons of one shape cover only once."""
+    return _cut(layer.where(HAS_GROUND), cell_size, cut_and_merge)
 
-    def cut_and_merge(shapes: pa.Array) -> Trapezoids:
-        owner = pc.list_parent_indices(shapes).to_numpy()
-        pieces = decompose(pa.ListArray.from_arrays(np.arange(len(owner) + 1), shapes.flatten()), by_ring=True)
-        pieces = pieces._replace(figure=owner[pieces.figure])
-        several = (np.bincount(owner) > 1)[pieces.figure]
-        return concatenate(take(pieces, ~several), union(take(pieces, several)))
 
-    return _cut(layer.where(HAS_GROUND), cell_size, cut_and_merge)
+def cut_and_merge(shapes: pa.Array) -> Trapezoids:
+    """The trapezoids of ``disjoint_ground`` for one batch of shapes."""
+    owner = pc.list_parent_indices(shapes).to_numpy()
+    pieces = decompose(pa.ListArray.from_arrays(np.arange(len(owner) + 1), shapes.flatten()), by_ring=True)
+    pieces = pieces._replace(figure=owner[pieces.figure])
+    several = (np.bincount(owner) > 1)[pieces.figure]
+    return concatenate(take(pieces, ~several), union(take(pieces, several)))
 
 
 def bands(layer: DataFrame, height: float) -> DataFrame:
@@ -146,7 +148,7 @@ def tile_boxes(layer: DataFrame, cell_size: float) -> DataFrame:
     compact = F.expr(f"greatest(_east - _west, _north - _south) <= double({COMPACT_CELLS * cell_size})")
     boxes = polygons.where(compact).selectExpr(*attributes(layer), *bounds, *named(trapezoids.rectangle(*bounds)))
     sprawling = tile(ground(polygons.where(~compact).select(*layer.columns), cell_size), cell_size)
-    boxed = _with_cells_of_box(boxes, ("_west", "_east"), ("_south", "_north"), cell_size)
+    boxed = with_cells_of_box(boxes, ("_west", "_east"), ("_south", "_north"), cell_size)
     return boxed.unionByName(sprawling)
 
 

@@ -7,11 +7,12 @@ from gridshare.operators.edits import USABLE, first_versions, revised_versions
 from gridshare.operators.matching import match_by_overlap
 from gridshare.plans.footprints import FOOTPRINT_CELL_SIZE
 from gridshare.plans.updates import decoded_feed, merge_footprint_edits, quarantine_unusable
+from gridshare.session import sparing_disk
 from gridshare.sources.files import output_folder, passing_folder
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.keyed_table import KeyedTable
 from gridshare.sources.schemas import INPUTS
-from gridshare.sources.tables import write_table
+from gridshare.sources.tables import Scratch, write_table
 
 
 def footprint_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,8 +56,12 @@ def match_footprint_deliveries(
     Ids prove nothing here. Without ``new_dir``, the layer after the change feed stands in for the new delivery.
     """
     old = Inputs(spark, data_dir).table("footprints")
-    with passing_folder(spark) as folder:
-        new = Inputs(spark, new_dir).table("footprints") if new_dir else merge_footprint_edits(spark, data_dir, folder)
+    with sparing_disk(spark), Scratch() as scratch:
+        if new_dir:
+            new = Inputs(spark, new_dir).table("footprints")
+        else:
+            with passing_folder(spark) as folder:
+                new = scratch.store(merge_footprint_edits(spark, data_dir, folder).select("objectid", "shape"))
         matches = match_by_overlap(old, new, "objectid", min_overlap, FOOTPRINT_CELL_SIZE)
     return write_table(matches, f"{output_folder(spark, output_dir)}/footprint_crosswalk")
 

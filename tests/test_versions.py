@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import product
 
+from gridshare.operators import matching
 from gridshare.operators.matching import match_by_overlap
 from gridshare.plans.updates import decode_shapes
 from gridshare.plans.versions import footprint_history, footprints_as_of, match_footprint_deliveries
@@ -93,3 +94,16 @@ def test_piles_of_copies_are_matched_in_order_without_listing_their_pairs(spark,
     expected += [(15_000 + n, n - 20_999, "redrawn", 0.9) for n in range(5000)]
     expected += [(None, -15_000 - n, "added", None) for n in range(1000)]
     assert_same_rows(towns.read(f"{tmp_path}/footprint_crosswalk"), expected)
+
+
+def test_only_shapes_that_changed_or_have_a_rival_are_paired_by_their_ground(spark, monkeypatch):
+    old = {n: plain.box(20 * n, 0, 20 * n + 12, 8) for n in range(12)}
+    new = {100 + n: shape for n, shape in old.items()}
+    # The first covers the ground of shape 0 and wins by its lesser id. The third loses to an unchanged copy.
+    new |= {50: plain.box(0, 0, 8, 8) + plain.box(4, 0, 12, 8), 101: plain.box(20, 0, 32, 10)}
+    new[51] = plain.box(42, 0, 54, 8)
+    cut, ground = [], matching.disjoint_ground
+    monkeypatch.setattr(matching, "disjoint_ground", lambda rows, size: cut.append(rows.count()) or ground(rows, size))
+    found = match_by_overlap(layer(spark, old, "id"), layer(spark, new, "id"), "id", 0.5, 16.0).collect()
+    assert_same_rows(found, list(plain_matches(old, new)))
+    assert (0, 50) in {row[:2] for row in found} and cut == [5]
