@@ -89,7 +89,11 @@ def tiered_weights(
     group's sum as ``total_<column>``.
     """
     summed = dict.fromkeys([*(basis for bases in tiers.values() for basis in bases), *also_total])
-    totals = partition_totals(df, keys, {f"total_{name}": f"sum({name})" for name in summed})
+    return choose_tiers(partition_totals(df, keys, {f"total_{name}": f"sum({name})" for name in summed}), tiers)
+
+
+def choose_tiers(totals: DataFrame, tiers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The tiers and weights of ``tiered_weights``, for rows that have their group's ``total_<basis>`` already."""
     choices = {}
     for name, bases in tiers.items():
         tier = " ".join(f"WHEN total_{basis} > 0 THEN {number}" for number, basis in enumerate(bases, 1))

@@ -1,22 +1,27 @@
 """The spatial stages of the study: footprints into blocks, blocks onto buildings, and buildings onto the grid."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridshare.operators.apportion import (
+    TIERS,
+    choose_tiers,
     classify,
     derive_rates,
+    drop_empty_fallbacks,
+    fill_weights,
     footprint_sites,
     share_measures,
-    spread_to_sites,
+    split_area_by_use,
     stand_in_sites,
-    weigh_sites,
 )
 from gridshare.operators.geometry import with_interior_point
-from gridshare.operators.ordering import assign_row_ids
+from gridshare.operators.groups import largest_groups, summarize, sums
+from gridshare.operators.ordering import assign_row_ids, running_totals
 from gridshare.operators.spatial import ALL, GREATEST, TagIndex, intersecting_keys, point_in_polygon_join, zonal_sum
 from gridshare.operators.tiling import ground
-from gridshare.settings import CELL_SIZE, MEASURES, MIXED_USE_RES_PERCENT, RATES
-from gridshare.sources.tables import union_all
+from gridshare.settings import CELL_SIZE, FALLBACK_LABEL, MEASURES, MIXED_USE_RES_PERCENT, RATES
+from gridshare.sources.tables import materialize, union_all
 
 BUILDING_VALUES = (
     "census_block_geoid",
@@ -29,6 +34,13 @@ BUILDING_VALUES = (
 )
 ORIGINAL_ID = "coalesce(cast(objectid AS string), census_block_geoid)"
 
+# The footprints of a very large block are dealt out to lanes of about this many, which can go to different tasks.
+FOOTPRINTS_PER_LANE = 100_000
+
+_BLOCK = "census_block_geoid"
+_LANE = [_BLOCK, "_lane"]
+_HAS_LABEL = f"coalesce(landuse != '{FALLBACK_LABEL}', false)"
+
 
 def place_index(
     land_use: DataFrame, block_shapes: DataFrame, grid: DataFrame | None = None, cell_size: float = CELL_SIZE
@@ -90,19 +102,48 @@ def spread_to_buildings(
 ) -> DataFrame:
     """The building table: one numbered row per footprint in a known block, or per block without footprints.
 
-    ``tagged`` holds each footprint's area, land use and block, and is read twice. Only narrow rows are stored for
-    numbering. Then come the measures, and last the outlines from ``footprints`` and ``block_shapes``, which are thus
-    shuffled only once.
+    ``tagged`` holds each footprint's area, land use and block, and is read three times. It may be ``footprints``
+    itself, which saves joining the two. Each block's totals and first row number are worked out beforehand, so one
+    shuffle by block weighs and numbers the outlines, and no measure is ever shuffled with them.
     """
-    tags = tagged.select("objectid", "building_area_sqm", "landuse", "census_block_geoid")
-    sites = union_all([footprint_sites(tags), stand_in_sites(blocks.select("geoid"))])
-    kept = spread_to_sites(blocks, weigh_sites(classify(sites, dictionary), res_percent))
-    numbered = assign_row_ids(kept.select(*tags.columns, "res_weight", "job_weight"), "_number")
-    rows = share_measures(numbered.join(blocks.withColumnRenamed("geoid", "census_block_geoid"), "census_block_geoid"))
-    real = rows.where("objectid IS NOT NULL").join(footprints.select("objectid", "shape"), "objectid", "left")
-    outlines = block_shapes.selectExpr("geoid AS census_block_geoid", "shape")
-    outlined = real.unionByName(rows.where("objectid IS NULL").join(outlines, "census_block_geoid", "left"))
-    return outlined.selectExpr("_number AS objectid", f"{ORIGINAL_ID} AS original_id", "shape", *BUILDING_VALUES)
+    names = ("objectid", "building_area_sqm", "landuse", _BLOCK)
+    tags, blocks = footprint_sites(tagged.select(*names)), blocks.withColumnRenamed("geoid", _BLOCK)
+    largest = F.broadcast(materialize(largest_groups(tags, [_BLOCK], {})))
+
+    def in_lanes(sites: DataFrame) -> DataFrame:
+        lane = f"pmod(xxhash64(objectid), coalesce(ceil(_hot_rows / {FOOTPRINTS_PER_LANE}), 1)) AS _lane"
+        return sites.join(largest, _BLOCK, "left").selectExpr(*sites.columns, lane)
+
+    def by_use(sites: DataFrame) -> DataFrame:
+        return split_area_by_use(classify(sites, F.broadcast(dictionary)), "building_area_sqm", res_percent)
+
+    lanes = _lane_totals(blocks, by_use(in_lanes(tags)))
+    if footprints is tagged:
+        real = footprint_sites(tagged.select(*names, "shape"))
+    else:
+        real = tags.join(footprints.select("objectid", "shape"), "objectid", "left")
+    unbuilt = lanes.where("total_footprint_count = 0").selectExpr(f"{_BLOCK} AS geoid", "_lane")
+    stand_ins = stand_in_sites(unbuilt.join(block_shapes.select("geoid", "shape"), "geoid", "left"))
+    # Rows that may be dropped come last in their lane, and so leave no gap in the numbers.
+    order = f"PARTITION BY {', '.join(_LANE)} ORDER BY {_HAS_LABEL} DESC, landuse, building_area_sqm, objectid"
+    sites = union_all([in_lanes(real), stand_ins]).selectExpr("*", f"row_number() OVER ({order}) AS _place")
+    weighted = fill_weights(choose_tiers(by_use(sites.join(lanes.join(blocks, _BLOCK), _LANE)), TIERS))
+    rows = share_measures(drop_empty_fallbacks(weighted.fillna(FALLBACK_LABEL, ["landuse"])))
+    return rows.selectExpr("_before + _place AS objectid", f"{ORIGINAL_ID} AS original_id", "shape", *BUILDING_VALUES)
+
+
+def _lane_totals(blocks: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every block's lanes, with the block's total areas and footprints, and the building rows ``_before`` the lane."""
+    summed = [*dict.fromkeys(basis for bases in TIERS.values() for basis in bases), "footprint_count"]
+    pools = summarize(sites, _LANE, sums(summed) | {"_labelled": f"count_if({_HAS_LABEL})"})
+    lanes = blocks.selectExpr(_BLOCK, "pop_total > 0 OR jobs_total > 0 AS _in_use").join(pools, _BLOCK, "left")
+    counted = lanes.fillna(0, ["_lane", "footprint_count", "_labelled"]).selectExpr(
+        *_LANE,
+        *(f"sum({name}) OVER (PARTITION BY {_BLOCK}) AS total_{name}" for name in summed),
+        "if(_in_use, greatest(footprint_count, 1), _labelled) AS _rows",
+    )
+    numbered = running_totals(counted, [], _LANE, "_rows")
+    return numbered.withColumnRenamed("weight_before", "_before").drop("_rows", "weight_total")
 
 
 def study_cells(grid: DataFrame, grid_ground: DataFrame, land_use: DataFrame, cell_size: float) -> DataFrame:

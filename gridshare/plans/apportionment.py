@@ -21,6 +21,7 @@ from gridshare.operators.spatial import overlap_areas, per_cell, zonal_sum
 from gridshare.operators.tiling import cell_index
 from gridshare.operators.zones import zone_of
 from gridshare.plans.study import Study
+from gridshare.session import sparing_disk
 from gridshare.settings import COUNTY, DEFAULT_SETTINGS, HEADLINE_MEASURES, SLIVER_SQM, StudySettings
 from gridshare.sources.files import output_folder
 from gridshare.sources.tables import materialize, write_table
@@ -58,8 +59,9 @@ def apportion_to_buildings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StudySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Put each block's measures on its buildings, or on its outline if it has none, as ``buildings_apportioned``."""
-    rows = Study(spark, data_dir, settings=settings).buildings()
-    return write_table(rows, f"{output_folder(spark, output_dir)}/buildings_apportioned")
+    with sparing_disk(spark):
+        rows = Study(spark, data_dir, settings=settings).buildings()
+        return write_table(rows, f"{output_folder(spark, output_dir)}/buildings_apportioned")
 
 
 def apportion_to_hexes(

@@ -1,12 +1,17 @@
 """What the jobs on building tables shuffle and store, which decides how large a region fits on a cluster's disks."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from gridshare.operators import placement
+from gridshare.plans.study import Study
 from gridshare.settings import DEFAULT_SETTINGS
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
+from tests.compare import assert_same_table, run_sql
 
 CODEC = "spark.sql.parquet.compression.codec"
 
@@ -16,6 +21,18 @@ def codecs(folder):
     return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
 
 
+@pytest.fixture
+def shuffled(capsys):
+    """Gives the names of the columns in each shuffle of a plan."""
+
+    def columns(df):
+        df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", line)) for line in inputs]
+
+    return columns
+
+
 def test_a_stored_table_frees_its_shuffles_and_is_compact_unless_a_codec_was_chosen(spark, tmp_path, with_conf):
     run, freeing = StoredRun(spark, str(tmp_path)), []
     run.begin(Inputs(spark, str(tmp_path)), [], DEFAULT_SETTINGS)
@@ -29,3 +46,17 @@ def test_a_stored_table_frees_its_shuffles_and_is_compact_unless_a_codec_was_cho
     with_conf({CODEC: "gzip"})
     run.table("chosen", build)
     assert codecs(tmp_path / "chosen") == {"GZIP"}
+
+
+def test_outlines_are_shuffled_once_and_without_measures(spark, odd_town, finished_study, shuffled, monkeypatch):
+    monkeypatch.setattr(placement, "FOOTPRINTS_PER_LANE", 2)
+    monkeypatch.setattr("gridshare.operators.groups.TINY_GROUP", 2)
+    study = Study(spark, odd_town, finished_study(odd_town))
+    enriched, outlines = study.stored("buildings_enriched"), study.inputs.table("block_shapes")
+    rows = placement.spread_to_buildings(study.apportioned_blocks, enriched, enriched, outlines, study.dictionary)
+    (with_outlines,) = [names for names in shuffled(rows) if {"objectid", "shape"} <= names]
+    assert "pop_total" not in with_outlines
+    table = rows.toArrow()
+    assert sorted(table["objectid"].to_pylist()) == list(range(1, len(table) + 1))
+    expected = run_sql("building_rows", odd_town)
+    assert_same_table(table.drop_columns("objectid"), expected)
