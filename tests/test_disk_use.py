@@ -60,3 +60,14 @@ def test_outlines_are_shuffled_once_and_without_measures(spark, odd_town, finish
     assert sorted(table["objectid"].to_pylist()) == list(range(1, len(table) + 1))
     expected = run_sql("building_rows", odd_town)
     assert_same_table(table.drop_columns("objectid"), expected)
+
+
+def test_buildings_reach_the_grid_with_their_weights_alone(spark, odd_town, finished_study, shuffled, monkeypatch):
+    monkeypatch.setattr(placement, "hex_table", lambda totals: totals)
+    study = Study(spark, odd_town, finished_study(odd_town))
+    (grid,) = study.grounds("hex_grid")
+    totals = placement.sum_into_cells(study.buildings(), grid, study.study_cells, 256.0, study.apportioned_blocks)
+    with_points = [names for names in shuffled(totals) if "x" in names]
+    assert with_points and not any("pop_total" in names for names in with_points)
+    from_measures = placement.sum_into_cells(study.buildings(), grid, study.study_cells, 256.0)
+    assert_same_table(totals.toArrow(), from_measures.toArrow())
