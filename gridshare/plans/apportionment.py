@@ -14,7 +14,7 @@ from gridshare.operators.apportion import (
     weigh_sites,
 )
 from gridshare.operators.geometry import with_area
-from gridshare.operators.groups import partition_totals, summarize, sums_or_zero
+from gridshare.operators.groups import largest_groups, named, summarize, sums_or_zero
 from gridshare.operators.ordering import running_totals
 from gridshare.operators.placement import hex_table
 from gridshare.operators.spatial import overlap_areas, per_cell, zonal_sum
@@ -181,14 +181,20 @@ def whole_person_allocation(
 
 
 def whole_persons(study: Study) -> DataFrame:
-    """The rows of ``whole_person_allocation``."""
+    """The rows of ``whole_person_allocation``. Only the largest blocks are ranked across tasks."""
     people = study.building_rows().where("pop_total IS NOT NULL")
-    people = materialize(people.select("census_block_geoid", "original_id", "pop_total"))
-    block = ["census_block_geoid"]
-    totalled = partition_totals(people, block, {"block_pop": "sum(pop_total)", "rounded_down": "sum(floor(pop_total))"})
+    people = people.select("census_block_geoid", "original_id", "pop_total")
+    people = people if study.study_dir else materialize(people)
+    block, totals = ["census_block_geoid"], {"block_pop": "sum(pop_total)", "rounded_down": "sum(floor(pop_total))"}
+    largest = F.broadcast(materialize(largest_groups(people, block, totals).drop("_hot_rows")))
     # Remainders are compared at nine decimals, so that the order of floating-point sums can't change the choice.
     by_remainder = ["rint((pop_total - floor(pop_total)) * 1e9) DESC", "original_id"]
-    ranked = running_totals(totalled, block, by_remainder)
+    others = people.join(largest, block, "left_anti").selectExpr(
+        "*",
+        *named({name: f"{total} OVER (PARTITION BY {block[0]})" for name, total in totals.items()}),
+        f"row_number() OVER (PARTITION BY {block[0]} ORDER BY {', '.join(by_remainder)}) - 1L AS weight_before",
+    )
+    ranked = running_totals(people.join(largest, block), block, by_remainder).drop("weight_total").unionByName(others)
     return ranked.selectExpr(
         *people.columns,
         "bigint(rint(block_pop)) AS block_persons",

@@ -2,16 +2,18 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from gridshare.operators import placement
+from gridshare.plans import apportionment
 from gridshare.plans.study import Study
 from gridshare.settings import DEFAULT_SETTINGS
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 CODEC = "spark.sql.parquet.compression.codec"
 
@@ -71,3 +73,13 @@ def test_buildings_reach_the_grid_with_their_weights_alone(spark, odd_town, fini
     assert with_points and not any("pop_total" in names for names in with_points)
     from_measures = placement.sum_into_cells(study.buildings(), grid, study.study_cells, 256.0)
     assert_same_table(totals.toArrow(), from_measures.toArrow())
+
+
+def test_only_large_blocks_are_stored_to_rank_their_remainders(spark):
+    rows = [("large", f"{n:03d}", 0.25 + n // 50 / 2) for n in range(100)] + [("small", name, 1.5) for name in "ab"]
+    buildings = spark.createDataFrame(rows, "census_block_geoid string, original_id string, pop_total double")
+    study = mock.Mock(building_rows=lambda: buildings)
+    with mock.patch.object(apportionment, "running_totals", wraps=apportionment.running_totals) as rank:
+        persons = apportionment.whole_persons(study).select("original_id", "block_persons", "persons").collect()
+    assert_same_rows(persons, [(f"{n:03d}", 50, n // 50) for n in range(100)] + [("a", 3, 2), ("b", 3, 1)])
+    assert rank.call_args.args[0].count() == 100
