@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridshare.operators.apportion import derive_rates, footprint_sites, spread_to_sites, stand_in_sites
+from gridshare.operators.apportion import derive_rates, footprint_sites, share_measures, spread_to_sites, stand_in_sites
 from gridshare.operators.edits import pending_changes, unedited
+from gridshare.operators.groups import summarize, sums
 from gridshare.operators.placement import BUILDING_VALUES, ORIGINAL_ID, enrich_buildings, to_points
 from gridshare.operators.spatial import per_cell, zonal_sum
 from gridshare.plans.full_run import BUILDING_INPUTS
 from gridshare.plans.study import Study
 from gridshare.plans.updates import decoded_feed
+from gridshare.session import sparing_disk
 from gridshare.settings import HEADLINE_MEASURES, MEASURES
 from gridshare.sources.files import output_folder
 from gridshare.sources.keyed_table import KeyedTable
@@ -17,6 +19,10 @@ from gridshare.sources.tables import Scratch, read_or_build, union_all
 
 BLOCK = "census_block_geoid"
 
+_WEIGHTS = ("res_weight", "job_weight")
+_SITE_COLUMNS = ("original_id", BLOCK, "landuse", "building_area_sqm", *_WEIGHTS, "grid_ids")
+_BUILDING_COLUMNS = ("original_id", *BUILDING_VALUES, "grid_ids")
+
 
 def refresh_hexes_after_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored study from the change feed, and give each hex's totals before any edit and now.
@@ -24,8 +30,9 @@ def refresh_hexes_after_edits(spark: SparkSession, data_dir: str, output_dir: st
     The study is first built from the unedited footprints if ``output_dir`` doesn't hold it yet. Only the feed may
     change afterwards: a folder that was built from other deliveries of any other input is refused.
     """
-    live = LiveStudy(Study(spark, data_dir), f"{output_folder(spark, output_dir)}/live_study")
-    live.apply(decoded_feed(live.study.inputs))
+    with sparing_disk(spark):
+        live = LiveStudy(Study(spark, data_dir), f"{output_folder(spark, output_dir)}/live_study")
+        live.apply(decoded_feed(live.study.inputs))
     return live.baseline.join(live.hexes.read().select("grid_id", *HEADLINE_MEASURES), "grid_id")
 
 
@@ -51,9 +58,9 @@ class LiveStudy:
         if not self.footprints.exists():
             self.footprints.replace(enrich_buildings(unedited(table("footprints")), self.index.whole()))
         if not self.buildings.exists():
-            self.buildings.replace(self._building_rows(self.footprints.read(), self.blocks))
+            self.buildings.replace(self._spread(self.footprints.read(), self.blocks).select(*_BUILDING_COLUMNS))
         if not self.hexes.exists():
-            self.hexes.replace(derive_rates(zonal_sum(per_cell(self.buildings.read()), study.study_cells, MEASURES)))
+            self.hexes.replace(self._hex_rows(_pooled(self.buildings.read()), study.study_cells))
         self.baseline = read_or_build(
             spark,
             f"{folder}/hex_baseline",
@@ -80,16 +87,18 @@ class LiveStudy:
 
             unchanged = footprints.join(touched, BLOCK, "left_semi").join(changes, "objectid", "left_anti")
             blocks = self.blocks.join(touched.withColumnRenamed(BLOCK, "geoid"), "geoid", "left_semi")
-            new_rows = scratch.store(self._building_rows(unchanged.unionByName(changes), blocks))
-            old_rows = scratch.store(buildings.join(touched, BLOCK, "left_semi"))
-            hex_ids = union_all([per_cell(old_rows), per_cell(new_rows), *left_over]).select("grid_id").dropna()
+            sites = scratch.store(self._spread(unchanged.unionByName(changes), blocks).select(*_SITE_COLUMNS))
+            old_rows = buildings.select(*self.buildings.key, "grid_ids")
+            old_rows = scratch.store(old_rows.join(touched, BLOCK, "left_semi"))
+            hex_ids = union_all([per_cell(old_rows), per_cell(sites), *left_over]).select("grid_id").dropna()
             cells = scratch.store(self.hexes.read(only=hex_ids.distinct()).select("grid_id", "shape"))
 
             noted = union_all([touched, cells.select("grid_id")])
             self.unfinished.replace(noted)
-            feeding = per_cell(buildings.join(touched, BLOCK, "left_anti").unionByName(new_rows))
-            self.hexes.upsert(derive_rates(zonal_sum(feeding.join(cells, "grid_id", "left_semi"), cells, MEASURES)))
-            self.buildings.upsert(new_rows, remove=old_rows.join(new_rows, list(self.buildings.key), "left_anti"))
+            kept = _pooled(buildings).join(touched, BLOCK, "left_anti")
+            self.hexes.upsert(self._hex_rows(kept.unionByName(_pooled(sites)), cells))
+            gone = old_rows.join(sites, list(self.buildings.key), "left_anti")
+            self.buildings.upsert(self._with_measures(sites).select(*_BUILDING_COLUMNS), remove=gone)
             self.footprints.upsert(changes)
             self.unfinished.replace(noted.limit(0))
 
@@ -97,8 +106,19 @@ class LiveStudy:
         located = self.index.whole().tag(to_points(self.study.inputs.table("block_shapes")))
         return self.study.apportioned_blocks.join(located.select("geoid", "grid_ids"), "geoid", "left")
 
-    def _building_rows(self, footprints: DataFrame, blocks: DataFrame) -> DataFrame:
+    def _spread(self, footprints: DataFrame, blocks: DataFrame) -> DataFrame:
         tags = footprints.select("objectid", "building_area_sqm", "landuse", BLOCK, "grid_ids")
         sites = union_all([footprint_sites(tags), stand_in_sites(blocks.select("geoid", "grid_ids"))])
         rows = spread_to_sites(blocks.drop("grid_ids"), self.study.weigh(sites))
-        return rows.selectExpr(f"{ORIGINAL_ID} AS original_id", *BUILDING_VALUES, "grid_ids")
+        return rows.selectExpr("*", f"{ORIGINAL_ID} AS original_id")
+
+    def _with_measures(self, sites: DataFrame) -> DataFrame:
+        return share_measures(sites.join(self.blocks.drop("grid_ids").withColumnRenamed("geoid", BLOCK), BLOCK))
+
+    def _hex_rows(self, pools: DataFrame, cells: DataFrame) -> DataFrame:
+        return derive_rates(zonal_sum(per_cell(self._with_measures(pools)), cells, MEASURES))
+
+
+def _pooled(sites: DataFrame) -> DataFrame:
+    """Weights summed by block and hexes. Measures follow from weights, so no building's measures need be shuffled."""
+    return summarize(sites, [BLOCK, "grid_ids"], sums(_WEIGHTS))

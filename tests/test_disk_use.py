@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridshare.operators import placement
-from gridshare.plans import apportionment
+from gridshare.plans import apportionment, refresh
 from gridshare.plans.study import Study
 from gridshare.settings import DEFAULT_SETTINGS
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
+from gridshare.sources.tables import Scratch
+from tests import towns
 from tests.compare import assert_same_rows, assert_same_table, run_sql
+from tests.test_updates import edit
 
 CODEC = "spark.sql.parquet.compression.codec"
 
@@ -83,3 +86,11 @@ def test_only_large_blocks_are_stored_to_rank_their_remainders(spark):
         persons = apportionment.whole_persons(study).select("original_id", "block_persons", "persons").collect()
     assert_same_rows(persons, [(f"{n:03d}", 50, n // 50) for n in range(100)] + [("a", 3, 2), ("b", 3, 1)])
     assert rank.call_args.args[0].count() == 100
+
+
+def test_a_refresh_keeps_no_copy_of_the_buildings_measures(spark, tmp_path):
+    town = towns.write(tmp_path, towns.tidy_town() | {"footprint_edits": [edit(1, 5, "delete", 0)]})
+    with mock.patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store:
+        hexes = refresh.refresh_hexes_after_edits(spark, town, f"{town}/out").collect()
+    assert sum(row.pop_total for row in hexes) == pytest.approx(100)
+    assert store.called and not any("pop_total" in call.args[1].columns for call in store.call_args_list)
