@@ -11,6 +11,7 @@ from gridshare.operators import placement
 from gridshare.plans import apportionment, refresh
 from gridshare.plans.study import Study
 from gridshare.settings import DEFAULT_SETTINGS
+from gridshare.sources.geoparquet import write_geoparquet
 from gridshare.sources.inputs import Inputs
 from gridshare.sources.manifest import StoredRun
 from gridshare.sources.tables import Scratch
@@ -94,3 +95,10 @@ def test_a_refresh_keeps_no_copy_of_the_buildings_measures(spark, tmp_path):
         hexes = refresh.refresh_hexes_after_edits(spark, town, f"{town}/out").collect()
     assert sum(row.pop_total for row in hexes) == pytest.approx(100)
     assert store.called and not any("pop_total" in call.args[1].columns for call in store.call_args_list)
+
+
+def test_a_layer_is_read_back_without_a_shuffle(spark, tidy_town, tmp_path, with_conf, shuffled):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    layer = write_geoparquet(Inputs(spark, tidy_town).table("footprints"), f"{tmp_path}/layer", 26915)
+    assert not any("geometry" in names for names in shuffled(layer))
+    assert [row.crs for row in layer.collect()] == ["EPSG:26915"] * 7
