@@ -7,15 +7,16 @@ just the hops between those stops, and one pass over the minutes serves all its
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridshare.functions.arrays import run_starts
-from gridshare.operators.graph import cheapest_walks
+from gridshare.functions.arrays import expand, run_starts
 from gridshare.operators.groups import summarize
 from gridshare.operators.ordering import assign_row_ids
+from gridshare.operators.regional_walks import cheapest_walks_by_region
 from gridshare.operators.spatial import pairs_within
 from gridshare.operators.tiling import z_order
 from gridshare.session import parallel_tasks
@@ -62,10 +63,11 @@ def median_travel_times(
         numbered = assign_row_ids(stops, "node", [z_order("floor(x)", "floor(y)"), "stop_id"])
         numbered = numbered.selectExpr("*", f"(node - 1) div {origins_per_group} AS home")
         hops = union_all([_rides(numbered, calls, rules), _walks(numbered, rules)])
-        hops = scratch.store(hops.where(f"minutes <= {rules.max_minutes}"))
-        fastest = scratch.store(summarize(hops, ["node", "next_node"], {"step_cost": "min(minutes)"}))
-        starts = numbered.selectExpr("home AS group", "node", "0 AS cost")
-        in_reach = cheapest_walks(starts, fastest, max_cost=rules.max_minutes)
+        hops = hops.where(f"minutes <= {rules.max_minutes}")
+        hops = scratch.store(summarize(hops, ["node", "next_node", "minutes"], {"arrivals": "collect_set(arrival)"}))
+        starts = numbered.selectExpr("home AS walk", "node", "0 AS cost")
+        steps = hops.selectExpr("node", "next_node", "minutes AS step_cost")
+        in_reach = cheapest_walks_by_region(starts, steps, rules.max_minutes).withColumnRenamed("walk", "group")
 
         def search_group(places: pa.Table, own_hops: pa.Table) -> pa.Table:
             return pa.Table.from_batches(_group_trips(places.sort_by("node"), own_hops, rules), _TRIPS)
@@ -105,7 +107,10 @@ def _walks(stops: DataFrame, rules: TravelRules) -> DataFrame:
 
 
 def _group_trips(places: pa.Table, hops: pa.Table, rules: TravelRules) -> Iterator[pa.RecordBatch]:
-    ids, hops = places["stop_id"].combine_chunks(), hops.sort_by([("arrival", "ascending"), ("next_node", "ascending")])
+    ids, arrivals = places["stop_id"].combine_chunks(), hops["arrivals"].combine_chunks()
+    hops = hops.select(["node", "next_node", "minutes"]).take(arrivals.value_parent_indices())
+    hops = hops.append_column("arrival", arrivals.flatten())
+    hops = hops.sort_by([("arrival", "ascending"), ("next_node", "ascending")])
     tail, head = (np.searchsorted(places["node"].to_numpy(), hops[end].to_numpy()) for end in ("node", "next_node"))
     span, window = rules.window_minutes + rules.max_minutes, rules.window_minutes
     by_arrival = np.split(np.arange(len(hops)), np.searchsorted(hops["arrival"].to_numpy(), np.arange(span)))
@@ -115,10 +120,11 @@ def _group_trips(places: pa.Table, hops: pa.Table, rules: TravelRules) -> Iterat
         elapsed = _elapsed(tail, head, minutes, by_arrival, block, len(places), rules.max_minutes)
 
         def mostly_within(times: np.ndarray, limit: int) -> np.ndarray:
-            return 2 * np.count_nonzero(times[limit : limit + window] <= limit, axis=0) >= window
+            in_time = (times[limit : limit + window] <= limit).view(np.uint8)
+            return in_time.sum(axis=0, dtype=np.min_scalar_type(window)) >= (window + 1) // 2
 
         stop, origin = np.nonzero(mostly_within(elapsed, rules.max_minutes))
-        reached = elapsed[:, stop, origin]
+        reached = elapsed.reshape(span, -1).take(stop * len(block) + origin, axis=1)
         median = np.argmax([mostly_within(reached, limit) for limit in range(rules.max_minutes + 1)], axis=0)
         yield pa.record_batch([ids.take(block[origin]), ids.take(stop), median.astype(np.int32)], schema=_TRIPS)
 
@@ -134,14 +140,36 @@ def _elapsed(
 ) -> np.ndarray:
     """By minute, stop and origin: how long ago one must have set out at the latest, or the cutoff plus one."""
     walks, *rides = by_arrival
-    timed_walks, instant_walks = walks[minutes[walks] > 0], walks[minutes[walks] == 0]
     before = cutoff + 1
-    elapsed = np.full((before + len(rides), stops, len(origins)), cutoff + 1, np.int16)
+    elapsed = np.full((before + len(rides), stops, len(origins)), cutoff + 1, np.min_scalar_type(2 * cutoff + 2))
+
+    def prepared(*kinds: np.ndarray) -> Iterator[tuple]:
+        for hops, borders in (_in_layers(hops, head) for hops in kinds if len(hops)):
+            taken = minutes[hops, None].astype(elapsed.dtype).repeat(len(origins), axis=1)
+            yield tail[hops] - minutes[hops].astype(np.int64) * stops, taken, head[hops[: borders[1]]], borders
+
+    walks = list(prepared(walks[minutes[walks] > 0], walks[minutes[walks] == 0]))
     for now, arriving in enumerate(rides, before):
-        np.minimum(elapsed[now - 1] + 1, cutoff + 1, out=elapsed[now])
+        np.minimum(elapsed[now - 1] + 1, elapsed[now], out=elapsed[now])
         elapsed[now, origins, np.arange(len(origins))] = 0
-        for hops in filter(len, (arriving, timed_walks, instant_walks)):
-            firsts = run_starts(head[hops])
-            offers = np.minimum.reduceat(elapsed[now - minutes[hops], tail[hops]] + minutes[hops, None], firsts)
-            elapsed[now, head[hops[firsts]]] = np.minimum(elapsed[now, head[hops[firsts]]], offers)
+        for back, taken, reached, borders in [*prepared(arriving), *walks]:
+            offers = elapsed.reshape(-1, len(origins)).take(now * stops + back, axis=0)
+            offers += taken
+            best = elapsed[now].take(reached, axis=0)
+            for start, end in pairwise(borders):
+                np.minimum(best[: end - start], offers[start:end], out=best[: end - start])
+            elapsed[now, reached] = best
     return elapsed[before:]
+
+
+def _in_layers(hops: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Hops that are sorted by their head as layers, and the layers' borders: every head's first hop, its second, ...
+
+    Heads with more hops come first, so each layer lines up with the start of the one before it.
+    """
+    firsts = run_starts(head[hops])
+    counts = np.diff(firsts, append=len(hops))
+    busiest = np.argsort(-counts, kind="stable")
+    which, layer = expand(counts[busiest])
+    ordered = hops[firsts[busiest][which] + layer][np.argsort(layer, kind="stable")]
+    return ordered, [0, *np.cumsum(np.bincount(layer)).tolist()]

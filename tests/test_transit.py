@@ -5,14 +5,16 @@ import math
 import random
 from collections import defaultdict
 from itertools import permutations
+from unittest import mock
 
 import pytest
 
 from gridshare.operators.new_links import score_new_links
+from gridshare.operators.regional_walks import cheapest_walks_by_region
 from gridshare.operators.timetable import TravelRules, median_travel_times
 from gridshare.plans.transit import route_transit_timetable
 from gridshare.sources.schemas import MATRIX
-from gridshare.sources.tables import load_table
+from gridshare.sources.tables import Scratch, load_table, materialize
 from tests import towns
 from tests.compare import assert_same_rows
 from tests.test_routing import middle
@@ -110,3 +112,26 @@ def test_link_scores_equal_adding_each_link_and_searching_again(spark, origins_p
     tables = (spark.createDataFrame(rows, schema) for rows in (links, [(*pair, cost) for pair, cost in known.items()]))
     places = spark.createDataFrame([(name, *own) for name, own in cells.items()], ["grid_id", "pop_total", "jobs_total"])
     assert_same_rows(score_new_links(*tables, places, 60, 5, origins_per_task).collect(), expected)
+
+
+def test_a_ride_past_many_stops_takes_no_pass_for_each(spark):
+    stops = spark.range(25).selectExpr("string(id) AS stop_id", "id * 1000D AS x", "0D AS y")
+    calls = spark.range(25).selectExpr("'tram' AS trip_id", "string(id) AS stop_id", "int(id) AS minute")
+    with mock.patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store:
+        times = median_travel_times(stops, calls, TravelRules(first_start=0, window_minutes=1))
+    assert_same_rows(times.where("from_id = '0'").collect(), [("0", str(n), n) for n in range(25)])
+    assert store.call_count < 6
+
+
+def test_walks_across_regions_and_their_parts_are_the_cheapest(spark):
+    rng = random.Random(2)
+    steps = [(rng.randrange(16), rng.randrange(16), rng.randrange(6)) for _ in range(45)]
+
+    def onward(node, cost):
+        return [(cost + more, b) for a, b, more in steps if a == node and cost + more <= 7]
+
+    starts = spark.createDataFrame([(n, n, n % 3) for n in range(0, 16, 2)], "walk long, node long, cost int")
+    network = materialize(spark.createDataFrame(steps, "node long, next_node long, step_cost int"))
+    found = cheapest_walks_by_region(starts, network, 7, nodes_per_region=11, steps_per_task=20).collect()
+    expected = [(n, *reached) for n in range(0, 16, 2) for reached in least_costs(n, n % 3, onward).items()]
+    assert_same_rows(found, expected)
