@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridshare.operators import placement
-from gridshare.plans import apportionment, refresh
+from gridshare.plans import apportionment, layers, refresh
 from gridshare.plans.study import Study
 from gridshare.settings import DEFAULT_SETTINGS
 from gridshare.sources.geoparquet import write_geoparquet
@@ -102,3 +102,8 @@ def test_a_layer_is_read_back_without_a_shuffle(spark, tidy_town, tmp_path, with
     layer = write_geoparquet(Inputs(spark, tidy_town).table("footprints"), f"{tmp_path}/layer", 26915)
     assert not any("geometry" in names for names in shuffled(layer))
     assert [row.crs for row in layer.collect()] == ["EPSG:26915"] * 7
+
+
+def test_the_exported_building_layer_is_compact(spark, tidy_town, finished_study, tmp_path):
+    layers.export_building_layer(spark, tidy_town, str(tmp_path), finished_study(tidy_town))
+    assert codecs(tmp_path) == {"ZSTD"}
