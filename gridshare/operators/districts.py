@@ -1,10 +1,15 @@
 """Divides grid cells into contiguous, compact districts of similar population."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridshare.operators.graph import with_component
 from gridshare.operators.groups import join_groups, summarize, sums
 from gridshare.operators.ordering import pick_one
+from gridshare.session import parallel_tasks
 from gridshare.sources.tables import Scratch, materialize
 
 # Directions in degrees in which a region may be cut. They avoid the rows of square and hexagonal grids, along which
@@ -17,6 +22,9 @@ CUT_SPACING = 25
 # A district that misses the target by more than this share trades border cells with its neighbours.
 TOLERANCE = 0.2
 
+# Once a region has no more cells than this, one task makes all its further cuts.
+CELLS_PER_TASK = 20_000
+
 _POSITION = f"floor((x * cos(radians(direction)) + y * sin(radians(direction))) / {CUT_SPACING})"
 _TRAITS = ("x", "y", "trait")
 _PEOPLE = "round(sum(population), 3)"
@@ -44,7 +52,7 @@ def even_out(districts: DataFrame, links: DataFrame, target: float, passes: Scra
     """Move cells to other districts along ``links``, which run both ways, until no trade is left."""
     current = districts
     while True:
-        traded = passes.replace(current.join(_border_trades(current, links, target), "grid_id", "left"))
+        traded = passes.replace(current.join(_border_trades(current, links, target, passes), "grid_id", "left"))
         if traded.where("taker IS NOT NULL").isEmpty():
             return districts if current is districts else traded.drop("taker")
         current = traded.selectExpr("* EXCEPT (district_id, taker)", "coalesce(taker, district_id) AS district_id")
@@ -53,15 +61,53 @@ def even_out(districts: DataFrame, links: DataFrame, target: float, passes: Scra
 def _cut_to_size(cells: DataFrame, target: float, passes: Scratch) -> DataFrame:
     """Cut every ``region`` that is too populous in two, again and again. Each side adds a digit to its name."""
     columns = cells.columns
-    cells = cells.selectExpr("*", "'' AS region", "true AS open")
-    while not cells.where("open").isEmpty():
-        halves = join_groups(cells, _best_cuts(cells.where("open"), target), ["region"], "left").selectExpr(
+    count, complete = cells.selectExpr("count(*)", f"count(population + {' + '.join(_TRAITS)})").first()
+    # Only the cuts that are made across tasks can skip nulls.
+    large = f"open AND region_cells > {CELLS_PER_TASK if complete == count else 0}"
+    cells = cells.selectExpr("*", "'' AS region", "true AS open", f"{count}L AS region_cells")
+    while not cells.where(large).isEmpty():
+        halves = join_groups(cells, _best_cuts(cells.where(large), target), ["region"], "left").selectExpr(
             *columns,
             f"concat_ws('', region, string(int({_POSITION} > cut))) AS region",
-            f"if({_POSITION} > cut, far_population, near_population) >= 1.5D * {target} AS open",
+            f"if({large}, if({_POSITION} > cut, far_population, near_population) >= 1.5D * {target}, open) AS open",
+            f"coalesce(if({_POSITION} > cut, far_cell_count, near_cell_count), region_cells) AS region_cells",
         )
         cells = passes.replace(halves)
-    return cells.drop("open")
+
+    def cut_region(region: pa.Table) -> pa.Table:
+        values = np.stack([region[name].to_numpy().astype(float) for name in ("population", *_TRAITS)])
+        names, pending = np.empty(len(region), object), [(region["region"][0].as_py(), np.arange(len(region)))]
+        while pending:
+            name, members = pending.pop()
+            if (far := _far_side(values[:, members], target)) is None:
+                names[members] = name
+            else:
+                pending += [(f"{name}0", members[~far]), (f"{name}1", members[far])]
+        return region.select(columns).append_column("region", pa.array(names, pa.string()))
+
+    small, finished = (cells.where(which).select(*columns, "region") for which in ("open", "open IS NOT TRUE"))
+    regions = small.repartition(parallel_tasks(cells.sparkSession), "region").groupBy("region")
+    return passes.replace(finished.union(regions.applyInArrow(cut_region, small.schema.toNullable())))
+
+
+def _far_side(values: np.ndarray, target: float) -> np.ndarray | None:
+    """Which cells of a region lie beyond the line that ``_best_cuts`` would draw, given population, x, y and trait."""
+    best, greatest = None, -math.inf
+    for angle in map(math.radians, DIRECTIONS):
+        position = np.floor((values[1] * math.cos(angle) + values[2] * math.sin(angle)) / CUT_SPACING)
+        slices = np.unique_inverse(position).inverse_indices
+        count, people, *traits = (np.bincount(slices, weights).cumsum() for weights in (None, *values))
+        cuts = np.flatnonzero(np.minimum(people, people[-1] - people)[:-1] >= target / 2)
+        if people[-1] < 1.5 * target or not len(cuts):
+            continue
+        parts = max(math.floor(people[-1] / target + 0.5), 2)
+        imbalance = np.floor(1000 * np.abs(people[cuts] - people[-1] * (parts // 2) / parts) + 0.5)
+        spread = sum((near[cuts] / count[cuts] - near[-1] / count[-1]) ** 2 for near in traits)
+        separation = np.floor(spread * count[cuts] / (count[-1] - count[cuts]) + 0.5)
+        fairest = np.lexsort((-separation, imbalance))[0]
+        if separation[fairest] > greatest:
+            best, greatest = slices > cuts[fairest], separation[fairest]
+    return best
 
 
 def _best_cuts(cells: DataFrame, target: float) -> DataFrame:
@@ -84,12 +130,14 @@ def _best_cuts(cells: DataFrame, target: float) -> DataFrame:
     rated = cuts.selectExpr(
         "*",
         "all_population - near_population AS far_population",
+        "all_cell_count - near_cell_count AS far_cell_count",
         f"round(abs(near_population - all_population * floor({parts} / 2) / {parts}), 3) AS imbalance",
         f"round(try_divide(({spread}) * near_cell_count, all_cell_count - near_cell_count)) AS separation",
     ).where(f"all_population >= 1.5D * {target} AND least(near_population, far_population) >= {target} / 2")
     fairest = pick_one(rated, ["region", "direction"], ["imbalance", "separation DESC", "cut"])
     best = pick_one(fairest, ["region"], ["separation DESC", "direction"])
-    return best.select("region", "direction", "cut", "near_population", "far_population")
+    sides = (f"{side}_{name}" for side in ("near", "far") for name in ("population", "cell_count"))
+    return best.select("region", "direction", "cut", *sides)
 
 
 def _make_contiguous(cells: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,15 +158,19 @@ def _make_contiguous(cells: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(merged.drop("region", "part"))
 
 
-def _border_trades(districts: DataFrame, links: DataFrame, target: float) -> DataFrame:
+def _border_trades(districts: DataFrame, links: DataFrame, target: float, scratch: Scratch) -> DataFrame:
     """The cells that go to a smaller neighbour, their ``taker``, where either district is far off the target.
 
     A district gives to one neighbour and takes from one at a time, and never more than evens the two out. Empty
-    cells stay, since moving them gains nothing.
+    cells stay, since moving them gains nothing. Only the links of districts that are off the target are followed.
     """
-    sized = districts.join(summarize(districts, ["district_id"], {"people": _PEOPLE}), "district_id")
+    sizes = scratch.store(summarize(districts, ["district_id"], {"people": _PEOPLE}))
+    sized, facts = districts.join(sizes, "district_id"), ["district_id", "people", "population"]
+    off_target = sized.where(f"abs(people - {target}) > {TOLERANCE * target}")
+    borders = _describe_ends(_describe_ends(links, off_target, facts, "a"), sized, facts, "b")
+    a, b = (", ".join([end, *(f"{end}_{name}" for name in facts)]) for end in "ab")
     uneven = f"a_people > b_people AND greatest(a_people - {target}, {target} - b_people) > {TOLERANCE * target}"
-    offers = _describe_ends(links, sized, ["district_id", "people", "population"]).where(uneven)
+    offers = borders.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS ({a}, {b})").where(uneven)
     offers = offers.where("round(a_population, 3) > 0")
     for chooser, preference in (("a", "b_people, b_district_id"), ("b", "a_people DESC, a_district_id")):
         choice = f"rank() OVER (PARTITION BY {chooser}_district_id ORDER BY {preference}) AS choice"
@@ -128,7 +180,7 @@ def _border_trades(districts: DataFrame, links: DataFrame, target: float) -> Dat
     return trades.where("2 * given <= a_people - b_people").selectExpr("a AS grid_id", "b_district_id AS taker")
 
 
-def _describe_ends(links: DataFrame, cells: DataFrame, columns: list[str]) -> DataFrame:
-    for end in "ab":
+def _describe_ends(links: DataFrame, cells: DataFrame, columns: list[str], ends: str = "ab") -> DataFrame:
+    for end in ends:
         links = links.join(cells.selectExpr(f"grid_id AS {end}", *(f"{name} AS {end}_{name}" for name in columns)), end)
     return links

@@ -32,7 +32,7 @@ from gridshare.operators.spatial import TagIndex, per_cell, zonal_sum
 from gridshare.operators.stored_index import StoredIndex
 from gridshare.operators.tiling import ground, with_attributes
 from gridshare.operators.zones import attach_jobs, clean_block_groups, clean_census_blocks
-from gridshare.session import concurrently
+from gridshare.session import concurrently, sparing_disk
 from gridshare.settings import (
     DEFAULT_SETTINGS,
     HEADLINE_MEASURES,
@@ -247,7 +247,8 @@ class Study:
 
     def hexes(self, *columns: str) -> DataFrame:
         """``grid_id`` and some totals, rates or expressions of them, stored so that they can be read many times."""
-        return materialize(derive_rates(self.hex_totals()).selectExpr("grid_id", *columns))
+        with sparing_disk(self.spark):
+            return materialize(derive_rates(self.hex_totals()).selectExpr("grid_id", *columns))
 
     def job_access(self, columns: Sequence[str] = ()) -> DataFrame:
         """Like ``hexes``, with each scenario's ``jobs_access_total`` under its prefix and the gaps between them.

@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
+from gridshare.operators import districts as districting
 from gridshare.operators.balancing import balance_flows
 from gridshare.operators.clusters import point_clusters
 from gridshare.operators.districts import even_out, form_districts
@@ -215,3 +217,15 @@ def test_service_districts_hold_every_hex_once(spark, odd_town, finished_study):
         people = [other.pop_total for other in rows if other.district_id == row.district_id]
         assert (row.district_cells, row.district_population) == (len(people), pytest.approx(sum(people)))
         assert row.balanced == (160 <= row.district_population <= 240)
+
+
+def test_small_regions_are_cut_in_one_pass_just_as_in_many(spark, monkeypatch):
+    rng, found = random.Random(9), []
+    rows = [(n, 400.0 * (n % 15), 350.0 * (n // 15), rng.uniform(0, 900), rng.uniform(0, 40)) for n in range(200)]
+    cells = spark.createDataFrame(rows, "grid_id long, x double, y double, trait double, population double")
+    for limit in (200, 60):
+        monkeypatch.setattr(districting, "CELLS_PER_TASK", limit)
+        with Scratch() as passes, mock.patch.object(districting, "_best_cuts", wraps=districting._best_cuts) as cut:
+            found.append((sorted(districting._cut_to_size(cells, 300, passes).collect()), cut.call_count))
+    assert found[0][0] == found[1][0] and found[0][1] == 0 < found[1][1]
+    assert len({row.region for row in found[0][0]}) > 10
