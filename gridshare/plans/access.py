@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridshare.functions.shapes import BOX_CENTRE
 from gridshare.operators.access import (
     ORIGIN,
     PAIR,
@@ -15,11 +16,13 @@ from gridshare.operators.access import (
     in_every_scenario,
 )
 from gridshare.operators.balancing import balance_flows
-from gridshare.operators.graph import cheapest_walks
-from gridshare.operators.groups import summarize, sums
+from gridshare.operators.groups import named, summarize, sums
+from gridshare.operators.ordering import assign_row_ids
+from gridshare.operators.regional_walks import cheapest_walks_by_region
+from gridshare.operators.tiling import z_order
 from gridshare.operators.placement import hex_table
 from gridshare.plans.study import Study
-from gridshare.settings import JOB_RICH, SHORTFALL
+from gridshare.settings import JOB_RICH, SCENARIOS, SHORTFALL
 from gridshare.sources.files import exists, output_folder
 from gridshare.sources.tables import materialize, write_table
 
@@ -126,12 +129,17 @@ def minutes_to_job_centre(
 ) -> DataFrame:
     """Find each hex's least travel time to a job-rich hex, chaining trips to see past the matrices' cutoff."""
     study = Study(spark, data_dir, study_dir)
-    cells = study.hexes(f"jobs_total >= {min_jobs - SHORTFALL}D AS rich")
-    legs = attach_destinations(attach_origins(fastest_pairs(study.inputs.matrices()), cells.where("NOT rich")), cells)
-    backwards = legs.selectExpr("scenario", "to_id AS node", "from_id AS next_node", "minutes AS step_cost")
-    centres = in_every_scenario(cells.where("rich").selectExpr("grid_id AS node", "0L AS cost"))
-    times = cheapest_walks(centres, materialize(backwards), network=["scenario"])
-    return for_every_cell(cells, times.withColumnRenamed("cost", "minutes"), "node")
+    cells = study.hexes(f"jobs_total >= {min_jobs - SHORTFALL}D AS rich", *named(BOX_CENTRE))
+    cells = assign_row_ids(cells, "number", [z_order("floor(x)", "floor(y)"), "grid_id"])
+    # Each scenario's network gets a range of node numbers to itself.
+    first = f"shiftleft(array_position(array{tuple(SCENARIOS)!r}, scenario), 40)"
+    nodes = in_every_scenario(cells).selectExpr("scenario", "grid_id AS from_id", "rich", f"{first} + number AS node")
+    legs = study.inputs.matrices().where("travel_time >= 0")
+    legs = attach_destinations(attach_origins(legs, cells.where("NOT rich"), ["number AS origin"]), cells, ["number"])
+    backwards = legs.selectExpr(f"{first} + number AS node", f"{first} + origin AS next_node", "travel_time step_cost")
+    centres = nodes.where("rich").selectExpr("0 AS walk", "node", "0 AS cost")
+    times = cheapest_walks_by_region(centres, materialize(backwards)).join(nodes, "node")
+    return for_every_cell(cells, times.selectExpr(*ORIGIN, "cost AS minutes"))
 
 
 def balance_commute_flows(

@@ -229,3 +229,16 @@ def test_small_regions_are_cut_in_one_pass_just_as_in_many(spark, monkeypatch):
             found.append((sorted(districting._cut_to_size(cells, 300, passes).collect()), cut.call_count))
     assert found[0][0] == found[1][0] and found[0][1] == 0 < found[1][1]
     assert len({row.region for row in found[0][0]}) > 10
+
+
+def test_a_long_chain_to_a_job_centre_takes_no_pass_for_each_leg(spark, tmp_path):
+    chain = {f"matrix_{name}": [(str(n + 1), str(n), 3) for n in range(29)] for name in SCENARIOS}
+    town = towns.write(tmp_path, chain)
+    cells = spark.range(30).selectExpr("string(id) AS grid_id", "id = 0 AS rich", "id * 400D AS x", "0D AS y")
+    with (
+        mock.patch.object(access.Study, "hexes", return_value=cells),
+        mock.patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store,
+    ):
+        found = access.minutes_to_job_centre(spark, town).collect()
+    assert_same_rows(found, [(str(n), name, 3 * n) for n in range(30) for name in SCENARIOS])
+    assert store.call_count < 5
