@@ -2,22 +2,25 @@
 
 A quickest journey uses a new link at most once. So a link opens a pair if the known time to its start, its own time
 and the known time from its end fit the limit together, while the pair has no journey yet. Such triples are far too many
-to shuffle. Each task takes one start, a bounded number of the origins that reach it, and all its links, and sums them up.
+to shuffle. Each task takes a bundle of starts, a bounded number of the origins that reach them, and all their links,
+and sums them up. Neighbouring starts share most origins and ends, whose journeys are sent once for the whole bundle.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridshare.functions.arrays import run_starts
+from gridshare.functions.arrays import expand, run_starts
 from gridshare.operators.access import attach_destinations, attach_origins
 from gridshare.operators.groups import summarize, sums
-from gridshare.session import parallel_tasks
+from gridshare.operators.ordering import assign_row_ids
+from gridshare.operators.tiling import z_order
+from gridshare.session import parallel_tasks, sparing_disk
 from gridshare.sources.tables import Scratch, materialize
 
 ORIGINS_PER_TASK = 256
+STARTS_PER_BUNDLE = 32
 
 SCORES = {"pairs_opened": "bigint", "residents_helped": "double", "access_gain": "double"}
 
@@ -35,9 +38,11 @@ def score_new_links(
     ``links`` and the known ``journeys`` have ``from_id``, a different ``to_id`` and ``minutes``, once per pair.
     ``cells`` has ``grid_id``, ``pop_total`` and ``jobs_total``, and only pairs of these count. Residents are those of
     the opened pairs' distinct origins, and the gain sums residents times jobs over the pairs.
+    If ``cells`` also has ``x`` and ``y``, near ones are bundled, which shuffles less and gives the same scores.
     """
-    with Scratch() as scratch:
-        cells = scratch.store(cells.withColumn("number", F.monotonically_increasing_id()))
+    place = [z_order("floor(x)", "floor(y)")] if {"x", "y"} <= set(cells.columns) else []
+    with sparing_disk(cells.sparkSession), Scratch() as scratch:
+        cells = assign_row_ids(cells, "number", [*place, "grid_id"])
 
         def between_cells(pairs: DataFrame) -> DataFrame:
             known = attach_origins(pairs, cells, ["number AS start", "pop_total"])
@@ -49,39 +54,58 @@ def score_new_links(
         reach = scratch.store(summarize(legs, ["start"], {"reach": "collect_list(struct(end, minutes, jobs_total))"}))
         links = scratch.store(between_cells(links).select("from_id", "to_id", "minutes", "start", "end"))
 
-        usable = links.where(f"minutes <= {max_minutes}").withColumnRenamed("start", "via")
-        lanes = summarize(legs, ["end AS via"], {"lanes": f"ceil(count(*) / {origins_per_task})"})
-        lanes = scratch.store(lanes.join(usable, "via", "left_semi"))
+        usable = links.where(f"minutes <= {max_minutes}").selectExpr("*", f"{max_minutes} - minutes AS spare")
+        arriving = scratch.store(_bundled(legs, "end", ["start", "pop_total"], "minutes"))
+        lanes = scratch.store(summarize(arriving, ["bundle"], {"lanes": f"ceil(count(*) / {origins_per_task})"}))
         origins = (
-            legs.selectExpr("start", "end AS via", "minutes", "pop_total")
-            .join(lanes, "via")
+            arriving.join(lanes, "bundle")
             .join(reach.selectExpr("start", "reach.end AS reached"), "start")
-            .selectExpr("via", "pmod(xxhash64(start), lanes) AS lane", "minutes", "pop_total", "reached")
+            .selectExpr("bundle", "pmod(xxhash64(start), lanes) AS lane", "vias", "pop_total", "reached")
         )
         onward = (
-            usable.selectExpr("via", "end", f"{max_minutes} - minutes AS spare")
-            .join(lanes, "via")
+            _bundled(usable, "start", ["end"], "spare")
+            .join(lanes, "bundle")
             .join(reach.withColumnRenamed("start", "end"), "end")
-            .withColumn("reach", F.expr("filter(reach, leg -> leg.minutes <= spare)"))
-            .selectExpr("via", "explode(sequence(0L, lanes - 1)) AS lane", "end", "spare", "reach")
+            .selectExpr("bundle", "explode(sequence(0L, lanes - 1)) AS lane", "vias", "end", "reach")
         )
-        tasks = parallel_tasks(cells.sparkSession)
-        origins, onward = (rows.repartition(tasks, "via", "lane").groupBy("via", "lane") for rows in (origins, onward))
+        tasks, keys = parallel_tasks(cells.sparkSession), ("bundle", "lane")
+        origins, onward = (rows.repartition(tasks, *keys).groupBy(*keys) for rows in (origins, onward))
         schema = ", ".join(["start bigint", "end bigint", *map(" ".join, SCORES.items())])
         scores = summarize(origins.cogroup(onward).applyInArrow(_score, schema), ["start", "end"], sums(SCORES))
         return materialize(links.join(scores, ["start", "end"], "left").drop("start", "end").fillna(0))
 
 
+def _bundled(pairs: DataFrame, via: str, keys: list[str], time: str) -> DataFrame:
+    """One row for each ``bundle`` of the cells ``via`` and each of ``keys``, which lists those cells with a time."""
+    bundle = f"{via} div {STARTS_PER_BUNDLE} AS bundle"
+    return summarize(pairs, [bundle, *keys], {"vias": f"collect_list(struct({via}, {time}))"})
+
+
+def _unnested(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """For a column of lists of structs, the row of each struct and then its fields."""
+    lists = lists.combine_chunks()
+    return [pc.list_parent_indices(lists).to_numpy(), *map(np.asarray, lists.flatten().flatten())]
+
+
 def _score(origins: pa.Table, links: pa.Table) -> pa.Table:
-    """What the links from one start open for some origins. Every link leads at least to its own end."""
-    reach = links["reach"].combine_chunks()
-    link, (end, minutes, jobs) = pc.list_parent_indices(reach).to_numpy(), map(np.asarray, reach.flatten().flatten())
-    spare, firsts, (ends, place) = links["spare"].to_numpy()[link] - minutes, run_starts(link), np.unique_inverse(end)
-    pairs, residents, gain = np.zeros(len(links), np.int64), np.zeros(len(links)), np.zeros(len(links))
-    for before, people, reached in zip(*(origins[name].to_numpy() for name in ("minutes", "pop_total", "reached"))):
-        opened = (before <= spare) & np.isin(ends, reached, assume_unique=True, invert=True).take(place)
-        counts = np.add.reduceat(opened, firsts, dtype=np.int64)
-        pairs += counts
-        residents += people * (counts > 0)
-        gain += people * np.add.reduceat(opened * jobs, firsts)
-    return pa.table({"start": links["via"], "end": links["end"]} | dict(zip(SCORES, (pairs, residents, gain))))
+    """What the links from one bundle of starts open for some origins. Every link leads at least to its own end."""
+    (origin, via, before), (target, start, spare) = _unnested(origins["vias"]), _unnested(links["vias"])
+    owner, end, minutes, jobs = _unnested(links["reach"])
+    first_leg, (ends, place) = np.searchsorted(owner, np.arange(len(links) + 1)), np.unique_inverse(end)
+    unreached = [np.isin(ends, reached, assume_unique=True, invert=True) for reached in origins["reached"].to_numpy()]
+    people = origins["pop_total"].to_numpy()
+    pairs, residents, gain = np.zeros(len(start), np.int64), np.zeros(len(start)), np.zeros(len(start))
+    for cell in np.intersect1d(via, start):
+        own = np.flatnonzero(start == cell)
+        link, step = expand(np.diff(first_leg)[target[own]])
+        leg = first_leg[target[own]][link] + step
+        left = spare[own][link] - minutes[leg]
+        link, leg, left = (values[left >= 0] for values in (link, leg, left))
+        firsts, places, leg_jobs = run_starts(link), place[leg], jobs[leg]
+        for row, needed in zip(origin[via == cell], before[via == cell]):
+            opened = (needed <= left) & unreached[row].take(places)
+            counts = np.add.reduceat(opened, firsts, dtype=np.int64)
+            pairs[own] += counts
+            residents[own] += people[row] * (counts > 0)
+            gain[own] += people[row] * np.add.reduceat(opened * leg_jobs, firsts)
+    return pa.table({"start": start, "end": links["end"].take(target)} | dict(zip(SCORES, (pairs, residents, gain))))

@@ -53,7 +53,8 @@ def screen_new_transit_links(
     study = Study(spark, data_dir, study_dir)
     links = fastest_pairs(study.inputs.matrices(["car"]).where("from_id != to_id"))
     journeys = chained_transit_reach(spark, data_dir, max_minutes, change_minutes)
-    scored = score_new_links(links, journeys, study.hexes("pop_total", "jobs_total"), max_minutes, change_minutes)
+    cells = study.hexes("pop_total", "jobs_total", *named(BOX_CENTRE))
+    scored = score_new_links(links, journeys, cells, max_minutes, change_minutes)
     return scored.withColumnRenamed("minutes", "link_minutes")
 
 

@@ -9,6 +9,7 @@ from unittest import mock
 
 import pytest
 
+from gridshare.operators import new_links
 from gridshare.operators.new_links import score_new_links
 from gridshare.operators.regional_walks import cheapest_walks_by_region
 from gridshare.operators.timetable import TravelRules, median_travel_times
@@ -135,3 +136,19 @@ def test_walks_across_regions_and_their_parts_are_the_cheapest(spark):
     found = cheapest_walks_by_region(starts, network, 7, nodes_per_region=11, steps_per_task=20).collect()
     expected = [(n, *reached) for n in range(0, 16, 2) for reached in least_costs(n, n % 3, onward).items()]
     assert_same_rows(found, expected)
+
+
+def test_the_journeys_from_a_hub_are_not_sent_with_every_link_to_it(spark):
+    cells = spark.range(70).selectExpr("string(id) grid_id", "2D pop_total", "3D jobs_total", "id * 400D x", "0D y")
+    links = spark.range(2, 70).selectExpr("string(id) AS from_id", "'0' AS to_id", "10 AS minutes")
+    journeys = spark.createDataFrame([("0", "1", 10)], links.schema)
+    sent, score = spark.sparkContext.accumulator(0), new_links._score
+
+    def counting(origins, onward):
+        sent.add(len(onward))
+        return score(origins, onward)
+
+    with mock.patch.object(new_links, "_score", counting):
+        scores = score_new_links(links, journeys, cells, 60, 5).collect()
+    assert_same_rows(scores, [(str(n), "0", 10, 2, 2.0, 12.0) for n in range(2, 70)])
+    assert 0 < sent.value < 10
