@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 
 from gridshare.operators.groups import join_groups, summarize
-from gridshare.sources.tables import materialize
+from gridshare.session import freeing_shuffles
+from gridshare.sources.tables import Scratch, materialize
 
-PASSES_PER_CUT = 5
+PASSES_PER_CUT = 2
+
+# The flows of a hub are packed into several rows of about this many.
+FLOWS_PER_ROW = 4096
+
+_OTHER = {"from": "to", "to": "from"}
 
 
 def balance_flows(pairs: DataFrame, passes: int) -> DataFrame:
@@ -13,31 +19,49 @@ def balance_flows(pairs: DataFrame, passes: int) -> DataFrame:
 
     A pass scales the flows into each destination to its ``to_total``, then those out of each origin to its
     ``from_total``; flows that add up to 0 stay 0. Only the first pass rewrites the pairs, which brings even tiny seeds
-    to a safe magnitude. The others update one factor per origin and one per destination.
+    to a safe magnitude. The others update one factor per origin and one per destination. For these the flows are packed
+    by either end under whole numbers, so a pass joins one row per place, not one per pair.
     """
     if passes < 1:
         raise ValueError("Balancing takes at least one pass")
-    flows = materialize(pairs.withColumnRenamed("seed", "flow"))
-    for end in ("to", "from"):
-        summed = join_groups(flows, summarize(flows, [f"{end}_id"], {"flow_sum": "sum(flow)"}), [f"{end}_id"])
-        scaled = f"coalesce(try_divide(flow, flow_sum), 0D) * {end}_total AS flow"
-        flows = materialize(summed.selectExpr("* EXCEPT (flow, flow_sum)", scaled))
-    if passes == 1:
-        return flows.select("from_id", "to_id", "flow")
-
-    to_factors = _factors(flows, "to", "flow")
-    for done in range(3, passes + 1):
-        to_factors = _rescale(flows, _rescale(flows, to_factors, "to", "from"), "from", "to")
-        if done % PASSES_PER_CUT == 0 or done == passes:
-            to_factors = materialize(to_factors)
-    scaled = join_groups(flows.join(to_factors, "to_id"), _rescale(flows, to_factors, "to", "from"), ["from_id"])
-    return scaled.selectExpr("from_id", "to_id", "flow * to_factor * from_factor AS flow")
-
-
-def _rescale(flows: DataFrame, factors: DataFrame, known: str, end: str) -> DataFrame:
-    return _factors(join_groups(flows, factors, [f"{known}_id"]), end, f"flow * {known}_factor")
-
-
-def _factors(flows: DataFrame, end: str, flow: str) -> DataFrame:
-    factor = f"coalesce(try_divide(max({end}_total), sum({flow})), 0D)"
-    return summarize(flows, [f"{end}_id"], {f"{end}_factor": factor})
+    with freeing_shuffles(pairs.sparkSession), Scratch() as scratch:
+        flows = scratch.store(pairs.withColumnRenamed("seed", "flow"))
+        for end in ("to", "from"):
+            facts = {"flow_sum": "sum(flow)", f"{end}_rows": f"ceil(count(*) / {FLOWS_PER_ROW})"}
+            places = summarize(flows, [f"{end}_id"], facts)
+            places = scratch.store(places.selectExpr("*", f"monotonically_increasing_id() AS {end}_number"))
+            scaled = f"coalesce(try_divide(flow, flow_sum), 0D) * {end}_total AS flow"
+            flows = join_groups(flows, places, [f"{end}_id"]).selectExpr("* EXCEPT (flow, flow_sum)", scaled)
+            flows = scratch.store(flows) if end == "to" else materialize(flows)
+        if passes == 1:
+            return flows.select("from_id", "to_id", "flow")
+
+        packed = {end: scratch.store(_packed(flows, end)) for end in _OTHER}
+        to_sums = summarize(flows, ["to_number"], {"to_sum": "sum(flow)"})
+        for done in range(3, passes + 1):
+            to_sums = _rescale(packed, _rescale(packed, to_sums, "to"), "from")
+            if done % PASSES_PER_CUT == 0 and done < passes:
+                to_sums = scratch.store(to_sums)
+        to_sums = materialize(to_sums)
+        from_sums = materialize(_rescale(packed, to_sums, "to"))
+    scaled = flows.join(to_sums, "to_number").join(from_sums, "from_number")
+    return scaled.selectExpr("from_id", "to_id", f"flow * {_factor('to')} * {_factor('from')} AS flow")
+
+
+def _packed(flows: DataFrame, end: str) -> DataFrame:
+    other = f"{_OTHER[end]}_number"
+    contents = {f"{end}_total": f"max({end}_total)", "flows": f"collect_list(struct({other}, flow))"}
+    rows = summarize(flows, [f"{end}_number", f"pmod(xxhash64({other}), {end}_rows) AS lane"], contents)
+    return rows.selectExpr(f"{end}_number", f"{end}_total", f"flows.{other} AS others", "flows.flow AS flows")
+
+
+def _rescale(packed: dict[str, DataFrame], sums: DataFrame, known: str) -> DataFrame:
+    """The sums at the other end, once the flows are scaled so that those at the ``known`` end meet their totals."""
+    other = _OTHER[known]
+    scaled = packed[known].join(sums, f"{known}_number").selectExpr("*", f"{_factor(known)} AS factor")
+    flows = scaled.selectExpr("factor", "flows", f"posexplode(others) AS (place, {other}_number)")
+    return summarize(flows, [f"{other}_number"], {f"{other}_sum": "sum(flows[place] * factor)"})
+
+
+def _factor(end: str) -> str:
+    return f"coalesce(try_divide({end}_total, {end}_sum), 0D)"

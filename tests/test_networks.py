@@ -8,6 +8,7 @@ from unittest import mock
 
 import pytest
 
+from gridshare.operators import balancing
 from gridshare.operators import districts as districting
 from gridshare.operators.balancing import balance_flows
 from gridshare.operators.clusters import point_clusters
@@ -242,3 +243,20 @@ def test_a_long_chain_to_a_job_centre_takes_no_pass_for_each_leg(spark, tmp_path
         found = access.minutes_to_job_centre(spark, town).collect()
     assert_same_rows(found, [(str(n), name, 3 * n) for n in range(30) for name in SCENARIOS])
     assert store.call_count < 5
+
+
+def test_balancing_joins_a_few_rows_per_place_and_splits_hubs(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "FLOWS_PER_ROW", 20)
+    seeds = {(f"home {a}", f"work {b}"): 1 / (1 + a * b % 7) for a in range(40) for b in range(5)}
+    workers, jobs = {a: 5.0 for a, _ in seeds}, {b: 40.0 for _, b in seeds}
+    rows = [(a, b, seed, workers[a], jobs[b]) for (a, b), seed in seeds.items()]
+    pairs = spark.createDataFrame(rows, "from_id string, to_id string, seed double, from_total double, to_total double")
+    joined, rescale = {}, balancing._rescale
+
+    def counting(packed, sums, known):
+        joined[known] = packed[known].count()
+        return rescale(packed, sums, known)
+
+    monkeypatch.setattr(balancing, "_rescale", counting)
+    assert_same_rows(balance_flows(pairs, 3).collect(), scaled_in_turn(seeds, workers, jobs, 3))
+    assert joined == {"from": 40, "to": 10}
