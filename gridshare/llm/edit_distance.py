@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -12,6 +13,12 @@ _ANCHOR_CHARS = 10
 _SHORT_CHARS = 256
 _MANY_PAIRS = 512
 
+# Longer pairs are screened side by side, a piece at a time. That pays if a piece is sought in no longer a stretch than
+# this, and as long as one pair is left for every few letters of the stretch.
+_PIECE_CHARS = 64
+_MAX_STRETCH_CHARS = 1024
+_STRETCH_CHARS_PER_PAIR = 6
+
 
 class SimilarityTest:
     """Tells for many pairs of numbered texts at once whether one less edit distance over length reaches a minimum."""
@@ -22,7 +29,8 @@ class SimilarityTest:
         self._starts = np.cumsum(self._sizes) - self._sizes + _SHORT_CHARS
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
         narrow = codes.astype(np.min_scalar_type(codes.max(initial=0)))
-        self._windows = sliding_window_view(np.pad(narrow, _SHORT_CHARS), _SHORT_CHARS)
+        padded = np.pad(narrow, _SHORT_CHARS)
+        self._windows, self._letters = sliding_window_view(padded, _SHORT_CHARS), padded.astype(np.uint8, copy=False)
 
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         pairs = np.stack([a, b])
@@ -39,10 +47,49 @@ class SimilarityTest:
         if len(short) >= _MANY_PAIRS:
             similar[short] = edit_distances(*self._windows[starts[:, short]], *sizes[:, short]) <= allowed[short]
             undecided[short] = False
+        size_class = np.floor(2 * np.log2(allowed + _PIECE_CHARS))
+        for own in (np.flatnonzero(undecided & (size_class == size)) for size in np.unique(size_class[undecided])):
+            undecided[own] = self._least_edits(a[own], b[own], allowed[own]) <= allowed[own]
         for pair in np.flatnonzero(undecided):
             similar[pair] = within_edits(self._texts[a[pair]], self._texts[b[pair]], int(allowed[pair]))
         return similar
 
+    def _least_edits(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """A number that exceeds ``allowed`` only if the edit distance does, and soon does so for unrelated texts.
+
+        An affordable alignment puts each piece of ``a`` within a known stretch of ``b``, so it costs no less than the
+        pieces' best matches there. Reading past the stretch, or taking letters for equal, only lowers their sum.
+        """
+        sizes, bound, pending = self._sizes[a], np.zeros(len(a), np.int64), np.arange(len(a))
+        stretch = self._starts[b] - (allowed + sizes - self._sizes[b]) // 2
+        length = _PIECE_CHARS + allowed.max()
+        for first in count(0, _PIECE_CHARS):
+            rest, spare = sizes[pending] - first, (allowed - bound)[pending]
+            pending = pending[(spare >= 0) & (rest >= np.maximum(_PIECE_CHARS, 1.5 * spare))]
+            if length > min(_MAX_STRETCH_CHARS, _STRETCH_CHARS_PER_PAIR * len(pending)):
+                return bound
+            pieces = self._starts[a[pending]] + first
+            bound[pending] += _best_matches(self._letters, pieces, stretch[pending] + first, length)
+
+
+def _best_matches(letters: np.ndarray, pieces: np.ndarray, stretches: np.ndarray, length: int) -> np.ndarray:
+    """The fewest edits that turn each piece of 64 letters into any part of its stretch, both given by their start."""
+    pieces, which = np.unique_inverse(pieces)
+    places, rows, one = np.zeros(256 * len(pieces), np.uint64), 256 * np.arange(len(pieces)), np.uint64(1)
+    for place in range(_PIECE_CHARS):
+        places[rows + letters[pieces + place]] |= np.uint64(1 << place)
+    rows, falls, last = rows[which], np.zeros(len(which), np.uint64), np.uint64(_PIECE_CHARS - 1)
+    rises, edits, fewest = ~falls, falls + _PIECE_CHARS, falls + _PIECE_CHARS
+    for step in range(length):
+        matches = places.take(rows + letters.take(stretches + step, mode="clip")) | falls
+        level = ((matches & rises) + rises) ^ rises | matches
+        grows, shrinks = falls | ~(level | rises), rises & level
+        edits += (grows >> last) - (shrinks >> last)
+        np.minimum(fewest, edits, out=fewest)
+        grows <<= one
+        rises, falls = shrinks << one | ~(level | grows), grows & level
+    return fewest.view(np.int64)
+
 
 def edit_distances(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
     """The Levenshtein distances between the rows of two tables of code points, 64 places of ``a`` at a time."""

@@ -101,14 +101,18 @@ def similar_forest(lines: DataFrame, min_similarity: float, max_distance: int, t
         words, sizes = as_words(tile["fingerprint"]), tile["size"].to_numpy()
         are_similar = SimilarityTest([line.decode(errors="replace") for line in as_bytes(tile["line"])], min_similarity)
 
+        def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return distances(words, a, b) <= max_distance
+
         def are_linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            linked = distances(words, a, b) <= max_distance
+            linked = are_close(a, b)
             linked[linked] = are_similar(a[linked], b[linked])
             return linked
 
         forest = SpanningForest(len(tile))
         reach = np.searchsorted(sizes, sizes / min_similarity + 1e-6, "right")
-        forest.link_buckets(np.unique_inverse(tile["neighbourhood"].to_numpy())[1], reach, are_linked, costly=True)
+        neighbourhoods = np.unique_inverse(tile["neighbourhood"].to_numpy())[1]
+        forest.link_buckets(neighbourhoods, reach, are_linked, costly=True, may_link=are_close)
         a, b = tile["line_id"].to_numpy()[forest.links]
         return pa.table({"a": a, "b": b})
 

@@ -73,11 +73,13 @@ class SpanningForest:
         reach: np.ndarray,
         are_linked: Callable[[np.ndarray, np.ndarray], np.ndarray],
         costly: bool = False,
+        may_link: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> None:
         """Connect every two members of a bucket that ``are_linked``, if the greater is below the lesser's ``reach``.
 
         Members are compared with their next few neighbours first. That connects the bulk of a crowded bucket, which
         then need not be compared with itself. A ``costly`` test is spared every pair that is connected already.
+        ``may_link`` is a quick test that all linked pairs pass. The pairs that it leaves are gathered to full batches.
         """
 
         def compare(a: np.ndarray, b: np.ndarray) -> None:
@@ -101,11 +103,19 @@ class SpanningForest:
         starts = run_starts(buckets[members])
         sizes, roots = np.diff(starts, append=len(members)), self.roots(members)
         is_bulk = roots == np.repeat(roots[starts + sizes // 2], sizes)
-        order = np.lexsort((is_bulk, buckets[members]))
-        members, left, end = members[order], np.flatnonzero(~is_bulk[order]), np.repeat(starts + sizes, sizes)
-        partners = end[left] - left - 1
+        keys = np.sort((2 * buckets[members] + is_bulk) << 32 | members)
+        members, left = keys & 0xFFFFFFFF, np.flatnonzero(keys >> 32 & 1 == 0)
+        # Each member outside the bulk meets the later ones outside it, and then the bulk, both up to its reach.
+        own, upto = keys[left] - members[left], np.maximum(reach[members[left]], members[left] + 1)
+        begin = np.concatenate([left + 1, np.searchsorted(keys, own + (1 << 32))])
+        partners = np.searchsorted(keys, np.concatenate([own + upto, own + (1 << 32) + upto])) - begin
+        left, waiting = np.tile(left, 2), np.empty((2, 0), np.int64)
         for first, last in ranges(partners, _PAIRS_AT_A_TIME):
             which, step = expand(partners[first:last])
-            one, other = members[left[first + which]], members[left[first + which] + step + 1]
+            one, other = members[left[first + which]], members[begin[first + which] + step]
             a, b = np.minimum(one, other), np.maximum(one, other)
-            compare(a[b < reach[a]], b[b < reach[a]])
+            pairs = np.stack([a, b]).compress(b < reach[a], axis=1)
+            waiting = np.hstack([waiting, pairs.compress(may_link(*pairs), axis=1) if may_link else pairs])
+            if 2 * waiting.shape[1] >= _PAIRS_AT_A_TIME or last == len(partners):
+                compare(*waiting)
+                waiting = waiting[:, :0]

@@ -199,3 +199,24 @@ def test_by_hand_with_odd_rows(spark):
 
 def test_an_empty_corpus(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_long_unrelated_lines_are_told_apart_together_and_no_similar_pair_is_lost(monkeypatch):
+    rng, texts, measured = random.Random(5), [], []
+    for number in range(300):
+        # Made-up lines, each with an unrelated partner or a copy that is shifted or cut to around the limit.
+        line, other = ("".join(rng.choices("abcdeŧ😀 ", k=1000)) for _ in range(2))
+        edits = rng.randint(198, 202)
+        half = edits // 2
+        copies = ["q" * half + line[:-half], line[half:] + "q" * half, line[edits:], "q" * (edits + 50) + line]
+        texts += [line, other if number < 100 else copies[number % 4]]
+    pairs = list(zip(texts[::2], texts[1::2]))
+    expected = [within_edits(a, b, max(len(a), len(b)) // 5) for a, b in pairs]
+
+    def noting(a, b, allowed):
+        measured.append((a, b))
+        return within_edits(a, b, allowed)
+
+    monkeypatch.setattr("gridshare.llm.edit_distance.within_edits", noting)
+    assert SimilarityTest(texts, 0.8)(np.arange(0, 600, 2), np.arange(1, 600, 2)).tolist() == expected
+    assert sum(expected) > 100 and not set(measured) & set(pairs[:100])
