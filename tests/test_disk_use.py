@@ -64,7 +64,7 @@ def test_outlines_are_shuffled_once_and_without_measures(spark, odd_town, finish
     assert "pop_total" not in with_outlines
     table = rows.toArrow()
     assert sorted(table["objectid"].to_pylist()) == list(range(1, len(table) + 1))
-    expected = run_sql("building_rows", odd_town)
+    expected = run_sql("building_rows", odd_town).drop_columns("layer")
     assert_same_table(table.drop_columns("objectid"), expected)
 
 
