@@ -2,22 +2,21 @@
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from gridshare.functions.arrays import ranges
+
 _ANCHOR_CHARS = 10
 
-# Pairs that differ within this many code points are measured side by side, if there are enough of them to pay.
-_SHORT_CHARS = 256
-_MANY_PAIRS = 512
+# Common beginnings and ends are skipped if they are shorter than this.
+_END_CHARS = 256
 
-# Longer pairs are screened side by side, a piece at a time. That pays if a piece is sought in no longer a stretch than
-# this, and as long as one pair is left for every few letters of the stretch.
-_PIECE_CHARS = 64
-_MAX_STRETCH_CHARS = 1024
-_STRETCH_CHARS_PER_PAIR = 6
+# Pairs that may have up to this many edits are measured side by side, so many places and letters at a time.
+_MAX_BAND = 1024
+_PLACES_AT_A_TIME = 1 << 15
+_STRIDE_CHARS = 64
 
 
 class SimilarityTest:
@@ -26,95 +25,73 @@ class SimilarityTest:
     def __init__(self, texts: Sequence[str], min_similarity: float) -> None:
         self._texts, self._slack = texts, 1 - min_similarity
         self._sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self._starts = np.cumsum(self._sizes) - self._sizes + _SHORT_CHARS
-        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        narrow = codes.astype(np.min_scalar_type(codes.max(initial=0)))
-        padded = np.pad(narrow, _SHORT_CHARS)
-        self._windows, self._letters = sliding_window_view(padded, _SHORT_CHARS), padded.astype(np.uint8, copy=False)
+        # All texts end in the same stride of filling, which changes no distance.
+        margin, filled = 2 * _MAX_BAND, self._sizes + _STRIDE_CHARS
+        self._starts = np.cumsum(filled) - filled + margin
+        codes = np.frombuffer(("\0" * _STRIDE_CHARS).join([*texts, ""]).encode("utf-32-le"), "<u4")
+        used = np.zeros(int(codes.max(initial=0)) + 1, bool)
+        used[codes] = True
+        numbers = np.cumsum(used)
+        self._letters = np.pad(numbers.astype(np.min_scalar_type(numbers[-1]))[codes], margin)
+        self._windows = sliding_window_view(self._letters, _END_CHARS)
 
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        pairs = np.stack([a, b])
+        pairs = np.where(self._sizes[a] >= self._sizes[b], [a, b], [b, a])
         starts, sizes = self._starts[pairs], self._sizes[pairs]
-        allowed = np.floor(self._slack * sizes.max(axis=0) + 1e-9).astype(np.int64)
-        head = np.minimum(np.not_equal(*self._windows[starts]).argmax(axis=1), sizes.min(axis=0))
+        allowed = np.floor(self._slack * sizes[0] + 1e-9).astype(np.int64)
+        head = np.minimum(np.not_equal(*self._windows[starts]).argmax(axis=1), sizes[1])
         starts, sizes = starts + head, sizes - head
-        tail = np.not_equal(*self._windows[starts + sizes - _SHORT_CHARS])[:, ::-1].argmax(axis=1)
-        sizes = sizes - np.minimum(tail, sizes.min(axis=0))
-
-        similar = sizes.max(axis=0) <= allowed
-        undecided = ~similar
-        short = np.flatnonzero(undecided & (sizes.max(axis=0) <= _SHORT_CHARS))
-        if len(short) >= _MANY_PAIRS:
-            similar[short] = edit_distances(*self._windows[starts[:, short]], *sizes[:, short]) <= allowed[short]
-            undecided[short] = False
-        size_class = np.floor(2 * np.log2(allowed + _PIECE_CHARS))
-        for own in (np.flatnonzero(undecided & (size_class == size)) for size in np.unique(size_class[undecided])):
-            undecided[own] = self._least_edits(a[own], b[own], allowed[own]) <= allowed[own]
-        for pair in np.flatnonzero(undecided):
+        tail = np.not_equal(*self._windows[starts + sizes - _END_CHARS])[:, ::-1].argmax(axis=1)
+        sizes = sizes - np.minimum(tail, sizes[1])
+
+        similar = sizes[0] <= allowed
+        undecided = ~similar & (sizes[0] - sizes[1] <= allowed)
+        narrow = np.flatnonzero(undecided & (allowed <= _MAX_BAND))
+        narrow = narrow[np.argsort(allowed[narrow])]
+        for first, last in ranges(allowed[narrow] + 16, _PLACES_AT_A_TIME):
+            own = narrow[first:last]
+            similar[own] = _within_bands(self._letters, starts[:, own], sizes[:, own], allowed[own])
+        for pair in np.flatnonzero(undecided & (allowed > _MAX_BAND)):
             similar[pair] = within_edits(self._texts[a[pair]], self._texts[b[pair]], int(allowed[pair]))
         return similar
 
-    def _least_edits(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """A number that exceeds ``allowed`` only if the edit distance does, and soon does so for unrelated texts.
-
-        An affordable alignment puts each piece of ``a`` within a known stretch of ``b``, so it costs no less than the
-        pieces' best matches there. Reading past the stretch, or taking letters for equal, only lowers their sum.
-        """
-        sizes, bound, pending = self._sizes[a], np.zeros(len(a), np.int64), np.arange(len(a))
-        stretch = self._starts[b] - (allowed + sizes - self._sizes[b]) // 2
-        length = _PIECE_CHARS + allowed.max()
-        for first in count(0, _PIECE_CHARS):
-            rest, spare = sizes[pending] - first, (allowed - bound)[pending]
-            pending = pending[(spare >= 0) & (rest >= np.maximum(_PIECE_CHARS, 1.5 * spare))]
-            if length > min(_MAX_STRETCH_CHARS, _STRETCH_CHARS_PER_PAIR * len(pending)):
-                return bound
-            pieces = self._starts[a[pending]] + first
-            bound[pending] += _best_matches(self._letters, pieces, stretch[pending] + first, length)
-
-
-def _best_matches(letters: np.ndarray, pieces: np.ndarray, stretches: np.ndarray, length: int) -> np.ndarray:
-    """The fewest edits that turn each piece of 64 letters into any part of its stretch, both given by their start."""
-    pieces, which = np.unique_inverse(pieces)
-    places, rows, one = np.zeros(256 * len(pieces), np.uint64), 256 * np.arange(len(pieces)), np.uint64(1)
-    for place in range(_PIECE_CHARS):
-        places[rows + letters[pieces + place]] |= np.uint64(1 << place)
-    rows, falls, last = rows[which], np.zeros(len(which), np.uint64), np.uint64(_PIECE_CHARS - 1)
-    rises, edits, fewest = ~falls, falls + _PIECE_CHARS, falls + _PIECE_CHARS
-    for step in range(length):
-        matches = places.take(rows + letters.take(stretches + step, mode="clip")) | falls
-        level = ((matches & rises) + rises) ^ rises | matches
-        grows, shrinks = falls | ~(level | rises), rises & level
-        edits += (grows >> last) - (shrinks >> last)
-        np.minimum(fewest, edits, out=fewest)
-        grows <<= one
-        rises, falls = shrinks << one | ~(level | grows), grows & level
-    return fewest.view(np.int64)
-
-
-def edit_distances(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
-    """The Levenshtein distances between the rows of two tables of code points, 64 places of ``a`` at a time."""
-    steps, one = b_sizes.max(), np.uint64(1)
-    grown, shrunk = np.ones((steps, len(a)), np.uint8), np.zeros((steps, len(a)), np.uint8)
-    distance = np.where(b_sizes == 0, a_sizes, b_sizes)
-    for first in range(0, a_sizes.max(), 64):
-        band = np.ascontiguousarray(a[:, first : first + 64])
-        in_text = _as_bits(np.arange(first, first + 64) < a_sizes[:, None])
-        rises, falls = ~np.zeros(len(a), np.uint64), np.zeros(len(a), np.uint64)
-        for step in range(steps):
-            matches = _as_bits(band == b[:, step, None]) | falls | shrunk[step]
-            level = ((matches & rises) + rises) ^ rises | matches
-            grows, shrinks = falls | ~(level | rises), rises & level
-            grows, grown[step] = grows << one | grown[step], grows >> np.uint64(63)
-            shrinks, shrunk[step] = shrinks << one | shrunk[step], shrinks >> np.uint64(63)
-            rises, falls = shrinks | ~(level | grows), grows & level
-            ended = np.flatnonzero(b_sizes == step + 1)
-            distance[ended] += np.bitwise_count(rises[ended] & in_text[ended])
-            distance[ended] -= np.bitwise_count(falls[ended] & in_text[ended])
-    return distance
-
-
-def _as_bits(flags: np.ndarray) -> np.ndarray:
-    return np.packbits(flags.ravel(), bitorder="little").view("<u8")
+
+def _within_bands(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """``within_band`` for many pairs of stretches of ``letters``, the longer first, each followed by a common stride.
+
+    Every pair has a field of bits in one long integer, a bit for each diagonal of its band. So one step of Myers'
+    method, in Hyyrö's diagonal form, serves all pairs. Those that are decided leave after each stride.
+    """
+    edits = sizes[0] - sizes[1]
+    # The last cell's diagonal is the lowest bit of a byte, in which its steps without an edit are counted.
+    goal = -(-(edits + (allowed - edits) // 2) // 8)
+    main, width = 8 * goal - edits, 8 * (int(allowed.max()) // 8 + 2)
+    band = np.arange(width) < width - 1
+    below = np.arange(width) >= main[:, None]
+    # For each pair: its rises, its falls, all bits but the one that stops carries, and the goal's bit.
+    fields = [below & band, ~below, np.broadcast_to(band, below.shape), np.arange(width) == 8 * goal[:, None]]
+    fields = np.packbits(fields, axis=2, bitorder="little")
+    longer = sliding_window_view(letters, width + _STRIDE_CHARS - 1)
+    shorter = sliding_window_view(letters, _STRIDE_CHARS)
+
+    pending, done = np.arange(len(allowed)), 0
+    while len(pending):
+        rows = sliding_window_view(longer[(starts[0] - main)[pending] + done], width, axis=1).transpose(1, 0, 2)
+        equal = np.equal(rows, shorter[starts[1, pending] + done].T[:, :, None], order="C")
+        rises, falls, window, goals = (int.from_bytes(bits.tobytes(), "little") for bits in fields)
+        spared = 0
+        for step in np.packbits(equal, bitorder="little").reshape(_STRIDE_CHARS, -1):
+            matches = int.from_bytes(step.tobytes(), "little") | falls
+            level = (((matches & rises) + rises) ^ rises | matches) & window
+            grows, lower = falls | window ^ (level | rises), level >> 1 & window
+            rises, falls = rises & level | window ^ (lower | grows), lower & grows
+            spared += level & goals
+        state = b"".join(bits.to_bytes(fields[0].size, "little") for bits in (rises, falls, spared))
+        state, done = np.frombuffer(state, np.uint8).reshape(3, len(pending), -1), done + _STRIDE_CHARS
+        edits[pending] += _STRIDE_CHARS - state[2, np.arange(len(pending)), goal[pending]]
+        fields[:2], going = state[:2], ((edits <= allowed) & (sizes[1] > done))[pending]
+        fields, pending = fields[:, going], pending[going]
+    return edits <= allowed
 
 
 def within_edits(a: str, b: str, allowed: int) -> bool:

@@ -3,7 +3,7 @@
 Distinct normalised lines get a SimHash, and a join on pigeonhole blocks connects close ones into *neighbourhoods*: see
 ``line_hashes``. Only the lines of a neighbourhood have their texts fetched and shuffled. There, edit distance decides
 every close pair that is not connected yet. Neither step passes on more rows than it has lines, however many variants
-a line or a template has.
+a line or a template has. Documents learn which of their lines stay, so further copies of a line are never stored.
 """
 
 import math
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridshare.functions.arrays import expand
-from gridshare.llm.batches import SLICE_BYTES, as_bytes, join_texts, map_texts, text_slices
+from gridshare.llm.batches import SLICE_BYTES, as_bytes, map_texts, text_slices
 from gridshare.llm.corpus import keyed_texts, wrapped_once
 from gridshare.llm.edit_distance import SimilarityTest
 from gridshare.llm.hash_filter import hash_filter
 from gridshare.llm.line_hashes import BITS, MAX_DISTANCE, as_words, close_forest, distances, line_fingerprints
 from gridshare.llm.linking import SpanningForest, with_tiles
 from gridshare.operators.graph import connected_components, with_component
-from gridshare.operators.groups import look_up, partition_totals, summarize
+from gridshare.operators.groups import partition_totals, summarize
 from gridshare.operators.ordering import pick_one
 from gridshare.session import freeing_shuffles, parallel_tasks
 from gridshare.sources.tables import Scratch, materialize
@@ -37,6 +37,7 @@ TILE_LINES = 20_000
 _PLACE = "struct(doc_id, text_hash, position)"
 _MARKS = (string.punctuation + "\t\v\f\r").encode()
 _MARKS_TO_SPACES = bytes.maketrans(_MARKS, b" " * len(_MARKS))
+_IN_WORDS = "[^ " + "".join(rf"\x{mark:02x}" for mark in _MARKS) + "]"
 
 
 def drop_repeated_lines(
@@ -60,9 +61,8 @@ def drop_repeated_lines(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     with Scratch() as scratch, freeing_shuffles(docs.sparkSession):
-        occurrences = scratch.store(_occurrences(docs))
-        facts = {"first": f"min({_PLACE})", "uses": "count(*)", "size": "max(size)", "fingerprint": "min(fingerprint)"}
-        distinct = summarize(occurrences, ["digest"], facts)
+        facts = {"first": f"min({_PLACE})", "size": "any_value(size)", "fingerprint": "any_value(fingerprint)"}
+        distinct = summarize(_occurrences(docs), ["digest"], facts)
         lines = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
         if exact:
             near = lines.withColumn("neighbourhood", F.lit(0))
@@ -72,29 +72,24 @@ def drop_repeated_lines(
         texts = _with_texts(near, docs, scratch)
         links = scratch.store(similar_forest(texts, min_similarity, BITS if exact else MAX_DISTANCE, tile_lines))
 
-        grouped = scratch.store(with_component(near.select("digest", "first", "line_id"), "line_id", links, "group"))
-        fuzzy = partition_totals(grouped, ["group"], {"keeper": "min(first)"}).select("digest", "keeper")
-        copied = lines.where("uses > 1").select("digest", "first")
-        keepers = scratch.store(summarize(fuzzy.union(copied), ["digest"], {"keeper": "min(keeper)"}))
-        surplus = look_up(occurrences.drop("fingerprint", "size"), keepers, "digest").where(f"{_PLACE} != keeper")
-        keys = ["struct(doc_id, text_hash) AS doc_key"]
-        removals = materialize(summarize(surplus, keys, {"removed": "collect_set(position)"}))
-    return _without(docs, removals)
+        grouped = scratch.store(with_component(near.select("first", "line_id"), "line_id", links, "group"))
+        variants = partition_totals(grouped, ["group"], {"keeper": "min(first)"}).where("first != keeper")
+        keepers = materialize(_kept_positions(lines, variants))
+    return _with_only(docs, keepers)
 
 
 def normalise(lines: pa.Array) -> list[bytes]:
     """The lines in lower case, as words without ASCII punctuation that single spaces join."""
-    joined, _ = join_texts(as_bytes(pc.utf8_lower(lines)))
+    joined = b"\n".join([*pc.utf8_lower(lines).cast(pa.large_binary()).to_numpy(zero_copy_only=False), b""])
     data = np.frombuffer(joined.translate(_MARKS_TO_SPACES), np.uint8)
     is_space = data == ord(" ")
     is_space[1:] &= is_space[:-1].copy()
-    return [line.strip(b" ") for line in data.compress(~is_space).tobytes().split(b"\n")[:-1]]
+    return [line.strip(b" ") for line in data[~is_space].tobytes().split(b"\n")[:-1]]
 
 
 def similar_forest(lines: DataFrame, min_similarity: float, max_distance: int, tile_lines: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the stored lines of each ``neighbourhood`` as all similar pairs would."""
-    tasks = parallel_tasks(lines.sparkSession)
-    shards = max(math.ceil(4 * lines.count() / tile_lines), tasks)
+    shards = max(math.ceil(4 * lines.count() / tile_lines), parallel_tasks(lines.sparkSession))
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("size", "ascending"), ("line_id", "ascending")]).combine_chunks().to_batches()[0]
@@ -117,7 +112,7 @@ def similar_forest(lines: DataFrame, min_similarity: float, max_distance: int, t
         return pa.table({"a": a, "b": b})
 
     sharded = lines.selectExpr("*", f"pmod(xxhash64(neighbourhood), {shards}) AS shard")
-    tiles = with_tiles(sharded, ["shard"], "line_id", tile_lines).repartition(tasks, "shard", "tile")
+    tiles = with_tiles(sharded, ["shard"], "line_id", tile_lines).repartition(shards, "shard", "tile")
     return tiles.groupBy("shard", "tile").applyInArrow(verify_tile, "a bigint, b bigint")
 
 
@@ -163,13 +158,26 @@ def _with_texts(lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFram
         return scratch.store(texts.join(lines, "digest").select(*columns))
 
 
-def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    marked = wrapped_once(docs.select("doc_id", "text")).join(removals, "doc_key", "left")
-    split = marked.selectExpr("doc.*", "removed", r"split(doc.text, '\n') AS lines")
-    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at]), '\n')"
-    return split.selectExpr(
+def _kept_positions(lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """For each ``doc_key``, the positions at which a line occurs ``first`` that is not one of the ``variants``."""
+    places = lines.select("first.*").union(variants.select("first.*"))
+    # Bits are merged far faster than lists. A variant's place comes twice, which clears its bit.
+    keys = ["doc_id", "text_hash", "position & -64 AS start"]
+    words = summarize(places, keys, {"bits": "bit_xor(shiftleft(1L, position & 63))"})
+    positions = "filter(sequence(start, start + length(bin(bits)) - 1), at -> getbit(bits, at - start) = 1)"
+    return summarize(words, ["struct(doc_id, text_hash) AS doc_key"], {"kept": f"flatten(collect_list({positions}))"})
+
+
+def _with_only(docs: DataFrame, keepers: DataFrame) -> DataFrame:
+    """The documents with the lines at their ``kept`` positions, and with those that have no word."""
+    marked = wrapped_once(docs.select("doc_id", "text")).join(keepers, "doc_key", "left")
+    split = marked.selectExpr("doc.*", "kept", r"split(doc.text, '\n') AS lines")
+    positions = "sequence(0, size(lines) - 1)"
+    removed = f"filter(array_except({positions}, coalesce(kept, array())), at -> lines[at] RLIKE r'{_IN_WORDS}')"
+    rest = rf"array_join(transform(array_except({positions}, removed), at -> lines[at]), '\n')"
+    return split.selectExpr("*", f"if(text IS NULL, array(), {removed}) AS removed").selectExpr(
         "doc_id",
-        f"if(removed IS NULL, text, {kept}) AS text",
+        f"if(size(removed) = 0, text, {rest}) AS text",
         "bigint(if(text IS NULL, 0, size(lines))) AS n_lines",
-        "bigint(if(removed IS NULL, 0, size(removed))) AS n_removed",
+        "bigint(size(removed)) AS n_removed",
     )

@@ -12,13 +12,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridshare.functions.arrays import expand, ranges, run_starts
+from gridshare.functions.arrays import ranges, run_starts
 from gridshare.llm.batches import SLICE_BYTES, map_texts, mix
 from gridshare.llm.linking import SpanningForest
-from gridshare.operators.graph import with_component
+from gridshare.operators.graph import connected_components
 from gridshare.operators.groups import summarize
 from gridshare.session import freeing_shuffles, parallel_tasks
 from gridshare.sources.tables import Scratch, union_all
@@ -37,6 +38,24 @@ FIRST_BLOCKS = 2
 _COUNTERS = 512
 _BLOCKS_PER_WORD = 64 // BLOCK_BITS
 _RECORD = np.dtype([("words", "<u8", BITS // 64), ("cluster", "<i8"), ("size", "<i4")])
+_PAGE_BITS = 10
+_RECORDS_PER_TASK = 500_000
+
+# So many records are screened at a time that their keys stay in the processor's cache.
+_RECORDS_PER_SCREEN = 8192
+
+# A record with this many partners in one bucket is in a crowd, which is cheaper to link than to screen.
+_CROWD = 64
+
+# Once no more than this share of the keys has partners left, their records pass unscreened.
+_UNSCREENED_SHARE = 0.001
+
+# The weights of a line's grams depend on its size alone. Up to this size, all of them together take 8 MB.
+_MAX_CACHED_SIZE = 4096
+
+# A gram counts 8 at most, so up to this size a line's product with a hyperplane fits 13 bits.
+_MAX_SHORT_SIZE = 511
+_STACK = 2.0 ** np.array([39, 26, 13, 0])
 
 
 def line_fingerprints(lines: Sequence[bytes]) -> pa.Array:
@@ -46,17 +65,10 @@ def line_fingerprints(lines: Sequence[bytes]) -> pa.Array:
     lines of a language have in common thus cancels out, and unrelated lines differ in half of their bits.
     """
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    packed = np.empty((len(lines), BITS // 8), np.uint8)
-    for start, end in ranges(sizes + _COUNTERS // 8, SLICE_BYTES // 4):
-        data, own = b" ".join([b"", *lines[start:end], b"  "]), sizes[start:end]
-        line, place = expand(own + 1)
-        grams = np.ndarray(len(line), "<u4", data, strides=(1,)) << np.uint32(8)
-        hashes = (grams ^ grams >> np.uint32(15)) * np.uint32(0x9E3779B1)
-        weight = np.clip(np.rint(32 - place * (64 / np.maximum(own, 1)).take(line)), -8, 8)
-        weight[np.cumsum(own + 1) - 1] = 0
-        votes = np.bincount(line * (2 * _COUNTERS) + hashes // (2**31 // _COUNTERS), weight, 2 * _COUNTERS * len(own))
-        counts = (votes[::2] - votes[1::2]).reshape(-1, _COUNTERS).astype(np.float32)
-        packed[start:end] = np.packbits(counts @ _hyperplanes() > 0, axis=1)
+    packed, is_short = np.empty((len(lines), BITS // 8), np.uint8), sizes <= _MAX_SHORT_SIZE
+    for rows, sides in ((np.flatnonzero(is_short), _sides_of_short), (np.flatnonzero(~is_short), _sides)):
+        for start, end in ranges(sizes[rows] + _COUNTERS // 8, SLICE_BYTES // 4):
+            packed[rows[start:end]] = sides(_gram_counts([lines[row] for row in rows[start:end].tolist()]))
     return pa.Array.from_buffers(pa.binary(BITS // 8), len(lines), [None, pa.py_buffer(packed)]).cast(pa.binary())
 
 
@@ -68,8 +80,11 @@ def as_words(fingerprints: pa.Array) -> np.ndarray:
 
 def distances(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """In how many bits each fingerprint ``a`` differs from its partner ``b``."""
-    counts = np.bitwise_count(words.take(a, axis=0) ^ words.take(b, axis=0))
-    return sum(counts.T, np.zeros(len(a), np.uint16))
+    differing = words.take(a, axis=0)
+    differing ^= words.take(b, axis=0)
+    counts = np.bitwise_count(differing).view(np.uint32).ravel()
+    halves = (counts & 0x00FF00FF) + (counts >> 8 & 0x00FF00FF)
+    return (halves & 0xFFFF) + (halves >> 16)
 
 
 def close_forest(lines: DataFrame, min_size_ratio: float, tile_rows: int, scratch: Scratch) -> DataFrame:
@@ -81,30 +96,70 @@ def close_forest(lines: DataFrame, min_size_ratio: float, tile_rows: int, scratc
     The variants of a line meet in nearly every block. So the first blocks' links are contracted to clusters, and the
     other blocks return only links between different clusters, instead of connecting all the variants once more each.
     """
-    spark = lines.sparkSession
-    shards = min(max(math.ceil(2 * lines.count() / tile_rows), 4), 1 << BLOCK_BITS)
-    parts = _parts_by_shard(lines, shards, tile_rows)
+    spark, count = lines.sparkSession, lines.count()
+    shards = min(max(math.ceil(2 * count / tile_rows), 4), 1 << BLOCK_BITS)
 
     def link_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(blob.as_buffer() for blob in tile["records"]), _RECORD)
-        a, b = _link_by_blocks(records, key[0].as_py(), min_size_ratio)
+        a, b = _link_by_blocks(_unpacked(tile["records"]), key[0].as_py(), min_size_ratio)
         return pa.table({"a": a, "b": b})
 
-    def links(clustered: DataFrame, blocks: Sequence[int]) -> DataFrame:
+    def links(packed: DataFrame, blocks: Sequence[int], parts: np.ndarray) -> DataFrame:
         keys = ["block", "shard", "tile"]
-        tiles = _dealt(clustered, blocks, parts).repartition(parallel_tasks(spark), *keys).groupBy(*keys)
+        tasks = max(math.ceil(len(blocks) * count / _RECORDS_PER_TASK), parallel_tasks(spark))
+        tiles = _dealt(packed, blocks, parts).repartition(tasks, *keys).groupBy(*keys)
         # Stored unshuffled, a tile's links stay together, and one task can contract them all.
         return scratch.store(tiles.applyInArrow(link_tile, "a bigint, b bigint"))
 
-    with freeing_shuffles(spark):
-        lines = lines.select("fingerprint", "line_id", "size")
-        first = links(lines.withColumn("cluster", F.col("line_id")), range(FIRST_BLOCKS))
-        clustered = scratch.store(with_component(lines, "line_id", first, "cluster"))
-        within = clustered.where("cluster != line_id").selectExpr("cluster AS a", "line_id AS b")
-        between = [links(clustered, blocks) for blocks in batched(range(FIRST_BLOCKS, BLOCKS), BLOCKS_PER_PASS)]
+    with freeing_shuffles(spark), Scratch() as passes:
+        packed = passes.store(_packed(lines))
+        parts = _parts_by_shard(packed, shards, tile_rows)
+        clusters = connected_components(links(packed, range(FIRST_BLOCKS), parts))
+        within = clusters.where("component != node").selectExpr("component AS a", "node AS b")
+        packed = passes.replace(_contracted(packed, within))
+        between = [links(packed, blocks, parts) for blocks in batched(range(FIRST_BLOCKS, BLOCKS), BLOCKS_PER_PASS)]
     return within.union(scratch.store(union_all(between).distinct()))
 
 
+def _gram_counts(lines: Sequence[bytes]) -> np.ndarray:
+    sizes, data = [*map(len, lines)], b" ".join([b"", *lines, b"  "])
+    weights = b"".join([(_cached_weights if size <= _MAX_CACHED_SIZE else _weights)(size) for size in sizes])
+    hashes = np.ndarray(len(weights), "<u4", data, strides=(1,)).copy()
+    hashes <<= np.uint32(8)
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0x9E3779B1)
+    hashes >>= np.uint32(32 - _COUNTERS.bit_length())
+    votes = np.frombuffer(weights, np.int8) * (1 - 2 * (hashes.astype(np.int8) & 1))
+    hashes >>= np.uint32(1)
+    hashes += np.repeat(np.arange(len(lines), dtype=np.uint32) * _COUNTERS, np.add(sizes, 1))
+    counts = np.zeros(_COUNTERS * len(lines), np.int32)
+    np.add.at(counts, hashes, votes.astype(np.int32))
+    return counts.reshape(-1, _COUNTERS)
+
+
+def _sides(counts: np.ndarray) -> np.ndarray:
+    return np.packbits(counts.astype(np.float32) @ _hyperplanes() > 0, axis=1)
+
+
+def _sides_of_short(counts: np.ndarray) -> np.ndarray:
+    """Like ``_sides`` at half the cost: a short line's products are so small that one double holds four exactly."""
+    products = (counts.astype(np.float64) @ _stacked_hyperplanes()).astype(np.int64)
+    lowest = int(_STACK.sum())
+    signs = (products + 4095 * lowest) >> 12 & lowest
+    signs |= signs >> 12
+    nibbles = (signs | signs >> 24).astype(np.uint8) & 15
+    return nibbles[:, ::2] << 4 | nibbles[:, 1::2]
+
+
+def _weights(size: int) -> bytes:
+    """How much each gram of a line of ``size`` bytes counts, as signed bytes. The gram after its end counts nothing."""
+    return np.clip(np.rint(32 - np.arange(size) * (64 / max(size, 1))), -8, 8).astype(np.int8).tobytes() + b"\0"
+
+
+@cache
+def _cached_weights(size: int) -> bytes:
+    return _weights(size)
+
+
 @cache
 def _hyperplanes() -> np.ndarray:
     """Entries of 1 and -1, so that products with the whole-numbered counts are the same on every machine."""
@@ -112,60 +167,161 @@ def _hyperplanes() -> np.ndarray:
     return 2 * signs.astype(np.float32).reshape(_COUNTERS, BITS) - 1
 
 
+@cache
+def _stacked_hyperplanes() -> np.ndarray:
+    return _hyperplanes().reshape(_COUNTERS, -1, len(_STACK)) @ _STACK
+
+
 def _block(words: np.ndarray, block: int) -> np.ndarray:
+    """A block of each fingerprint, read from the two bytes that hold it."""
     word, place = divmod(block, _BLOCKS_PER_WORD)
-    return (words[:, word] >> (BLOCK_BITS * place) & (1 << BLOCK_BITS) - 1).view(np.int64)
+    byte, shift = divmod(64 * word + BLOCK_BITS * place, 8)
+    pairs = words.view(np.uint8)[:, byte : byte + 2].view("<u2")[:, 0].copy()
+    return pairs >> shift & (1 << BLOCK_BITS) - 1
+
 
+def _packed(lines: DataFrame) -> DataFrame:
+    """The lines as runs of ``records`` from one ``page`` of ids, each its own cluster.
 
-def _parts_by_shard(lines: DataFrame, shards: int, tile_rows: int) -> np.ndarray:
+    Where lines lie in the order of their ids, that spares every further pass the handling of one row for each.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = np.empty(len(batch), _RECORD)
+            records["words"] = as_words(batch["fingerprint"])
+            records["cluster"], records["size"] = batch["line_id"], batch["size"]
+            pages = records["cluster"] >> _PAGE_BITS
+            starts = np.flatnonzero(np.diff(pages, prepend=pages[:1] - 1))
+            yield pa.record_batch({"page": pages[starts], "records": _runs(records, starts)})
+
+    return map_texts(lines.select("fingerprint", "line_id", "size"), pack, "page bigint, records binary")
+
+
+def _contracted(packed: DataFrame, within: DataFrame) -> DataFrame:
+    """The ``records``, with each line ``b`` moved into the cluster ``a``."""
+
+    def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records, (a, b) = _unpacked(batch["records"]).copy(), batch["moves"].flatten().flatten()
+            ids = pa.array(records["cluster"])
+            records["cluster"] = pc.coalesce(a.take(pc.index_in(ids, b)), ids)
+            counts = pc.binary_length(batch["records"]).to_numpy() // _RECORD.itemsize
+            yield pa.record_batch({"records": _runs(records, np.cumsum(counts) - counts)})
+
+    moves = summarize(within, [f"shiftright(b, {_PAGE_BITS}) AS page"], {"moves": "collect_list(struct(a, b))"})
+    return map_texts(packed.join(moves, "page", "left"), relabel, "records binary")
+
+
+def _runs(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = np.append(starts, len(records)).astype(np.int32) * np.int32(_RECORD.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
+
+
+def _unpacked(runs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(run.as_buffer() for run in runs), _RECORD)
+
+
+def _parts_by_shard(packed: DataFrame, shards: int, tile_rows: int) -> np.ndarray:
     """Into how many parts each block's shards must be cut, so that any two parts fit one tile."""
+    shard_of = np.arange(1 << BLOCK_BITS) % shards
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((BLOCKS, shards), np.int64)
         for batch in batches:
-            words = as_words(batch["fingerprint"])
-            counts += [np.bincount(_block(words, block) % shards, minlength=shards) for block in range(BLOCKS)]
+            words = _unpacked(batch["records"])["words"]
+            counts += [np.bincount(shard_of.take(_block(words, block)), minlength=shards) for block in range(BLOCKS)]
         yield pa.record_batch({"slot": np.arange(counts.size), "lines": counts.ravel()})
 
-    counted = map_texts(lines.select("fingerprint"), count, "slot bigint, lines bigint")
+    counted = map_texts(packed, count, "slot bigint, lines bigint")
     parts = np.ones(BLOCKS * shards, np.int64)
     for slot, size in summarize(counted, ["slot"], {"lines": "sum(lines)"}).where(f"lines > {tile_rows}").collect():
         parts[slot] = math.ceil(2 * size / tile_rows)
     return parts.reshape(BLOCKS, shards)
 
 
-def _dealt(lines: DataFrame, blocks: Sequence[int], parts: np.ndarray) -> DataFrame:
-    """The lines of each batch, packed into one row of ``records`` for every tile that they go to."""
+def _dealt(packed: DataFrame, blocks: Sequence[int], parts: np.ndarray) -> DataFrame:
+    """The records of each batch, in one row for every tile that they go to."""
+    shard_of = np.arange(1 << BLOCK_BITS) % parts.shape[1]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = np.empty(len(batch), _RECORD)
-            records["words"] = as_words(batch["fingerprint"])
-            records["cluster"], records["size"] = batch["cluster"], batch["size"]
-            lot = (mix(batch["line_id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
+            records = _unpacked(batch["records"])
             for block in blocks:
-                shard = _block(records["words"], block) % parts.shape[1]
-                address = shard << 32 | lot % parts[block, shard]
-                order = np.argsort(address)
-                starts = run_starts(address[order])
-                shard, part = np.divmod(address[order[starts]], 1 << 32)
-                packed = [own.tobytes() for own in np.split(records.take(order), starts[1:])]
-                columns = [np.full(len(starts), block), shard, part, parts[block, shard], packed]
-                yield pa.record_batch(columns, ["block", "shard", "part", "parts", "records"])
+                # The parts of all shards are numbered in turn.
+                ends = np.cumsum(parts[block])
+                firsts, values = ends - parts[block], _block(records["words"], block)
+                address = firsts.astype(np.min_scalar_type(ends[-1]))[shard_of].take(values)
+                if parts[block].max() > 1:
+                    lot = mix(records["words"][:, 0] + np.arange(len(records), dtype=np.uint64)) >> 1
+                    address += (lot.view(np.int64) % parts[block, shard_of].take(values)).astype(address.dtype)
+                counts = np.bincount(address)
+                used = np.flatnonzero(counts)
+                shard = np.searchsorted(ends, used, "right")
+                columns = [np.full(len(used), block), shard, used - firsts[shard], parts[block, shard]]
+                runs = _runs(records.take(np.argsort(address, kind="stable")), (np.cumsum(counts) - counts)[used])
+                yield pa.record_batch([*columns, runs], ["block", "shard", "part", "parts", "records"])
 
     schema = "block bigint, shard bigint, part bigint, parts bigint, records binary"
-    paired = map_texts(lines, deal, schema).withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
+    paired = map_texts(packed, deal, schema).withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
     tile = "least(part, other) * parts + greatest(part, other) AS tile"
     return paired.where("part != other OR parts = 1").selectExpr("block", "shard", tile, "records")
 
 
 def _link_by_blocks(records: np.ndarray, block: int, min_size_ratio: float) -> np.ndarray:
     """Join on ``block`` and each of the next half of all blocks, counted in a circle, which covers every pair once."""
-    records = records.take(np.lexsort((records["cluster"], records["size"])))
-    words, sizes = np.ascontiguousarray(records["words"]), records["size"]
-    reach = np.searchsorted(sizes, sizes / min_size_ratio + 1e-6, "right")
-    forest, first = SpanningForest.of_groups(records["cluster"]), _block(words, block) << BLOCK_BITS
-    for step in range(1, BLOCKS // 2 + (block < BLOCKS // 2)):
-        buckets = first | _block(words, (block + step) % BLOCKS)
-        forest.link_buckets(buckets, reach, lambda a, b: distances(words, a, b) <= MAX_DISTANCE)
-    return np.sort(records["cluster"][forest.links], axis=0)
+    seconds = [(block + step) % BLOCKS for step in range(1, BLOCKS // 2 + (block < BLOCKS // 2))]
+    first, sizes = _block(records["words"], block), records["size"]
+    # Keys of 16 bits are sorted in linear time.
+    order = np.lexsort([key.astype(np.uint16) for key in (sizes, sizes >> 16, first)])
+    records, first = records.take(order), first.take(order).astype(np.int64)
+    longest = np.minimum(records["size"] / min_size_ratio + 1e-6, 2**31).astype(np.int64)
+    reach = np.searchsorted(first << 32 | records["size"], first << 32 | longest, "right")
+
+    starts, screened = np.append(run_starts(first), len(records)), np.zeros(len(records), bool)
+    for start, end in (starts[[*runs]] for runs in ranges(np.diff(starts), _RECORDS_PER_SCREEN)):
+        for some in batched(seconds, math.ceil(BLOCKS * _RECORDS_PER_SCREEN / (end - start))):
+            screened[start:end] |= _may_link(records[start:end], reach[start:end] - start, some)
+    left = np.flatnonzero(screened)
+
+    words, clusters, reach = records["words"][left], records["cluster"][left], np.searchsorted(left, reach[left])
+    forest, first = SpanningForest.of_groups(clusters), first[left] << BLOCK_BITS
+    for second in seconds:
+        forest.link_buckets(first | _block(words, second), reach, lambda a, b: distances(words, a, b) <= MAX_DISTANCE)
+    return np.sort(clusters[forest.links], axis=0)
+
+
+def _may_link(records: np.ndarray, reach: np.ndarray, seconds: Sequence[int]) -> np.ndarray:
+    """Marks both ends of every close pair of different clusters, and few other records.
+
+    The two of a pair agree on one of the blocks ``seconds``, and the later is below the ``reach`` of the earlier, which
+    never falls from one record to the next. Most records have no such partner, and one sort of narrow keys shows that.
+    """
+    words, clusters, bits = np.ascontiguousarray(records["words"]), records["cluster"], len(records).bit_length()
+    kind = np.uint32 if (len(seconds) << BLOCK_BITS + bits) < 2**32 else np.uint64
+    keys = np.stack([_block(words, second) for second in seconds], dtype=kind)
+    keys <<= bits
+    keys |= np.arange(len(records), dtype=kind)
+    keys.sort(axis=1)
+    keys |= np.arange(len(seconds), dtype=kind)[:, None] << BLOCK_BITS + bits
+    keys = np.append(keys, np.full(_CROWD, np.iinfo(kind).max, kind))
+    members = (keys[:-_CROWD] & (1 << bits) - 1).astype(np.int64)
+    limit = keys[:-_CROWD] + (reach - np.arange(len(records))).astype(kind).take(members)
+
+    marked, paired, crowded = np.zeros(len(records), bool), keys[1 : 1 - _CROWD] < limit, keys[_CROWD:] < limit
+    if crowded.any():
+        crowds = np.flatnonzero(crowded)
+        lasts = crowds[np.diff(crowds, append=-1) != 1]
+        marked[members[crowds]] = marked[members[lasts[:, None] + np.arange(_CROWD + 1)]] = True
+    left = np.flatnonzero(paired & ~crowded)
+    for step in range(1, _CROWD):
+        a, b = members.take(left), members[step:].take(left)
+        if len(left) <= _UNSCREENED_SHARE * len(members):
+            # Each end of a pair that is further apart is also an end of one of these few, or in a crowd.
+            marked[a] = marked[b] = True
+            break
+        close = np.flatnonzero(distances(words, a, b) <= MAX_DISTANCE)
+        close = close[clusters[a[close]] != clusters[b[close]]]
+        marked[a[close]] = marked[b[close]] = True
+        left = left.compress(keys[step + 1 :].take(left) < limit.take(left))
+    return marked

@@ -99,7 +99,10 @@ class SpanningForest:
                 return
             compare(members.take(left), members[step:].take(left))
 
-        members = members.compress(np.isin(buckets.take(members), buckets.take(members.take(left))))
+        starts = run_starts(buckets.take(members))
+        unfinished = np.zeros(len(starts), bool)
+        unfinished[np.searchsorted(starts, left, "right") - 1] = True
+        members = members.compress(np.repeat(unfinished, np.diff(starts, append=len(members))))
         starts = run_starts(buckets[members])
         sizes, roots = np.diff(starts, append=len(members)), self.roots(members)
         is_bulk = roots == np.repeat(roots[starts + sizes // 2], sizes)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridshare.llm import line_dedup
+from gridshare.llm import line_dedup, line_hashes
 from gridshare.llm.edit_distance import SimilarityTest, within_band, within_edits
 from gridshare.llm.jobs import deduplicate_lines
 from gridshare.llm.line_dedup import drop_repeated_lines
@@ -220,3 +220,51 @@ def test_long_unrelated_lines_are_told_apart_together_and_no_similar_pair_is_los
     monkeypatch.setattr("gridshare.llm.edit_distance.within_edits", noting)
     assert SimilarityTest(texts, 0.8)(np.arange(0, 600, 2), np.arange(1, 600, 2)).tolist() == expected
     assert sum(expected) > 100 and not set(measured) & set(pairs[:100])
+
+
+@pytest.mark.parametrize("letters", ["ab\0😀 ", [chr(0x4E00 + number) for number in range(300)]], ids=["few", "many"])
+def test_lines_with_typos_up_to_the_limit_and_beyond_are_measured_together(monkeypatch, letters):
+    rng, texts = random.Random(6), []
+    for size in [*range(20), 63, 64, 65, 127, 128, 129, *range(260, 400, 7)]:
+        # Made-up lines, each with a copy that has about as many scattered typos as are allowed.
+        line = copy = "".join(rng.choices(letters, k=size))
+        for _ in range(size // rng.choice([3, 4, 5])):
+            place = rng.randint(0, len(copy))
+            copy = copy[:place] + rng.choice(["q", ""]) + copy[place + rng.choice([0, 1, 1]) :]
+        texts += [line, copy]
+    expected = [edit_distance(a, b) <= max(len(a), len(b)) // 5 for a, b in zip(texts[::2], texts[1::2])]
+    monkeypatch.setattr("gridshare.llm.edit_distance.within_edits", lambda *_: pytest.fail("measured one by one"))
+    a = np.arange(0, len(texts), 2)
+    assert SimilarityTest(texts, 0.8)(a, a + 1).tolist() == SimilarityTest(texts, 0.8)(a + 1, a).tolist() == expected
+    assert 10 < sum(expected) < len(expected) - 5
+
+
+@pytest.mark.parametrize("block_values", [1, 3, 64])
+def test_lines_without_a_close_partner_are_screened_out_and_no_link_is_lost(monkeypatch, block_values):
+    rng, linked, of_groups = np.random.default_rng(7), [], SpanningForest.of_groups
+    bits, sizes = rng.random((20_000, 256)) < 0.5, rng.integers(50, 100, 20_000)
+    bits[:, :10] = rng.integers(0, block_values, (20_000, 1)) >> np.arange(10) & 1
+    # Some pairs around the greatest distance, and a crowd of variants, all alike in the first block.
+    bits[:400] = bits[400:800] ^ (rng.random((400, 256)) < 0.23) & (np.arange(256) >= 10)
+    bits[800:1100] = bits[800] ^ (rng.random((300, 256)) < 0.01) & (np.arange(256) >= 10)
+    records = np.zeros(len(bits), line_hashes._RECORD)
+    records["words"] = np.packbits(bits, axis=1, bitorder="little").view("<u8")
+    records["cluster"], records["size"] = np.arange(len(bits)), sizes
+
+    a, b = np.triu_indices(1100, 1)
+    differing = bits[a] ^ bits[b]
+    agree = [~differing[:, 64 * word + 10 * place :][:, :10].any(axis=1) for word in range(4) for place in range(6)]
+    fits = 5 * np.minimum(sizes[a], sizes[b]) >= 4 * np.maximum(sizes[a], sizes[b])
+    close = agree[0] & np.any(agree[1:13], axis=0) & (differing.sum(axis=1) <= MAX_DISTANCE) & fits
+    monkeypatch.setattr(SpanningForest, "of_groups", lambda groups: linked.append(len(groups)) or of_groups(groups))
+    links = line_hashes._link_by_blocks(records, 0, 0.8)
+    assert least_reachable(len(bits), links.T) == least_reachable(len(bits), zip(a[close], b[close]))
+    assert close[a < 400].sum() > 40 and sum(linked) < len(bits) // 10
+
+
+def test_only_lines_without_a_word_stay_when_repeated(spark):
+    letters = [*map(chr, range(128)), "\x85", "\xa0", "\u2028", "—", "😀"]
+    lines = [2 * letter for letter in letters if letter != "\n"]
+    blank = [line for line in lines if not plain_line(line)]
+    found = drop_repeated_lines(documents(spark, [(doc_id, "\n".join(lines)) for doc_id in (1, 2)]))
+    assert found.where("doc_id = 2").collect() == [(2, "\n".join(blank), len(lines), len(lines) - len(blank))]
